@@ -43,6 +43,15 @@ def partition_by(keys: Iterable[str]) -> str:
     return f"PARTITION BY {names}" if names else ""
 
 
+def unfused(expression: str) -> str:
+    """The same value, in a form that keeps the projection that holds it out of whole-stage code generation.
+
+    Fused, a very wide projection becomes one method that is too long for the JVM to compile. On
+    its own, Spark cuts it into short methods, which run about twice as fast.
+    """
+    return f"transform(array({expression}), same -> same)[0]"
+
+
 def structs(*rows: Mapping[str, str]) -> str:
     """An array with one struct per mapping; all share their names."""
     return "array(" + ", ".join(f"struct({', '.join(named(row))})" for row in rows) + ")"

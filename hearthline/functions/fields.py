@@ -9,6 +9,8 @@ from __future__ import annotations
 _QUOTED_FIELD = r' *+"((?:[^"]++|"")*+)" *+'
 _BARE_FIELD = r'((?:[^,"]++|"[^"]*+"|")*+)'
 _FIELD_AND_COMMA = rf"\G(?:{_QUOTED_FIELD}|{_BARE_FIELD}),"
+# A line whose quotes merely wrap fields that hold no comma or quote, so that they can simply be dropped.
+_PLAINLY_QUOTED = r'\A(?:[^"]*+(?<![^,])"[^",]*+"(?![^,]))*+[^"]*+\z'
 
 _INTEGER = r"\A[+-]?+[0-9]++\z"
 _DOUBLE = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
@@ -24,7 +26,8 @@ def split_fields(line: str) -> str:
     # No field spans lines, so a line feed can stand in for the commas that separate fields.
     separated = f"regexp_replace(concat({line}, ','), r'{_FIELD_AND_COMMA}', '\\n$1$2')"
     unquoted = f"""replace(substring({separated}, 2), '""', '"')"""
-    return f"""IF(contains({line}, '"'), split({unquoted}, '\\n'), split({line}, ','))"""
+    is_plain = f"""NOT contains({line}, '"') OR {line} RLIKE r'{_PLAINLY_QUOTED}'"""
+    return f"""IF({is_plain}, split(replace({line}, '"', ''), ','), split({unquoted}, '\\n'))"""
 
 
 def header_names(header_line: str) -> str:
@@ -49,4 +52,6 @@ def typed(field: str, data_type: str) -> str:
     number = f"try_cast({field} AS {data_type})"
     if data_type == "double":
         return f"IF({field} RLIKE r'{_DOUBLE}' AND abs({number}) < double('inf'), {number}, NULL)"
-    return f"IF({field} RLIKE r'{_INTEGER}', {number}, NULL)"
+    # Most answers are one digit, which is much quicker to recognise without the pattern.
+    is_digit = f"octet_length({field}) = 1 AND {field} >= '0' AND {field} <= '9'"
+    return f"IF({is_digit} OR {field} RLIKE r'{_INTEGER}', {number}, NULL)"

@@ -10,7 +10,7 @@ from hearthline.functions.recodes import by_era, choose, classify, dummy, househ
 from hearthline.harmonise import members, persons
 from hearthline.harmonise.activity import months_in
 from hearthline.harmonise.regions import Regions
-from hearthline.operators.linking import align, collapse_copies
+from hearthline.operators.linking import align, attach, collapse_copies
 from hearthline.sources.tables import Records, has_table, read_records, read_table
 
 HOUSEHOLD_TABLE = "household_table"
@@ -146,10 +146,11 @@ def _persons_marking_heads(records: Records) -> DataFrame:
 def _tallies_of_outside_heads(records: Records) -> DataFrame:
     """By household, the activity of a head who lives in another one. Such a head gives no other trait.
 
-    Many households may name one person. Both sides come to this join straight from a shuffle,
-    which lets adaptive execution split such a key, or broadcast the households if they are few.
+    Such heads are rare, so their interviews are picked out before any shuffle. Many households may
+    still name one person; both sides come to that join straight from a shuffle, which lets
+    adaptive execution split the key.
     """
     naming = records[HH_DETAIL].where(f"NOT {_HEAD_IS_MEMBER}")
-    naming = naming.selectExpr("hb010 AS survey_year", "hb030 AS hh_id", "hb080 AS indiv_id").distinct()
-    tallies = persons.interview_codes(records).select(*PERSON_KEY, "tally").distinct()
-    return naming.join(tallies, PERSON_KEY).drop("indiv_id")
+    naming = naming.selectExpr("hb010 AS survey_year", "hb030 AS hh_id", "hb080 AS indiv_id")
+    heads = attach(persons.interview_codes(records), naming.select(*PERSON_KEY).distinct(), PERSON_KEY, "left_semi")
+    return naming.distinct().join(heads.select(*PERSON_KEY, "tally").distinct(), PERSON_KEY).drop("indiv_id")

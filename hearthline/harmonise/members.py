@@ -20,8 +20,12 @@ PERSON_YEARS = {f"hh_{activity}": f"sum({months}) / 12" for activity, months in
 
 
 def roll_up(people: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
-    """One row per household of ``link_persons`` rows."""
-    return people.groupBy(*HOUSEHOLD_KEY).agg(*columns(aggregates))
+    """One row per household of ``link_persons`` rows.
+
+    Linking has already merged all copies and has scattered each household's members, so partial
+    totals would be as many as the people and far wider. The people are shuffled instead.
+    """
+    return people.repartition(*HOUSEHOLD_KEY).groupBy(*HOUSEHOLD_KEY).agg(*columns(aggregates))
 
 
 def adult_counts(skip_nulls: bool = False) -> dict[str, str]:

@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from hearthline.functions.aggregates import weighted_mean
-from hearthline.functions.columns import columns, literal, named, rows_of
+from hearthline.functions.columns import columns, literal
 from hearthline.functions.student import student_95
 from hearthline.operators.linking import attach, pin
 from hearthline.operators.quantiles import values_at_weights, weighted_quantiles
@@ -73,28 +73,27 @@ class SurveyDesign:
         back through the distribution. The error is null for a lone unit, or if that interval
         leaves the range from 0 to 1.
         """
-        places = range(len(probabilities))
+        asked = f"array({', '.join(literal(float(p)) for p in probabilities)})"
+        estimates = self.quantiles(value, probabilities, by).selectExpr(*by, "posexplode(quantiles) AS (place, estimate)")
         shares = self.means(
-            {f"share_{i}": f"int({value} <= quantiles[{i}])" for i in places},
-            by,
+            {"share": f"int({value} <= estimate)"},
+            [*by, "place", "estimate"],
             where=f"{value} IS NOT NULL",
-            given=self.quantiles(value, probabilities, by),
+            given=estimates,
             centres={},
-            **{f"estimate_{i}": f"max(quantiles[{i}])" for i in places},
+        ).selectExpr("*", f"{student_95('n_rows - 1')} AS t")
+        interval = "struct(place, estimate, t, share - t * se_share AS low, share + t * se_share AS high)"
+        intervals = pin(shares.groupBy(*by).agg(*columns({"intervals": f"sort_array(collect_list({interval}))"})))
+        bounds = "concat(intervals.low, intervals.high)"
+        ends = values_at_weights(self.units, value, self.weight, bounds, "coalesce(point, 0) * total_weight", by, intervals)
+        width = f"found[place + {len(probabilities)}] - found[place]"
+        return (
+            attach(ends, intervals, by)
+            .selectExpr(*by, "found", "inline(intervals)")
+            .selectExpr(
+                *by, f"{asked}[place] AS probability", "estimate", f"IF(low >= 0 AND high <= 1, ({width}) / (2 * t), NULL) AS se"
+            )
         )
-        shares = pin(shares.selectExpr("*", f"{student_95('n_rows - 1')} AS t").drop("n_rows"))
-        bounds = [(f"(share_{i} - t * se_share_{i})", f"(share_{i} + t * se_share_{i})") for i in places]
-        targets = [f"coalesce({bound}, 0D) * total_weight" for pair in bounds for bound in pair]
-        ends = values_at_weights(self.units, value, self.weight, targets, by, parameters=shares)
-        results = [
-            {
-                "probability": literal(float(probabilities[i])),
-                "estimate": f"estimate_{i}",
-                "se": f"IF({low} >= 0 AND {high} <= 1, (found[{2 * i + 1}] - found[{2 * i}]) / (2 * t), NULL)",
-            }
-            for i, (low, high) in enumerate(bounds)
-        ]
-        return attach(ends, shares, by).selectExpr(*by, rows_of(*results))
 
     def _mean_and_error(self, name: str, value: str, centre: str) -> dict[str, str]:
         weight = f"IF({value} IS NULL, NULL, double({self.weight}))"

@@ -27,7 +27,6 @@ _SLICES = 4096
 # The logarithm of every double is above -750, so this numbering rises with the value, through 0.
 _CELL = f"IF(value = 0, 0, int(signum(value) * floor((ln(abs(value)) + 750) * {_CELLS_PER_LOG_UNIT})))"
 _CONTENT = {"n_inside": "count(*)", "inside": "sum(weight)", "lowest": "min(value)", "highest": "max(value)"}
-_WHOLE_NUMBER_MARGIN = literal(1e-9)
 
 
 class QuantileRule(Enum):
@@ -58,17 +57,23 @@ def weighted_quantiles(
     """
     if not all(0 <= p <= 1 for p in probabilities):
         raise ValueError("Probabilities must lie between 0 and 1")
-    shares = [literal(float(p)) for p in probabilities]
+    shares = f"array({', '.join(literal(float(p)) for p in probabilities)})"
     if rule is QuantileRule.STEP:
-        targets = [f"IF({p} = 1, double('inf'), {p} * total_weight)" for p in shares]
-        quantiles = "found"
-    else:
-        positions = [f"(1 + (total_weight - 1) * {p})" for p in shares]
-        targets = [f"{_whole_part(position)} + {step}" for position in positions for step in (0, 1)]
-        between = [_interpolate(h, f"found[{2 * i}]", f"found[{2 * i + 1}]") for i, h in enumerate(positions)]
-        quantiles = f"array({', '.join(between)})"
-    found = values_at_weights(frame, value, weight, targets, by, rank_error=rank_error)
-    return found.selectExpr(*by, "n_rows", "total_weight", f"{quantiles} AS quantiles")
+        target = "IF(point = 1, double('inf'), point * total_weight)"
+        found = values_at_weights(frame, value, weight, shares, target, by, rank_error=rank_error)
+        return found.withColumnRenamed("found", "quantiles")
+
+    # Each probability is looked up twice: at the whole position below it, then at the one above.
+    count = len(probabilities)
+    position = "(1 + (total_weight - 1) * point)"
+    whole = f"floor({position} + 1e-9)"
+    target = f"{whole} + int(slot >= {count})"
+    found = values_at_weights(frame, value, weight, f"concat({shares}, {shares})", target, by, rank_error=rank_error)
+    # Nine places leave out the noise that the order of summing puts into the total weight.
+    fraction = f"greatest(round({position} - {whole}, 9), 0D)"
+    # This form gives exactly the lower value when both are equal, so tied rows stay on their limit.
+    quantiles = f"transform({shares}, (point, i) -> found[i] + {fraction} * (found[i + {count}] - found[i]))"
+    return found.selectExpr("* EXCEPT (found)", f"{quantiles} AS quantiles")
 
 
 def weighted_median(
@@ -88,15 +93,17 @@ def values_at_weights(
     frame: DataFrame,
     value: str,
     weight: str,
-    targets: Sequence[str],
+    points: str,
+    target: str,
     by: Sequence[str] = (),
     parameters: DataFrame | None = None,
     rank_error: float = 0.0,
 ) -> DataFrame:
-    """Per group, the smallest value whose cumulative weight reaches each target, else the largest.
+    """Per group and point, the smallest value whose cumulative weight reaches a target, else the largest.
 
-    Targets are non-null expressions of ``total_weight`` and of the columns of ``parameters``, which
-    has a row per group. The result has ``n_rows``, ``total_weight`` and the array ``found``.
+    ``points`` is an array expression, and ``target`` a non-null expression of each ``point``, its
+    place ``slot`` and the group's ``total_weight``. Both may use the columns of ``parameters``,
+    which has a row per group. The result has ``n_rows``, ``total_weight`` and the array ``found``.
     """
     rows = on_grid(frame, value, weight, by)
     totals = {
@@ -107,8 +114,8 @@ def values_at_weights(
     cells = cells.selectExpr("*", *named(totals | _placement(by, start="0D")))
     if parameters is not None:
         cells = attach(cells, parameters, by)
-    reachable = ", ".join(f"({target}) * {literal(REACH)}" for target in targets)
-    cells = cells.selectExpr("*", f"posexplode(array({reachable})) AS (slot, target)")
+    cells = cells.selectExpr("*", f"posexplode({points}) AS (slot, point)")
+    cells = cells.selectExpr("*", f"({target}) * {literal(REACH)} AS target")
 
     brackets = pin(_holding_target(cells, by, rank_error))
     while not brackets.where(f"lowest < highest AND n_inside > {MAX_BRACKET_ROWS}").isEmpty():
@@ -171,13 +178,3 @@ def _holding_target(ranges: DataFrame, by: Sequence[str], rank_error: float) ->
     return holding.selectExpr(
         *by, "n_rows", "total_weight", "slot", "target", "cell", "before", "n_inside", *named(ends)
     )
-
-
-def _whole_part(position: str) -> str:
-    return f"floor({position} + {_WHOLE_NUMBER_MARGIN})"
-
-
-def _interpolate(position: str, low: str, high: str) -> str:
-    """This form gives exactly ``low`` when both ends are equal, so tied rows stay on their limit."""
-    fraction = f"({position} - {_whole_part(position)})"
-    return f"IF({fraction} < {_WHOLE_NUMBER_MARGIN}, {low}, {low} + {fraction} * ({high} - {low}))"

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from hearthline.functions.columns import columns
-from hearthline.operators.linking import attach
+from hearthline.operators.linking import align, attach
 
 
 def has_key(key: Sequence[str]) -> str:
@@ -33,5 +33,6 @@ def undisputed(frame: DataFrame, key: Sequence[str]) -> DataFrame:
 def rejected(frame: DataFrame, accepted: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not in ``accepted``, with their ``reason``: keyless or conflicting."""
     keyless = frame.where(f"NOT ({has_key(key)})").selectExpr("*", "'keyless' AS reason")
-    disputed = frame.where(has_key(key)).select(*key).distinct().join(accepted, list(key), "left_anti")
+    keys = align([frame.where(has_key(key)).select(*key), accepted.selectExpr(*key, "true AS accepted")], key)
+    disputed = keys.where("accepted IS NULL").select(*key)
     return keyless.unionByName(attach(frame, disputed, key, "left_semi").selectExpr("*", "'conflicting' AS reason"))

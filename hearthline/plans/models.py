@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,5 +140,6 @@ def _features(regions: Regions) -> list[str]:
 
 
 def _training_rows(households: DataFrame, features: Sequence[str]) -> DataFrame:
-    vector = array_to_vector(F.expr(f"array({', '.join(f'double({feature})' for feature in features)})"))
-    return households.where("role = 'train'").select(F.col("label").cast("double"), vector.alias("features"))
+    inputs = {f"feature_{place}": f"double({feature})" for place, feature in enumerate(features)}
+    rows = households.where("role = 'train'").selectExpr("double(label) AS label", *named(inputs))
+    return VectorAssembler(inputCols=list(inputs), outputCol="features").transform(rows).select("label", "features")

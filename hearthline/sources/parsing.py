@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from hearthline.codebook import RecordType
-from hearthline.functions.columns import identifier, literal, named
+from hearthline.functions.columns import literal, named, unfused
 from hearthline.functions.fields import field_at, header_names, is_answered, split_fields, typed
 from hearthline.sources.dictionary import Variable
 
@@ -29,16 +29,14 @@ def parse_lines(lines: DataFrame, variables: Sequence[Variable]) -> DataFrame:
     A value is null if its file lacks the variable, the line is too short, or the field is missing
     or unparsable. ``is_damaged`` marks the lines of the wrong length or with an unparsable field.
     """
-    texts = {f"_text_{place}": field_at("_fields", f"positions[{place}]") for place in range(len(variables))}
+    places = [unfused("0"), *range(1, len(variables))]
+    texts = [field_at("_fields", f"get(positions, {place})") for place in places]
     values = {variable.column: typed(text, variable.data_type) for variable, text in zip(variables, texts)}
-    lost = [f"{identifier(column)} IS NULL AND {is_answered(text)}" for column, text in zip(values, texts)]
-    return (
-        lines.selectExpr("*", f"{split_fields('line_text')} AS _fields")
-        .selectExpr("*", *named(texts))
-        .selectExpr("*", *named(values))
-        .selectExpr("*", f"({' OR '.join(['size(_fields) <> n_fields', *lost])}) IS TRUE AS is_damaged")
-        .drop("_fields", *texts)
-    )
+    faults = ["size(_fields) <> n_fields"]
+    faults += [f"{value} IS NULL AND {is_answered(text)}" for value, text in zip(values.values(), texts)]
+    is_damaged = f"array_contains(array({', '.join(faults)}), true) IS TRUE"
+    fields = lines.selectExpr("*", f"{split_fields('line_text')} AS _fields")
+    return fields.selectExpr("* EXCEPT (_fields)", *named(values | {"is_damaged": is_damaged}))
 
 
 def as_stored(variables: Sequence[Variable], record_type: RecordType) -> dict[str, str]:

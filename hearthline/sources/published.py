@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,6 +19,8 @@ from hearthline.session import in_parallel
 from hearthline.sources.files import Folder
 from hearthline.sources.scratch import scratch_path
 
+Tag = str | int | None
+
 _RECORDS = "_releases"
 _RELEASE = "release"
 
@@ -41,7 +43,7 @@ class PublishedTable:
     def exists(self) -> bool:
         return bool(self._current())
 
-    def tag(self) -> str | int | None:
+    def tag(self) -> Tag:
         return self._current().get("tag")
 
     def paths(self) -> list[str]:
@@ -65,31 +67,31 @@ class PublishedTable:
         paths = [f"{self.folder.path}/{name}" for name in current["folders"]]
         return reader.option("basePath", self.folder.path).load(paths).to(schema)
 
-    def replace(self, rows: DataFrame, tag: str | int | None = None) -> PublishedTable:
+    def replace(self, rows: DataFrame, tag: Tag = None) -> PublishedTable:
         """Make ``rows`` the whole table."""
-        return self._release(rows, self._current(), [], tag)
+        return self._release(rows, tag, lambda earlier, written: written)
 
-    def append(self, rows: DataFrame, tag: str | int | None = None) -> PublishedTable:
+    def append(self, rows: DataFrame, tag: Tag = None) -> PublishedTable:
         """Add ``rows`` to the table."""
-        current = self._current()
-        return self._release(rows, current, current.get("folders", []), tag)
+        return self._release(rows, tag, lambda earlier, written: earlier + written)
 
-    def replace_partitions(
-        self, rows: DataFrame, values: Iterable[int], tag: str | int | None = None
-    ) -> PublishedTable:
+    def replace_partitions(self, rows: DataFrame, values: Iterable[int], tag: Tag = None) -> PublishedTable:
         """Make ``rows`` the content of the partitions named by ``values``; the others stay as they lie."""
-        current = self._current()
-        replaced = {f"{self.partition_column}={value}" for value in values}
-        partitions = {name: name.partition("/")[2] for name in current.get("folders", [])}
-        if not self.partition_column or not all(partitions.values()):
-            raise ValueError(f"The table at {self.folder.path} is not partitioned")
-        return self._release(rows, current, [name for name in partitions if partitions[name] not in replaced], tag)
+        replaced = tuple(f"/{self.partition_column}={value}" for value in values)
 
-    def _release(self, rows: DataFrame, current: dict, kept: list[str], tag: str | int | None) -> PublishedTable:
+        def combine(earlier: list[str], written: list[str]) -> list[str]:
+            if not all(name.endswith(replaced) for name in written):
+                raise ValueError(f"Some rows for {self.folder.path} lie outside the partitions to replace")
+            return [name for name in earlier if not name.endswith(replaced)] + written
+
+        return self._release(rows, tag, combine)
+
+    def _release(self, rows: DataFrame, tag: Tag, combine: Callable[..., list[str]]) -> PublishedTable:
+        current = self._current()
         number = current.get("number", 0) + 1
         written = self._write(rows, f"{_RELEASE}={number:06d}-{uuid.uuid4().hex[:8]}")
-        schema = rows.schema.toNullable().jsonValue()
-        record = {"number": number, "tag": tag, "folders": kept + written, "schema": schema}
+        folders = combine(current.get("folders", []), written)
+        record = {"number": number, "tag": tag, "folders": folders, "schema": rows.schema.toNullable().jsonValue()}
         self.folder.create_text(f"{_RECORDS}/{number:012d}.json", json.dumps(record))
         return self
 

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import gzip
+import lzma
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+from hearthline.sources.files import Folder
+from hearthline.sources.published import PublishedTable
 from hearthline.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
@@ -81,6 +88,48 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def raw_folder(folder: Path, data_dir: str, years: Iterable[int]) -> str:
+    """Some waves of a data folder as they are delivered: compressed files, a manifest and dictionaries."""
+    lines = input_table(data_dir, "wave_lines").sort_by("line_id").to_pylist()
+    files = [file for file in input_table(data_dir, "wave_files").to_pylist() if file["survey_year"] in years]
+    contents = {"manifest.csv": ["year,type,filename"], "regions.csv": ["code,label"]}
+    for file in files:
+        year, name = file["survey_year"], file["filename"]
+        own = [line["line_text"] for line in lines if (line["survey_year"], line["filename"]) == (year, name)]
+        contents[f"{year}/{name}"] = [file["header_line"], *own]
+        contents["manifest.csv"].append(f"{year},{file['rec_type']},{name}")
+    for entry in input_table(data_dir, "dictionary_lines").sort_by("line_no").to_pylist():
+        contents.setdefault(f"dictionaries/{entry['rec_type']}.csv", []).append(entry["line_text"])
+    for region in input_table(data_dir, "region_codes").sort_by("sort_order").to_pylist():
+        contents["regions.csv"].append(f"{region['region_code']},{region['region_label']}")
+    for name, texts in contents.items():
+        path = folder / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        pack = {".gz": gzip.compress, ".xz": lzma.compress}.get(path.suffix, bytes)
+        path.write_bytes(pack("".join(f"{text}\n" for text in texts).encode()))
+    return str(folder)
+
+
+def published(spark: SparkSession, out: Path, name: str) -> DataFrame:
+    return PublishedTable(spark, f"{out}/{name}").read()
+
+
+@contextmanager
+def stop_while_publishing(table: str, after_commit: bool = False) -> Iterator[None]:
+    """Expect the job to die once it has written a table's data, just before or just after making it current."""
+    create_text = Folder.create_text
+
+    def interrupted(folder: Folder, name: str, text: str) -> None:
+        is_target = folder.path.endswith(f"/{table}")
+        if after_commit or not is_target:
+            create_text(folder, name, text)
+        if is_target:
+            raise InterruptedError("stopped by the test")
+
+    with mock.patch.object(Folder, "create_text", interrupted), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def _columns(table: pa.Table) -> list[str]:
     return [f"{field.name} {str(field.type).partition('[')[0]}" for field in table.schema]
 
