@@ -2,7 +2,8 @@
 
 A window over a whole wave would run in one task. Here the value range is cut into blocks of about
 equal size. Each block is sorted on its own, and the totals of the blocks before it are added.
-The cuts come from approximate quantiles: they decide the balance of the work, never the answer.
+As in Spark's own range partitioning, the cuts come from a small draw of values. They decide the
+balance of the work and never the answer, to which every row counts.
 """
 
 from __future__ import annotations
@@ -12,17 +13,19 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.columns import columns, named, partition_by
-from hearthline.operators.linking import attach
+from hearthline.operators.linking import stack
 
 ROWS_PER_BLOCK = 1_000_000
+MAX_BLOCKS = 20_000
 
 _BLOCKS_PER_CORE = 2
-_SAMPLED_PER_BLOCK = 500
+_DRAWS_PER_BLOCK = 100
 
 
 @dataclass(frozen=True)
@@ -39,11 +42,11 @@ class Blocks:
         """Choose the cuts for a frame. Both columns are numeric and never null."""
         n_rows = frame.count()
         cores = frame.sparkSession.sparkContext.defaultParallelism
-        n_blocks = max(_BLOCKS_PER_CORE * cores, math.ceil(n_rows / ROWS_PER_BLOCK))
-        sampled = frame.sample(min(1.0, _SAMPLED_PER_BLOCK * n_blocks / max(n_rows, 1)), seed=0)
-        shares = [place / n_blocks for place in range(1, n_blocks)]
-        names = [value, tie_break] if tie_break else [value]
-        value_cuts, *tie_cuts = sampled.approxQuantile(names, shares, 0.1 / n_blocks)
+        n_blocks = min(max(_BLOCKS_PER_CORE * cores, math.ceil(n_rows / ROWS_PER_BLOCK)), MAX_BLOCKS)
+        keys = frame.select(value, tie_break) if tie_break else frame.select(value)
+        drawn = keys.sample(min(1.0, _DRAWS_PER_BLOCK * n_blocks / max(n_rows, 1)), seed=0).toArrow()
+        places = [block * len(drawn) // n_blocks for block in range(1, n_blocks)] if len(drawn) else []
+        value_cuts, *tie_cuts = (np.sort(column)[places].astype(float).tolist() for column in drawn.columns)
         return cls(value, value_cuts, tie_break, *tie_cuts)
 
     @property
@@ -68,22 +71,22 @@ def running_totals(
 ) -> DataFrame:
     """For each named amount, add ``cum_<name>``, up to and including the row, and the group's ``total_<name>``.
 
-    Rows are taken in order of the columns ``value`` and ``tie_break``, which together are unique in a group.
+    Rows are taken in order of the columns ``value`` and ``tie_break``, which together are unique in
+    a group. Each block is opened by an extra row that carries the totals of the other blocks, so
+    the rows are shuffled once and joined to nothing.
     """
     rows = Blocks.fit(frame, value, tie_break).assign(frame)
     blocks = f"{partition_by(by)} ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    within = f"{partition_by([*by, 'block'])} ORDER BY {value}, {tie_break} ROWS UNBOUNDED PRECEDING"
-    sums, offsets, local, cumulative = {}, {}, {}, {}
+    so_far = f"{partition_by([*by, 'block'])} ORDER BY {value} NULLS FIRST, {tie_break} ROWS UNBOUNDED PRECEDING"
+    sums, opening, results = {}, {}, {}
     for name, amount in amounts.items():
         sums[f"sum_{name}"] = f"sum({amount})"
-        offsets[f"before_{name}"] = f"coalesce(sum(sum_{name}) OVER ({blocks} 1 PRECEDING), 0)"
-        offsets[f"total_{name}"] = f"sum(sum_{name}) OVER ({blocks} UNBOUNDED FOLLOWING)"
-        local[f"local_{name}"] = f"sum({amount}) OVER ({within})"
-        cumulative[f"cum_{name}"] = f"before_{name} + local_{name}"
-        cumulative[f"total_{name}"] = f"total_{name}"
-    block_offsets = rows.groupBy(*by, "block").agg(*columns(sums)).selectExpr(*by, "block", *named(offsets))
-    ranked = attach(rows.selectExpr("*", *named(local)), block_offsets, [*by, "block"])
-    return ranked.selectExpr(*frame.columns, *named(cumulative))
+        opening[f"before_{name}"] = f"sum(sum_{name}) OVER ({blocks} 1 PRECEDING)"
+        opening[f"all_{name}"] = f"sum(sum_{name}) OVER ({blocks} UNBOUNDED FOLLOWING)"
+        results[f"cum_{name}"] = f"sum(IF({value} IS NULL, before_{name}, {amount})) OVER ({so_far})"
+        results[f"total_{name}"] = f"max(all_{name}) OVER ({so_far})"
+    opening_rows = rows.groupBy(*by, "block").agg(*columns(sums)).selectExpr(*by, "block", *named(opening))
+    return stack([rows, opening_rows]).selectExpr(*frame.columns, *named(results)).where(f"{value} IS NOT NULL")
 
 
 def _bucketize(frame: DataFrame, column: str, cuts: Sequence[float], name: str) -> DataFrame:

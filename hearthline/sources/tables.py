@@ -30,10 +30,11 @@ MAX_METADATA_ROWS = 10_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name``: plain Parquet at ``<name>.parquet``, or as a job published it at ``<name>``."""
-    if Folder(spark, data_dir).exists(f"{name}.parquet"):
-        return spark.read.load(f"{data_dir}/{name}.parquet", "parquet", SCHEMAS.get(name))
-    return PublishedTable(spark, f"{data_dir}/{name}").read()
+    """The table as a job last published it at ``<name>``, or else the plain Parquet at ``<name>.parquet``."""
+    published = PublishedTable(spark, f"{data_dir}/{name}")
+    if published.exists():
+        return published.read()
+    return spark.read.load(f"{data_dir}/{name}.parquet", "parquet", SCHEMAS.get(name))
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:

@@ -36,7 +36,10 @@ def first_complete(streams: Sequence[DataFrame], key: Sequence[str]) -> DataFram
 
 def has_batch(table: PublishedTable, batch_id: int) -> bool:
     """Whether a batch reached the table before the stream stopped, so that its replay must change nothing."""
-    return table.tag() == batch_id
+    last_batch = table.tag()
+    if last_batch is not None and last_batch > batch_id:
+        raise RuntimeError(f"The table at {table.folder.path} is ahead of its stream's checkpoint")
+    return last_batch == batch_id
 
 
 def fold_batch(table: PublishedTable, part: DataFrame, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> None:
