@@ -22,6 +22,11 @@ def literal(value: str | int | float | None) -> str:
     return f"{value}D" if isinstance(value, float) else str(value)
 
 
+def doubles(values: Iterable[float]) -> str:
+    """``values`` as a constant array of doubles."""
+    return f"array({', '.join(literal(float(value)) for value in values)})"
+
+
 def named(expressions: Mapping[str, str]) -> list[str]:
     """Aliased expressions for ``selectExpr``."""
     return [f"{expression} AS {identifier(name)}" for name, expression in expressions.items()]

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from hearthline.codebook import MONTH_LETTERS, PERSON_KEY
-from hearthline.functions.columns import named
+from hearthline.functions.columns import literal, named
 from hearthline.functions.recodes import by_era, translate
 from hearthline.operators.linking import collapse_copies
 
@@ -34,7 +34,8 @@ class Coding:
     def lookup(self, code: str, meaning: Callable[[int], int]) -> str:
         """``meaning`` of the code's place in ``ACTIVITIES``; null for null and unlisted codes."""
         meanings = {value: meaning(ACTIVITIES.index(name)) for name, values in self.codes.items() for value in values}
-        return f"get(array({', '.join(str(meanings.get(value, 'NULL')) for value in range(max(meanings) + 1))}), {code})"
+        by_code = ", ".join(literal(meanings.get(value)) for value in range(max(meanings) + 1))
+        return f"get(array({by_code}), {code})"
 
 
 _LABOUR_CODES = {"wage_full": [1], "wage_part": [2], "self_full": [3], "self_part": [4], "unem": [5]}

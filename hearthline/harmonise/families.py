@@ -26,7 +26,8 @@ def families(records: Records) -> DataFrame:
     household = household_of("rb030")
     linked = [f"IF({household_of(link)} = {household}, {link}, rb030)" for link in _LINKS]
     # A member travels as one integer: two digits for their own number, and two for each link.
-    member = " + ".join(f"{member_number(person)} * {MAX_MEMBERS**place}" for place, person in enumerate(["rb030", *linked]))
+    numbers = map(member_number, ["rb030", *linked])
+    member = " + ".join(f"{number} * {MAX_MEMBERS**place}" for place, number in enumerate(numbers))
     people = records[PERSON_REGISTER].selectExpr("rb010 AS survey_year", f"{household} AS hh_id", f"{member} AS member")
     return people.groupBy(*HOUSEHOLD_KEY).agg(F.collect_set("member").alias("members")).mapInArrow(_label, _SCHEMA)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthline.codebook import FLAG_NOT_APPLICABLE, HH_DETAIL, HH_REGISTER, HOUSEHOLD_KEY, PERSON_KEY
 from hearthline.functions.columns import named, prefixed
@@ -10,7 +11,7 @@ from hearthline.functions.recodes import by_era, choose, classify, dummy, househ
 from hearthline.harmonise import members, persons
 from hearthline.harmonise.activity import months_in
 from hearthline.harmonise.regions import Regions
-from hearthline.operators.linking import align, attach, collapse_copies
+from hearthline.operators.linking import align, attach
 from hearthline.sources.tables import Records, has_table, read_records, read_table
 
 HOUSEHOLD_TABLE = "household_table"
@@ -36,6 +37,7 @@ TENURE = {
 TENURE_NAME = classify({name: f"hh_house_{name} = 1" for name in ("own", "rent", "free")}, "unknown")
 
 _HEAD_IS_MEMBER = f"{household_of('hb080')} = hb030"
+_IS_HEAD = "is_head AND interviewed"
 _HEAD_CODES = (
     "indiv_factor birth_year sex_code low_job eu2020 partner bad_health country nation educ never_worked exper "
     "white_collar tally"
@@ -105,7 +107,13 @@ def profile_columns(regions: Regions) -> dict[str, str]:
 
 def head_codes(records: Records) -> DataFrame:
     """By household, the harmonised codes of a head who is an interviewed member of it."""
-    return _persons_marking_heads(records).where("is_head AND interviewed").select(*HOUSEHOLD_KEY, *_HEAD_CODES)
+    return persons.persons(records, _own_heads(records)).where(_IS_HEAD).select(*HOUSEHOLD_KEY, *_HEAD_CODES)
+
+
+def head_countries(records: Records) -> DataFrame:
+    """Only the ``country`` of ``head_codes``, for which most of the person register needn't be shuffled."""
+    parts = [persons.register_origins(records), persons.interview_codes(records), _own_heads(records)]
+    return persons.link_persons(*parts).where(_IS_HEAD).select(*HOUSEHOLD_KEY, "country")
 
 
 def head_table(records: Records) -> DataFrame:
@@ -114,33 +122,35 @@ def head_table(records: Records) -> DataFrame:
     return households.selectExpr(*HOUSEHOLD_KEY, *named(_HEAD))
 
 
-def household_table(records: Records, regions: Regions, skip_nulls: bool = False) -> DataFrame:
+def household_table(
+    records: Records, regions: Regions, skip_nulls: bool = False, head_activity: bool = True
+) -> DataFrame:
     """The 68-column table: profile, tenure, adult counts, ages, head and person-years of activity.
 
     People are shuffled once to link them and once to roll them up, head included. Register and
-    interview are shuffled once, onto the same partitioning. With ``skip_nulls``, the member counts
-    pass over unknown answers instead of becoming null.
+    interview are shuffled once, onto the same partitioning.
+
+    With ``skip_nulls``, the member counts pass over unknown answers instead of becoming null.
+    Without ``head_activity``, the seven columns of the head's year are left out, and with them the
+    search for heads who live in another household.
     """
     counts = members.adult_counts(skip_nulls) | members.age_structure(skip_nulls)
-    head = {code: f"max(IF(is_head AND interviewed, {code}, NULL))" for code in _HEAD_CODES}
-    rolled_up = members.roll_up(_persons_marking_heads(records), counts | members.PERSON_YEARS | head)
-    outside = _tallies_of_outside_heads(records).withColumnRenamed("tally", "outside_tally")
-    joined = (
-        link_households(records, regions=regions)
-        .join(rolled_up, HOUSEHOLD_KEY, "left")
-        .join(collapse_copies(outside, HOUSEHOLD_KEY), HOUSEHOLD_KEY, "left")
-        .selectExpr("* EXCEPT (tally)", "coalesce(tally, outside_tally) AS tally")
-    )
-    return joined.selectExpr(
+    head = {code: f"max(IF({_IS_HEAD}, {code}, NULL))" for code in _HEAD_CODES}
+    rolled_up = members.roll_up(persons.persons(records, _own_heads(records)), counts | members.PERSON_YEARS | head)
+    joined = link_households(records, regions=regions).join(rolled_up, HOUSEHOLD_KEY, "left")
+    if head_activity:
+        outside = _tallies_of_outside_heads(records).withColumnRenamed("tally", "outside_tally")
+        joined = joined.join(outside, HOUSEHOLD_KEY, "left").withColumn("tally", F.coalesce("tally", "outside_tally"))
+    table = joined.selectExpr(
         *HOUSEHOLD_KEY, *named(profile_columns(regions)), *TENURE, *counts, *named(_HEAD), *members.PERSON_YEARS
     )
+    return table if head_activity else table.drop(*_HEAD_YEAR)
 
 
-def _persons_marking_heads(records: Records) -> DataFrame:
-    """``persons``, with ``is_head`` true for those whom their own household names."""
-    own_heads = records[HH_DETAIL].where(_HEAD_IS_MEMBER)
-    marks = own_heads.selectExpr("hb010 AS survey_year", "hb080 AS indiv_id", "true AS is_head")
-    return persons.link_persons(persons.register_codes(records), persons.interview_codes(records), marks)
+def _own_heads(records: Records) -> DataFrame:
+    """A part for ``link_persons`` that sets ``is_head`` for those whom their own household names."""
+    naming = records[HH_DETAIL].where(_HEAD_IS_MEMBER)
+    return naming.selectExpr("hb010 AS survey_year", "hb080 AS indiv_id", "true AS is_head")
 
 
 def _tallies_of_outside_heads(records: Records) -> DataFrame:

@@ -87,6 +87,11 @@ def register_codes(records: Records, **extras: str) -> DataFrame:
     return records[PERSON_REGISTER].selectExpr(*named(_REGISTER_CODES | extras))
 
 
+def register_origins(records: Records) -> DataFrame:
+    """The ``register_codes`` of just the waves in which the register holds people's origin."""
+    return register_codes(records).where(f"survey_year >= {_ORIGIN_MOVED}")
+
+
 def interview_codes(records: Records, **extras: str) -> DataFrame:
     """The harmonised codes of every adult interview, copies included, and any further expressions."""
     return records[ADULT_DETAIL].selectExpr(*named(_INTERVIEW_CODES | extras))
@@ -97,9 +102,9 @@ def link_persons(*parts: DataFrame) -> DataFrame:
     return align(parts, PERSON_KEY).selectExpr("*", f"{household_of('indiv_id')} AS hh_id")
 
 
-def persons(records: Records) -> DataFrame:
-    """Everyone with a register record or an interview; ``registered`` and ``interviewed`` are true or null."""
-    return link_persons(register_codes(records), interview_codes(records))
+def persons(records: Records, *parts: DataFrame) -> DataFrame:
+    """Everyone in the register, the interviews or ``parts``; ``registered`` and ``interviewed`` are true or null."""
+    return link_persons(register_codes(records), interview_codes(records), *parts)
 
 
 def individual_table(records: Records) -> DataFrame:

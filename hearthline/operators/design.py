@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from hearthline.functions.aggregates import weighted_mean
-from hearthline.functions.columns import columns, literal
+from hearthline.functions.columns import columns, doubles, literal, named
 from hearthline.functions.student import student_95
 from hearthline.operators.linking import attach, pin
 from hearthline.operators.quantiles import values_at_weights, weighted_quantiles
@@ -73,27 +73,29 @@ class SurveyDesign:
         back through the distribution. The error is null for a lone unit, or if that interval
         leaves the range from 0 to 1.
         """
-        asked = f"array({', '.join(literal(float(p)) for p in probabilities)})"
-        estimates = self.quantiles(value, probabilities, by).selectExpr(*by, "posexplode(quantiles) AS (place, estimate)")
+        intervals = pin(self._share_intervals(value, probabilities, by))
+        bounds, target = "concat(intervals.low, intervals.high)", "coalesce(point, 0) * total_weight"
+        ends = values_at_weights(self.units, value, self.weight, bounds, target, by, parameters=intervals)
+        width = f"(found[place + {len(probabilities)}] - found[place])"
+        results = {
+            "probability": f"{doubles(probabilities)}[place]",
+            "estimate": "estimate",
+            "se": f"IF(low >= 0 AND high <= 1, {width} / (2 * t), NULL)",
+        }
+        return attach(ends, intervals, by).selectExpr("*", "inline(intervals)").selectExpr(*by, *named(results))
+
+    def _share_intervals(self, value: str, probabilities: Sequence[float], by: Sequence[str]) -> DataFrame:
+        """Per domain, ``intervals``: each quantile with the 95% interval of the share at or below it."""
+        quantiles = self.quantiles(value, probabilities, by)
         shares = self.means(
             {"share": f"int({value} <= estimate)"},
             [*by, "place", "estimate"],
             where=f"{value} IS NOT NULL",
-            given=estimates,
+            given=quantiles.selectExpr(*by, "posexplode(quantiles) AS (place, estimate)"),
             centres={},
         ).selectExpr("*", f"{student_95('n_rows - 1')} AS t")
         interval = "struct(place, estimate, t, share - t * se_share AS low, share + t * se_share AS high)"
-        intervals = pin(shares.groupBy(*by).agg(*columns({"intervals": f"sort_array(collect_list({interval}))"})))
-        bounds = "concat(intervals.low, intervals.high)"
-        ends = values_at_weights(self.units, value, self.weight, bounds, "coalesce(point, 0) * total_weight", by, intervals)
-        width = f"found[place + {len(probabilities)}] - found[place]"
-        return (
-            attach(ends, intervals, by)
-            .selectExpr(*by, "found", "inline(intervals)")
-            .selectExpr(
-                *by, f"{asked}[place] AS probability", "estimate", f"IF(low >= 0 AND high <= 1, ({width}) / (2 * t), NULL) AS se"
-            )
-        )
+        return shares.groupBy(*by).agg(*columns({"intervals": f"sort_array(collect_list({interval}))"}))
 
     def _mean_and_error(self, name: str, value: str, centre: str) -> dict[str, str]:
         weight = f"IF({value} IS NULL, NULL, double({self.weight}))"

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.aggregates import share_of_total, weighted_mean
-from hearthline.functions.columns import columns, literal, named, partition_by, rows_of
+from hearthline.functions.columns import columns, literal, partition_by, rows_of
 from hearthline.functions.income import quantile_group
 from hearthline.operators.linking import attach, pin
 from hearthline.operators.quantiles import QuantileRule, on_grid, weighted_quantiles, weighted_values

@@ -25,8 +25,13 @@ def poverty_lines(
     rank_error: float = 0.0,
 ) -> DataFrame:
     """Each group's weighted median ``inc_med`` and its ``pov_line``."""
-    medians = weighted_median(frame, income, weight, by, rule, rank_error)
-    return medians.selectExpr(*by, "median AS inc_med", f"{literal(share_of_median)} * median AS pov_line")
+    return lines_from_medians(weighted_median(frame, income, weight, by, rule, rank_error), share_of_median)
+
+
+def lines_from_medians(medians: DataFrame, share_of_median: float = SHARE_OF_MEDIAN) -> DataFrame:
+    """``poverty_lines`` for groups whose ``median`` is already known."""
+    line = f"{literal(share_of_median)} * median"
+    return medians.selectExpr("* EXCEPT (median)", "median AS inc_med", f"{line} AS pov_line")
 
 
 def with_poverty_terms(frame: DataFrame, income: str, lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -13,7 +13,7 @@ from enum import Enum
 
 from pyspark.sql import DataFrame
 
-from hearthline.functions.columns import columns, literal, named, partition_by
+from hearthline.functions.columns import columns, doubles, literal, named, partition_by
 from hearthline.operators.linking import attach, pin
 
 # A cumulative weight this close to a target, relatively, has reached it. Without that allowance,
@@ -57,7 +57,7 @@ def weighted_quantiles(
     """
     if not all(0 <= p <= 1 for p in probabilities):
         raise ValueError("Probabilities must lie between 0 and 1")
-    shares = f"array({', '.join(literal(float(p)) for p in probabilities)})"
+    shares = doubles(probabilities)
     if rule is QuantileRule.STEP:
         target = "IF(point = 1, double('inf'), point * total_weight)"
         found = values_at_weights(frame, value, weight, shares, target, by, rank_error=rank_error)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.columns import columns, named, partition_by
-from hearthline.operators.linking import stack
+from hearthline.operators.linking import pin, stack
 
 ROWS_PER_BLOCK = 1_000_000
 MAX_BLOCKS = 20_000
@@ -85,7 +85,7 @@ def running_totals(
         opening[f"all_{name}"] = f"sum(sum_{name}) OVER ({blocks} UNBOUNDED FOLLOWING)"
         results[f"cum_{name}"] = f"sum(IF({value} IS NULL, before_{name}, {amount})) OVER ({so_far})"
         results[f"total_{name}"] = f"max(all_{name}) OVER ({so_far})"
-    opening_rows = rows.groupBy(*by, "block").agg(*columns(sums)).selectExpr(*by, "block", *named(opening))
+    opening_rows = pin(rows.groupBy(*by, "block").agg(*columns(sums)).selectExpr(*by, "block", *named(opening)))
     return stack([rows, opening_rows]).selectExpr(*frame.columns, *named(results)).where(f"{value} IS NOT NULL")
 
 

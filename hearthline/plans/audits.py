@@ -25,7 +25,7 @@ from hearthline.harmonise.households import read_households
 from hearthline.harmonise.incomes import income_sample
 from hearthline.harmonise.members import roll_up
 from hearthline.harmonise.persons import AGE, link_persons, register_codes
-from hearthline.operators.linking import align, collapse_copies, stack
+from hearthline.operators.linking import collapse_copies, stack
 from hearthline.reports.poverty import against_yearly_line
 from hearthline.sources.tables import Records, read_records
 
@@ -75,7 +75,9 @@ def linkage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         PERSON_REGISTER: {"hh_id": household_of("rb030"), "indiv_id": "rb030", "age": "rb010 - rb080"},
         ADULT_DETAIL: {"hh_id": household_of("pb030"), "indiv_id": "pb030"},
     }
-    marked = stack(records[kind].selectExpr(*named({YEAR: kind.key[0], kind.table: "1"} | facts[kind])) for kind in facts)
+    marked = stack(
+        records[kind].selectExpr(*named({YEAR: kind.key[0], kind.table: "1"} | facts[kind])) for kind in RECORD_TYPES
+    )
     copies = {kind.table: f"count({kind.table})" for kind in RECORD_TYPES}
     household = "OVER (PARTITION BY survey_year, hh_id)"
     linked = (
@@ -118,7 +120,8 @@ def code_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_records(spark, data_dir)
 
     def violations(kind: RecordType) -> DataFrame:
-        bad = {name: f"IF({name} BETWEEN {low} AND {high}, NULL, {name})" for name, (low, high) in CODE_RANGES[kind].items()}
+        ranges = CODE_RANGES[kind]
+        bad = {name: f"IF({name} BETWEEN {low} AND {high}, NULL, {name})" for name, (low, high) in ranges.items()}
         values = _keyed(records, kind, bad).dropna("all", subset=list(bad))
         return values.unpivot(_RECORD_KEY, list(bad), "variable", "bad_value").dropna(subset="bad_value")
 
@@ -235,4 +238,4 @@ def _keyed(records: Records, kind: RecordType, values: dict[str, str]) -> DataFr
 
 def _interviews(records: Records, values: dict[str, str]) -> DataFrame:
     """One row per household interview, whether or not the register has the household."""
-    return align([_keyed(records, HH_DETAIL, values).withColumnRenamed("record_id", "hh_id")], HOUSEHOLD_KEY)
+    return collapse_copies(_keyed(records, HH_DETAIL, values), _RECORD_KEY).withColumnRenamed("record_id", "hh_id")

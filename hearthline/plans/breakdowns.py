@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthline.codebook import AREA_NAMES, EDUCATION_LEVELS, FEMALE, HOUSEHOLD_KEY, MALE, PERSON_KEY, YEAR
+from hearthline.codebook import AGE_BANDS, AREA_NAMES, EDUCATION_LEVELS, FEMALE, HOUSEHOLD_KEY, MALE, PERSON_KEY, YEAR
 from hearthline.functions.aggregates import share_of_total, weighted_mean, weighted_share
 from hearthline.functions.columns import columns, named
 from hearthline.functions.recodes import classify, one_of, translate
 from hearthline.harmonise.activity import MOST_OF_THE_YEAR, WORK, months_in
-from hearthline.harmonise.households import HEAD_ORIGIN, HOUSEHOLD_TYPE, TENURE_NAME, head_codes, link_households
+from hearthline.harmonise.households import (
+    HEAD_ORIGIN,
+    HOUSEHOLD_TYPE,
+    TENURE_NAME,
+    head_codes,
+    head_countries,
+    link_households,
+)
 from hearthline.harmonise.incomes import income_design, income_sample
-from hearthline.harmonise.persons import AGE, interview_codes, link_persons, persons, register_codes
+from hearthline.harmonise.persons import AGE, interview_codes, link_persons, persons, register_codes, register_origins
 from hearthline.harmonise.regions import read_regions
 from hearthline.operators.linking import attach, pin, stack
 from hearthline.operators.poverty import poverty_lines
@@ -22,11 +29,13 @@ from hearthline.reports.poverty import POVERTY_TERMS, against_yearly_line, domai
 from hearthline.session import in_parallel
 from hearthline.sources.tables import Records, read_records
 
+_SEX = translate("sex_code", {MALE: "M", FEMALE: "F"})
+
 
 def poverty_by_head_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Poverty rate and gap, with standard errors, by where the household's head was born."""
     records = read_records(spark, data_dir)
-    design = income_design(link_households(records, head_codes(records)), f"{HEAD_ORIGIN} AS origin")
+    design = income_design(link_households(records, head_countries(records)), f"{HEAD_ORIGIN} AS origin")
     estimates = domain_poverty(design, ["origin"])
     return estimates.select(YEAR, "origin", "n_households", "pov", "pov_gap", "se_pov", "se_pov_gap")
 
@@ -36,7 +45,9 @@ def poverty_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     regions = read_regions(spark, data_dir)
     design = income_design(link_households(read_records(spark, data_dir), regions=regions), "region_no")
     domain = [YEAR, "region_no"]
-    national, own = in_parallel(spark, lambda by: pin(poverty_lines(design.units, "inc_cu", "people", by)), [[YEAR], domain])
+    national, own = in_parallel(
+        spark, lambda by: pin(poverty_lines(design.units, "inc_cu", "people", by)), [[YEAR], domain]
+    )
     estimates = design.means(
         {"pov": POVERTY_TERMS["pov"]},
         domain,
@@ -45,12 +56,12 @@ def poverty_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
         centres={},
         own_line="max(own_line)",
         pov_own=weighted_share("inc_cu < own_line", "people"),
-    )
-    return regions.labelled(estimates.selectExpr(*domain, "n_rows AS n_households", "pov", "se_pov", "own_line", "pov_own"))
+    ).selectExpr(*domain, "n_rows AS n_households", "pov", "se_pov", "own_line", "pov_own")
+    return regions.labelled(estimates)
 
 
 def poverty_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Poverty by household type, tenure, area, and the head's sex and education, with each group's share of the poor."""
+    """Poverty rates and shares of the poor by household type, tenure, area, and the head's sex and education."""
     records = read_records(spark, data_dir)
     dimensions = {
         "type": f"coalesce({HOUSEHOLD_TYPE}, 'unknown')",
@@ -74,6 +85,14 @@ def poverty_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def poverty_by_age_and_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People's poverty risk by sex and age band, with their own weights; unknown ones form null groups."""
+    records = read_records(spark, data_dir)
+    band = classify({name: f"{AGE} BETWEEN {first} AND {last}" for name, (first, last) in AGE_BANDS.items()})
+    people = link_persons(register_codes(records).where("indiv_factor > 0"))
+    return _personal_poverty(records, people, "indiv_factor", {"sex": _SEX, "age_band": band}, "n_people")
+
+
 def in_work_poverty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adults' poverty risk by sex and by what they did for most of the year, which shows the working poor."""
     records = read_records(spark, data_dir)
@@ -81,10 +100,10 @@ def in_work_poverty(spark: SparkSession, data_dir: str) -> DataFrame:
     months = {"working": " + ".join(months.pop(name) for name in WORK)} | months
     groups = {
         "main_activity": classify({name: f"{count} >= {MOST_OF_THE_YEAR}" for name, count in months.items()}, "mixed"),
-        "sex": translate("sex_code", {MALE: "M", FEMALE: "F"}),
+        "sex": _SEX,
     }
     adults = persons(records).where("adult_factor > 0")
-    return _personal_poverty(records, adults, "adult_factor", named(groups), "n_adults")
+    return _personal_poverty(records, adults, "adult_factor", groups, "n_adults")
 
 
 def child_poverty_by_parent_origin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +117,7 @@ def child_poverty_by_parent_origin(spark: SparkSession, data_dir: str) -> DataFr
         .selectExpr("*", "coalesce(named_id, indiv_id) AS parent_id")
     )
     # Both sides come to the join straight from a shuffle, so adaptive execution can split a parent of very many.
-    births = stack([register_codes(records), interview_codes(records)]).where("country >= 1")
+    births = stack([register_origins(records), interview_codes(records)]).where("country >= 1")
     births = births.selectExpr(YEAR, "indiv_id AS parent_id", "country > 1 AS abroad").distinct()
     known = "IF(named_id IS NULL, NULL, abroad)"
     children = (
@@ -107,13 +126,13 @@ def child_poverty_by_parent_origin(spark: SparkSession, data_dir: str) -> DataFr
         .agg(*columns({"any_abroad": f"max({known})", "all_abroad": f"min({known})"}))
     )
     origin = classify({"abroad": "all_abroad", "mixed": "any_abroad", "home": "NOT any_abroad"}, "unknown")
-    return _personal_poverty(records, children, "indiv_factor", [f"{origin} AS parent_origin"], "n_children")
+    return _personal_poverty(records, children, "indiv_factor", {"parent_origin": origin}, "n_children")
 
 
 def small_area_poverty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Poverty rates with errors by year, region and head's origin, where thin groups borrow from similar ones."""
     records, regions = read_records(spark, data_dir), read_regions(spark, data_dir)
-    households = link_households(records, head_codes(records), regions=regions)
+    households = link_households(records, head_countries(records), regions=regions)
     sample = against_yearly_line(income_sample(households, "region_no", f"{HEAD_ORIGIN} AS origin"))
     domains = sample.groupBy(YEAR, "region_no", "origin").agg(
         *columns({"n_households": "count(*)"} | direct_rates("pov", "people"))
@@ -122,9 +141,11 @@ def small_area_poverty(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.withColumnsRenamed({"direct": "pov_direct", "synthetic": "pov_synthetic", "estimate": "pov"})
 
 
-def _personal_poverty(records: Records, people: DataFrame, weight: str, groups: Sequence[str], count: str) -> DataFrame:
+def _personal_poverty(
+    records: Records, people: DataFrame, weight: str, groups: Mapping[str, str], count: str
+) -> DataFrame:
     """By year and group, the weighted share of ``people`` who live in a poor household."""
     households = against_yearly_line(income_sample(link_households(records), "hh_id")).select(*HOUSEHOLD_KEY, "pov")
-    placed = people.join(households, HOUSEHOLD_KEY).selectExpr(YEAR, *groups, weight, "pov")
+    placed = people.join(households, HOUSEHOLD_KEY).selectExpr(YEAR, *named(groups), weight, "pov")
     summary = {count: "count(*)", "people": f"sum({weight})", "pov": weighted_mean("pov", weight)}
-    return placed.groupBy(*placed.drop(weight, "pov").columns).agg(*columns(summary))
+    return placed.groupBy(YEAR, *groups).agg(*columns(summary))

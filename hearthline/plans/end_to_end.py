@@ -14,12 +14,12 @@ from hearthline.harmonise.regions import Regions
 from hearthline.operators.versions import rejected, undisputed
 from hearthline.reports.inequality import publish_inequality_study
 from hearthline.reports.poverty import publish_poverty_tables
-from hearthline.session import in_parallel
+from hearthline.session import in_parallel, together
 from hearthline.sources.extracts import YearlyExtracts
 from hearthline.sources.parsing import as_stored
 from hearthline.sources.published import PublishedTable, output_folder
 from hearthline.sources.raw import RawWaves, read_region_codes
-from hearthline.sources.tables import Records, metadata_rows, read_records
+from hearthline.sources.tables import Records, read_records, years_of
 
 
 def raw_waves_to_poverty_report(
@@ -57,12 +57,16 @@ def raw_waves_to_poverty_report(
         sizes = households.groupBy(YEAR).agg(*columns({"n_households": "count(*)"}))
         return sizes.join(publish_poverty_tables(households, out), YEAR)
 
-    waves = years or [row[YEAR] for row in metadata_rows(raw.files.select(YEAR), "files")]
-    outputs = [(table("poverty_summary"), report), (YearlyExtracts(spark, f"{out}/extracts", waves), lambda: households)]
-    return in_parallel(spark, lambda output: step(*output), outputs)[0]
+    extracts = YearlyExtracts(spark, f"{out}/extracts", years or years_of(raw.files))
+    summary, _ = together(
+        spark, lambda: step(table("poverty_summary"), report), lambda: step(extracts, lambda: households)
+    )
+    return summary
 
 
-def wave_inequality_report(spark: SparkSession, data_dir: str, out: str | None = None, year: int = STUDY_WAVE) -> DataFrame:
+def wave_inequality_report(
+    spark: SparkSession, data_dir: str, out: str | None = None, year: int = STUDY_WAVE
+) -> DataFrame:
     """One wave's income and poverty by sex, depth of poverty, Gini, S80/S20 and Palma, straight from its raw files.
 
     Also publishes the wave's income table, Lorenz curve, and tables by decile and region. Every

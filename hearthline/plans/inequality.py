@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.codebook import YEAR
+from hearthline.functions.aggregates import share_of_total
 from hearthline.functions.columns import columns, literal
 from hearthline.functions.recodes import classify
-from hearthline.harmonise.households import link_households, read_households
+from hearthline.harmonise.households import HEAD_ORIGIN, head_countries, link_households, read_households
 from hearthline.harmonise.incomes import income_sample, incomes
 from hearthline.harmonise.regions import Regions, read_regions
 from hearthline.operators.inequality import lorenz_ordinates, social_welfare, theil_decomposition
 from hearthline.operators.linking import pin
+from hearthline.operators.quantiles import weighted_quantiles
 from hearthline.reports import inequality
 from hearthline.sources.scratch import stage
 from hearthline.sources.tables import read_records
@@ -68,6 +70,35 @@ def s80_s20_and_palma(spark: SparkSession, data_dir: str) -> DataFrame:
     return inequality.ratios(inequality.in_deciles(income_sample(read_households(spark, data_dir))))
 
 
+def origin_share_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where in the distribution people live, by their head's origin, and what part of each decile they make up."""
+    records = read_records(spark, data_dir)
+    sample = income_sample(link_households(records, head_countries(records)), f"{HEAD_ORIGIN} AS origin")
+    totals = inequality.in_deciles(sample).where("decile IS NOT NULL").groupBy(YEAR, "origin", "decile")
+    return totals.agg(*columns({"n_households": "count(*)", "people": "sum(people)"})).selectExpr(
+        "*",
+        f"{share_of_total('people', [YEAR, 'origin'])} AS share_of_origin",
+        f"{share_of_total('people', [YEAR, 'decile'])} AS share_of_decile",
+    )
+
+
+def growth_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much income grew since the previous wave at every fifth percentile, which shows who gained."""
+    percents = range(5, 100, 5)
+    sample = income_sample(read_households(spark, data_dir))
+    found = weighted_quantiles(sample, "inc_cu", "people", [percent / 100 for percent in percents], [YEAR])
+    previous = "OVER (PARTITION BY place ORDER BY survey_year)"
+    compared = found.selectExpr(YEAR, "posexplode(quantiles) AS (place, income)").selectExpr(
+        YEAR,
+        f"{percents.start} + {percents.step} * place AS pct",
+        f"lag(survey_year) {previous} AS prev_year",
+        "income",
+        f"lag(income) {previous} AS prev_income",
+    )
+    growth = "IF(prev_income > 0, income / prev_income - 1, NULL)"
+    return compared.where("prev_year IS NOT NULL").selectExpr("*", f"{growth} AS growth")
+
+
 def gini_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weighted Gini index within each region and wave, numbered in report order."""
     households, regions = _regional_households(spark, data_dir)
@@ -83,7 +114,8 @@ def bottom_decile_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def regional_inequality_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each wave's Theil index of positive incomes, split into inequality within and between regions."""
     households, regions = _regional_households(spark, data_dir)
-    return regions.labelled(theil_decomposition(incomes(households, "region_no"), "inc_cu", "people", "region_no", [YEAR]))
+    parts = theil_decomposition(incomes(households, "region_no"), "inc_cu", "people", "region_no", [YEAR])
+    return regions.labelled(parts)
 
 
 def social_welfare_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,9 +143,11 @@ def regional_lorenz_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     pairs = a.join(b, [YEAR, "pop_share"]).where("region_a < region_b")
     compared = pairs.groupBy(YEAR, "region_a", "region_b").agg(*columns(distances))
-    verdict = classify({"cross": "n_a_above > 0 AND n_b_above > 0", "a": "n_a_above > 0", "b": "n_b_above > 0"}, "equal")
+    verdicts = {"cross": "n_a_above > 0 AND n_b_above > 0", "a": "n_a_above > 0", "b": "n_b_above > 0"}
     return compared.selectExpr(
-        "* EXCEPT (distance)", f"{verdict} AS verdict", "IF(n_a_above + n_b_above > 0, distance, 0D) AS max_distance"
+        "* EXCEPT (distance)",
+        f"{classify(verdicts, 'equal')} AS verdict",
+        "IF(n_a_above + n_b_above > 0, distance, 0D) AS max_distance",
     )
 
 

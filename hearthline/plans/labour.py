@@ -40,7 +40,8 @@ def activity_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted flows between activities from one month to the next, staying put included."""
     wide = calendars(read_records(spark, data_dir)[ADULT_DETAIL].where("pb040 > 0"), month_activity)
     moves = wide.selectExpr(YEAR, "adult_factor", rows_of(*({"old": old, "new": new} for old, new in pairwise(MONTHS))))
-    flows = moves.groupBy(YEAR, "old", "new").agg(*columns({"n_moves": "count(*)", "weighted_moves": "sum(adult_factor)"}))
+    totals = {"n_moves": "count(*)", "weighted_moves": "sum(adult_factor)"}
+    flows = moves.groupBy(YEAR, "old", "new").agg(*columns(totals))
     return flows.where("old IS NOT NULL AND new IS NOT NULL").selectExpr(
         YEAR,
         f"{activity.activity_name('old')} AS from_activity",

@@ -61,9 +61,8 @@ def migrant_income_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     terms = {name: name for name in _GAP_TRAITS} | _TIME_TERMS
     groups = {"home": "head_country_home = 1", "abroad": "head_country_eu = 1 OR head_country_other = 1"}
     sample = _log_income_sample(spark, data_dir, terms | {"born": classify(groups)})
-    fits = in_parallel(
-        spark, lambda born: fit_least_squares(sample.where(f"born = '{born}'"), "log_income", list(terms), "people"), groups
-    )
+    samples = [sample.where(f"born = '{born}'") for born in groups]
+    fits = in_parallel(spark, lambda rows: fit_least_squares(rows, "log_income", list(terms), "people"), samples)
     # The intercept comes last, so the last row of the cross products holds the weighted totals.
     means = {
         f"mean_{born}": fit.cross_products[-1] / fit.cross_products[-1, -1] if fit.n_rows else None
@@ -96,10 +95,13 @@ def income_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     # Earnings and pensions grow over the years, so what a year of activity brings in grows too.
     growing = ("hh_cunits", "hh_wage_full", "hh_self_full", "hh_retired")
     features = [*traits, *(f"coalesce({name}, 0) * ({_TREND})" for name in growing)]
-    training = _training_rows(households, features)
-    if training.isEmpty():
+    # A few huge incomes would otherwise steer the fit, so the outer percent is pulled in for training.
+    bounds = households.where("role = 'train'").approxQuantile("label", [0.01, 0.99], 0.001)
+    if not bounds:
         predicted = "0D"
     else:
+        tamed = F.expr(f"least(greatest(label, {literal(bounds[0])}), {literal(bounds[1])})")
+        training = _training_rows(households.withColumn("label", tamed), features)
         model = LinearRegression(regParam=_RIDGE_PENALTY, solver="normal").fit(training)
         predicted = linear_score([*features, "1"], [*model.coefficients, model.intercept])
     scored = households.selectExpr(*HOUSEHOLD_KEY, "role", "label AS hh_inc", f"{predicted} AS inc_predicted")
@@ -108,14 +110,16 @@ def income_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _log_income_sample(spark: SparkSession, data_dir: str, terms: Mapping[str, str]) -> DataFrame:
     """The staged households that have a positive income and weight, and all of the terms."""
-    households = household_table(read_records(spark, data_dir), NO_REGIONS)
+    households = household_table(read_records(spark, data_dir), NO_REGIONS, head_activity=False)
     usable = households.where(f"{INCOME_PER_UNIT} > 0 AND {PEOPLE} > 0")
-    return stage(usable.selectExpr(f"ln({INCOME_PER_UNIT}) AS log_income", f"{PEOPLE} AS people", *named(terms)).dropna())
+    values = {"log_income": f"ln({INCOME_PER_UNIT})", "people": PEOPLE}
+    return stage(usable.selectExpr(*named(values | terms)).dropna())
 
 
 def _by_term(spark: SparkSession, terms: Sequence[str], results: Mapping[str, np.ndarray | None]) -> DataFrame:
     """A fitted model as one row per term. A result that doesn't exist is null throughout."""
-    values = {name: pa.nulls(len(terms), pa.float64()) if result is None else result for name, result in results.items()}
+    nulls = pa.nulls(len(terms), pa.float64())
+    values = {name: nulls if result is None else result for name, result in results.items()}
     return spark.createDataFrame(pa.table({"term": terms} | values))
 
 
@@ -123,7 +127,7 @@ def _learning_table(spark: SparkSession, data_dir: str, label: str, unlabelled:
     """The staged households with their ``label`` and ``role``, and the expressions for a model's features."""
     regions = read_regions(spark, data_dir)
     role = classify({unlabelled: f"{label} IS NULL", "test": f"hh_id % {_TEST_EVERY} = 0"}, "train")
-    households = household_table(read_records(spark, data_dir), regions).selectExpr(
+    households = household_table(read_records(spark, data_dir), regions, head_activity=False).selectExpr(
         *HOUSEHOLD_KEY, f"{label} AS label", f"{role} AS role", "hh_region", *_NON_INCOME_TRAITS
     )
     return stage(households), _features(regions)

@@ -15,6 +15,7 @@ from hearthline.harmonise.persons import (
     interview_codes,
     link_persons,
     register_codes,
+    register_origins,
 )
 from hearthline.sources.tables import read_records
 
@@ -41,8 +42,7 @@ def adults(spark: SparkSession, data_dir: str) -> DataFrame:
 def adult_origin_and_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flags for each adult's partnership, bad health, birth country and nationality."""
     records = read_records(spark, data_dir)
-    with_origin = register_codes(records).where("country IS NOT NULL OR nation IS NOT NULL")
-    people = link_persons(with_origin, interview_codes(records))
+    people = link_persons(register_origins(records), interview_codes(records))
     return people.where("interviewed").selectExpr(*PERSON_KEY, *named(ORIGIN_AND_FAMILY))
 
 

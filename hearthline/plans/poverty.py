@@ -5,18 +5,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.codebook import HOUSEHOLD_KEY, YEAR
 from hearthline.functions.aggregates import weighted_mean, weighted_share
-from hearthline.functions.columns import columns, literal, rows_of
+from hearthline.functions.columns import columns, literal, named, rows_of
 from hearthline.functions.income import equivalised, poverty_terms
 from hearthline.harmonise.households import TENURE_NAME, link_households, read_households
 from hearthline.harmonise.incomes import INCOME_PER_PERSON, USABLE, income_design, income_sample, incomes
 from hearthline.operators.inequality import approximate_gini, gini
 from hearthline.operators.linking import attach, pin, stack
 from hearthline.operators.poverty import poverty_lines
-from hearthline.operators.quantiles import QuantileRule, weighted_quantiles
+from hearthline.operators.quantiles import QuantileRule, weighted_median, weighted_quantiles
 from hearthline.reports import poverty
 from hearthline.session import in_parallel
 from hearthline.sources.published import output_folder
@@ -97,6 +99,33 @@ def poverty_lines_compared(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.groupBy(YEAR, "median_rule", "inc_med", "pov_line").agg(*columns(rate))
 
 
+def poverty_line_sensitivity(
+    spark: SparkSession, data_dir: str, percents: Sequence[int] = (40, 50, 60, 70)
+) -> DataFrame:
+    """Each year's poverty rate, with its standard error, for lines at several percentages of the median."""
+    design = income_design(read_households(spark, data_dir))
+    choices = [{"line_pct": literal(pct), "pov_line": f"{literal(pct / 100)} * inc_med"} for pct in percents]
+    rates = design.means(
+        {"pov": poverty.POVERTY_TERMS["pov"]},
+        [YEAR, "line_pct", "pov_line"],
+        where="inc_cu IS NOT NULL",
+        given=poverty.yearly_lines(design.units).selectExpr(YEAR, rows_of(*choices)),
+        centres={},
+    )
+    return rates.drop("n_rows")
+
+
+def median_poverty_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the median poor person falls short of the line. Unlike the mean gap, large losses don't sway it."""
+    sample = income_sample(read_households(spark, data_dir))
+    lines = pin(poverty.yearly_lines(sample).drop("inc_med"))
+    poor = attach(sample, lines, [YEAR]).where("inc_cu < pov_line")
+    medians = weighted_median(poor, "inc_cu", "people", [YEAR], QuantileRule.STEP)
+    return lines.join(medians, YEAR, "left").selectExpr(
+        YEAR, "pov_line", "median AS poor_inc_med", "try_divide(pov_line - median, pov_line) AS median_gap"
+    )
+
+
 def transfer_effect_on_poverty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Income, poverty and inequality with and without social transfers, all against the ordinary line."""
     before = {"before_benefits": "hh_tr", "before_all_transfers": "hh_trp"}
@@ -118,7 +147,8 @@ def transfer_effect_on_poverty(spark: SparkSession, data_dir: str) -> DataFrame:
 def imputed_rent_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How counting imputed rent as income moves owners and tenants across the poverty line."""
     households = link_households(read_records(spark, data_dir)).where("hh_inc_rent IS NOT NULL")
-    sample = income_sample(households, f"{equivalised('hh_inc_rent', 'hh_cunits')} AS with_rent", f"{TENURE_NAME} AS tenure")
+    kept = {"with_rent": equivalised("hh_inc_rent", "hh_cunits"), "tenure": TENURE_NAME}
+    sample = income_sample(households, *named(kept))
     concepts = {"line_cash": "inc_cu", "line_rent": "with_rent"}
     both = sample.selectExpr(YEAR, "people", rows_of(*({"line": literal(n), "income": x} for n, x in concepts.items())))
     lines = poverty_lines(both, "income", "people", [YEAR, "line"])

@@ -11,7 +11,10 @@ WITH dropped AS (
 ), replicates AS (
     SELECT survey_year, dropped, unnest(['pov', 'gini']) AS indicator,
            unnest([wavg((x < line)::INT, w), sum(w * x * balance) / nullif(sum(w) * sum(w * x), 0)]) AS value
-    FROM (SELECT *, 0.6::DOUBLE * min(x) FILTER (upper_half) OVER (PARTITION BY survey_year, dropped) AS line FROM ranked)
+    FROM (
+        SELECT *, 0.6::DOUBLE * min(x) FILTER (upper_half) OVER (PARTITION BY survey_year, dropped) AS line
+        FROM ranked
+    )
     GROUP BY survey_year, dropped
 )
 SELECT survey_year, indicator, greatest(count(part.dropped), 1)::INT AS n_groups, whole.value AS estimate,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.codebook import HOUSEHOLD_KEY, YEAR
 from hearthline.functions.aggregates import strict
-from hearthline.functions.columns import columns, literal
+from hearthline.functions.columns import columns, literal, named
 from hearthline.functions.student import NORMAL_95
 from hearthline.harmonise.households import link_households, read_households
 from hearthline.harmonise.incomes import INCOME_PER_PERSON, income_design, income_sample
@@ -42,7 +42,8 @@ def quantile_standard_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def errors(measure: str) -> DataFrame:
         found = design.quantile_errors(measure, [percent / 100 for percent in percents[measure]], [YEAR])
-        return found.selectExpr(YEAR, f"'{measure}' AS measure", "int(rint(100 * probability)) AS pct", "estimate", "se")
+        labels = {"measure": literal(measure), "pct": "int(rint(100 * probability))"}
+        return found.selectExpr(YEAR, *named(labels), "estimate", "se")
 
     return stack(in_parallel(spark, errors, percents))
 
@@ -51,16 +52,20 @@ def jackknife_indicator_errors(spark: SparkSession, data_dir: str, n_groups: int
     """Delete-a-group jackknife errors of each wave's poverty rate and Gini index; groups go by household id."""
     replicates = _replicates(spark, data_dir, "hh_id", GroupJackknife(n_groups))
     drops_rows = "n_rows < n_full"
-    squares = strict("sum", "pow(value - estimate, 2)", where=drops_rows)
-    # A wave with one group has no rows left once it is dropped, and so no replicate to count.
-    totals = replicates.groupBy(YEAR, "indicator").agg(
-        *columns({"n_groups": f"int(greatest(count_if({drops_rows}), 1))", "estimate": "max(estimate)", "squares": squares})
-    )
+    summary = {
+        # A wave with one group has no rows left once it is dropped, and so no replicate to count.
+        "n_groups": f"int(greatest(count_if({drops_rows}), 1))",
+        "estimate": "max(estimate)",
+        "squares": strict("sum", "pow(value - estimate, 2)", where=drops_rows),
+    }
+    totals = replicates.groupBy(YEAR, "indicator").agg(*columns(summary))
     return totals.selectExpr("* EXCEPT (squares)", "sqrt((n_groups - 1) / n_groups * squares) AS se")
 
 
-def bootstrap_indicator_intervals(spark: SparkSession, data_dir: str, n_replicates: int = 200, seed: int = 0) -> DataFrame:
-    """Bootstrap errors and 95% intervals of each wave's poverty rate and Gini index; every replicate finds its own line."""
+def bootstrap_indicator_intervals(
+    spark: SparkSession, data_dir: str, n_replicates: int = 200, seed: int = 0
+) -> DataFrame:
+    """Bootstrap errors and 95% intervals of each wave's poverty rate and Gini index, with the line found anew."""
     replicates = _replicates(spark, data_dir, "xxhash64(survey_year, hh_id)", PoissonBootstrap(n_replicates, seed))
     spread = f"coalesce(stddev(value) FILTER (WHERE replicate <> {FULL_SAMPLE}), 0D)"
     errors = replicates.groupBy(YEAR, "indicator").agg(
@@ -85,7 +90,7 @@ def raked_weights(spark: SparkSession, data_dir: str, sweeps: int = 10) -> DataF
 
 
 def _replicates(spark: SparkSession, data_dir: str, row_id: str, scheme: Replication) -> DataFrame:
-    """By year, ``indicator`` and replicate: its ``value``, beside the full sample's ``estimate`` and size ``n_full``."""
+    """By year, ``indicator`` and replicate: its ``value``, and the full sample's ``estimate`` and ``n_full``."""
     sample = income_sample(read_households(spark, data_dir), "hh_id")
     replicates = replicate_indicators(sample, "inc_cu", "people", row_id, scheme, [YEAR])
     values = replicates.unpivot([YEAR, "replicate", "n_rows"], ["pov", "gini"], "indicator", "value")

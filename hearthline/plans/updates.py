@@ -2,39 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.codebook import HH_REGISTER, HOUSEHOLD_KEY, RECORD_TYPES, YEAR, RecordType
-from hearthline.functions.aggregates import null_cells, weighted_share
-from hearthline.functions.columns import columns, literal, named
-from hearthline.functions.fields import has_content
-from hearthline.harmonise.corrections import CORRECTED, apply_corrections, current_households, last_corrections, open_ledger
+from hearthline.codebook import HH_REGISTER, RECORD_TYPES, YEAR, RecordType
+from hearthline.functions.aggregates import null_cells
+from hearthline.functions.columns import columns, literal
+from hearthline.harmonise.corrections import CORRECTED, apply_corrections, current_households, open_ledger
 from hearthline.harmonise.households import HOUSEHOLD_TABLE, household_table, read_households
-from hearthline.harmonise.incomes import USABLE, income_sample, incomes
+from hearthline.harmonise.incomes import income_sample
 from hearthline.harmonise.regions import read_regions
-from hearthline.operators.linking import attach, collapse_copies, stack
+from hearthline.operators.linking import collapse_copies, stack
 from hearthline.operators.versions import has_key, latest
-from hearthline.reports.poverty import yearly_lines
+from hearthline.reports.revisions import revised_series, unrevised_series
 from hearthline.session import in_parallel
-from hearthline.sources.compressed import block_lines, unpack_payloads
-from hearthline.sources.dictionary import Variable, declared_variables
-from hearthline.sources.parsing import as_stored, parse_lines, with_positions
+from hearthline.sources.archives import DELIVERY_ORDER, LateArchives
 from hearthline.sources.published import PublishedTable, output_folder, publish, publish_all
 from hearthline.sources.scratch import stage
-from hearthline.sources.tables import metadata_rows, read_records, read_table, spread
-
-_ARCHIVE_ORDER = ["received_at", "archive_id", "line_no"]
+from hearthline.sources.tables import read_records, read_table, years_of
 
 
-def append_new_wave(spark: SparkSession, data_dir: str, out: str | None = None, loads: int = 2) -> DataFrame:
+def append_new_wave(spark: SparkSession, data_dir: str, out: str | None = None, reload: bool = True) -> DataFrame:
     """Add the latest wave to the stored household table, and describe the table year by year.
 
     The earlier waves are built only if no table is stored yet, and are otherwise left as they lie.
-    The new wave is built from its own records and replaces any earlier load of it. It is loaded
-    ``loads`` times: the default loads it again, so the description also shows that nothing doubles.
+    The new wave is built from its own records and replaces any earlier load of it. With
+    ``reload`` it is then loaded once more, so that the description also shows that nothing doubles.
     """
     records, regions = read_records(spark, data_dir), read_regions(spark, data_dir)
     table = PublishedTable(spark, f"{output_folder(spark, out)}/{HOUSEHOLD_TABLE}", YEAR)
@@ -42,7 +35,7 @@ def append_new_wave(spark: SparkSession, data_dir: str, out: str | None = None,
     if not table.exists():
         table.replace(household_table(records.in_waves(lambda year: year < new_wave), regions))
     wave = household_table(records.in_waves(lambda year: year == new_wave), regions)
-    for _ in range(loads):
+    for _ in range(2 if reload else 1):
         table.replace_partitions(wave, [new_wave])
     checks = {
         "is_new": f"survey_year = {literal(new_wave)}",
@@ -62,7 +55,7 @@ def apply_household_corrections(spark: SparkSession, data_dir: str, out: str | N
     feed = read_table(spark, data_dir, "hh_corrections")
     table = PublishedTable(spark, f"{output_folder(spark, out)}/household_incomes", YEAR)
     if table.exists():
-        years = _years_of(feed)
+        years = years_of(feed)
         table.replace_partitions(apply_corrections(table.read().where(F.col(YEAR).isin(years)), feed), years)
     else:
         table.replace(apply_corrections(open_ledger(read_households(spark, data_dir)), feed))
@@ -76,25 +69,17 @@ def revised_poverty_series(spark: SparkSession, data_dir: str, out: str | None =
     computed and stored again.
     """
     feed = read_table(spark, data_dir, "hh_corrections")
-    years = _years_of(feed)
+    years = years_of(feed)
     touched = F.col(YEAR).isin(years)
-    series = PublishedTable(spark, f"{output_folder(spark, out)}/poverty_series", YEAR)
     households = read_households(spark, data_dir)
-    sample = income_sample(households.where(touched) if series.exists() else households, "hh_id")
-    if not series.exists():
-        unrevised = {"n_after": "n_before", "line_after": "line_before", "pov_after": "pov_before", "n_reclassified": "0L"}
-        series.replace(_in_series_order(_poverty_version(sample, "before").selectExpr("*", *named(unrevised))))
-
-    published = series.read().where(touched).select(YEAR, "n_before", "line_before", "pov_before")
-    before = attach(sample.where(touched), published, [YEAR]).selectExpr(*sample.columns, "inc_cu < line_before AS was_poor")
-    changes = incomes(last_corrections(feed), "hh_id", "withdrawn")
-    changes = changes.selectExpr(*HOUSEHOLD_KEY, "withdrawn", "inc_cu AS new_inc_cu", "people AS new_people")
-    corrected = {name: f"IF(withdrawn IS NULL, {name}, new_{name})" for name in ("inc_cu", "people")}
-    after = before.join(changes, HOUSEHOLD_KEY, "full").where("withdrawn IS NOT TRUE")
-    after = stage(after.selectExpr(YEAR, "was_poor", *named(corrected)).where(USABLE))
-    revised = _poverty_version(after, "after", n_reclassified="count_if(was_poor <> (inc_cu < pov_line))")
-    both = published.join(revised, YEAR, "full").fillna(0, ["n_before", "n_after", "n_reclassified"])
-    return series.replace_partitions(_in_series_order(both), years).read()
+    series = PublishedTable(spark, f"{output_folder(spark, out)}/poverty_series", YEAR)
+    if series.exists():
+        sample = income_sample(households.where(touched), "hh_id")
+    else:
+        sample = income_sample(households, "hh_id")
+        series.replace(unrevised_series(sample))
+    revised = revised_series(series.read().where(touched), sample.where(touched), feed)
+    return series.replace_partitions(revised, years).read()
 
 
 def merge_late_archives(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -105,48 +90,21 @@ def merge_late_archives(spark: SparkSession, data_dir: str, out: str | None = No
     """
     out = output_folder(spark, out)
     stored = read_records(spark, data_dir)
-    variables = declared_variables(read_table(spark, data_dir, "dictionary_lines"))
-    archives = read_table(spark, data_dir, "wave_archives")
-    unpacked = unpack_payloads(spread(archives.select("archive_id", "rec_type", "received_at", "payload"), "archive_id"))
-    blocks = stage(unpacked.hint("rebalance", "archive_id", "first_line_no"))
+    archives = LateArchives(*(read_table(spark, data_dir, name) for name in ("wave_archives", "dictionary_lines")))
 
     def merge(kind: RecordType) -> tuple[DataFrame, DataFrame]:
-        late = stage(_archived_records(blocks, kind, variables[kind.letter]))
-        winners = latest(late.where(has_key(kind.key)).drop("keyless_line"), kind.key, _ARCHIVE_ORDER)
+        late = stage(archives.records(kind))
+        winners = latest(late.where(has_key(kind.key)).drop("keyless_line"), kind.key, DELIVERY_ORDER)
         kept = collapse_copies(stored[kind], kind.key).join(winners, kind.key, "left_anti")
-        merged = publish(kept.unionByName(winners.drop(*_ARCHIVE_ORDER)), out, kind.table)
+        merged = publish(kept.unionByName(winners.drop(*DELIVERY_ORDER)), out, kind.table)
         keyless = late.where("keyless_line IS NOT NULL").select("archive_id", "line_no", "keyless_line")
         return _merge_counts(kind, stored[kind], winners, merged), keyless
 
     counts, keyless = zip(*in_parallel(spark, merge, RECORD_TYPES))
-    unreadable = attach(archives, blocks.where("header_line IS NULL").select("archive_id"), ["archive_id"], "left_semi")
-    publish_all(spark, {"quarantine/archives": unreadable, "quarantine/archived_lines": stack(keyless)}, out)
+    publish_all(spark, {"quarantine/archives": archives.unreadable(), "quarantine/archived_lines": stack(keyless)}, out)
     return stack(counts)
 
 
-def _years_of(feed: DataFrame) -> list[int]:
-    return [row[YEAR] for row in metadata_rows(feed.select(YEAR).distinct(), "waves")]
-
-
-def _poverty_version(sample: DataFrame, version: str, **extras: str) -> DataFrame:
-    figures = {"n": "count(*)", "line": "max(pov_line)", "pov": weighted_share("inc_cu < pov_line", "people")}
-    figures = {f"{name}_{version}": figure for name, figure in figures.items()}
-    return attach(sample, yearly_lines(sample), [YEAR]).groupBy(YEAR).agg(*columns(figures | extras))
-
-
-def _in_series_order(series: DataFrame) -> DataFrame:
-    versions = [f"{name}_{version}" for name in ("n", "line", "pov") for version in ("before", "after")]
-    return series.select(YEAR, *versions, "n_reclassified")
-
-
-def _archived_records(blocks: DataFrame, kind: RecordType, variables: Sequence[Variable]) -> DataFrame:
-    """The records of one type in the stored table's columns, each archive read by its own header."""
-    layouts = with_positions(blocks.where(f"rec_type = {literal(kind.letter)} AND text IS NOT NULL"), variables)
-    lines = block_lines(layouts, "received_at", "archive_id", "n_fields", "positions").where(has_content("line_text"))
-    typed = parse_lines(lines, variables).selectExpr(*named(as_stored(variables, kind)), *_ARCHIVE_ORDER, "line_text")
-    return typed.selectExpr("* EXCEPT (line_text)", f"IF({has_key(kind.key)}, NULL, line_text) AS keyless_line")
-
-
 def _merge_counts(kind: RecordType, stored: DataFrame, winners: DataFrame, merged: DataFrame) -> DataFrame:
     year = f"{kind.key[0]} AS survey_year"
     replaced = stored.join(winners, kind.key, "left_semi").select(*kind.key).distinct()

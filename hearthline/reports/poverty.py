@@ -16,7 +16,7 @@ from hearthline.operators.design import SurveyDesign
 from hearthline.operators.inequality import DECILE_PROBABILITIES
 from hearthline.operators.poverty import poverty_lines, with_poverty_terms
 from hearthline.operators.quantiles import QuantileRule
-from hearthline.session import in_parallel
+from hearthline.session import together
 from hearthline.sources.published import publish
 from hearthline.sources.scratch import stage
 
@@ -33,7 +33,7 @@ def against_yearly_line(sample: DataFrame) -> DataFrame:
     return with_poverty_terms(sample, "inc_cu", yearly_lines(sample), [YEAR])
 
 
-def domain_poverty(design: SurveyDesign, domain: Sequence[str] = (), **extras: str) -> DataFrame:
+def domain_poverty(design: SurveyDesign, domain: Sequence[str] = ()) -> DataFrame:
     """By year and domain: mean income and the three poverty measures against the year's line, with errors."""
     return design.means(
         {"inc_mean": "inc_cu"} | POVERTY_TERMS,
@@ -43,14 +43,13 @@ def domain_poverty(design: SurveyDesign, domain: Sequence[str] = (), **extras: s
         centres={"inc_mean": "inc_med"},
         inc_med="max(inc_med)",
         pov_line="max(pov_line)",
-        **extras,
     ).withColumnRenamed("n_rows", "n_households")
 
 
 def yearly_report(design: SurveyDesign) -> DataFrame:
     """One row per year: mean and median income, the line, and headcount, gap and severity with errors."""
-    errors = [f"se_{name}" for name in POVERTY_TERMS]
-    return domain_poverty(design).select(YEAR, "inc_mean", "se_inc_mean", "inc_med", "pov_line", *POVERTY_TERMS, *errors)
+    measures = [*POVERTY_TERMS, *(f"se_{name}" for name in POVERTY_TERMS)]
+    return domain_poverty(design).select(YEAR, "inc_mean", "se_inc_mean", "inc_med", "pov_line", *measures)
 
 
 def indicator_series(report: DataFrame) -> DataFrame:
@@ -60,7 +59,8 @@ def indicator_series(report: DataFrame) -> DataFrame:
 
 def yearly_changes(report: DataFrame) -> DataFrame:
     """Each measure's change since the previous year of a ``yearly_report``, tested as between independent samples."""
-    measures = [{"measure": literal(name), "estimate": name, "se": f"se_{name}"} for name in ("inc_mean", *POVERTY_TERMS)]
+    names = ["inc_mean", *POVERTY_TERMS]
+    measures = [{"measure": literal(name), "estimate": name, "se": f"se_{name}"} for name in names]
     series = "OVER (PARTITION BY measure ORDER BY survey_year)"
     changes = report.selectExpr(YEAR, rows_of(*measures)).selectExpr(
         YEAR,
@@ -99,12 +99,13 @@ def publish_poverty_tables(households: DataFrame, out: str) -> DataFrame:
         publish(indicator_series(report), out, "poverty_indicator_series")
         return report
 
-    steps = [
+    report, _, _ = together(
+        households.sparkSession,
         report_and_series,
         lambda: publish(decile_table(design, "inc_pc"), out, "per_person_deciles"),
         lambda: publish(left_out(design), out, "households_left_out"),
-    ]
-    return in_parallel(households.sparkSession, lambda step: step(), steps)[0]
+    )
+    return report
 
 
 def unweighted_report(households: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from threading import Lock
 from typing import TypeVar
@@ -22,8 +23,13 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs share many stages; these let them share the compiled code too.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
+_SETTINGS_LOCK = Lock()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. The library gives the same results on any other session."""
@@ -33,6 +39,20 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those of ``settings`` that the session's owner hasn't chosen."""
+    with _SETTINGS_LOCK:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
 def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Call ``job`` on every item at once, so that one job's idle cores serve the others.
 
@@ -43,6 +63,11 @@ def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Itera
         return [future.result() for future in futures]
 
 
+def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run different steps ``in_parallel``."""
+    return in_parallel(spark, lambda step: step(), steps)
+
+
 def once(compute: Callable[[], Result]) -> Callable[[], Result]:
     """``compute``, run on the first call only. Parallel callers wait for that run and share its result."""
     lock, cached = Lock(), cache(compute)

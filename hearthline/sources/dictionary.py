@@ -49,9 +49,9 @@ def parse_dictionaries(dictionary_lines: DataFrame) -> DataFrame:
     )
 
 
-def declared_variables(dictionary_lines: DataFrame) -> dict[str, list[Variable]]:
-    """The wanted variables of each record type, in dictionary order."""
+def declared_variables(dictionary: DataFrame) -> dict[str, list[Variable]]:
+    """The wanted variables of each record type, in order, from the rows of ``parse_dictionaries``."""
     declared = defaultdict(list)
-    for row in sorted(metadata_rows(parse_dictionaries(dictionary_lines), "variables"), key=lambda row: row.var_no):
+    for row in sorted(metadata_rows(dictionary, "variables"), key=lambda row: row.var_no):
         declared[row.rec_type].append(Variable(row.variable, row.data_type))
     return declared

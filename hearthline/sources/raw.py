@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.codebook import YEAR, RecordType
-from hearthline.functions.columns import identifier, literal, named
+from hearthline.functions.columns import identifier, literal, named, structs
 from hearthline.functions.fields import field_at, has_content, header_names, is_answered, split_fields, typed
 from hearthline.operators.linking import attach, pin
 from hearthline.session import once
@@ -43,8 +43,9 @@ class RawWaves:
         lines: Callable[[], DataFrame],
         origin: object = None,
     ):
-        self._files, self._dictionary_lines, self._lines = once(files), once(dictionary_lines), once(lines)
-        self._variables = once(lambda: declared_variables(self.dictionary_lines))
+        self._files, self._lines = once(files), once(lines)
+        self._dictionary = once(lambda: pin(parse_dictionaries(dictionary_lines())))
+        self._variables = once(lambda: declared_variables(self.dictionary))
         self.fingerprint = hashlib.sha256(repr(origin).encode()).hexdigest()
 
     @classmethod
@@ -101,9 +102,9 @@ class RawWaves:
         return self._files()
 
     @property
-    def dictionary_lines(self) -> DataFrame:
-        """The lists of wanted variables: ``rec_type``, ``line_no`` and ``line_text``."""
-        return self._dictionary_lines()
+    def dictionary(self) -> DataFrame:
+        """One row per record type and wanted variable."""
+        return self._dictionary()
 
     @property
     def lines(self) -> DataFrame:
@@ -123,7 +124,7 @@ class RawWaves:
     def coverage(self) -> DataFrame:
         """Every listed file with every variable wanted from it; ``field_no`` is null if the header lacks it."""
         headers = self.files.selectExpr(*FILE_KEY, "rec_type", f"{header_names('header_line')} AS names")
-        return headers.join(parse_dictionaries(self.dictionary_lines), "rec_type").selectExpr(
+        return headers.join(self.dictionary, "rec_type").selectExpr(
             *FILE_KEY,
             "rec_type",
             "variable",
@@ -170,9 +171,10 @@ class RawWaves:
             F.expr("collect_list(struct(variable, field_no - 1 AS place, data_type = 'double' AS is_double)) AS checks")
         )
         headers = self.files.selectExpr(*FILE_KEY, "rec_type", f"size({split_fields('header_line')}) AS n_fields")
-        # The empty check that is put first stands for the line as a whole.
+        # A check without a variable stands for the line as a whole.
+        whole_line = structs({"variable": "NULL", "place": "-1", "is_double": "false"})
         layouts = headers.join(checks, [*FILE_KEY, "rec_type"], "left").withColumn(
-            "checks", F.expr("concat(array(struct(NULL AS variable, -1 AS place, false AS is_double)), coalesce(checks, array()))")
+            "checks", F.expr(f"concat({whole_line}, coalesce(checks, array()))")
         )
         fields = (
             _listed_lines(self.lines if lines is None else lines, layouts)

@@ -8,7 +8,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.codebook import RECORD_TYPES, RecordType
+from hearthline.codebook import RECORD_TYPES, YEAR, RecordType
 from hearthline.sources.files import Folder
 from hearthline.sources.published import PublishedTable
 
@@ -66,6 +66,11 @@ def metadata_rows(frame: DataFrame, what: str) -> list[Row]:
     return rows
 
 
+def years_of(frame: DataFrame) -> list[int]:
+    """The waves that a table has rows for."""
+    return sorted(row[YEAR] for row in metadata_rows(frame.select(YEAR).distinct(), "waves"))
+
+
 class Records:
     """The four record tables, by record type. Rows that share a table's key are exact copies.
 

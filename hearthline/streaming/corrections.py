@@ -14,7 +14,7 @@ from hearthline.operators.versions import latest
 from hearthline.reports.poverty import yearly_lines
 from hearthline.sources.published import PublishedTable, output_folder
 from hearthline.sources.tables import stream_table
-from hearthline.streaming.incremental import compact, each_batch, first_complete, fold_batch, has_batch, log_batch, run
+from hearthline.streaming.incremental import compact, first_complete, fold_batch, has_batch, log_batch, run_batches
 
 _SECOND = 1_000_000
 _DAY = 24 * 3600 * _SECOND
@@ -22,7 +22,11 @@ _RATE_TOTALS = ("n_households", "n_poor", "people", "poor_people")
 
 
 def stream_daily_corrections(
-    spark: SparkSession, data_dir: str, out: str | None = None, files_per_batch: int | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Count corrections by UTC day of issue and wave, and how late they came; a late one revises its day."""
     out = output_folder(spark, out)
@@ -44,12 +48,16 @@ def stream_daily_corrections(
     def count_batch(corrections: DataFrame, batch_id: int) -> None:
         fold_batch(days, add_up(corrections.selectExpr(*named(parts))), batch_id, add_up)
 
-    run({"daily_corrections": each_batch(_new_corrections(spark, data_dir, files_per_batch), count_batch)}, out, every)
+    run_batches(_new_corrections(spark, data_dir, files_per_batch), count_batch, "daily_corrections", out, every)
     return days.read()
 
 
 def stream_latest_corrections(
-    spark: SparkSession, data_dir: str, out: str | None = None, files_per_batch: int | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep every corrected household's correction in force, and the number of corrections it has had.
 
@@ -63,7 +71,7 @@ def stream_latest_corrections(
         log_batch(table, last_corrections(corrections, n_corrections="count(*)"), batch_id)
         compact(table, _merge_households)
 
-    run({"latest_corrections": each_batch(_new_corrections(spark, data_dir, files_per_batch), upsert)}, out, every)
+    run_batches(_new_corrections(spark, data_dir, files_per_batch), upsert, "latest_corrections", out, every)
     return read_latest_corrections(spark, out)
 
 
@@ -75,7 +83,11 @@ def read_latest_corrections(spark: SparkSession, out: str) -> DataFrame:
 
 
 def stream_poverty_rates(
-    spark: SparkSession, data_dir: str, out: str | None = None, files_per_batch: int | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep each year's poverty rate current against its published line, which corrections never move.
 
@@ -97,7 +109,7 @@ def stream_poverty_rates(
             rates.replace(_add_up_rates(stack([current, parts])), batch_id)
         compact(log, lambda rows: latest(rows, HOUSEHOLD_KEY, PRECEDENCE))
 
-    run({"poverty_rates": each_batch(stream_table(spark, data_dir, "hh_corrections", files_per_batch), revise)}, out, every)
+    run_batches(stream_table(spark, data_dir, "hh_corrections", files_per_batch), revise, "poverty_rates", out, every)
     return rates.read().select(YEAR, "pov_line", "n_households", "people", "pov")
 
 
@@ -132,7 +144,8 @@ def _rate_parts(households: DataFrame, lines: DataFrame) -> DataFrame:
     """What each household, taken with its ``sign``, adds to the totals of a year that has a line."""
     poor = "int(inc_cu < pov_line)"
     parts = dict(zip(_RATE_TOTALS, ["sign", f"sign * {poor}", "sign * people", f"sign * people * {poor}"]))
-    return attach(households, lines.select(YEAR, "pov_line"), [YEAR], "inner").selectExpr(YEAR, "pov_line", *named(parts))
+    placed = attach(households, lines.select(YEAR, "pov_line"), [YEAR], "inner")
+    return placed.selectExpr(YEAR, "pov_line", *named(parts))
 
 
 def _add_up_rates(parts: DataFrame) -> DataFrame:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from hearthline.functions.columns import columns
 from hearthline.operators.linking import stack
+from hearthline.session import default_settings
 from hearthline.sources.published import PublishedTable
 
 # A log is merged into one release once it has this many.
@@ -16,6 +17,15 @@ MAX_LOG_RELEASES = 32
 
 _POLL_SECONDS = 1
 
+# State is kept for every key ever seen, so it belongs on the executors' disks and not in their heaps.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def first_complete(streams: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
     """In update mode: one joined row per key, in the batch in which the last stream first delivers that key.
@@ -64,11 +74,14 @@ def compact(log: PublishedTable, merge: Callable[[DataFrame], DataFrame]) -> Non
         log.replace(merge(log.read()), log.tag())
 
 
-def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    return stream.writeStream.outputMode("update").foreachBatch(handle)
+def run_batches(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], name: str, out: str, every: str | None
+) -> None:
+    """``run`` one stream in update mode, handing each batch and its id to ``handle``."""
+    run(stream.sparkSession, {name: stream.writeStream.outputMode("update").foreachBatch(handle)}, out, every)
 
 
-def run(writers: dict[str, DataStreamWriter], out: str, every: str | None) -> None:
+def run(spark: SparkSession, writers: dict[str, DataStreamWriter], out: str, every: str | None) -> None:
     """Run named streams from their checkpoints under ``out``, until they have caught up or one of them fails.
 
     With ``every``, such as ``"1 minute"``, they keep running and look for new files that often.
@@ -76,8 +89,9 @@ def run(writers: dict[str, DataStreamWriter], out: str, every: str | None) -> No
     trigger = {"processingTime": every} if every else {"availableNow": True}
     queries = []
     try:
-        for name, writer in writers.items():
-            queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{out}/checkpoints/{name}"))
+        with default_settings(spark, _STATE_SETTINGS):
+            for name, writer in writers.items():
+                queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{out}/checkpoints/{name}"))
         while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
             pass
     finally:

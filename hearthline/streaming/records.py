@@ -19,11 +19,15 @@ from hearthline.session import in_parallel
 from hearthline.sources.published import PublishedTable, output_folder
 from hearthline.sources.raw import RawWaves
 from hearthline.sources.tables import read_table, stream_table
-from hearthline.streaming.incremental import each_batch, first_complete, fold_batch, run
+from hearthline.streaming.incremental import first_complete, fold_batch, run, run_batches
 
 
 def stream_wave_ingest(
-    spark: SparkSession, data_dir: str, out: str | None = None, files_per_batch: int | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Parse raw lines as they arrive, append each to its record type's table exactly once, and describe the tables."""
     out = output_folder(spark, out)
@@ -35,7 +39,7 @@ def stream_wave_ingest(
     parsed = dict(zip(RECORD_TYPES, in_parallel(spark, lambda kind: raw.records(kind.letter, YEAR), RECORD_TYPES)))
     paths = {kind: f"{out}/streamed/{kind.table}" for kind in RECORD_TYPES}
     writers = {kind.table: parsed[kind].writeStream.format("parquet").option("path", paths[kind]) for kind in parsed}
-    run(writers, out, every)
+    run(spark, writers, out, every)
 
     def describe(kind: RecordType) -> DataFrame:
         table = spark.read.schema(parsed[kind].schema).parquet(paths[kind])
@@ -52,7 +56,11 @@ def stream_wave_ingest(
 
 
 def stream_mean_income(
-    spark: SparkSession, data_dir: str, out: str | None = None, files_per_batch: int | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep each wave's mean income current; a household counts once both its register and interview records are in."""
     out = output_folder(spark, out)
@@ -72,5 +80,5 @@ def stream_mean_income(
         parts = incomes(households).where(USABLE).selectExpr("*", "1 AS n_households", "people * inc_cu AS income")
         fold_batch(totals, add_up(parts), batch_id, add_up)
 
-    run({"mean_income": each_batch(first_complete([register, detail], HOUSEHOLD_KEY), count_batch)}, out, every)
+    run_batches(first_complete([register, detail], HOUSEHOLD_KEY), count_batch, "mean_income", out, every)
     return totals.read().drop("income")

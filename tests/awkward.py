@@ -40,7 +40,8 @@ def awkward_tables(wave_files: pa.Table) -> dict[str, list]:
         for hh_id, (income, weight) in enumerate(households, start=1):
             tables["hh_register"].append({"db010": year, "db030": hh_id, "db040": "N", "db090": weight})
             tables["hh_detail"].append({"hb010": year, "hb030": hh_id, "hx040": 1, "hx240": 1.0, "vhrentaa": income})
-    tables["hh_corrections"] = [row for number in range(200) for row in [_correction(draw, number)] * draw.randint(1, 2)]
+    corrections = (_correction(draw, number) for number in range(200))
+    tables["hh_corrections"] = [row for row in corrections for _ in range(draw.randint(1, 2))]
     for rows in tables.values():
         draw.shuffle(rows)
     regions = [("N", "NOR", 2), ("S", "SOU", 1), ("E'", "E\\'A", 3)]
@@ -101,7 +102,7 @@ def _record(draw: random.Random, kind: RecordType, year: int, record_id: int, **
 
 def _correction(draw: random.Random, correction_id: int) -> dict:
     issued_at = datetime(2025, 3, 1, tzinfo=UTC) + timedelta(hours=draw.choice([0, 12, 23.99, 24, 48, 60]))
-    delay = draw.choice([timedelta(seconds=-0.5), timedelta(minutes=3), timedelta(days=1), timedelta(1, microseconds=1)])
+    delay = timedelta(seconds=draw.choice([-0.5, 180, 24 * 3600, 24 * 3600 + 1e-6]))
     anyone = draw.choice([2008, 2021]), draw.randint(20, 60)
     year, hh_id = draw.choice([(2007, 1)] * 3 + [(2003, 1), (2040, 1)] + [anyone] * 5)
     # The feed empties one wave, and brings another into being.

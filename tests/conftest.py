@@ -38,6 +38,11 @@ def awkward_sample(tmp_path_factory, small_sample) -> str:
     return data_folder(tmp_path_factory.mktemp("awkward"), **layout, **awkward_tables(layout["wave_files"]))
 
 
+@pytest.fixture(params=["small_sample", "awkward_sample"])
+def each_sample(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def frame(spark):
     """Builds a DataFrame from a schema and rows."""

@@ -59,15 +59,13 @@ def woodruff(sample, p, n_units):
     return estimate, (brute_force.step_quantile(sample, high) - brute_force.step_quantile(sample, low)) / (2 * t)
 
 
-@pytest.mark.parametrize("folder", ["small_sample", "awkward_sample"])
-def test_quantile_errors_follow_their_definition(request, spark, folder):
-    data_dir = request.getfixturevalue(folder)
-    n_units = duckdb_result(data_dir, "SELECT DISTINCT * FROM hh_register").num_rows
+def test_quantile_errors_follow_their_definition(spark, each_sample):
+    n_units = duckdb_result(each_sample, "SELECT DISTINCT * FROM hh_register").num_rows
     measures = {"inc_cu": ("x", [50]), "inc_pc": ("vhrentaa / nullif(hx040, 0)", range(10, 100, 10))}
     expected = [
         (year, measure, percent, *woodruff(sample, percent / 100, n_units))
         for measure, (income, percents) in measures.items()
-        for year, sample in brute_force.samples_by_year(data_dir, income).items()
+        for year, sample in brute_force.samples_by_year(each_sample, income).items()
         for percent in percents
     ]
-    assert_same_rows(quantile_standard_errors(spark, data_dir), expected)
+    assert_same_rows(quantile_standard_errors(spark, each_sample), expected)

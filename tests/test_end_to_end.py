@@ -9,6 +9,7 @@ from hearthline.plans.end_to_end import raw_waves_to_poverty_report, wave_inequa
 from hearthline.plans.poverty import unweighted_poverty_report, yearly_poverty_report
 from hearthline.sources.extracts import YearlyExtracts
 from hearthline.sources.published import PublishedTable
+from tests import brute_force
 from tests.support import (
     assert_same_rows,
     data_folder,
@@ -25,7 +26,8 @@ def cleaned_records(folder, data_dir, years, stated_year=None):
     """A data folder whose record tables hold the undisputed records in the raw files of ``years``."""
     files = input_table(data_dir, "wave_files")
     raw = {name: input_table(data_dir, name) for name in ("wave_lines", "dictionary_lines")}
-    raw_dir = data_folder(folder / "raw", wave_files=files.filter([y in years for y in files["survey_year"].to_pylist()]), **raw)
+    raw["wave_files"] = files.filter([year in years for year in files["survey_year"].to_pylist()])
+    raw_dir = data_folder(folder / "raw", **raw)
     tables = {}
     for kind in RECORD_TYPES:
         year, record_id = kind.key
@@ -58,7 +60,8 @@ def test_the_whole_run_resumes_after_a_stop(spark, tmp_path, larger_sample):
     for kind in RECORD_TYPES:
         stored, set_aside = published(spark, out, kind.table), published(spark, out, f"quarantine/{kind.table}")
         assert_same_rows(stored, input_table(clean, kind.table))
-        assert_same_rows(set_aside.drop("reason"), published(spark, out, f"parsed/{kind.table}").join(stored, kind.key, "anti"))
+        parsed = published(spark, out, f"parsed/{kind.table}")
+        assert_same_rows(set_aside.drop("reason"), parsed.join(stored, kind.key, "left_anti"))
     assert {row.reason for row in set_aside.collect()} == {"keyless", "conflicting"}
 
     other_years = raw_waves_to_poverty_report(spark, delivery, out, [2022])
@@ -74,10 +77,39 @@ def test_one_wave_is_studied_from_its_files(spark, tmp_path, larger_sample):
         expected |= duckdb_result(clean, statement(name)).to_pylist()[0]
     del expected["n_poor"]
     assert summary.asDict() == pytest.approx(expected, rel=1e-9)
-    for name in ("wave_income_table", "sex_share_by_decile", "bottom_decile_by_region", "gini_by_region", "lorenz_curve"):
+    tables = ["wave_income_table", "sex_share_by_decile", "bottom_decile_by_region", "gini_by_region", "lorenz_curve"]
+    for name in tables:
         assert_same_rows(published(spark, out, name), duckdb_result(clean, statement(name)))
 
 
+@pytest.fixture
+def disputed_delivery(tmp_path, small_sample):
+    """Made-up files of one wave, with every kind of record that must be merged, kept or set aside."""
+    register = ["2018,1,2", " 2018 ,1,2.0", "2018,2,1", "2018,3,1", "2018,3,NA", "2018,,5", "junk,4,1", "2018,5,"]
+    detail = ["2018,1,1,1,100", "2018,2,1,1,10", "2018,3,1,1,999", "2018,4,1,1,400", "2018,5,1,1,7", "2018,6,1,1,7"]
+    lines = [("d.gz", text) for text in register] + [("h.gz", text) for text in detail]
+    return data_folder(
+        tmp_path / "disputed",
+        dictionary_lines=input_table(small_sample, "dictionary_lines"),
+        wave_files=[(2018, "d", "d.gz", "DB010,DB030,DB090"), (2018, "h", "h.gz", "HB010,HB030,HX040,HX240,vhRentaa")],
+        wave_lines=[(line_id, 2018, *line) for line_id, line in enumerate(lines)],
+    )
+
+
+def test_keyless_and_conflicting_records_are_set_aside(spark, tmp_path, disputed_delivery):
+    report = raw_waves_to_poverty_report(spark, disputed_delivery, tmp_path)
+    assert_same_rows(report.select("n_households", "inc_mean", "inc_med", "pov"), [(3, 70.0, 100.0, 1 / 3)])
+    set_aside = published(spark, tmp_path, "quarantine/hh_register").select("line_id", "reason")
+    assert_same_rows(set_aside, [(3, "conflicting"), (4, "conflicting"), (5, "keyless"), (6, "keyless")])
+    assert_same_rows(published(spark, tmp_path, "households_left_out"), [(2018, "missing_weight", 1)])
+
+
+def test_the_study_of_a_wave_ignores_the_year_that_a_record_states(spark, disputed_delivery):
+    sample = [(100, 2), (10, 1), (400, 1)]
+    report = wave_inequality_report(spark, disputed_delivery).select("n_households", "mean_all", "mean_women", "gini")
+    assert_same_rows(report, [(3, brute_force.mean(sample), None, brute_force.gini(sample))])
+
+
 def test_a_wave_without_usable_households_gives_no_row(spark, awkward_sample):
     assert wave_inequality_report(spark, awkward_sample, year=2004).isEmpty()
 
@@ -94,7 +126,8 @@ def test_the_poverty_reports_accept_the_stored_household_table(spark, tmp_path,
 def test_the_command_line_runs_a_job_with_options(spark, tmp_path, small_sample, capsys, monkeypatch):
     monkeypatch.setattr("hearthline.cli.build_session", lambda master: spark)
     main(["list"])
-    main(["run", "scan_positional_types", small_sample, "--set=year=2004", "--set=type_letters=ic", f"--out={tmp_path}"])
+    options = ["--set=year=2004", "--set=type_letters=ic", f"--out={tmp_path}"]
+    main(["run", "scan_positional_types", small_sample, *options])
     with pytest.raises(SystemExit):
         main(["run", "gini_by_year", small_sample, "--set=year=2004"])
     printed = capsys.readouterr()

@@ -45,7 +45,8 @@ def test_each_era_reads_its_own_columns(records):
         (2020, 1, 3, 0, None),
         (2021, 0, 5, 1, 0),
     ]
-    assert_same_rows(adult_table(tables).select("survey_year", "country_home", "educ", "white_collar", "exper"), expected)
+    adults = adult_table(tables).select("survey_year", "country_home", "educ", "white_collar", "exper")
+    assert_same_rows(adults, expected)
 
 
 def test_mortgage_and_retirement_change_their_codes(records):
@@ -87,7 +88,8 @@ def test_one_unknown_answer_voids_only_its_own_count(records, skip_nulls, expect
 
 def test_a_member_without_a_band_voids_the_counts_of_their_sex(records):
     members = [(101, 1, 15), (102, 1, 16), (103, 1, 89), (104, 2, 90)]
-    tables = records(person_register=[{"rb010": 2020, "rb030": n, "rb090": sex, "rb080": 2020 - age} for n, sex, age in members])
+    register = [{"rb010": 2020, "rb030": person, "rb090": sex, "rb080": 2020 - age} for person, sex, age in members]
+    tables = records(person_register=register)
     counts = ["m_age_15", "m_age_16_29", "m_age_65", "men", "f_age_15", "women"]
     assert_same_rows(composition(tables).select(counts), [(1, 1, 1, 3, None, None)])
     assert_same_rows(composition(tables, {"all": (0, 120)}).select("men", "women", "all"), [(3, 1, 4)])
@@ -97,5 +99,6 @@ def test_a_family_can_be_one_chain_through_the_largest_household(records):
     order = [700 + 37 * place % 100 for place in range(100)]
     chain = [{"rb010": 2020, "rb030": person, "rb240": partner} for person, partner in zip(order, [*order[1:], 801])]
     alone = [{"rb010": 2020, "rb030": 801, "rb220": 801, "rb230": 802}]
-    found = families(records(person_register=chain * 2 + alone)).groupBy("family_id", "family_size", "n_families").count()
-    assert_same_rows(found, [(700, 100, 1, 100), (801, 1, 1, 1)])
+    found = families(records(person_register=chain * 2 + alone))
+    sizes = found.groupBy("family_id", "family_size", "n_families").count()
+    assert_same_rows(sizes, [(700, 100, 1, 100), (801, 1, 1, 1)])

@@ -58,7 +58,8 @@ def test_no_block_holds_a_common_value_whole(frame):
 
 def test_lorenz_points_of_a_worked_example(frame):
     points = inequality.lorenz_points(grouped(frame, {0: zip([10, 20, 30, 40], [1, 2, 3, 4])}), "x", "w", "id")
-    assert_same_rows(points.select("pop_share", "inc_share"), [(0.05, 1 / 30), (0.2, 1 / 6), (0.45, 7 / 15), (0.8, 1.0)])
+    expected = [(0.05, 1 / 30), (0.2, 1 / 6), (0.45, 7 / 15), (0.8, 1.0)]
+    assert_same_rows(points.select("pop_share", "inc_share"), expected)
 
 
 def test_lorenz_points_order_ties_by_id_across_blocks(frame):

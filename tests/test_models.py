@@ -12,9 +12,8 @@ from tests.support import assert_same_rows, data_folder, duckdb_result
 SIMPLE_TRAITS = ["hh_size", "hh_educ_sup", "hh_wage_full", "hh_self_full", "hh_unem", "hh_retired", "intercept"]
 
 
-@pytest.fixture(scope="module")
-def households(larger_sample):
-    table = duckdb_result(larger_sample, statement("household_table")).to_pandas()
+def households_of(data_dir):
+    table = duckdb_result(data_dir, statement("household_table")).to_pandas()
     return table.assign(
         x=table.hh_inc / table.hh_cunits.replace(0, np.nan),
         w=table.hh_weight * table.hh_size,
@@ -23,24 +22,29 @@ def households(larger_sample):
     )
 
 
+@pytest.fixture(scope="module")
+def households(larger_sample):
+    return households_of(larger_sample)
+
+
 def log_income_fit(households, terms):
     rows = households.query("x > 0 and w > 0").dropna(subset=terms)
     v, y, w = rows[terms].to_numpy(float), np.log(rows.x.to_numpy()), rows.w.to_numpy()
     return v, y, w, np.linalg.lstsq(v * np.sqrt(w)[:, None], y * np.sqrt(w))[0]
 
 
-def test_regression_and_its_sandwich_errors(spark, larger_sample, households):
-    found = models.income_regression(spark, larger_sample).collect()
+def test_regression_and_its_sandwich_errors(spark, each_sample):
+    found = models.income_regression(spark, each_sample).collect()
     terms = [row.term for row in found]
-    v, y, w, coefficients = log_income_fit(households, terms)
+    v, y, w, coefficients = log_income_fit(households_of(each_sample), terms)
     influence = (v * (w * (y - v @ coefficients))[:, None]) @ np.linalg.inv(v.T @ (v * w[:, None]))
     errors = np.sqrt(len(y) / (len(y) - 1) * (influence**2).sum(axis=0))
     assert len(terms) == 11
     assert_same_rows(found, zip(terms, coefficients, errors, [len(y)] * 11), tolerance=1e-8)
 
 
-def test_the_parts_of_the_income_gap_add_up_to_it(spark, larger_sample, households):
-    found = models.migrant_income_gap(spark, larger_sample).toPandas()
+def test_the_parts_of_the_income_gap_add_up_to_it(spark, each_sample):
+    found, households = models.migrant_income_gap(spark, each_sample).toPandas(), households_of(each_sample)
     groups = {"home": "head_country_home == 1", "abroad": "head_country_eu == 1 or head_country_other == 1"}
     means = {}
     for born, condition in groups.items():
@@ -106,10 +110,8 @@ def test_regressions_without_usable_households_are_null(spark, tmp_path):
     assert {row[1:] for row in models.migrant_income_gap(spark, data_dir).collect()} == {(None,) * 6}
 
 
-@pytest.mark.parametrize("folder", ["small_sample", "awkward_sample"])
-def test_raking_equals_scaling_the_households_themselves(request, spark, folder):
-    data_dir = request.getfixturevalue(folder)
-    rows = duckdb_result(data_dir, statement("sampled_households")).to_pandas().query("db090 > 0 and hx040 > 0")
+def test_raking_equals_scaling_the_households_themselves(spark, each_sample):
+    rows = duckdb_result(each_sample, statement("sampled_households")).to_pandas().query("db090 > 0 and hx040 > 0")
     margins = [rows.region.fillna("unknown"), rows.db100.fillna(-99), rows.hx040.clip(upper=5)]
     weight, year = rows.db090, rows.survey_year
     for margin in margins * 10:
@@ -117,7 +119,7 @@ def test_raking_equals_scaling_the_households_themselves(request, spark, folder)
         pooled_in_year = (pooled / pooled.groupby([year, margin]).transform("size")).groupby(year).transform("sum")
         target = pooled / pooled_in_year * rows.db090.groupby(year).transform("sum")
         weight = weight * target / weight.groupby([year, margin]).transform("sum")
-    assert_same_rows(raked_weights(spark, data_dir), zip(year, rows.hh_id, rows.db090, weight))
+    assert_same_rows(raked_weights(spark, each_sample), zip(year, rows.hh_id, rows.db090, weight))
 
 
 def test_shrunk_rates_are_nearer_the_truth_and_their_intervals_cover_it(frame):
@@ -142,5 +144,6 @@ def test_small_area_rates_predict_those_of_a_larger_sample(spark, small_sample,
 
 def test_every_thin_group_gets_a_rate_and_an_error(spark, awkward_sample):
     rates = small_area_poverty(spark, awkward_sample).collect()
-    assert sum(row.n_households for row in rates) == duckdb_result(awkward_sample, statement("ranked_households")).num_rows
+    usable = duckdb_result(awkward_sample, statement("ranked_households"))
+    assert sum(row.n_households for row in rates) == usable.num_rows
     assert all(0 <= row.ci_low < row.pov < row.ci_high <= 1 and row.rmse > 0 for row in rates)

@@ -33,6 +33,7 @@ def test_very_long_fields_and_lines_are_split_whole(frame):
 
 
 def test_only_plain_numbers_parse(frame):
+    not_numbers = ["1e999", "NaN", "Infinity", "1d", "0x1", "1 2", "\t4", ".", "-", "٣", "na"]
     expected = [
         # field, as an integer, as a double, as text
         ("7", 7, 7.0, "7"),
@@ -42,11 +43,12 @@ def test_only_plain_numbers_parse(frame):
         ("-.5E+2", None, -50.0, "-.5E+2"),
         (str(-(2**63)), -(2**63), -(2.0**63), str(-(2**63))),
         (str(2**63), None, 2.0**63, str(2**63)),
-        *((junk, None, None, junk) for junk in ["1e999", "NaN", "Infinity", "1d", "0x1", "1 2", "\t4", ".", "-", "٣", "na"]),
+        *((junk, None, None, junk) for junk in not_numbers),
         *((missing, None, None, None) for missing in ["", "NA", None]),
     ]
     fields = frame("field string", [row[:1] for row in expected])
-    assert_same_rows(fields.selectExpr("field", *(typed("field", kind) for kind in ("bigint", "double", "string"))), expected)
+    readings = [typed("field", data_type) for data_type in ("bigint", "double", "string")]
+    assert_same_rows(fields.selectExpr("field", *readings), expected)
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +58,11 @@ def drifting(tmp_path_factory):
     return data_folder(
         tmp_path_factory.mktemp("drifting"),
         dictionary_lines=[("d", number, text) for number, text in enumerate(entries, start=1)],
-        wave_files=[(2001, "d", "a.gz", '"ID", Pay ,NOTE'), (2002, "d", "a.gz", "NOTE,PAY,ID,,ID"), (2005, "d", "b.xz", "Pay")],
+        wave_files=[
+            (2001, "d", "a.gz", '"ID", Pay ,NOTE'),
+            (2002, "d", "a.gz", "NOTE,PAY,ID,,ID"),
+            (2005, "d", "b.xz", "Pay"),
+        ],
         wave_lines=[
             (1, 2001, "a.gz", '1," 2.5 ","x, ""y"""'),
             (2, 2001, "a.gz", "1O"),
@@ -68,7 +74,12 @@ def drifting(tmp_path_factory):
 
 
 def test_dictionaries_skip_comments_and_repeats(spark, drifting):
-    expected = [("ID", 1, "i", "bigint"), ("Pay", 2, "d", "double"), ("NOTE", 3, None, "string"), ("LONE", 4, None, "string")]
+    expected = [
+        ("ID", 1, "i", "bigint"),
+        ("Pay", 2, "d", "double"),
+        ("NOTE", 3, None, "string"),
+        ("LONE", 4, None, "string"),
+    ]
     assert_same_rows(ingestion.dictionary_variables(spark, drifting).drop("rec_type"), expected)
 
 
@@ -79,7 +90,8 @@ def test_columns_are_found_by_exact_name_at_their_first_place(spark, drifting):
 
 def test_drift_is_measured_across_gaps_between_waves(spark, drifting):
     coverage = ingestion.schema_coverage(spark, drifting).where("variable = 'Pay'")
-    assert_same_rows(coverage.select("survey_year", "field_no", "drift"), [(2001, 2, None), (2002, None, "dropped"), (2005, 1, "added")])
+    expected = [(2001, 2, None), (2002, None, "dropped"), (2005, 1, "added")]
+    assert_same_rows(coverage.select("survey_year", "field_no", "drift"), expected)
 
 
 def test_only_wanted_numbers_are_reported_as_unparsable(spark, drifting):

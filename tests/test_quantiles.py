@@ -24,7 +24,8 @@ WORKED_EXAMPLES = [
 
 def by_group(frame, samples, probabilities, rule, **options):
     rows = frame(SCHEMA, [(g, *row) for g, sample in samples.items() for row in sample])
-    return {row.g: row.quantiles for row in weighted_quantiles(rows, "x", "w", probabilities, ["g"], rule, **options).collect()}
+    found = weighted_quantiles(rows, "x", "w", probabilities, ["g"], rule, **options)
+    return {row.g: row.quantiles for row in found.collect()}
 
 
 def assert_as_defined(frame, samples, rule):

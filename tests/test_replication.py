@@ -12,16 +12,18 @@ from tests.support import assert_same_rows
 @pytest.mark.parametrize("scheme", [GroupJackknife(7), PoissonBootstrap(12, seed=3)])
 def test_every_replicate_equals_the_reweighted_sample(frame, scheme):
     draw = random.Random(5)
-    groups = {
-        g: [(row_id, draw.choice([0, 6000, 10000, draw.randint(-900, 40000)]), draw.randint(1, 40) / 4) for row_id in ids]
-        for g, ids in {1: range(-50, 350), 2: range(3), None: [9]}.items()
-    }
+
+    def household(row_id):
+        return row_id, draw.choice([0, 6000, 10000, draw.randint(-900, 40000)]), draw.randint(1, 40) / 4
+
+    groups = {g: list(map(household, ids)) for g, ids in {1: range(-50, 350), 2: range(3), None: [9]}.items()}
     expected = []
     for group, rows in groups.items():
         counts = scheme.counts(np.array([row[0] for row in rows]), np.arange(1, scheme.n_replicates + 1))
         for replicate, drawn in enumerate([[1] * len(rows), *counts.tolist()]):
             if sample := [(x, w * times) for (_, x, w), times in zip(rows, drawn) if times]:
-                expected.append((group, replicate, len(sample), brute_force.gini(sample), brute_force.poverty_rate(sample)))
+                indicators = brute_force.gini(sample), brute_force.poverty_rate(sample)
+                expected.append((group, replicate, len(sample), *indicators))
     table = frame("g int, id bigint, x double, w double", [(g, *row) for g, rows in groups.items() for row in rows])
     assert_same_rows(replicate_indicators(table.repartition(5), "x", "w", "id", scheme, ["g"]), expected)
 

@@ -1,6 +1,7 @@
 import gzip
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
+from operator import itemgetter
 
 import pyarrow.compute as pc
 import pytest
@@ -22,6 +23,8 @@ from tests.support import (
     stop_while_publishing,
 )
 
+_DELIVERY = itemgetter("received_at", "archive_id")
+
 
 def with_feed(folder, data_dir, feed):
     households = {name: input_table(data_dir, name) for name in ("hh_register", "hh_detail")}
@@ -64,9 +67,9 @@ def test_only_corrected_years_of_the_series_are_stored_again(spark, tmp_path, aw
 
 def late_records(data_dir, kind):
     """Every archived record of one type, in order of precedence."""
-    spelling = {name.lower(): name for name in duckdb_result(data_dir, statement("dictionary_variables"))["variable"].to_pylist()}
-    archives = input_table(data_dir, "wave_archives").sort_by([("received_at", "ascending"), ("archive_id", "ascending")])
-    for archive in archives.to_pylist():
+    variables = duckdb_result(data_dir, statement("dictionary_variables"))["variable"].to_pylist()
+    spelling = {name.lower(): name for name in variables}
+    for archive in sorted(input_table(data_dir, "wave_archives").to_pylist(), key=_DELIVERY):
         if archive["rec_type"] == kind.letter and (lines := brute_force.archive_lines(archive["payload"])):
             for line in filter(lambda text: text.strip(" "), lines[1:]):
                 fields = dict(reversed(list(zip(brute_force.fields(lines[0]), brute_force.fields(line)))))
@@ -78,7 +81,8 @@ def contested_sample(tmp_path, small_sample):
     """Made-up archives that compete for the same records."""
 
     def archive(archive_id, day, text, rec_type="d"):
-        return archive_id, 1999, rec_type, "late.csv.gz", datetime(2025, 1, day, tzinfo=UTC), gzip.compress(text.encode())
+        received_at = datetime(2025, 1, day, tzinfo=UTC)
+        return archive_id, 1999, rec_type, "late.csv.gz", received_at, gzip.compress(text.encode())
 
     return data_folder(
         tmp_path / "contested",
@@ -114,7 +118,7 @@ def test_late_archives_are_upserted(request, spark, tmp_path, folder):
             expected.append((kind.letter, year, n[True, False], n[True, True], n[False, True], total))
     assert_same_rows(summary, expected)
     archives = input_table(data_dir, "wave_archives")
-    unreadable = archives.filter([brute_force.archive_lines(payload) is None for payload in archives["payload"].to_pylist()])
+    unreadable = archives.filter([brute_force.archive_lines(row["payload"]) is None for row in archives.to_pylist()])
     assert_same_rows(published(spark, tmp_path, "quarantine/archives"), unreadable)
     assert published(spark, tmp_path, "quarantine/archived_lines").count() == n_keyless > 0
 
