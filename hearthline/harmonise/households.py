@@ -122,6 +122,15 @@ def head_table(records: Records) -> DataFrame:
     return households.selectExpr(*HOUSEHOLD_KEY, *named(_HEAD))
 
 
+def households_with_adults(records: Records, regions: Regions) -> DataFrame:
+    """Those columns of the ``household_table`` that need neither the head nor the person register, at half the cost."""
+    totals = members.adult_counts() | members.PERSON_YEARS
+    del totals["hh_n_female"]
+    adults = members.roll_up(persons.link_persons(persons.interview_codes(records)), totals)
+    joined = link_households(records, regions=regions).join(adults, HOUSEHOLD_KEY, "left")
+    return joined.selectExpr(*HOUSEHOLD_KEY, *named(profile_columns(regions)), *TENURE, *totals)
+
+
 def household_table(
     records: Records, regions: Regions, skip_nulls: bool = False, head_activity: bool = True
 ) -> DataFrame:

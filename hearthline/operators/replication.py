@@ -31,7 +31,8 @@ FULL_SAMPLE = 0
 _MATRIX_CELLS = 1 << 17
 _BLOCK_TOTALS = "replicate int, n_rows bigint, weight double, income double, ranked_income double"
 
-# The Poisson(1) count that each 16-bit random number stands for.
+# A random 64-bit word gives four 16-bit numbers, each of which stands for a Poisson(1) count.
+_DRAWS_PER_WORD = 4
 _POISSON_COUNTS = np.searchsorted(
     np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)]), (np.arange(1 << 16) + 0.5) / (1 << 16)
 ).astype(np.uint8)
@@ -68,8 +69,10 @@ class PoissonBootstrap:
     seed: int = 0
 
     def counts(self, ids: np.ndarray, replicates: np.ndarray) -> np.ndarray:
-        streams = _scramble(replicates.astype(np.uint64) + np.uint64(self.seed << 32))
-        return _POISSON_COUNTS[(_scramble(ids.view(np.uint64) ^ streams[:, None]) >> 48).view(np.int64)]
+        words, word_of = np.unique(replicates // _DRAWS_PER_WORD, return_inverse=True)
+        streams = _scramble(words.astype(np.uint64) + np.uint64((self.seed << 32) + 1))
+        draws = _scramble(ids.view(np.uint64) ^ streams[:, None]).view("<u2").reshape(len(words), len(ids), -1)
+        return _POISSON_COUNTS.take(draws[word_of, :, replicates % _DRAWS_PER_WORD])
 
 
 def replicate_indicators(
@@ -119,31 +122,32 @@ def _scramble(numbers: np.ndarray) -> np.ndarray:
     return numbers ^ numbers >> 31
 
 
-def _weight_matrices(
+def _reweighted(
     table: pa.Table, replicates: np.ndarray, scheme: Replication
-) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """For a few of the replicates at a time: their slice, the block's sorted values and its weights."""
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+    """For a few replicates at a time: their slice, the sorted values, and the rows' counts and cumulative weights."""
     ordered = table.sort_by([("value", "ascending"), ("row_id", "ascending")])
     values, weights, ids = (ordered[name].to_numpy() for name in ("value", "weight", "row_id"))
-    step = max(1, _MATRIX_CELLS // len(values))
+    step = _DRAWS_PER_WORD * math.ceil(_MATRIX_CELLS / _DRAWS_PER_WORD / len(values))
     for start in range(0, len(replicates), step):
         part = slice(start, start + step)
         counts = scheme.counts(ids, replicates[part])
         counts[replicates[part] == FULL_SAMPLE] = 1
-        yield part, values, counts * weights
+        yield part, values, counts, (counts * weights).cumsum(axis=1)
 
 
 def _block_totals(table: pa.Table, keys: Sequence[str], scheme: Replication) -> pa.Table:
     replicates = np.arange(scheme.n_replicates + 1, dtype=np.int32)
     parts = []
-    for _, values, weights in _weight_matrices(table, replicates, scheme):
-        drawn, incomes = weights > 0, weights * values
+    for _, values, counts, cumulative in _reweighted(table, replicates, scheme):
+        # Summed by parts, both totals of income need only the cumulative weights and the steps between values.
+        drawn, steps = counts > 0, -np.diff(values, append=0)
         parts.append(
             {
-                "n_rows": np.count_nonzero(drawn, axis=1),
-                "weight": weights.sum(axis=1),
-                "income": incomes.sum(axis=1),
-                "ranked_income": np.einsum("ij,ij->i", incomes, weights.cumsum(axis=1) - weights / 2),
+                "n_rows": [np.count_nonzero(row) for row in drawn],
+                "weight": cumulative[:, -1].copy(),
+                "income": cumulative @ steps,
+                "ranked_income": np.square(cumulative, out=cumulative) @ steps / 2,
                 "lowest": values[drawn.argmax(axis=1)],
                 "highest": values[-1 - drawn[:, ::-1].argmax(axis=1)],
             }
@@ -156,8 +160,8 @@ def _block_totals(table: pa.Table, keys: Sequence[str], scheme: Replication) ->
 def _answers(table: pa.Table, wanted: pa.Table, keys: Sequence[str], scheme: Replication, answer: Callable) -> pa.Table:
     replicates, before, arguments = (wanted[name].to_numpy() for name in ("replicate", "before", "argument"))
     answers = [
-        answer(values, before[part, None] + weights.cumsum(axis=1), arguments[part])
-        for part, values, weights in _weight_matrices(table, replicates, scheme)
+        answer(values, before[part, None] + cumulative, arguments[part])
+        for part, values, _, cumulative in _reweighted(table, replicates, scheme)
     ]
     return wanted.select(keys).append_column("answer", pa.array(np.concatenate(answers)))
 

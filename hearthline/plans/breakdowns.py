@@ -22,11 +22,12 @@ from hearthline.harmonise.households import (
 from hearthline.harmonise.incomes import income_design, income_sample
 from hearthline.harmonise.persons import AGE, interview_codes, link_persons, persons, register_codes, register_origins
 from hearthline.harmonise.regions import read_regions
-from hearthline.operators.linking import attach, pin, stack
+from hearthline.operators.linking import attach, pin
 from hearthline.operators.poverty import poverty_lines
 from hearthline.operators.small_area import direct_rates, shrink_rates
 from hearthline.reports.poverty import POVERTY_TERMS, against_yearly_line, domain_poverty
 from hearthline.session import in_parallel
+from hearthline.sources.scratch import stage
 from hearthline.sources.tables import Records, read_records
 
 _SEX = translate("sex_code", {MALE: "M", FEMALE: "F"})
@@ -109,16 +110,16 @@ def in_work_poverty(spark: SparkSession, data_dir: str) -> DataFrame:
 def child_poverty_by_parent_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """The poverty risk of people under 18, by whether their parents were born at home, abroad or both."""
     records = read_records(spark, data_dir)
-    minors = register_codes(records, father_id="rb220", mother_id="rb230").where(f"{AGE} BETWEEN 0 AND 17")
+    minors = register_codes(records, father_id="rb220", mother_id="rb230")
+    minors = minors.where(f"{AGE} BETWEEN 0 AND 17 AND indiv_factor > 0")
+    each_parent = "explode(array(father_id, mother_id)) AS named_id"
     # A link to nobody takes the child's own id as its key, or all such links would meet in one task.
-    links = (
-        link_persons(minors.where("indiv_factor > 0"))
-        .selectExpr(*PERSON_KEY, "hh_id", "indiv_factor", "explode(array(father_id, mother_id)) AS named_id")
-        .selectExpr("*", "coalesce(named_id, indiv_id) AS parent_id")
-    )
-    # Both sides come to the join straight from a shuffle, so adaptive execution can split a parent of very many.
-    births = stack([register_origins(records), interview_codes(records)]).where("country >= 1")
-    births = births.selectExpr(YEAR, "indiv_id AS parent_id", "country > 1 AS abroad").distinct()
+    links = link_persons(minors).selectExpr("*", each_parent)
+    links = links.selectExpr("*", "coalesce(named_id, indiv_id) AS parent_id")
+    marks = minors.selectExpr(YEAR, each_parent).selectExpr(YEAR, "named_id AS indiv_id", "true AS is_parent")
+    parents = link_persons(register_origins(records), interview_codes(records), marks).where("is_parent")
+    # Staged, the parents reach the join by a shuffle of their own, so adaptive execution can split a hot one.
+    births = stage(parents.where("country >= 1").selectExpr(YEAR, "indiv_id AS parent_id", "country > 1 AS abroad"))
     known = "IF(named_id IS NULL, NULL, abroad)"
     children = (
         links.join(births, [YEAR, "parent_id"], "left")

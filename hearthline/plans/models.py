@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from hearthline.codebook import HOUSEHOLD_KEY, WAVES
 from hearthline.functions.columns import literal, named
 from hearthline.functions.recodes import classify
-from hearthline.harmonise.households import household_table
+from hearthline.harmonise.households import household_table, households_with_adults
 from hearthline.harmonise.incomes import INCOME_PER_UNIT, PEOPLE
-from hearthline.harmonise.regions import NO_REGIONS, Regions, read_regions
+from hearthline.harmonise.regions import NO_REGIONS, read_regions
+from hearthline.operators.linking import attach
 from hearthline.operators.regression import fit_least_squares, linear_score, sandwich_errors
 from hearthline.session import in_parallel
 from hearthline.sources.scratch import stage
@@ -33,10 +34,17 @@ _GAP_TRAITS = "head_female head_age head_educ_sup hh_size hh_urb_hi hh_unem".spl
 # What the predictive models may see: nothing that is derived from income.
 _NON_INCOME_TRAITS = (
     "hh_size hh_cunits hh_urb_hi hh_urb_lo hh_matdep hh_house_rent hh_mortgage hh_educ_prim hh_educ_sec_lo "
-    "hh_educ_sec_hi hh_educ_sup hh_white_collar hh_n_ge_65 head_female head_country_eu head_country_other "
-    "head_educ_sup hh_low_job hh_wage_full hh_wage_part hh_self_full hh_self_part hh_unem hh_retired hh_other_inactive"
+    "hh_educ_sec_hi hh_educ_sup hh_white_collar hh_wage_full hh_wage_part hh_self_full hh_self_part hh_unem "
+    "hh_retired hh_other_inactive"
 ).split()
 
+# An unknown trait counts as 0, and a marker for each source that can be missing makes up for that.
+_FEATURES = [
+    _TREND,
+    *(f"coalesce({name}, 0)" for name in ("region_level", *_NON_INCOME_TRAITS)),
+    *(f"int({name} IS NULL)" for name in ("hh_cunits", "hh_educ_sup", "hh_white_collar", "hh_wage_full")),
+]
+
 # One household in this many is held out to test a model.
 _TEST_EVERY = 5
 _RIDGE_PENALTY = 1e-3
@@ -78,23 +86,23 @@ def migrant_income_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poverty_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every household's risk of being officially poor, by a logistic regression on traits other than income."""
-    households, features = _learning_table(spark, data_dir, "IF(hh_arope IN (0, 1), hh_arope, NULL)", "unlabelled")
-    training = _training_rows(households, features)
+    households = _learning_table(spark, data_dir, "IF(hh_arope IN (0, 1), hh_arope, NULL)", "unlabelled")
+    training = _training_rows(households, _FEATURES)
     share_poor = training.agg(F.avg("label")).first()[0]
     if share_poor in (None, 0, 1):
         risk = literal(0.5 if share_poor is None else share_poor)
     else:
         model = LogisticRegression(regParam=_RIDGE_PENALTY, tol=1e-4).fit(training)
-        risk = f"1 / (1 + exp(-{linear_score([*features, '1'], [*model.coefficients, model.intercept])}))"
+        risk = f"1 / (1 + exp(-{linear_score([*_FEATURES, '1'], [*model.coefficients, model.intercept])}))"
     return households.selectExpr(*HOUSEHOLD_KEY, "role", "label", f"{risk} AS risk")
 
 
 def income_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every household's income as predicted by a linear model of its other traits, used where none was reported."""
-    households, traits = _learning_table(spark, data_dir, "hh_inc", "missing")
+    households = _learning_table(spark, data_dir, "hh_inc", "missing")
     # Earnings and pensions grow over the years, so what a year of activity brings in grows too.
     growing = ("hh_cunits", "hh_wage_full", "hh_self_full", "hh_retired")
-    features = [*traits, *(f"coalesce({name}, 0) * ({_TREND})" for name in growing)]
+    features = [*_FEATURES, *(f"coalesce({name}, 0) * ({_TREND})" for name in growing)]
     # A few huge incomes would otherwise steer the fit, so the outer percent is pulled in for training.
     bounds = households.where("role = 'train'").approxQuantile("label", [0.01, 0.99], 0.001)
     if not bounds:
@@ -123,24 +131,18 @@ def _by_term(spark: SparkSession, terms: Sequence[str], results: Mapping[str, np
     return spark.createDataFrame(pa.table({"term": terms} | values))
 
 
-def _learning_table(spark: SparkSession, data_dir: str, label: str, unlabelled: str) -> tuple[DataFrame, list[str]]:
-    """The staged households with their ``label`` and ``role``, and the expressions for a model's features."""
-    regions = read_regions(spark, data_dir)
+def _learning_table(spark: SparkSession, data_dir: str, label: str, unlabelled: str) -> DataFrame:
+    """The households with their ``label``, ``role`` and traits.
+
+    The region enters as ``region_level``, the mean label of its training households.
+    """
     role = classify({unlabelled: f"{label} IS NULL", "test": f"hh_id % {_TEST_EVERY} = 0"}, "train")
-    households = household_table(read_records(spark, data_dir), regions, head_activity=False).selectExpr(
-        *HOUSEHOLD_KEY, f"{label} AS label", f"{role} AS role", "hh_region", *_NON_INCOME_TRAITS
+    households = households_with_adults(read_records(spark, data_dir), read_regions(spark, data_dir))
+    labelled = stage(
+        households.selectExpr(*HOUSEHOLD_KEY, f"{label} AS label", f"{role} AS role", "hh_region", *_NON_INCOME_TRAITS)
     )
-    return stage(households), _features(regions)
-
-
-def _features(regions: Regions) -> list[str]:
-    """An unknown trait counts as 0, and a marker for each source that can be missing makes up for that."""
-    return [
-        _TREND,
-        *(f"coalesce({name}, 0)" for name in _NON_INCOME_TRAITS),
-        *(f"int({name} IS NULL)" for name in ("hh_cunits", "hh_educ_sup", "hh_white_collar", "hh_wage_full")),
-        *(f"int(hh_region <=> {literal(label)})" for label in regions.labels),
-    ]
+    levels = labelled.where("role = 'train'").groupBy("hh_region").agg(F.avg("label").alias("region_level"))
+    return attach(labelled, levels, ["hh_region"])
 
 
 def _training_rows(households: DataFrame, features: Sequence[str]) -> DataFrame:

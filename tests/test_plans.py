@@ -6,11 +6,11 @@ import re
 
 import pytest
 
-from hearthline.catalog import JOBS
+from hearthline.catalog import JOBS, statement
 from hearthline.codebook import HH_REGISTER
 from hearthline.operators import linking
 from hearthline.sources.tables import read_records
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, data_folder, duckdb_result
 
 
 def plan_of(frame) -> str:
@@ -62,6 +62,32 @@ def test_households_are_ranked_block_by_block(spark, small_sample):
     assert windows and all("block" in window for window in windows)
 
 
+@pytest.mark.parametrize("name", ["child_poverty_by_parent_origin", "household_head"])
+def test_a_person_whom_everyone_names_is_split_over_tasks(spark, tmp_path, name):
+    households = range(1, 3000)
+    data_dir = data_folder(
+        tmp_path,
+        hh_register=[(2010, hh_id, None, 1.0) for hh_id in households],
+        hh_detail=[
+            {"hb010": 2010, "hb030": hh_id, "hb080": 1, "hx040": 1, "hx240": 1.0, "vhrentaa": hh_id}
+            for hh_id in households
+        ],
+        person_register=[
+            {"rb010": 2010, "rb030": 100 * hh_id, "rb050": 1.0, "rb080": 2005, "rb220": 1} for hh_id in households
+        ],
+        adult_detail=[{"pb010": 2010, "pb030": 1, "pb210": 2}],
+    )
+    # These thresholds make a few thousand rows count as large.
+    cluster = spark.newSession()
+    cluster.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    cluster.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    cluster.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    cluster.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    result = JOBS[name](cluster, data_dir)
+    assert_same_rows(result.collect(), duckdb_result(data_dir, statement(name)))
+    assert "SortMergeJoin(skew=true)" in plan_of(result)
+
+
 @pytest.mark.parametrize("n_groups", [10, 11])
 def test_statistics_are_held_locally_only_up_to_the_bound(spark, monkeypatch, n_groups):
     monkeypatch.setattr(linking, "MAX_BROADCAST_ROWS", 10)
