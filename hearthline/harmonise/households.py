@@ -87,9 +87,9 @@ def link_households(records: Records, *parts: DataFrame, regions: Regions | None
 
 def read_households(spark: SparkSession, data_dir: str) -> DataFrame:
     """A data folder's households: linked from its records, or as stored if it has only the household table."""
-    if has_table(spark, data_dir, HH_REGISTER.table):
-        return link_households(read_records(spark, data_dir))
-    return read_table(spark, data_dir, HOUSEHOLD_TABLE)
+    if not has_table(spark, data_dir, HH_REGISTER.table) and has_table(spark, data_dir, HOUSEHOLD_TABLE):
+        return read_table(spark, data_dir, HOUSEHOLD_TABLE)
+    return link_households(read_records(spark, data_dir))
 
 
 def profile_columns(regions: Regions) -> dict[str, str]:

@@ -24,9 +24,10 @@ MAX_BRACKET_ROWS = 200_000
 
 _CELLS_PER_LOG_UNIT = 256
 _SLICES = 4096
-# The logarithm of every double is above -750, so this numbering rises with the value, through 0.
-_CELL = f"IF(value = 0, 0, int(signum(value) * floor((ln(abs(value)) + 750) * {_CELLS_PER_LOG_UNIT})))"
+# The logarithm of a finite double lies within 750 of zero, so this numbering rises with the value, through 0.
+_CELL = f"IF(value = 0, 0, int(signum(value) * floor((least(ln(abs(value)), 750) + 750) * {_CELLS_PER_LOG_UNIT})))"
 _CONTENT = {"n_inside": "count(*)", "inside": "sum(weight)", "lowest": "min(value)", "highest": "max(value)"}
+_IS_OPEN = "lowest < highest"
 
 
 class QuantileRule(Enum):
@@ -118,9 +119,9 @@ def values_at_weights(
     cells = cells.selectExpr("*", f"({target}) * {literal(REACH)} AS target")
 
     brackets = pin(_holding_target(cells, by, rank_error))
-    while not brackets.where(f"lowest < highest AND n_inside > {MAX_BRACKET_ROWS}").isEmpty():
+    while not brackets.where(f"{_IS_OPEN} AND n_inside > {MAX_BRACKET_ROWS}").isEmpty():
         brackets = pin(_narrow(brackets, rows, by, rank_error))
-    if not rank_error or not brackets.where("lowest < highest").isEmpty():
+    if not brackets.where(_IS_OPEN).isEmpty():
         brackets = _narrow(brackets, rows, by, rank_error)
     in_order = "sort_array(collect_list(struct(slot, lowest))).lowest"
     return brackets.groupBy(*by, "n_rows", "total_weight").agg(*columns({"found": in_order}))
@@ -130,7 +131,7 @@ def weighted_values(frame: DataFrame, value: str, weight: str, keep: Sequence[st
     """The rows that count towards a weighted statistic, as ``value``, ``weight`` and the columns to keep."""
     # Adding zero removes the sign of a negative zero, which would otherwise rank below a plain one.
     rows = frame.selectExpr(*keep, f"double({value}) + 0D AS value", f"double({weight}) AS weight")
-    return rows.where("value IS NOT NULL AND weight > 0")
+    return rows.where("value IS NOT NULL AND weight > 0 AND NOT isnan(value * weight)")
 
 
 def on_grid(frame: DataFrame, value: str, weight: str, keep: Sequence[str]) -> DataFrame:
@@ -139,9 +140,8 @@ def on_grid(frame: DataFrame, value: str, weight: str, keep: Sequence[str]) -> D
 
 
 def _narrow(brackets: DataFrame, rows: DataFrame, by: Sequence[str], rank_error: float) -> DataFrame:
-    """Cut each bracket into single values, or into slices if it is crowded, and keep the target's piece."""
-    crowded = f"lowest < highest AND n_inside > {MAX_BRACKET_ROWS}"
-    piece = f"IF({crowded}, floor((value - lowest) / (highest - lowest) * {_SLICES}), value)"
+    """Cut each open bracket into single values, or into slices if it is crowded, and keep the target's piece."""
+    piece = f"IF(n_inside > {MAX_BRACKET_ROWS}, floor((value - lowest) / (highest - lowest) * {_SLICES}), value)"
     pieces = (
         attach(rows, brackets, [*by, "cell"], "inner")
         .where("value BETWEEN lowest AND highest")
@@ -149,7 +149,8 @@ def _narrow(brackets: DataFrame, rows: DataFrame, by: Sequence[str], rank_error:
         .groupBy(*by, "n_rows", "total_weight", "slot", "target", "cell", "start", "piece")
         .agg(*columns(_CONTENT))
     )
-    return _holding_target(pieces.selectExpr("*", *named(_placement([*by, "slot"], "start"))), by, rank_error)
+    placed = pieces.selectExpr("*", *named(_placement([*by, "slot"], "start")))
+    return brackets.where(f"NOT {_IS_OPEN}").unionByName(_holding_target(placed, by, rank_error))
 
 
 def _placement(within: Sequence[str], start: str) -> dict[str, str]:
@@ -165,16 +166,18 @@ def _placement(within: Sequence[str], start: str) -> dict[str, str]:
 
 
 def _holding_target(ranges: DataFrame, by: Sequence[str], rank_error: float) -> DataFrame:
-    """The one range that holds each target, shrunk to one of its ends if that is near enough."""
-    ends = {"lowest": "lowest", "highest": "highest"}
+    """The one range that holds each target, shrunk to one of its ends if that is near enough.
+
+    A range of one value is settled. It gives up its cell, so that no row is matched to it again.
+    """
+    holding = ranges.where("(is_first OR before < target) AND (is_last OR target <= through)")
     if rank_error:
         slack = f"{literal(float(rank_error))} * total_weight"
         low_will_do, high_will_do = f"target - before <= {slack}", f"through - target <= {slack}"
-        ends = {
-            "lowest": f"IF({high_will_do} AND NOT {low_will_do}, highest, lowest)",
-            "highest": f"IF({low_will_do}, lowest, highest)",
-        }
-    holding = ranges.where("(is_first OR before < target) AND (is_last OR target <= through)")
-    return holding.selectExpr(
-        *by, "n_rows", "total_weight", "slot", "target", "cell", "before", "n_inside", *named(ends)
-    )
+        holding = holding.selectExpr(
+            "* EXCEPT (lowest, highest)",
+            f"IF({high_will_do} AND NOT {low_will_do}, highest, lowest) AS lowest",
+            f"IF({low_will_do}, lowest, highest) AS highest",
+        )
+    kept = ["n_rows", "total_weight", "slot", "target", "before", "n_inside", "lowest", "highest"]
+    return holding.selectExpr(*by, *kept, f"IF({_IS_OPEN}, cell, NULL) AS cell")

@@ -1,4 +1,4 @@
-"""Jobs that go from raw yearly files to finished reports. See ``RawWaves`` for the layouts of ``data_dir``."""
+"""Jobs that go from raw yearly files to finished reports. ``sources.delivery`` describes their folder."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.codebook import RECORD_TYPES, STUDY_WAVE, YEAR, RecordType
+from hearthline.codebook import HH_DETAIL, HH_REGISTER, PERSON_REGISTER, RECORD_TYPES, STUDY_WAVE, YEAR, RecordType
 from hearthline.functions.columns import columns, named
 from hearthline.harmonise.households import HOUSEHOLD_TABLE, household_table
 from hearthline.harmonise.regions import Regions
@@ -15,10 +15,10 @@ from hearthline.operators.versions import rejected, undisputed
 from hearthline.reports.inequality import publish_inequality_study
 from hearthline.reports.poverty import publish_poverty_tables
 from hearthline.session import in_parallel, together
+from hearthline.sources.delivery import fingerprint, open_delivery, read_region_codes
 from hearthline.sources.extracts import YearlyExtracts
 from hearthline.sources.parsing import as_stored
 from hearthline.sources.published import PublishedTable, output_folder
-from hearthline.sources.raw import RawWaves, read_region_codes
 from hearthline.sources.tables import Records, read_records, years_of
 
 
@@ -34,14 +34,14 @@ def raw_waves_to_poverty_report(
     it as finished, so a restart resumes where the last run stopped and a changed delivery is redone.
     """
     out = output_folder(spark, out)
-    raw = RawWaves.open(spark, data_dir, years)
+    raw, tag = open_delivery(spark, data_dir, years), fingerprint(spark, data_dir, years)
 
     def table(name: str, partition_column: str | None = None) -> PublishedTable:
         return PublishedTable(spark, f"{out}/{name}", partition_column)
 
     def step(target: PublishedTable, build: Callable[[], DataFrame]) -> DataFrame:
-        if target.tag() != raw.fingerprint:
-            target.replace(build(), raw.fingerprint)
+        if target.tag() != tag:
+            target.replace(build(), tag)
         return target.read()
 
     def store_records(kind: RecordType) -> None:
@@ -72,7 +72,7 @@ def wave_inequality_report(
     Also publishes the wave's income table, Lorenz curve, and tables by decile and region. Every
     record counts as of that wave, whatever year it states. Ids with differing records are left out.
     """
-    raw = RawWaves.open(spark, data_dir, [year])
+    raw = open_delivery(spark, data_dir, [year], [kind.letter for kind in (HH_REGISTER, HH_DETAIL, PERSON_REGISTER)])
 
     def wave_records(kind: RecordType) -> DataFrame:
         parsed = raw.records(kind.letter).withColumn(kind.key[0], F.lit(year))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,6 @@ from hearthline.sources.scratch import scratch_path
 
 Tag = str | int | None
 
-_RECORDS = "_releases"
 _RELEASE = "release"
 
 
@@ -92,7 +92,7 @@ class PublishedTable:
         written = self._write(rows, f"{_RELEASE}={number:06d}-{uuid.uuid4().hex[:8]}")
         folders = combine(current.get("folders", []), written)
         record = {"number": number, "tag": tag, "folders": folders, "schema": rows.schema.toNullable().jsonValue()}
-        self.folder.create_text(f"{_RECORDS}/{number:012d}.json", json.dumps(record))
+        self.folder.create_text(_record_name(number), json.dumps(record))
         return self
 
     def _write(self, rows: DataFrame, release: str) -> list[str]:
@@ -105,8 +105,12 @@ class PublishedTable:
         return [f"{release}/{name}" for name in self.folder.names(release) if name.startswith(prefix)]
 
     def _current(self) -> dict:
-        records = [name for name in self.folder.names(_RECORDS) if name.endswith(".json")]
-        return json.loads(self.folder.read_text(f"{_RECORDS}/{records[-1]}")) if records else {}
+        """The newest record. They are numbered without gaps, so a stream's many records need no listing."""
+        beyond = 1
+        while self.folder.exists(_record_name(beyond)):
+            beyond *= 2
+        missing = bisect_left(range(beyond), True, lo=1, key=lambda n: not self.folder.exists(_record_name(n)))
+        return json.loads(self.folder.read_text(_record_name(missing - 1))) if missing > 1 else {}
 
 
 def output_folder(spark: SparkSession, out: str | None) -> str:
@@ -124,3 +128,7 @@ def publish_all(spark: SparkSession, tables: Mapping[str, DataFrame], out: str |
     """Publish several tables side by side and return them as read back."""
     out = output_folder(spark, out)
     return dict(zip(tables, in_parallel(spark, lambda name: publish(tables[name], out, name), tables)))
+
+
+def _record_name(number: int) -> str:
+    return f"_releases/{number:06d}.json"

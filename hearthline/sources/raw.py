@@ -1,12 +1,10 @@
-"""A delivery of yearly CSV files: its manifest, its dictionaries and its lines."""
+"""Reading yearly CSV files whose columns drift, through their manifest and the dictionaries of wanted variables."""
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from urllib.parse import quote
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.codebook import YEAR, RecordType
@@ -14,87 +12,22 @@ from hearthline.functions.columns import identifier, literal, named, structs
 from hearthline.functions.fields import field_at, has_content, header_names, is_answered, split_fields, typed
 from hearthline.operators.linking import attach, pin
 from hearthline.session import once
-from hearthline.sources.compressed import block_lines, unpack_files
 from hearthline.sources.dictionary import TYPE_LETTERS, Variable, declared_variables, parse_dictionaries
-from hearthline.sources.files import Folder
 from hearthline.sources.parsing import as_stored, parse_lines, with_positions
-from hearthline.sources.scratch import stage
-from hearthline.sources.tables import metadata_rows, read_table, spread
+from hearthline.sources.tables import metadata_rows, spread
 
 FILE_KEY = [YEAR, "filename"]
 
-_LINES_PER_FILE = 10**12
-_FOLDER_MANIFEST = "manifest.csv"
-_FOLDER_DICTIONARIES = "dictionaries"
-_FOLDER_REGIONS = "regions.csv"
+Opener = Callable[[], DataFrame]
 
 
 class RawWaves:
-    """The raw files of some waves. Each part is opened when it is first used.
-
-    ``origin`` describes the delivery, so that ``fingerprint`` changes whenever a file or the choice
-    of years does.
-    """
-
-    def __init__(
-        self,
-        files: Callable[[], DataFrame],
-        dictionary_lines: Callable[[], DataFrame],
-        lines: Callable[[], DataFrame],
-        origin: object = None,
-    ):
+    """The raw files of some waves. Each part is opened once, when it is first used, so a job pays for no other."""
+
+    def __init__(self, files: Opener, dictionary_lines: Opener, lines: Opener):
         self._files, self._lines = once(files), once(lines)
         self._dictionary = once(lambda: pin(parse_dictionaries(dictionary_lines())))
         self._variables = once(lambda: declared_variables(self.dictionary))
-        self.fingerprint = hashlib.sha256(repr(origin).encode()).hexdigest()
-
-    @classmethod
-    def open(cls, spark: SparkSession, root: str, years: Iterable[int] | None = None) -> RawWaves:
-        """The delivery at ``root``, whether it lies there as compressed files or as tables of lines."""
-        opener = cls.from_files if Folder(spark, root).exists(_FOLDER_MANIFEST) else cls.from_tables
-        return opener(spark, root, None if years is None else sorted(set(years)))
-
-    @classmethod
-    def from_tables(cls, spark: SparkSession, root: str, years: Sequence[int] | None = None) -> RawWaves:
-        """A delivery that is already unpacked into ``wave_files``, ``dictionary_lines`` and ``wave_lines``."""
-        folder = Folder(spark, root)
-        names = [f"{table}.parquet" for table in ("wave_files", "dictionary_lines", "wave_lines", "region_codes")]
-        return cls(
-            lambda: _in_years(read_table(spark, root, "wave_files"), years),
-            lambda: read_table(spark, root, "dictionary_lines"),
-            lambda: _in_years(read_table(spark, root, "wave_lines"), years),
-            origin=(folder.uri, years, [folder.stamp(name) for name in names]),
-        )
-
-    @classmethod
-    def from_files(cls, spark: SparkSession, root: str, years: Sequence[int] | None = None) -> RawWaves:
-        """A delivery of gzip, xz or plain CSV files at ``<root>/<year>/<filename>``.
-
-        ``manifest.csv`` lists their year, record type and filename under a header, and
-        ``dictionaries/<record type>.csv`` the variables to load.
-        """
-        folder = Folder(spark, root)
-        manifest = _read_list(spark, f"{root}/{_FOLDER_MANIFEST}", "survey_year int, rec_type string, filename string")
-        listed = sorted(metadata_rows(_in_years(manifest, years), "files"))
-        places = [f"{row.survey_year}/{row.filename}" for row in listed]
-        files = spark.createDataFrame(
-            [(*row, number, f"{folder.uri}/{quote(place)}") for number, (row, place) in enumerate(zip(listed, places))],
-            "survey_year int, rec_type string, filename string, file_no int, uri string",
-        ).repartitionById(max(len(listed), 1), "file_no")
-
-        def unpack() -> DataFrame:
-            blocks = unpack_files(files).hint("rebalance", "file_no", "first_line_no")
-            lines = block_lines(blocks, *FILE_KEY, "file_no")
-            return stage(lines.selectExpr(f"file_no * {_LINES_PER_FILE} + line_no AS line_id", *FILE_KEY, "line_text"))
-
-        dictionaries = [f"{_FOLDER_DICTIONARIES}/{name}" for name in folder.names(_FOLDER_DICTIONARIES)]
-        entries = _numbered_lines(spark, f"{root}/{_FOLDER_DICTIONARIES}/*.csv")
-        return cls(
-            lambda: pin(unpack_files(files, headers_only=True).select(*manifest.columns, "header_line")),
-            lambda: entries.selectExpr("substring_index(file_name, '.', 1) AS rec_type", "line_no", "line_text"),
-            unpack,
-            origin=(folder.uri, listed, [folder.stamp(name) for name in [*places, *dictionaries, _FOLDER_REGIONS]]),
-        )
 
     @property
     def files(self) -> DataFrame:
@@ -137,8 +70,9 @@ class RawWaves:
 
         ``keep`` adds expressions over the line's own columns and ``is_damaged``.
         """
-        variables = self.variables[rec_type]
-        return self._parse(self._files_of(rec_type), variables, *keep)
+        if not self.variables[rec_type]:
+            raise ValueError(f"The dictionaries name no variable of record type {rec_type}")
+        return self._parse(self._files_of(rec_type), self.variables[rec_type], *keep)
 
     def stored_records(self, record_type: RecordType, *keep: str) -> DataFrame:
         """``records`` with the columns and types of the stored table."""
@@ -195,7 +129,7 @@ class RawWaves:
         return self.files.where(f"rec_type = {literal(rec_type)}")
 
     def _one_file(self, year: int, rec_type: str) -> tuple[DataFrame, list[str]]:
-        file = pin(_in_years(self._files_of(rec_type), [year]))
+        file = pin(self._files_of(rec_type).where(F.col(YEAR) == year))
         header = file.selectExpr(header_names("header_line")).first()
         if header is None:
             raise FileNotFoundError(f"The manifest lists no file of type {rec_type} for {year}")
@@ -207,17 +141,6 @@ class RawWaves:
         return parsed.selectExpr(*(identifier(variable.column) for variable in variables), *keep)
 
 
-def read_region_codes(spark: SparkSession, root: str) -> DataFrame:
-    """A delivery's region list: ``regions.csv``, with code and label in report order, or the table of them."""
-    if not Folder(spark, root).exists(_FOLDER_REGIONS):
-        return read_table(spark, root, "region_codes")
-    entries = _numbered_lines(spark, f"{root}/{_FOLDER_REGIONS}").where(f"line_no > 1 AND {has_content('line_text')}")
-    fields = split_fields("line_text")
-    return entries.selectExpr(
-        f"{field_at(fields, 0)} AS region_code", f"{field_at(fields, 1)} AS region_label", "line_no - 1 AS sort_order"
-    )
-
-
 def _listed_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """The lines with content of the files in ``layouts``, each with its file's row."""
     layouts = pin(layouts)
@@ -225,20 +148,3 @@ def _listed_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     filenames = {row.filename for row in metadata_rows(layouts.select("filename"), "files")}
     wanted = lines.where(F.col("filename").isin(sorted(filenames))).where(has_content("line_text"))
     return attach(spread(wanted, "line_id"), layouts, FILE_KEY, "inner")
-
-
-def _in_years(frame: DataFrame, years: Sequence[int] | None) -> DataFrame:
-    return frame if years is None else frame.where(F.col(YEAR).isin(years))
-
-
-def _read_list(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    padded = {"ignoreLeadingWhiteSpace": True, "ignoreTrailingWhiteSpace": True}
-    return spark.read.csv(path, schema, header=True, mode="FAILFAST", **padded)
-
-
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name``, ``line_no`` and ``line_text`` of short hand-kept files, where order matters."""
-    lines = spark.read.text(path, wholetext=True).selectExpr(
-        "_metadata.file_name", r"posexplode(split(value, '\r?\n')) AS (place, line_text)"
-    )
-    return lines.selectExpr("file_name", "place + 1 AS line_no", "line_text")

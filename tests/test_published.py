@@ -32,6 +32,11 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(spark, frame, tmp_path):
     assert_same_rows(earlier, [(1, "a"), (2, None)])
 
 
+def test_the_newest_of_many_releases_is_found(spark, frame, tmp_path):
+    table = PublishedTable(spark, tmp_path)
+    assert [table.replace(frame(SCHEMA, []), tag).tag() for tag in range(10)] == list(range(10))
+
+
 def test_only_the_named_partitions_change(spark, frame, tmp_path):
     table = PublishedTable(spark, tmp_path, "year").replace(frame(SCHEMA, [(1, "a"), (2, "b"), (3, "c")]))
     untouched = table.paths()[0]

@@ -1,3 +1,4 @@
+import math
 import random
 
 import pytest
@@ -85,10 +86,17 @@ def test_whole_weights_agree_with_the_built_in_percentile(frame):
 
 
 def test_rows_without_a_value_or_weight_do_not_count(frame):
-    rows = frame(SCHEMA, [(1, 1, 1), (1, 3, 1), (1, None, 9), (1, 50, 0), (1, 60, None), (1, 70, -2), (2, None, 1)])
+    unusable = [(None, 9), (math.nan, 9), (50, 0), (60, None), (70, -2), (80, math.nan)]
+    rows = frame(SCHEMA, [(1, 1, 1), (1, 3, 1), *((g, *row) for g in (1, 2) for row in unusable)])
     assert weighted_median(rows, "x", "w", ["g"]).collect() == [(1, 2)]
 
 
+def test_the_extremes_of_the_doubles_keep_their_order(frame):
+    extremes = [-math.inf, -1e308, -5e-324, 0, 5e-324, 1e308, math.inf]
+    shares = [(place + 0.5) / len(extremes) for place in range(len(extremes))]
+    assert by_group(frame, {0: [(x, 1) for x in extremes]}, shares, QuantileRule.STEP) == {0: extremes}
+
+
 def test_a_rank_error_is_respected_with_heavy_rows_and_ties(frame):
     draw = random.Random(4)
     sample = [(draw.choice([1000.0, 1000 + draw.random() * 9]), draw.paretovariate(1.2)) for _ in range(3000)]
