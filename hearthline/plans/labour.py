@@ -80,16 +80,16 @@ def household_work_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     Working age is 18 to 59, except for those under 25 who studied most of the year.
     """
     records = read_records(spark, data_dir)
-    months = {
-        "worked": lambda coding, code: one_of(code, [value for name in activity.WORK for value in coding.codes[name]]),
-        "studied": lambda coding, code: f"{code} = {coding.student}",
-        "reported": lambda coding, code: f"{code} IS NOT NULL",
-    }
-    interviews = interview_codes(records, **{name: activity.count_months(counts) for name, counts in months.items()})
+    interviews = interview_codes(
+        records,
+        studied=activity.count_months(lambda coding, code: f"{code} = {coding.student}"),
+        reported=activity.count_months(lambda coding, code: f"{code} IS NOT NULL"),
+    )
+    worked = " + ".join(months_in("tally")[name] for name in activity.WORK)
     working_age = link_persons(register_codes(records), interviews).where(
         f"interviewed AND {AGE} BETWEEN 18 AND 59 AND NOT ({AGE} < 25 AND studied >= {activity.MOST_OF_THE_YEAR})"
     )
-    totals = {"n_working_age": "count(*)", "months_worked": "sum(worked)", "months_possible": "sum(reported)"}
+    totals = {"n_working_age": "count(*)", "months_worked": f"sum({worked})", "months_possible": "sum(reported)"}
     return roll_up(working_age, totals).selectExpr(
         "*",
         "try_divide(months_worked, months_possible) AS intensity",

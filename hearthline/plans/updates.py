@@ -107,7 +107,7 @@ def merge_late_archives(spark: SparkSession, data_dir: str, out: str | None = No
 
 def _merge_counts(kind: RecordType, stored: DataFrame, winners: DataFrame, merged: DataFrame) -> DataFrame:
     year = f"{kind.key[0]} AS survey_year"
-    replaced = stored.join(winners, kind.key, "left_semi").select(*kind.key).distinct()
+    replaced = stored.select(*kind.key).distinct().join(winners, kind.key, "left_semi")
     marks = [
         merged.selectExpr(year, "1 AS merged", kind.control_total),
         winners.selectExpr(year, "1 AS late"),

@@ -29,7 +29,8 @@ def parse_lines(lines: DataFrame, variables: Sequence[Variable]) -> DataFrame:
     A value is null if its file lacks the variable, the line is too short, or the field is missing
     or unparsable. ``is_damaged`` marks the lines of the wrong length or with an unparsable field.
     """
-    places = [unfused("0"), *range(1, len(variables))]
+    # Marking every eighth column unfuses any wide selection of them, whichever columns are pruned later.
+    places = [unfused(str(place)) if place % 8 == 7 else place for place in range(len(variables))]
     texts = [field_at("_fields", f"get(positions, {place})") for place in places]
     values = {variable.column: typed(text, variable.data_type) for variable, text in zip(variables, texts)}
     faults = ["size(_fields) <> n_fields"]

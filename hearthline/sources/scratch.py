@@ -5,11 +5,14 @@ from __future__ import annotations
 import tempfile
 import uuid
 from functools import lru_cache
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.sources.files import Folder
 
+_STAGED: WeakSet[DataFrame] = WeakSet()
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing has used yet, under ``spark.checkpoint.dir``. It goes when the application ends."""
@@ -22,10 +25,14 @@ def stage(frame: DataFrame) -> DataFrame:
     Estimators read their input several times. Staging spares them the shuffles that built it, takes
     no executor memory and leaves no cache to release.
     """
+    if frame in _STAGED:
+        return frame
     spark = frame.sparkSession
     path = scratch_path(spark, "staged")
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    scan = spark.read.schema(frame.schema).parquet(path)
+    _STAGED.add(scan)
+    return scan
 
 
 @lru_cache(maxsize=16)
