@@ -1,53 +1,99 @@
-"""The command line: list the jobs, or run one on a data folder."""
+"""The command line: list the jobs, run one on a data folder, or show where published tables lie."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 import json
+import logging
+import time
 from collections.abc import Sequence
 
 from hearthline.catalog import JOBS
 from hearthline.session import build_session
-from hearthline.sources.published import publish
+from hearthline.sources.published import publish, published_tables
+
+_LOG = logging.getLogger(__name__)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("hearthline").setLevel(logging.INFO)
     parser = _parser()
     arguments = parser.parse_args(argv)
-    if arguments.command == "list":
-        for name, job in JOBS.items():
-            print(f"{name:<36}{inspect.getdoc(job).splitlines()[0]}")
-        return
-
-    job, options = JOBS[arguments.job], dict(arguments.set)
-    accepted = list(inspect.signature(job).parameters)[2:]
-    if unknown := sorted(set(options) - set(accepted)):
-        parser.error(f"{arguments.job} has no option {', '.join(unknown)}; it takes: {', '.join(accepted) or 'none'}")
-    if "out" in accepted:
+    if arguments.handler is _run:
+        accepted = _options_of(arguments.job)
+        if unknown := sorted(set(dict(arguments.set)) - set(accepted)):
+            takes = ", ".join(accepted) or "none"
+            parser.error(f"{arguments.job} has no option {', '.join(unknown)}; it takes: {takes}")
+    arguments.handler(arguments)
+
+
+def _list(arguments: argparse.Namespace) -> None:
+    for name, job in JOBS.items():
+        print(f"{name:<36}{inspect.getdoc(job).splitlines()[0]}")
+
+
+def _describe(arguments: argparse.Namespace) -> None:
+    print(inspect.getdoc(JOBS[arguments.job]))
+    if options := _options_of(arguments.job):
+        print("\nOptions and their defaults:")
+        for name, default in options.items():
+            print(f"  {name} = {default}")
+
+
+def _run(arguments: argparse.Namespace) -> None:
+    options = dict(arguments.set)
+    if arguments.out and "out" in _options_of(arguments.job):
         options["out"] = arguments.out
-    result = job(build_session(arguments.master), arguments.data_dir, **options)
+    spark = build_session(arguments.master)
+    spark.sparkContext.setJobDescription(arguments.job)
+    started = time.monotonic()
+    result = JOBS[arguments.job](spark, arguments.data_dir, **options)
     if arguments.out:
         result = publish(result, arguments.out, f"results/{arguments.job}")
     result.show(arguments.show, truncate=False)
+    _LOG.info("%s took %.1f seconds", arguments.job, time.monotonic() - started)
+
+
+def _tables(arguments: argparse.Namespace) -> None:
+    for name, table in published_tables(build_session(arguments.master), arguments.out).items():
+        for path in table.superseded() if arguments.superseded else table.paths():
+            print(f"{name}\t{path}")
 
 
 def _parser() -> argparse.ArgumentParser:
+    one_job, on_spark = argparse.ArgumentParser(add_help=False), argparse.ArgumentParser(add_help=False)
+    one_job.add_argument("job", choices=JOBS, metavar="JOB")
+    on_spark.add_argument("--master", help="the Spark master, if spark-submit doesn't set it")
+
     parser = argparse.ArgumentParser(prog="hearthline", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs")
-    run = commands.add_parser("run", help="run a job")
-    run.add_argument("job", choices=JOBS, metavar="JOB")
+    commands.add_parser("list", help="list the jobs").set_defaults(handler=_list)
+    commands.add_parser("describe", parents=[one_job], help="explain a job").set_defaults(handler=_describe)
+
+    run = commands.add_parser("run", parents=[one_job, on_spark], help="run a job")
     run.add_argument("data_dir", metavar="DATA_DIR", help="the folder with the input tables or raw files")
     run.add_argument("--out", help="the folder for the job's tables, and for its result under results/JOB")
     run.add_argument(
         "--set", type=_option, action="append", default=[], metavar="NAME=VALUE", help="an option of the job"
     )
     run.add_argument("--show", type=int, default=25, metavar="ROWS", help="how many rows of the result to print")
-    run.add_argument("--master", help="the Spark master, if spark-submit doesn't set it")
+    run.set_defaults(handler=_run)
+
+    tables = commands.add_parser("tables", parents=[on_spark], help="show the folders of the published tables")
+    tables.add_argument("out", metavar="OUT", help="a folder that jobs have written to")
+    tables.add_argument("--superseded", action="store_true", help="show the folders that are no longer read instead")
+    tables.set_defaults(handler=_tables)
     return parser
 
 
+def _options_of(job: str) -> dict[str, object]:
+    """What a job takes after the session and the data folder, with the defaults."""
+    parameters = list(inspect.signature(JOBS[job]).parameters.values())
+    return {parameter.name: parameter.default for parameter in parameters[2:]}
+
+
 def _option(text: str) -> tuple[str, object]:
     """``NAME=VALUE``, with the value read as JSON if it is that, and otherwise as text."""
     name, _, value = text.partition("=")

@@ -23,9 +23,9 @@ def poverty_terms(income: str, line: str) -> dict[str, str]:
     An income on the line is not poor. Gaps are not capped, so a negative income gives one above 1,
     and they are null against a line of 0.
     """
-    poor = dummy(f"{income} < {line}")
+    poor = dummy(f"({income}) < ({line})")
     # Adding zero turns the negative zero of a household above the line into a plain one.
-    gap = f"(try_divide({poor} * ({line} - {income}), {line}) + 0D)"
+    gap = f"(try_divide({poor} * (({line}) - ({income})), {line}) + 0D)"
     return {"pov": poor, "pov_gap": gap, "pov_gap_sq": f"{gap} * {gap}"}
 
 

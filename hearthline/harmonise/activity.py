@@ -31,6 +31,10 @@ class Coding:
     def variables(self) -> list[str]:
         return [self.stem + letter for letter in MONTH_LETTERS]
 
+    @property
+    def work_codes(self) -> list[int]:
+        return [code for name in WORK for code in self.codes[name]]
+
     def lookup(self, code: str, meaning: Callable[[int], int]) -> str:
         """``meaning`` of the code's place in ``ACTIVITIES``; null for null and unlisted codes."""
         meanings = {value: meaning(ACTIVITIES.index(name)) for name, values in self.codes.items() for value in values}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.codebook import FLAG_NOT_APPLICABLE, HH_DETAIL, HH_REGISTER, HOUSEHOLD_KEY, PERSON_KEY
@@ -11,8 +11,8 @@ from hearthline.functions.recodes import by_era, choose, classify, dummy, househ
 from hearthline.harmonise import members, persons
 from hearthline.harmonise.activity import months_in
 from hearthline.harmonise.regions import Regions
-from hearthline.operators.linking import align, attach
-from hearthline.sources.tables import Records, has_table, read_records, read_table
+from hearthline.operators.linking import align
+from hearthline.sources.tables import Records
 
 HOUSEHOLD_TABLE = "household_table"
 
@@ -49,7 +49,8 @@ _HEAD_TRAITS = (
 )
 _HEAD_YEAR = {f"head_{name}": f"{months} / 12" for name, months in months_in("tally").items()}
 _HEAD = {"head_id": "head_id"} | _HEAD_TRAITS | _HEAD_YEAR
-HEAD_ORIGIN = classify(persons.origins("country"), "unknown")
+_ORIGIN_FLAGS = {origin: f"head_country_{origin}" for origin in persons.origins("country")}
+HEAD_ORIGIN = classify({origin: f"{flag} = 1" for origin, flag in _ORIGIN_FLAGS.items()}, "unknown")
 
 
 def social_transfers(income_before: str, flag: str = "hy022_f") -> str:
@@ -85,13 +86,6 @@ def link_households(records: Records, *parts: DataFrame, regions: Regions | None
     return align([register, detail, *parts], HOUSEHOLD_KEY).where("sampled").drop("sampled")
 
 
-def read_households(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A data folder's households: linked from its records, or as stored if it has only the household table."""
-    if not has_table(spark, data_dir, HH_REGISTER.table) and has_table(spark, data_dir, HOUSEHOLD_TABLE):
-        return read_table(spark, data_dir, HOUSEHOLD_TABLE)
-    return link_households(read_records(spark, data_dir))
-
-
 def profile_columns(regions: Regions) -> dict[str, str]:
     """The published description of a ``link_households`` row: place, size, type, income and official flags."""
     return {
@@ -110,10 +104,11 @@ def head_codes(records: Records) -> DataFrame:
     return persons.persons(records, _own_heads(records)).where(_IS_HEAD).select(*HOUSEHOLD_KEY, *_HEAD_CODES)
 
 
-def head_countries(records: Records) -> DataFrame:
-    """Only the ``country`` of ``head_codes``, for which most of the person register needn't be shuffled."""
+def head_origins(records: Records) -> DataFrame:
+    """By household, the flags that ``HEAD_ORIGIN`` reads. Most of the person register isn't shuffled for them."""
     parts = [persons.register_origins(records), persons.interview_codes(records), _own_heads(records)]
-    return persons.link_persons(*parts).where(_IS_HEAD).select(*HOUSEHOLD_KEY, "country")
+    flags = {flag: _HEAD_TRAITS[flag] for flag in _ORIGIN_FLAGS.values()}
+    return persons.link_persons(*parts).where(_IS_HEAD).selectExpr(*HOUSEHOLD_KEY, *named(flags))
 
 
 def head_table(records: Records) -> DataFrame:
@@ -165,11 +160,12 @@ def _own_heads(records: Records) -> DataFrame:
 def _tallies_of_outside_heads(records: Records) -> DataFrame:
     """By household, the activity of a head who lives in another one. Such a head gives no other trait.
 
-    Such heads are rare, so their interviews are picked out before any shuffle. Many households may
-    still name one person; both sides come to that join straight from a shuffle, which lets
-    adaptive execution split the key.
+    Linking picks the few such heads out of the interviews. Many households may still name one
+    person. Rebalanced, the heads reach that join by a shuffle of their own, which lets adaptive
+    execution split the key.
     """
     naming = records[HH_DETAIL].where(f"NOT {_HEAD_IS_MEMBER}")
     naming = naming.selectExpr("hb010 AS survey_year", "hb030 AS hh_id", "hb080 AS indiv_id")
-    heads = attach(persons.interview_codes(records), naming.select(*PERSON_KEY).distinct(), PERSON_KEY, "left_semi")
-    return naming.distinct().join(heads.select(*PERSON_KEY, "tally").distinct(), PERSON_KEY).drop("indiv_id")
+    linked = persons.link_persons(persons.interview_codes(records), naming.selectExpr(*PERSON_KEY, "true AS is_head"))
+    heads = linked.where(_IS_HEAD).select(*PERSON_KEY, "tally").hint("rebalance")
+    return naming.distinct().join(heads, PERSON_KEY).drop("indiv_id")

@@ -33,6 +33,9 @@ class Regions:
         numbers = {known: self.labels.index(label) for known, label in self.label_of_code.items()}
         return f"int({translate(code, numbers)})"
 
+    def number_of_label(self, label: str) -> str:
+        return f"int({translate(label, {known: number for number, known in enumerate(self.labels)})})"
+
     def label(self, number: str = "region_no") -> str:
         return f"string({translate(number, dict(enumerate(self.labels)))})"
 

@@ -31,6 +31,11 @@ class SurveyDesign:
     def size(self) -> int:
         return self.units.count()
 
+    @property
+    def correction(self) -> float | None:
+        """The factor ``n / (n - 1)`` in every variance; None for a sample too small to have one."""
+        return self.size / (self.size - 1) if self.size > 1 else None
+
     def means(
         self,
         values: Mapping[str, str],
@@ -105,7 +110,7 @@ class SurveyDesign:
             f"sum({moment} * {moment}) - 2 * {shift} * sum({weight} * {moment})"
             f" + {shift} * {shift} * sum({weight} * {weight})"
         )
-        correction = literal(self.size / (self.size - 1) if self.size > 1 else None)
+        correction = literal(self.correction)
         constant = f"min({value}) = max({value})"
         return {
             name: f"IF({constant}, min({value}), max({centre}) + {shift})",

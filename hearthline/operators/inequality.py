@@ -5,13 +5,13 @@ These operators read their input more than once, so give them a stored or staged
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.aggregates import share_of_total, weighted_mean
-from hearthline.functions.columns import columns, literal, partition_by, rows_of
+from hearthline.functions.columns import columns, literal, named, partition_by, rows_of
 from hearthline.functions.income import quantile_group
 from hearthline.operators.linking import attach, pin
 from hearthline.operators.quantiles import QuantileRule, on_grid, weighted_quantiles, weighted_values
@@ -34,17 +34,37 @@ def gini(frame: DataFrame, value: str, weight: str, by: Sequence[str] = ()) -> D
     null when the mean is 0. The rows are shuffled once, and no pairs are formed.
     """
     rows = weighted_values(frame, value, weight, by).selectExpr("*", "1L AS n_rows")
-    blocks = Blocks.fit(rows, "value")
-    if blocks.common_values:
-        common = F.col("value").isin(blocks.common_values)
-        totals = columns({"weight": "sum(weight)", "n_rows": "count(*)"})
-        rows = rows.where(~common).unionByName(rows.where(common).groupBy(*by, "value").agg(*totals))
     order = f"{partition_by([*by, 'block'])} ORDER BY value ROWS UNBOUNDED PRECEDING"
-    ranked = blocks.assign(rows).selectExpr("*", f"sum(weight) OVER ({order}) - weight / 2 AS midpoint")
+    ranked = _in_blocks(rows, by).selectExpr("*", f"sum(weight) OVER ({order}) - weight / 2 AS midpoint")
     totals = _RANGE_TOTALS | {"n_rows": "sum(n_rows)", "ranked_income": "sum(weight * value * midpoint)"}
     return gini_of_blocks(ranked.groupBy(*by, "block").agg(*columns(totals)), by)
 
 
+def concentration(
+    frame: DataFrame, value: str, weight: str, amounts: Mapping[str, str], by: Sequence[str] = ()
+) -> DataFrame:
+    """Per group, ``n_rows`` and for each amount its ``mean_<name>`` and ``concentration_<name>``.
+
+    The latter is twice the amount's covariance with the rank of ``value``, where equal values share
+    a rank. Over the mean it is the concentration index, which for the value itself is its Gini
+    index. Amounts are never null.
+    """
+    weighted = {name: f"({weight}) * double({amount})" for name, amount in amounts.items()}
+    rows = weighted_values(frame, value, weight, [*by, *named(weighted), "1L AS n_rows"])
+    order = f"{partition_by([*by, 'block'])} ORDER BY value RANGE"
+    midpoint = f"sum(weight) OVER ({order} UNBOUNDED PRECEDING) - sum(weight) OVER ({order} CURRENT ROW) / 2"
+    ranked = _in_blocks(rows, by).selectExpr("*", f"{midpoint} AS midpoint")
+    totals = {name: f"sum({name})" for name in ("n_rows", "weight", *amounts)}
+    totals |= {f"ranked_{name}": f"sum({name} * midpoint)" for name in amounts}
+    blocks = ranked.groupBy(*by, "block").agg(*columns(totals)).selectExpr("*", f"{weight_before_block(by)} AS before")
+    results = {"n_rows": "sum(n_rows)"}
+    for name in amounts:
+        ranked_total = f"sum(ranked_{name} + before * {name}) / sum(weight)"
+        results[f"mean_{name}"] = f"sum({name}) / sum(weight)"
+        results[f"concentration_{name}"] = f"(2 * {ranked_total} - sum({name})) / sum(weight)"
+    return blocks.groupBy(*by).agg(*columns(results))
+
+
 def gini_of_blocks(blocks: DataFrame, by: Sequence[str], **extras: str) -> DataFrame:
     """Combine the totals of consecutive blocks of values into each group's ``n_rows`` and ``gini``.
 
@@ -202,3 +222,13 @@ def social_welfare(frame: DataFrame, value: str, weight: str, by: Sequence[str]
     }
     both = attach(rows.groupBy(*by).agg(*columns(means)), gini(rows, "value", "weight", by), by)
     return both.selectExpr(*by, "mean", "mean * (1 - gini) AS sen_welfare", "ede_half", "ede_one", "ede_two")
+
+
+def _in_blocks(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add ``block`` to rows whose other columns are totals. Rows of a very common value are added up first."""
+    blocks = Blocks.fit(rows, "value")
+    if blocks.common_values:
+        common = F.col("value").isin(blocks.common_values)
+        totals = columns({name: f"sum({name})" for name in rows.drop(*by, "value").columns})
+        rows = rows.where(~common).unionByName(rows.where(common).groupBy(*by, "value").agg(*totals))
+    return blocks.assign(rows)

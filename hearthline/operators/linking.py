@@ -39,6 +39,15 @@ def align(frames: Iterable[DataFrame], key: Sequence[str]) -> DataFrame:
     return collapse_copies(stack(frames), key)
 
 
+def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match one of ``keys``, a list of exceptions that grows with the data.
+
+    Staging the list tells Spark its real size. Below the broadcast threshold the rows are filtered
+    where they lie; above it both sides are shuffled, and adaptive execution splits the hot keys.
+    """
+    return rows.join(stage(keys), keys.columns, "left_semi")
+
+
 def pin(statistics: DataFrame) -> DataFrame:
     """Compute a table of group statistics once: a local table if it is small, else a staged one."""
     if statistics.isLocal():
@@ -56,8 +65,11 @@ def attach(rows: DataFrame, statistics: DataFrame, by: Sequence[str], how: str =
     adaptive execution splits the large groups.
     """
     pinned = pin(statistics)
+    return join_groups(rows, F.broadcast(pinned) if pinned.isLocal() else pinned, by, how)
+
+
+def join_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "left") -> DataFrame:
+    """A left, inner or semi join on the columns ``by``, in which null keys match each other."""
     theirs = {name: f"_group_{place}" for place, name in enumerate(by)}
-    right = pinned.withColumnsRenamed(theirs)
     same_group = " AND ".join(f"{identifier(name)} <=> {theirs[name]}" for name in by) or "true"
-    joined = rows.join(F.broadcast(right) if pinned.isLocal() else right, F.expr(same_group), how)
-    return joined.drop(*theirs.values())
+    return left.join(right.withColumnsRenamed(theirs), F.expr(same_group), how).drop(*theirs.values())

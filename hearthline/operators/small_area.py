@@ -59,7 +59,7 @@ def shrink_rates(domains: DataFrame, period: str, place: str, kind: str) -> Data
 def direct_rates(outcome: str, weight: str) -> dict[str, str]:
     """The aggregates that ``shrink_rates`` needs from a 0/1 outcome: the rate and Kish's effective sample size."""
     return {
-        "effective_n": f"pow(sum({weight}), 2) / sum({weight} * {weight})",
+        "effective_n": f"pow(sum({weight}), 2) / sum(pow({weight}, 2))",
         "direct": weighted_mean(outcome, weight),
     }
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from hearthline.functions.columns import columns
-from hearthline.operators.linking import align, attach
+from hearthline.operators.linking import align, restrict
 
 
 def has_key(key: Sequence[str]) -> str:
@@ -35,4 +35,4 @@ def rejected(frame: DataFrame, accepted: DataFrame, key: Sequence[str]) -> DataF
     keyless = frame.where(f"NOT ({has_key(key)})").selectExpr("*", "'keyless' AS reason")
     keys = align([frame.where(has_key(key)).select(*key), accepted.selectExpr(*key, "true AS accepted")], key)
     disputed = keys.where("accepted IS NULL").select(*key)
-    return keyless.unionByName(attach(frame, disputed, key, "left_semi").selectExpr("*", "'conflicting' AS reason"))
+    return keyless.unionByName(restrict(frame, disputed).selectExpr("*", "'conflicting' AS reason"))

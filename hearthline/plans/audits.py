@@ -21,10 +21,10 @@ from hearthline.functions.aggregates import share_of_total, strict, weighted_mea
 from hearthline.functions.columns import columns, literal, named, rows_of
 from hearthline.functions.income import consumption_units
 from hearthline.functions.recodes import classify, household_of, translate
-from hearthline.harmonise.households import read_households
 from hearthline.harmonise.incomes import income_sample
 from hearthline.harmonise.members import roll_up
 from hearthline.harmonise.persons import AGE, link_persons, register_codes
+from hearthline.harmonise.stored import read_households
 from hearthline.operators.linking import collapse_copies, stack
 from hearthline.reports.poverty import against_yearly_line
 from hearthline.sources.tables import Records, read_records

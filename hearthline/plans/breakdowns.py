@@ -11,17 +11,12 @@ from hearthline.functions.aggregates import share_of_total, weighted_mean, weigh
 from hearthline.functions.columns import columns, named
 from hearthline.functions.recodes import classify, one_of, translate
 from hearthline.harmonise.activity import MOST_OF_THE_YEAR, WORK, months_in
-from hearthline.harmonise.households import (
-    HEAD_ORIGIN,
-    HOUSEHOLD_TYPE,
-    TENURE_NAME,
-    head_codes,
-    head_countries,
-    link_households,
-)
+from hearthline.harmonise.households import HOUSEHOLD_TYPE, TENURE_NAME, head_codes, link_households
 from hearthline.harmonise.incomes import income_design, income_sample
 from hearthline.harmonise.persons import AGE, interview_codes, link_persons, persons, register_codes, register_origins
 from hearthline.harmonise.regions import read_regions
+from hearthline.harmonise.stored import read_households
+from hearthline.operators.clusters import clustered_shares
 from hearthline.operators.linking import attach, pin
 from hearthline.operators.poverty import poverty_lines
 from hearthline.operators.small_area import direct_rates, shrink_rates
@@ -31,12 +26,12 @@ from hearthline.sources.scratch import stage
 from hearthline.sources.tables import Records, read_records
 
 _SEX = translate("sex_code", {MALE: "M", FEMALE: "F"})
+_AGE_BAND = classify({name: f"{AGE} BETWEEN {first} AND {last}" for name, (first, last) in AGE_BANDS.items()})
 
 
 def poverty_by_head_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Poverty rate and gap, with standard errors, by where the household's head was born."""
-    records = read_records(spark, data_dir)
-    design = income_design(link_households(records, head_countries(records)), f"{HEAD_ORIGIN} AS origin")
+    design = income_design(read_households(spark, data_dir, with_origin=True), "origin")
     estimates = domain_poverty(design, ["origin"])
     return estimates.select(YEAR, "origin", "n_households", "pov", "pov_gap", "se_pov", "se_pov_gap")
 
@@ -44,7 +39,7 @@ def poverty_by_head_origin(spark: SparkSession, data_dir: str) -> DataFrame:
 def poverty_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's poverty rate against the national line, with its error, and against a line of its own."""
     regions = read_regions(spark, data_dir)
-    design = income_design(link_households(read_records(spark, data_dir), regions=regions), "region_no")
+    design = income_design(read_households(spark, data_dir, regions), "region_no")
     domain = [YEAR, "region_no"]
     national, own = in_parallel(
         spark, lambda by: pin(poverty_lines(design.units, "inc_cu", "people", by)), [[YEAR], domain]
@@ -89,9 +84,22 @@ def poverty_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def poverty_by_age_and_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     """People's poverty risk by sex and age band, with their own weights; unknown ones form null groups."""
     records = read_records(spark, data_dir)
-    band = classify({name: f"{AGE} BETWEEN {first} AND {last}" for name, (first, last) in AGE_BANDS.items()})
     people = link_persons(register_codes(records).where("indiv_factor > 0"))
-    return _personal_poverty(records, people, "indiv_factor", {"sex": _SEX, "age_band": band}, "n_people")
+    return _personal_poverty(records, people, "indiv_factor", {"sex": _SEX, "age_band": _AGE_BAND}, "n_people")
+
+
+def poverty_design_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People's poverty risk by age band, with errors that allow for sampling whole households within regions.
+
+    Members of a household are poor together, so they tell less than as many people drawn singly.
+    ``design_effect`` is the factor by which that, with the unequal weights, raises the variance.
+    """
+    households = read_households(spark, data_dir, read_regions(spark, data_dir))
+    households = against_yearly_line(income_sample(households, "hh_id", "region_no"))
+    people = link_persons(register_codes(read_records(spark, data_dir)).where("indiv_factor > 0"))
+    placed = people.join(households, HOUSEHOLD_KEY).selectExpr("*", f"{_AGE_BAND} AS age_band")
+    rates = clustered_shares(placed, "pov", "indiv_factor", [YEAR, "region_no"], "hh_id", [YEAR, "age_band"])
+    return rates.withColumnsRenamed({"n_rows": "n_people", "n_clusters": "n_households", "share": "pov"})
 
 
 def in_work_poverty(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,9 +140,9 @@ def child_poverty_by_parent_origin(spark: SparkSession, data_dir: str) -> DataFr
 
 def small_area_poverty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Poverty rates with errors by year, region and head's origin, where thin groups borrow from similar ones."""
-    records, regions = read_records(spark, data_dir), read_regions(spark, data_dir)
-    households = link_households(records, head_countries(records), regions=regions)
-    sample = against_yearly_line(income_sample(households, "region_no", f"{HEAD_ORIGIN} AS origin"))
+    regions = read_regions(spark, data_dir)
+    households = read_households(spark, data_dir, regions, with_origin=True)
+    sample = against_yearly_line(income_sample(households, "region_no", "origin"))
     domains = sample.groupBy(YEAR, "region_no", "origin").agg(
         *columns({"n_households": "count(*)"} | direct_rates("pov", "people"))
     )

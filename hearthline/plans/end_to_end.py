@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,14 +22,26 @@ from hearthline.sources.parsing import as_stored
 from hearthline.sources.published import PublishedTable, output_folder
 from hearthline.sources.tables import Records, read_records, years_of
 
+_LOG = logging.getLogger(__name__)
+
+
+class DeliveryRefused(ValueError):
+    """So many of a delivery's records were set aside that estimates from the rest can't be trusted."""
+
 
 def raw_waves_to_poverty_report(
-    spark: SparkSession, data_dir: str, out: str | None = None, years: Sequence[int] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    years: Sequence[int] | None = None,
+    max_rejected_share: float | None = None,
 ) -> DataFrame:
     """Run everything for the listed waves, or for ``years``: records, household table, extracts and poverty report.
 
     Records without a key, and all records of a key that has differing ones, go to ``quarantine/``.
-    Afterwards ``out`` is a data folder for the other jobs.
+    If they are more than ``max_rejected_share`` of any record type, the run stops there, and the
+    household table, extracts and reports stay as they were. Afterwards ``out`` is a data folder for
+    the other jobs.
 
     Every table is tagged with the delivery's fingerprint. A run that finds a table so tagged takes
     it as finished, so a restart resumes where the last run stopped and a changed delivery is redone.
@@ -40,14 +53,20 @@ def raw_waves_to_poverty_report(
         return PublishedTable(spark, f"{out}/{name}", partition_column)
 
     def step(target: PublishedTable, build: Callable[[], DataFrame]) -> DataFrame:
-        if target.tag() != tag:
+        if target.tag() == tag:
+            _LOG.info("%s is already up to date", target.folder.path)
+        else:
             target.replace(build(), tag)
         return target.read()
 
     def store_records(kind: RecordType) -> None:
         parsed = step(table(f"parsed/{kind.table}"), lambda: raw.stored_records(kind, "line_id"))
         accepted = step(table(kind.table), lambda: undisputed(parsed.drop("line_id"), kind.key))
-        step(table(f"quarantine/{kind.table}"), lambda: rejected(parsed, accepted, kind.key))
+        set_aside = step(table(f"quarantine/{kind.table}"), lambda: rejected(parsed, accepted, kind.key))
+        if max_rejected_share is not None:
+            n_rejected, n_records = set_aside.count(), parsed.count()
+            if n_rejected > max_rejected_share * n_records:
+                raise DeliveryRefused(f"{n_rejected} of {n_records} records went to {out}/quarantine/{kind.table}")
 
     in_parallel(spark, store_records, RECORD_TYPES)
     regions = Regions.from_table(step(table("region_codes"), lambda: read_region_codes(spark, data_dir)))

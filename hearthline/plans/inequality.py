@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.codebook import YEAR
 from hearthline.functions.aggregates import share_of_total
-from hearthline.functions.columns import columns, literal
+from hearthline.functions.columns import columns, literal, named, rows_of
+from hearthline.functions.income import equivalised
 from hearthline.functions.recodes import classify
-from hearthline.harmonise.households import HEAD_ORIGIN, head_countries, link_households, read_households
 from hearthline.harmonise.incomes import income_sample, incomes
 from hearthline.harmonise.regions import Regions, read_regions
-from hearthline.operators.inequality import lorenz_ordinates, social_welfare, theil_decomposition
+from hearthline.harmonise.stored import read_households
+from hearthline.operators.inequality import concentration, lorenz_ordinates, social_welfare, theil_decomposition
 from hearthline.operators.linking import pin
 from hearthline.operators.quantiles import weighted_quantiles
 from hearthline.reports import inequality
@@ -55,6 +56,31 @@ def gini_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return inequality.yearly_gini(income_sample(read_households(spark, data_dir)))
 
 
+def gini_by_income_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each wave's Gini index split over market income, pensions and other benefits, where transfers are known.
+
+    A source's ``contribution`` is its share of income times its ``concentration`` index along total
+    income, and the three add up to the Gini index (Lerman and Yitzhaki, 1985). ``marginal_effect``
+    is the rate at which the index changes as the source grows in proportion for everyone.
+    """
+    amounts = {"market": "hh_inc - hh_trp", "pensions": "hh_trp - hh_tr", "benefits": "hh_tr"}
+    households = read_households(spark, data_dir).dropna(subset=["hh_tr", "hh_trp"])
+    sample = income_sample(households, *named({name: equivalised(amounts[name], "hh_cunits") for name in amounts}))
+    measured = concentration(sample, "inc_cu", "people", {name: name for name in amounts}, [YEAR])
+    mean, spread = (" + ".join(f"{measure}_{name}" for name in amounts) for measure in ("mean", "concentration"))
+    sources = [
+        {
+            "source": literal(name),
+            "inc_share": f"try_divide(mean_{name}, {mean})",
+            "concentration": f"try_divide(concentration_{name}, mean_{name})",
+            "contribution": f"try_divide(concentration_{name}, {mean})",
+        }
+        for name in amounts
+    ]
+    parts = measured.selectExpr(YEAR, rows_of(*sources), f"try_divide({spread}, {mean}) AS gini")
+    return parts.selectExpr("*", "contribution - inc_share * gini AS marginal_effect")
+
+
 def lorenz_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every household's weighted rank in its wave and its point on the Lorenz curve; ties go by id."""
     return inequality.lorenz(income_sample(read_households(spark, data_dir), "hh_id"))
@@ -72,8 +98,7 @@ def s80_s20_and_palma(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def origin_share_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where in the distribution people live, by their head's origin, and what part of each decile they make up."""
-    records = read_records(spark, data_dir)
-    sample = income_sample(link_households(records, head_countries(records)), f"{HEAD_ORIGIN} AS origin")
+    sample = income_sample(read_households(spark, data_dir, with_origin=True), "origin")
     totals = inequality.in_deciles(sample).where("decile IS NOT NULL").groupBy(YEAR, "origin", "decile")
     return totals.agg(*columns({"n_households": "count(*)", "people": "sum(people)"})).selectExpr(
         "*",
@@ -153,7 +178,7 @@ def regional_lorenz_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _regional_households(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Regions]:
     regions = read_regions(spark, data_dir)
-    return link_households(read_records(spark, data_dir), regions=regions), regions
+    return read_households(spark, data_dir, regions), regions
 
 
 def _sample_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,14 +82,14 @@ def household_work_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_records(spark, data_dir)
     interviews = interview_codes(
         records,
+        worked=activity.count_months(lambda coding, code: one_of(code, coding.work_codes)),
         studied=activity.count_months(lambda coding, code: f"{code} = {coding.student}"),
         reported=activity.count_months(lambda coding, code: f"{code} IS NOT NULL"),
     )
-    worked = " + ".join(months_in("tally")[name] for name in activity.WORK)
     working_age = link_persons(register_codes(records), interviews).where(
         f"interviewed AND {AGE} BETWEEN 18 AND 59 AND NOT ({AGE} < 25 AND studied >= {activity.MOST_OF_THE_YEAR})"
     )
-    totals = {"n_working_age": "count(*)", "months_worked": f"sum({worked})", "months_possible": "sum(reported)"}
+    totals = {"n_working_age": "count(*)", "months_worked": "sum(worked)", "months_possible": "sum(reported)"}
     return roll_up(working_age, totals).selectExpr(
         "*",
         "try_divide(months_worked, months_possible) AS intensity",

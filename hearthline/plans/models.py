@@ -1,4 +1,4 @@
-"""Jobs that fit models to the household table, all waves together."""
+"""Jobs that fit models to the household table, all waves together, and that fill in missing incomes."""
 
 from __future__ import annotations
 
@@ -6,23 +6,22 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.codebook import HOUSEHOLD_KEY, WAVES
-from hearthline.functions.columns import literal, named
+from hearthline.codebook import HOUSEHOLD_KEY, WAVES, YEAR
+from hearthline.functions.columns import named
 from hearthline.functions.recodes import classify
-from hearthline.harmonise.households import household_table, households_with_adults
+from hearthline.harmonise.households import TENURE_NAME
 from hearthline.harmonise.incomes import INCOME_PER_UNIT, PEOPLE
-from hearthline.harmonise.regions import NO_REGIONS, read_regions
+from hearthline.harmonise.regions import read_regions
+from hearthline.harmonise.stored import read_households, read_households_with_adults, read_households_with_heads
+from hearthline.operators.donors import draw_donors
+from hearthline.operators.learning import classifier_accuracy, fit_amount, fit_probability
 from hearthline.operators.linking import attach
-from hearthline.operators.regression import fit_least_squares, linear_score, sandwich_errors
+from hearthline.operators.regression import fit_least_squares, sandwich_errors
 from hearthline.session import in_parallel
 from hearthline.sources.scratch import stage
-from hearthline.sources.tables import read_records
 
 _TREND = f"survey_year - {WAVES[0]}"
 _TIME_TERMS = {"trend": _TREND, "intercept": "1"}
@@ -47,7 +46,6 @@ _FEATURES = [
 
 # One household in this many is held out to test a model.
 _TEST_EVERY = 5
-_RIDGE_PENALTY = 1e-3
 
 
 def income_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,39 +85,42 @@ def migrant_income_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def poverty_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every household's risk of being officially poor, by a logistic regression on traits other than income."""
     households = _learning_table(spark, data_dir, "IF(hh_arope IN (0, 1), hh_arope, NULL)", "unlabelled")
-    training = _training_rows(households, _FEATURES)
-    share_poor = training.agg(F.avg("label")).first()[0]
-    if share_poor in (None, 0, 1):
-        risk = literal(0.5 if share_poor is None else share_poor)
-    else:
-        model = LogisticRegression(regParam=_RIDGE_PENALTY, tol=1e-4).fit(training)
-        risk = f"1 / (1 + exp(-{linear_score([*_FEATURES, '1'], [*model.coefficients, model.intercept])}))"
+    risk = fit_probability(households.where("role = 'train'"), "label", _FEATURES)
     return households.selectExpr(*HOUSEHOLD_KEY, "role", "label", f"{risk} AS risk")
 
 
+def poverty_risk_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the risk model ranks and predicts the held-out households of each wave, which shows if it ages."""
+    held_out = stage(poverty_risk_model(spark, data_dir).where("role = 'test'").select(YEAR, "label", "risk"))
+    accuracy = classifier_accuracy(held_out, "risk", "label", [YEAR])
+    return accuracy.withColumnsRenamed({"n_rows": "n_households", "mean_probability": "mean_risk"})
+
+
 def income_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every household's income as predicted by a linear model of its other traits, used where none was reported."""
     households = _learning_table(spark, data_dir, "hh_inc", "missing")
     # Earnings and pensions grow over the years, so what a year of activity brings in grows too.
     growing = ("hh_cunits", "hh_wage_full", "hh_self_full", "hh_retired")
     features = [*_FEATURES, *(f"coalesce({name}, 0) * ({_TREND})" for name in growing)]
-    # A few huge incomes would otherwise steer the fit, so the outer percent is pulled in for training.
-    bounds = households.where("role = 'train'").approxQuantile("label", [0.01, 0.99], 0.001)
-    if not bounds:
-        predicted = "0D"
-    else:
-        tamed = F.expr(f"least(greatest(label, {literal(bounds[0])}), {literal(bounds[1])})")
-        training = _training_rows(households.withColumn("label", tamed), features)
-        model = LinearRegression(regParam=_RIDGE_PENALTY, solver="normal").fit(training)
-        predicted = linear_score([*features, "1"], [*model.coefficients, model.intercept])
+    predicted = fit_amount(households.where("role = 'train'"), "label", features)
     scored = households.selectExpr(*HOUSEHOLD_KEY, "role", "label AS hh_inc", f"{predicted} AS inc_predicted")
     return scored.selectExpr("*", "coalesce(hh_inc, inc_predicted) AS inc_final")
 
 
+def hot_deck_incomes(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """For every household without an income, that of a similar household of its wave, drawn repeatably at random.
+
+    The donor has the same size, tenure and region, or as many of them, in that order, as any has.
+    """
+    traits = {"size_class": "IF(hh_size > 5, 5, hh_size)", "tenure": TENURE_NAME, "region_no": "region_no"}
+    households = read_households(spark, data_dir, read_regions(spark, data_dir))
+    described = stage(households.selectExpr(*HOUSEHOLD_KEY, "hh_inc", *named(traits)))
+    return draw_donors(described, "hh_inc", "hh_id", list(traits), [YEAR], seed)
+
+
 def _log_income_sample(spark: SparkSession, data_dir: str, terms: Mapping[str, str]) -> DataFrame:
     """The staged households that have a positive income and weight, and all of the terms."""
-    households = household_table(read_records(spark, data_dir), NO_REGIONS, head_activity=False)
-    usable = households.where(f"{INCOME_PER_UNIT} > 0 AND {PEOPLE} > 0")
+    usable = read_households_with_heads(spark, data_dir).where(f"{INCOME_PER_UNIT} > 0 AND {PEOPLE} > 0")
     values = {"log_income": f"ln({INCOME_PER_UNIT})", "people": PEOPLE}
     return stage(usable.selectExpr(*named(values | terms)).dropna())
 
@@ -137,15 +138,9 @@ def _learning_table(spark: SparkSession, data_dir: str, label: str, unlabelled:
     The region enters as ``region_level``, the mean label of its training households.
     """
     role = classify({unlabelled: f"{label} IS NULL", "test": f"hh_id % {_TEST_EVERY} = 0"}, "train")
-    households = households_with_adults(read_records(spark, data_dir), read_regions(spark, data_dir))
+    households = read_households_with_adults(spark, data_dir, read_regions(spark, data_dir))
     labelled = stage(
         households.selectExpr(*HOUSEHOLD_KEY, f"{label} AS label", f"{role} AS role", "hh_region", *_NON_INCOME_TRAITS)
     )
     levels = labelled.where("role = 'train'").groupBy("hh_region").agg(F.avg("label").alias("region_level"))
     return attach(labelled, levels, ["hh_region"])
-
-
-def _training_rows(households: DataFrame, features: Sequence[str]) -> DataFrame:
-    inputs = {f"feature_{place}": f"double({feature})" for place, feature in enumerate(features)}
-    rows = households.where("role = 'train'").selectExpr("double(label) AS label", *named(inputs))
-    return VectorAssembler(inputCols=list(inputs), outputCol="features").transform(rows).select("label", "features")

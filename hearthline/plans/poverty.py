@@ -13,8 +13,9 @@ from hearthline.codebook import HOUSEHOLD_KEY, YEAR
 from hearthline.functions.aggregates import weighted_mean, weighted_share
 from hearthline.functions.columns import columns, literal, named, rows_of
 from hearthline.functions.income import equivalised, poverty_terms
-from hearthline.harmonise.households import TENURE_NAME, link_households, read_households
+from hearthline.harmonise.households import TENURE_NAME, link_households
 from hearthline.harmonise.incomes import INCOME_PER_PERSON, USABLE, income_design, income_sample, incomes
+from hearthline.harmonise.stored import read_households
 from hearthline.operators.inequality import approximate_gini, gini
 from hearthline.operators.linking import attach, pin, stack
 from hearthline.operators.poverty import poverty_lines

@@ -8,9 +8,11 @@ from hearthline.codebook import HOUSEHOLD_KEY, YEAR
 from hearthline.functions.aggregates import strict
 from hearthline.functions.columns import columns, literal, named
 from hearthline.functions.student import NORMAL_95
-from hearthline.harmonise.households import link_households, read_households
+from hearthline.harmonise.households import link_households
 from hearthline.harmonise.incomes import INCOME_PER_PERSON, income_design, income_sample
 from hearthline.harmonise.regions import read_regions
+from hearthline.harmonise.stored import read_households
+from hearthline.operators.linearisation import gini_error, poverty_rate_error
 from hearthline.operators.linking import stack
 from hearthline.operators.raking import rake_to_pooled_mix
 from hearthline.operators.replication import (
@@ -20,7 +22,7 @@ from hearthline.operators.replication import (
     Replication,
     replicate_indicators,
 )
-from hearthline.session import in_parallel
+from hearthline.session import in_parallel, together
 from hearthline.sources.scratch import stage
 from hearthline.sources.tables import read_records
 
@@ -48,6 +50,17 @@ def quantile_standard_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(in_parallel(spark, errors, percents))
 
 
+def linearised_indicator_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of each wave's poverty rate and Gini index that allow for the estimated line, without any replicate."""
+    design = income_design(read_households(spark, data_dir), "hh_id")
+    errors = together(
+        spark,
+        lambda: poverty_rate_error(design, "inc_cu", [YEAR]).selectExpr("*", "'pov' AS indicator"),
+        lambda: gini_error(design, "inc_cu", "hh_id", [YEAR]).selectExpr("*", "'gini' AS indicator"),
+    )
+    return stack(errors).select(YEAR, "indicator", "estimate", "se")
+
+
 def jackknife_indicator_errors(spark: SparkSession, data_dir: str, n_groups: int = 20) -> DataFrame:
     """Delete-a-group jackknife errors of each wave's poverty rate and Gini index; groups go by household id."""
     replicates = _replicates(spark, data_dir, "hh_id", GroupJackknife(n_groups))

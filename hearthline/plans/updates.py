@@ -9,9 +9,10 @@ from hearthline.codebook import HH_REGISTER, RECORD_TYPES, YEAR, RecordType
 from hearthline.functions.aggregates import null_cells
 from hearthline.functions.columns import columns, literal
 from hearthline.harmonise.corrections import CORRECTED, apply_corrections, current_households, open_ledger
-from hearthline.harmonise.households import HOUSEHOLD_TABLE, household_table, read_households
+from hearthline.harmonise.households import HOUSEHOLD_TABLE, household_table
 from hearthline.harmonise.incomes import income_sample
 from hearthline.harmonise.regions import read_regions
+from hearthline.harmonise.stored import read_households
 from hearthline.operators.linking import collapse_copies, stack
 from hearthline.operators.versions import has_key, latest
 from hearthline.reports.revisions import revised_series, unrevised_series

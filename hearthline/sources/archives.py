@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from hearthline.codebook import RecordType
 from hearthline.functions.columns import literal, named
 from hearthline.functions.fields import has_content
-from hearthline.operators.linking import attach
+from hearthline.operators.linking import restrict
 from hearthline.operators.versions import has_key
 from hearthline.sources.compressed import block_lines, unpack_payloads
 from hearthline.sources.dictionary import declared_variables, parse_dictionaries
@@ -30,8 +30,7 @@ class LateArchives:
 
     def unreadable(self) -> DataFrame:
         """The archives that can't be unpacked, whole."""
-        damaged = self._blocks.where("header_line IS NULL").select("archive_id")
-        return attach(self._archives, damaged, ["archive_id"], "left_semi")
+        return restrict(self._archives, self._blocks.where("header_line IS NULL").select("archive_id"))
 
     def records(self, record_type: RecordType) -> DataFrame:
         """The records of one type in the stored table's columns, with their place in ``DELIVERY_ORDER``.

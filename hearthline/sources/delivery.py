@@ -86,8 +86,8 @@ def _from_files(spark: SparkSession, root: str, wanted: Column) -> RawWaves:
         return entries.selectExpr("substring_index(file_name, '.', 1) AS rec_type", "line_no", "line_text")
 
     def lines() -> DataFrame:
-        blocks = unpack_files(one_per_task).hint("rebalance", "file_no", "first_line_no")
-        numbered = block_lines(blocks, *FILE_KEY, "file_no")
+        # Parquet splits where gzip and xz don't, so staging spreads even one huge file without a shuffle.
+        numbered = block_lines(unpack_files(one_per_task), *FILE_KEY, "file_no")
         return stage(numbered.selectExpr(f"{_LINE_ID} AS line_id", *FILE_KEY, "line_text"))
 
     return RawWaves(files, dictionary_lines, lines)

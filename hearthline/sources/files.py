@@ -29,6 +29,12 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The names that match a glob pattern, which may span several levels."""
+        levels = pattern.count("/") + 1
+        paths = (status.getPath().toString() for status in self._fs.globStatus(self._at(pattern)) or [])
+        return ["/".join(path.split("/")[-levels:]) for path in paths]
+
     def stamp(self, name: str) -> tuple[int, int] | None:
         """The size and modification time of a file or subfolder, which change when it is delivered anew."""
         path = self._at(name)

@@ -9,6 +9,7 @@ write and never part of one, and a job may read the table that it replaces. Noth
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping
@@ -22,7 +23,10 @@ from hearthline.sources.scratch import scratch_path
 
 Tag = str | int | None
 
+_LOG = logging.getLogger(__name__)
+
 _RELEASE = "release"
+_RECORDS = "_releases"
 
 
 class PublishedTable:
@@ -93,6 +97,7 @@ class PublishedTable:
         folders = combine(current.get("folders", []), written)
         record = {"number": number, "tag": tag, "folders": folders, "schema": rows.schema.toNullable().jsonValue()}
         self.folder.create_text(_record_name(number), json.dumps(record))
+        _LOG.info("Published release %d of %s", number, self.folder.path)
         return self
 
     def _write(self, rows: DataFrame, release: str) -> list[str]:
@@ -130,5 +135,13 @@ def publish_all(spark: SparkSession, tables: Mapping[str, DataFrame], out: str |
     return dict(zip(tables, in_parallel(spark, lambda name: publish(tables[name], out, name), tables)))
 
 
+def published_tables(spark: SparkSession, out: str) -> dict[str, PublishedTable]:
+    """The tables that jobs have published in ``out`` or in its subfolders, by name."""
+    folder = Folder(spark, out)
+    found = folder.matching(f"*/{_RECORDS}") + folder.matching(f"*/*/{_RECORDS}")
+    names = sorted(records.removesuffix(f"/{_RECORDS}") for records in found)
+    return {name: PublishedTable(spark, f"{folder.path}/{name}") for name in names}
+
+
 def _record_name(number: int) -> str:
-    return f"_releases/{number:06d}.json"
+    return f"{_RECORDS}/{number:06d}.json"

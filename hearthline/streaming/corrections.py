@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthline.codebook import HOUSEHOLD_KEY, YEAR
 from hearthline.functions.columns import columns, named
 from hearthline.harmonise.corrections import CORRECTED, PRECEDENCE, last_corrections
-from hearthline.harmonise.households import read_households
 from hearthline.harmonise.incomes import USABLE, incomes
-from hearthline.operators.linking import attach, stack
+from hearthline.harmonise.stored import read_households
+from hearthline.operators.linking import attach, restrict, stack
 from hearthline.operators.versions import latest
 from hearthline.reports.poverty import yearly_lines
 from hearthline.sources.published import PublishedTable, output_folder
@@ -130,7 +130,7 @@ def _merge_households(rows: DataFrame) -> DataFrame:
 def _signed_versions(base: DataFrame, log: DataFrame, batch_id: int) -> DataFrame:
     """For the households of a logged batch, the version in force before it (``sign`` -1) and after it (1)."""
     touched = log.where(f"batch_id = {batch_id}").select(*HOUSEHOLD_KEY)
-    history = attach(stack([base, log]), touched, HOUSEHOLD_KEY, "left_semi")
+    history = restrict(stack([base, log]), touched)
     # The sample's own row has no time of issue, which ranks it below every correction.
     version = f"struct({', '.join(PRECEDENCE)}, withdrawn, inc_cu, people)"
     in_force = history.groupBy(*HOUSEHOLD_KEY).agg(

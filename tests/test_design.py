@@ -2,6 +2,7 @@ import pytest
 
 from hearthline.functions.student import student_95
 from hearthline.operators.design import SurveyDesign
+from hearthline.operators.poverty import poverty_lines, with_poverty_terms
 from hearthline.plans.uncertainty import quantile_standard_errors
 from hearthline.reports.poverty import left_out, yearly_report
 from tests import brute_force
@@ -69,3 +70,9 @@ def test_quantile_errors_follow_their_definition(spark, each_sample):
         for percent in percents
     ]
     assert_same_rows(quantile_standard_errors(spark, each_sample), expected)
+
+
+def test_an_income_may_be_any_expression(frame):
+    rows = frame("gross double, tax double", [(50.0, 20.0), (150.0, 50.0), (400.0, 100.0)])
+    terms = with_poverty_terms(rows, "gross - tax", poverty_lines(rows, "gross - tax", "1 + 1"))
+    assert_same_rows(terms.select("pov_line", "pov_gap"), [(60.0, 0.5), (60.0, 0.0), (60.0, 0.0)])

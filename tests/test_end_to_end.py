@@ -5,7 +5,7 @@ import pytest
 from hearthline.catalog import statement
 from hearthline.cli import main
 from hearthline.codebook import RECORD_TYPES
-from hearthline.plans.end_to_end import raw_waves_to_poverty_report, wave_inequality_report
+from hearthline.plans.end_to_end import DeliveryRefused, raw_waves_to_poverty_report, wave_inequality_report
 from hearthline.plans.poverty import unweighted_poverty_report, yearly_poverty_report
 from hearthline.sources.extracts import YearlyExtracts
 from hearthline.sources.published import PublishedTable
@@ -104,6 +104,13 @@ def test_keyless_and_conflicting_records_are_set_aside(spark, tmp_path, disputed
     assert_same_rows(published(spark, tmp_path, "households_left_out"), [(2018, "missing_weight", 1)])
 
 
+def test_a_delivery_with_too_many_rejects_publishes_no_estimates(spark, tmp_path, disputed_delivery):
+    with pytest.raises(DeliveryRefused, match="4 of 8 records"):
+        raw_waves_to_poverty_report(spark, disputed_delivery, tmp_path, max_rejected_share=0.4)
+    assert not PublishedTable(spark, tmp_path / "household_table").exists()
+    assert raw_waves_to_poverty_report(spark, disputed_delivery, tmp_path, max_rejected_share=0.5).count() == 1
+
+
 def test_the_study_of_a_wave_ignores_the_year_that_a_record_states(spark, disputed_delivery):
     sample = [(100, 2), (10, 1), (400, 1)]
     report = wave_inequality_report(spark, disputed_delivery).select("n_households", "mean_all", "mean_women", "gini")
@@ -133,3 +140,18 @@ def test_the_command_line_runs_a_job_with_options(spark, tmp_path, small_sample,
     printed = capsys.readouterr()
     assert "gini_by_year " in printed.out and "|db010|db020|" in printed.out and "has no option year" in printed.err
     assert (2004, "ZQ") in published(spark, tmp_path, "results/scan_positional_types").collect()
+
+
+def test_the_command_line_describes_a_job(capsys):
+    main(["describe", "bootstrap_indicator_intervals"])
+    assert "n_replicates = 200" in capsys.readouterr().out
+
+
+def test_the_command_line_finds_current_and_superseded_folders(spark, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr("hearthline.cli.build_session", lambda master: spark)
+    top, nested = (PublishedTable(spark, tmp_path / name).replace(spark.range(1)) for name in ("top", "under/nested"))
+    (old,), (new,) = nested.paths(), nested.replace(spark.range(2)).paths()
+    main(["tables", str(tmp_path)])
+    assert capsys.readouterr().out.splitlines() == [f"top\t{top.paths()[0]}", f"under/nested\t{new}"]
+    main(["tables", str(tmp_path), "--superseded"])
+    assert capsys.readouterr().out.splitlines() == [f"under/nested\t{old}"]

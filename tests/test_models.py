@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from hearthline.catalog import statement
+from hearthline.operators.learning import classifier_accuracy
 from hearthline.operators.regression import fit_least_squares
 from hearthline.operators.small_area import shrink_rates
 from hearthline.plans import models
@@ -81,6 +82,20 @@ def test_the_risk_model_beats_a_simple_one_on_held_out_households(spark, larger_
     assert test.risk.mean() == pytest.approx(labels.mean(), abs=0.03)
 
 
+def test_validation_equals_comparing_every_pair_of_held_out_households(spark, awkward_sample):
+    held_out, expected = models.poverty_risk_model(spark, awkward_sample).toPandas().query("role == 'test'"), []
+    for year, wave in held_out.groupby("survey_year"):
+        labels, risks = wave.label.to_numpy(), wave.risk.to_numpy()
+        area = area_under_curve(labels, risks) if len(set(labels)) == 2 else None
+        expected.append((year, len(wave), labels.mean(), risks.mean(), np.mean((risks - labels) ** 2), area))
+    assert_same_rows(models.poverty_risk_validation(spark, awkward_sample), expected, tolerance=1e-6)
+
+
+def test_tied_predictions_count_half_and_one_label_gives_no_area(frame):
+    rows = frame("g int, p double, y int", [(1, 0.2, 0), (1, 0.5, 0), (1, 0.5, 1), (1, 0.9, 1), (2, 0.3, 1)])
+    assert_same_rows(classifier_accuracy(rows, "p", "y", ["g"]).select("g", "auc"), [(1, 0.875), (2, None)])
+
+
 def test_imputation_beats_a_simple_model_on_held_out_households(spark, larger_sample, households):
     scored = households.drop(columns="hh_inc").merge(models.income_imputation(spark, larger_sample).toPandas())
     train, test = scored.query("role == 'train'"), scored.query("role == 'test'")
