@@ -11,7 +11,7 @@ from hearthline.functions.recodes import by_era, choose, classify, dummy, househ
 from hearthline.harmonise import members, persons
 from hearthline.harmonise.activity import months_in
 from hearthline.harmonise.regions import Regions
-from hearthline.operators.linking import align
+from hearthline.operators.linking import align, pick
 from hearthline.sources.tables import Records
 
 HOUSEHOLD_TABLE = "household_table"
@@ -160,12 +160,11 @@ def _own_heads(records: Records) -> DataFrame:
 def _tallies_of_outside_heads(records: Records) -> DataFrame:
     """By household, the activity of a head who lives in another one. Such a head gives no other trait.
 
-    Linking picks the few such heads out of the interviews. Many households may still name one
-    person. Rebalanced, the heads reach that join by a shuffle of their own, which lets adaptive
+    Such heads are rare, so their interviews are picked out first. Many households may still name
+    one person. Rebalanced, the heads reach that join by a shuffle of their own, which lets adaptive
     execution split the key.
     """
     naming = records[HH_DETAIL].where(f"NOT {_HEAD_IS_MEMBER}")
     naming = naming.selectExpr("hb010 AS survey_year", "hb030 AS hh_id", "hb080 AS indiv_id")
-    linked = persons.link_persons(persons.interview_codes(records), naming.selectExpr(*PERSON_KEY, "true AS is_head"))
-    heads = linked.where(_IS_HEAD).select(*PERSON_KEY, "tally").hint("rebalance")
-    return naming.distinct().join(heads, PERSON_KEY).drop("indiv_id")
+    heads = pick(persons.interview_codes(records).select(*PERSON_KEY, "tally"), naming.select(*PERSON_KEY))
+    return naming.distinct().join(heads.hint("rebalance"), PERSON_KEY).drop("indiv_id")

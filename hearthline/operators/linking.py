@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hearthline.functions.columns import columns, identifier
 from hearthline.sources.scratch import stage
 
-# The most rows of group statistics that are ever broadcast.
+# The most rows of group statistics or keys that are ever broadcast.
 MAX_BROADCAST_ROWS = 100_000
 
 
@@ -40,12 +40,20 @@ def align(frames: Iterable[DataFrame], key: Sequence[str]) -> DataFrame:
 
 
 def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match one of ``keys``, a list of exceptions that grows with the data.
+    """The rows that match one of ``keys``, a list of exceptions that grows with the data and is cheap to read.
 
-    Staging the list tells Spark its real size. Below the broadcast threshold the rows are filtered
-    where they lie; above it both sides are shuffled, and adaptive execution splits the hot keys.
+    A short list is broadcast, which filters the rows where they lie. With a long one both sides are
+    shuffled, and adaptive execution splits the hot keys.
     """
-    return rows.join(stage(keys), keys.columns, "left_semi")
+    return rows.join(F.broadcast(keys) if _is_short(keys) else keys, keys.columns, "left_semi")
+
+
+def pick(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Like ``restrict``, with one row per key. Either side may hold copies, which merge before the shuffle."""
+    if _is_short(keys):
+        return collapse_copies(rows.join(F.broadcast(keys), keys.columns, "left_semi"), keys.columns)
+    both = align([rows.selectExpr("*", "true AS _found"), keys.selectExpr("*", "true AS _wanted")], keys.columns)
+    return both.where("_found AND _wanted").drop("_found", "_wanted")
 
 
 def pin(statistics: DataFrame) -> DataFrame:
@@ -73,3 +81,7 @@ def join_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str =
     theirs = {name: f"_group_{place}" for place, name in enumerate(by)}
     same_group = " AND ".join(f"{identifier(name)} <=> {theirs[name]}" for name in by) or "true"
     return left.join(right.withColumnsRenamed(theirs), F.expr(same_group), how).drop(*theirs.values())
+
+
+def _is_short(keys: DataFrame) -> bool:
+    return keys.count() <= MAX_BROADCAST_ROWS

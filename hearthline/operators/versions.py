@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from hearthline.functions.columns import columns
 from hearthline.operators.linking import align, restrict
+from hearthline.sources.scratch import stage
 
 
 def has_key(key: Sequence[str]) -> str:
@@ -34,5 +35,5 @@ def rejected(frame: DataFrame, accepted: DataFrame, key: Sequence[str]) -> DataF
     """The rows whose key is not in ``accepted``, with their ``reason``: keyless or conflicting."""
     keyless = frame.where(f"NOT ({has_key(key)})").selectExpr("*", "'keyless' AS reason")
     keys = align([frame.where(has_key(key)).select(*key), accepted.selectExpr(*key, "true AS accepted")], key)
-    disputed = keys.where("accepted IS NULL").select(*key)
+    disputed = stage(keys.where("accepted IS NULL").select(*key))
     return keyless.unionByName(restrict(frame, disputed).selectExpr("*", "'conflicting' AS reason"))

@@ -130,7 +130,11 @@ def code_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_nonresponse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing answers by wave and question according to the flags, and the flags that contradict their value."""
+    """Missing answers by wave and question according to the flags, and the flags that contradict their value.
+
+    ``nonresponse`` is the share missing among those whom the question applied to. A contradiction is a
+    value flagged as absent, or a null flagged as present.
+    """
     records = read_records(spark, data_dir)
     states = {"n_present": FLAG_PRESENT, "n_missing": FLAG_MISSING, "n_not_applicable": FLAG_NOT_APPLICABLE}
 
@@ -155,7 +159,11 @@ def item_nonresponse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def income_flag_decoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Households by whether their income was reported net or gross and how it was imputed, from the packed flags."""
+    """Households by whether their income was reported net or gross and how it was imputed, from the packed flags.
+
+    ``mean_factor`` is the collected amount in percent of the recorded one, so it shows how much of an
+    income was really observed.
+    """
     decoded, per_variable = {}, []
     for name in PACKED_INCOMES:
         flag, packed = f"{name}_f", f"{name}_f RLIKE r'{_PACKED_FLAG}'"
@@ -180,7 +188,11 @@ def income_flag_decoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def household_size_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The households whose stated size or consumption units disagree with the person register."""
+    """The households whose stated size or consumption units disagree with the person register.
+
+    Size scales a household's weight and the units scale its income, so an error in either reaches every
+    estimate. Units follow the modified OECD scale.
+    """
     records = read_records(spark, data_dir)
     counts = {"members": "count(*)", "older": strict("sum", f"int({AGE} >= 14)")}
     counted = roll_up(link_persons(register_codes(records)), counts)
@@ -199,7 +211,11 @@ def household_size_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def official_poverty_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The publisher's poverty flag against poverty recomputed from the sample's own line."""
+    """The publisher's poverty flag against poverty recomputed from the sample's own line.
+
+    The publisher uses its own threshold and sources, so some disagreement is normal. The four counts
+    explain why the two rates differ.
+    """
     sample = income_sample(read_households(spark, data_dir), "IF(hh_arope IN (0, 1), hh_arope, NULL) AS official")
     summary = {
         "pov_line": "max(pov_line)",
@@ -215,7 +231,11 @@ def official_poverty_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def exclusion_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """People by their mix of poverty, deprivation and low work intensity, checked against the combined flag."""
+    """People by their mix of poverty, deprivation and low work intensity, checked against the combined flag.
+
+    The combined flag should be set when any of the three is; ``n_flag_differs`` counts the people for
+    whom it says otherwise. Only people with all three known count.
+    """
     records = read_records(spark, data_dir)
     signs = ["poor", "deprived", "low_work"]
     people = link_persons(register_codes(records, low_work="IF(vrlowjob = 9, 0, vrlowjob)").where("indiv_factor > 0"))

@@ -30,14 +30,22 @@ _AGE_BAND = classify({name: f"{AGE} BETWEEN {first} AND {last}" for name, (first
 
 
 def poverty_by_head_origin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Poverty rate and gap, with standard errors, by where the household's head was born."""
+    """Poverty rate and gap, with standard errors, by where the household's head was born.
+
+    The origin is ``home``, ``eu`` or ``other``, and ``unknown`` unless the head is an interviewed
+    member who stated it.
+    """
     design = income_design(read_households(spark, data_dir, with_origin=True), "origin")
     estimates = domain_poverty(design, ["origin"])
     return estimates.select(YEAR, "origin", "n_households", "pov", "pov_gap", "se_pov", "se_pov_gap")
 
 
 def poverty_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's poverty rate against the national line, with its error, and against a line of its own."""
+    """Each region's poverty rate against the national line, with its error, and against a line of its own.
+
+    The first rate reflects how rich a region is. The second shows how unequal it is at the bottom,
+    whatever its prices.
+    """
     regions = read_regions(spark, data_dir)
     design = income_design(read_households(spark, data_dir, regions), "region_no")
     domain = [YEAR, "region_no"]
@@ -57,7 +65,11 @@ def poverty_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def poverty_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Poverty rates and shares of the poor by household type, tenure, area, and the head's sex and education."""
+    """Poverty rates and shares of the poor by household type, tenure, area, and the head's sex and education.
+
+    ``pov`` tells who is most at risk, and ``poor_share`` who most of the poor are; the two often point
+    at different groups.
+    """
     records = read_records(spark, data_dir)
     dimensions = {
         "type": f"coalesce({HOUSEHOLD_TYPE}, 'unknown')",
@@ -103,7 +115,11 @@ def poverty_design_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def in_work_poverty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Adults' poverty risk by sex and by what they did for most of the year, which shows the working poor."""
+    """Adults' poverty risk by sex and by what they did for most of the year, which shows the working poor.
+
+    A main activity takes at least seven months; otherwise the year is ``mixed``. Adults carry their own
+    weights and share their household's poverty.
+    """
     records = read_records(spark, data_dir)
     months = months_in("tally")
     months = {"working": " + ".join(months.pop(name) for name in WORK)} | months
@@ -116,7 +132,11 @@ def in_work_poverty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def child_poverty_by_parent_origin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The poverty risk of people under 18, by whether their parents were born at home, abroad or both."""
+    """The poverty risk of people under 18, by whether their parents were born at home, abroad or both.
+
+    Parents are found by id in any household of the wave, and only those of known origin count. Children
+    carry their own weights.
+    """
     records = read_records(spark, data_dir)
     minors = register_codes(records, father_id="rb220", mother_id="rb230")
     minors = minors.where(f"{AGE} BETWEEN 0 AND 17 AND indiv_factor > 0")
@@ -139,7 +159,12 @@ def child_poverty_by_parent_origin(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def small_area_poverty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Poverty rates with errors by year, region and head's origin, where thin groups borrow from similar ones."""
+    """Poverty rates with errors by year, region and head's origin, where thin groups borrow from similar ones.
+
+    A direct rate from a handful of households is mostly noise. ``pov`` blends it with
+    ``pov_synthetic``, which the year, region and origin predict; ``direct_weight`` is the trust put in
+    the direct rate and ``rmse`` the error of the blend.
+    """
     regions = read_regions(spark, data_dir)
     households = read_households(spark, data_dir, regions, with_origin=True)
     sample = against_yearly_line(income_sample(households, "region_no", "origin"))

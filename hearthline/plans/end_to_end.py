@@ -3,24 +3,25 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.codebook import HH_DETAIL, HH_REGISTER, PERSON_REGISTER, RECORD_TYPES, STUDY_WAVE, YEAR, RecordType
 from hearthline.functions.columns import columns, named
+from hearthline.functions.recodes import translate
 from hearthline.harmonise.households import HOUSEHOLD_TABLE, household_table
 from hearthline.harmonise.regions import Regions
 from hearthline.operators.versions import rejected, undisputed
 from hearthline.reports.inequality import publish_inequality_study
 from hearthline.reports.poverty import publish_poverty_tables
 from hearthline.session import in_parallel, together
-from hearthline.sources.delivery import fingerprint, open_delivery, read_region_codes
+from hearthline.sources.delivery import delivery_version, open_delivery, read_region_codes, wave_versions
 from hearthline.sources.extracts import YearlyExtracts
 from hearthline.sources.parsing import as_stored
 from hearthline.sources.published import PublishedTable, output_folder
-from hearthline.sources.tables import Records, read_records, years_of
+from hearthline.sources.tables import Records, read_records
 
 _LOG = logging.getLogger(__name__)
 
@@ -43,11 +44,14 @@ def raw_waves_to_poverty_report(
     household table, extracts and reports stay as they were. Afterwards ``out`` is a data folder for
     the other jobs.
 
-    Every table is tagged with the delivery's fingerprint. A run that finds a table so tagged takes
-    it as finished, so a restart resumes where the last run stopped and a changed delivery is redone.
+    Every table is tagged with the delivery's version. A run that finds a table so tagged takes it as
+    finished, so a restart resumes where the last run stopped. When a delivery has changed, only the
+    waves that are new or were sent again are unpacked and parsed.
     """
     out = output_folder(spark, out)
-    raw, tag = open_delivery(spark, data_dir, years), fingerprint(spark, data_dir, years)
+    waves = wave_versions(spark, data_dir, years)
+    years = list(waves) if years is None else years
+    tag = delivery_version(spark, data_dir, {year: waves.get(year) for year in years})
 
     def table(name: str, partition_column: str | None = None) -> PublishedTable:
         return PublishedTable(spark, f"{out}/{name}", partition_column)
@@ -60,8 +64,8 @@ def raw_waves_to_poverty_report(
         return target.read()
 
     def store_records(kind: RecordType) -> None:
-        parsed = step(table(f"parsed/{kind.table}"), lambda: raw.stored_records(kind, "line_id"))
-        accepted = step(table(kind.table), lambda: undisputed(parsed.drop("line_id"), kind.key))
+        parsed = _parse_changed_waves(table(f"parsed/{kind.table}"), data_dir, kind, waves)
+        accepted = step(table(kind.table), lambda: undisputed(parsed.drop("line_id", "wave_version"), kind.key))
         set_aside = step(table(f"quarantine/{kind.table}"), lambda: rejected(parsed, accepted, kind.key))
         if max_rejected_share is not None:
             n_rejected, n_records = set_aside.count(), parsed.count()
@@ -76,7 +80,7 @@ def raw_waves_to_poverty_report(
         sizes = households.groupBy(YEAR).agg(*columns({"n_households": "count(*)"}))
         return sizes.join(publish_poverty_tables(households, out), YEAR)
 
-    extracts = YearlyExtracts(spark, f"{out}/extracts", years or years_of(raw.files))
+    extracts = YearlyExtracts(spark, f"{out}/extracts", years)
     summary, _ = together(
         spark, lambda: step(table("poverty_summary"), report), lambda: step(extracts, lambda: households)
     )
@@ -99,3 +103,23 @@ def wave_inequality_report(
 
     regions = Regions.from_table(read_region_codes(spark, data_dir))
     return publish_inequality_study(Records(wave_records), regions, output_folder(spark, out))
+
+
+def _parse_changed_waves(table: PublishedTable, root: str, kind: RecordType, waves: Mapping[int, str]) -> DataFrame:
+    """The parsed records of the given versions of the waves, after adding to ``table`` those that it lacks.
+
+    The table's tag lists the versions that it holds. Outdated ones are skipped by the scan, and
+    leave the table whenever nothing in it is current.
+    """
+    held = table.tag() or []
+    changed = {year: version for year, version in waves.items() if version not in held}
+    if changed or not table.exists():
+        _LOG.info("Parsing %s of the waves %s", kind.table, list(changed))
+        raw = open_delivery(table.spark, root, list(changed), [kind.letter])
+        records = raw.stored_records(kind, "line_id", YEAR)
+        records = records.selectExpr(f"* EXCEPT ({YEAR})", f"string({translate(YEAR, changed)}) AS wave_version")
+        if changed == waves:
+            table.replace(records, [*changed.values()])
+        else:
+            table.append(records, [*held, *changed.values()])
+    return table.read().where(F.col("wave_version").isin([*waves.values()]))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.codebook import HOUSEHOLD_KEY, WAVES, YEAR
+from hearthline.codebook import AGE_BANDS, HOUSEHOLD_KEY, WAVES, YEAR
 from hearthline.functions.aggregates import null_cells
 from hearthline.functions.columns import columns, named
 from hearthline.harmonise import households, members
@@ -15,56 +15,99 @@ from hearthline.harmonise.families import families
 from hearthline.harmonise.persons import link_persons, persons, register_codes
 from hearthline.harmonise.regions import read_regions
 from hearthline.sources.extracts import YearlyExtracts
-from hearthline.sources.published import output_folder
-from hearthline.sources.tables import read_records
+from hearthline.sources.published import PublishedTable, output_folder, publish
+from hearthline.sources.tables import read_records, read_table
 
 
-def household_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One harmonised 68-column row per household and wave: the table that all analysis starts from."""
-    return households.household_table(read_records(spark, data_dir), read_regions(spark, data_dir))
+def household_table(spark: SparkSession, data_dir: str, out: str | None = None, skip_nulls: bool = False) -> DataFrame:
+    """One harmonised 68-column row per household and wave: the table that all analysis starts from.
+
+    With ``out`` it is stored there by year, beside the list of regions, which makes ``out`` a data
+    folder for the estimates. With ``skip_nulls`` the member counts pass over unknown answers.
+    """
+    table = households.household_table(read_records(spark, data_dir), read_regions(spark, data_dir), skip_nulls)
+    if out is None:
+        return table
+    publish(read_table(spark, data_dir, "region_codes"), out, "region_codes")
+    return PublishedTable(spark, f"{out}/{households.HOUSEHOLD_TABLE}", YEAR).replace(table).read()
 
 
 def household_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each household's region, area, size, type, income, social transfers and official flags."""
+    """Each household's region, area, size, type, income, social transfers and official flags.
+
+    One row per household of the register, with nulls if it gave no interview. ``hh_tr`` leaves pensions
+    out of the transfers and ``hh_trp`` includes them.
+    """
     regions = read_regions(spark, data_dir)
     linked = households.link_households(read_records(spark, data_dir), regions=regions)
     return linked.selectExpr(*HOUSEHOLD_KEY, *named(households.profile_columns(regions)))
 
 
 def housing_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flags for owned, rented, free and mortgaged homes, across three questionnaires."""
+    """Flags for owned, rented, free and mortgaged homes, across three questionnaires.
+
+    Since 2011 the question on tenure asks about a mortgage. Before, an owner has one if the question on
+    its arrears applied.
+    """
     return households.link_households(read_records(spark, data_dir)).select(*HOUSEHOLD_KEY, *households.TENURE)
 
 
-def household_adult_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each household's interviewed adults by sex, education, health and work history."""
-    return members.roll_up(persons(read_records(spark, data_dir)).where("interviewed"), members.adult_counts())
+def household_adult_counts(spark: SparkSession, data_dir: str, skip_nulls: bool = False) -> DataFrame:
+    """Each household's interviewed adults by sex, education, health and work history.
+
+    One adult's unknown answer makes that count null, so that it can't pass for a smaller one, unless
+    ``skip_nulls`` is set.
+    """
+    adults = persons(read_records(spark, data_dir)).where("interviewed")
+    return members.roll_up(adults, members.adult_counts(skip_nulls))
+
 
+def household_ages(spark: SparkSession, data_dir: str, skip_nulls: bool = False) -> DataFrame:
+    """Each household's mean age, and its members under 5, from 5 to 14, and of 65 or more.
 
-def household_ages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each household's mean age, and its members under 5, from 5 to 14, and of 65 or more."""
-    return members.roll_up(link_persons(register_codes(read_records(spark, data_dir))), members.age_structure())
+    One member's unknown birth year makes all four null, unless ``skip_nulls`` is set.
+    """
+    people = link_persons(register_codes(read_records(spark, data_dir)))
+    return members.roll_up(people, members.age_structure(skip_nulls))
 
 
 def household_head(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each household with its head's traits and shares of the year in each activity."""
+    """Each household with its head's traits and shares of the year in each activity.
+
+    Traits need a head who is an interviewed member of the household. The activities are also taken from
+    a head who lives elsewhere.
+    """
     return households.head_table(read_records(spark, data_dir))
 
 
-def sex_age_composition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each household's members by sex and five age bands."""
-    return members.composition(read_records(spark, data_dir))
+def sex_age_composition(
+    spark: SparkSession, data_dir: str, bands: Mapping[str, tuple[int, int]] = AGE_BANDS
+) -> DataFrame:
+    """Each household's members by sex and five age bands.
+
+    These counts turn household rows into statistics about women and men. A count is null if a member of
+    unknown sex or band might belong to it. ``bands`` gives each band's first and last age.
+    """
+    return members.composition(read_records(spark, data_dir), bands)
 
 
 def family_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each person's family within their household, following father, mother and partner links."""
+    """Each person's family within their household, following father, mother and partner links.
+
+    A household may hold several families, such as lodgers and their hosts. A family is named by its
+    lowest person id, and links that leave the household don't count.
+    """
     return families(read_records(spark, data_dir))
 
 
 def export_yearly_extracts(
     spark: SparkSession, data_dir: str, out: str | None = None, years: Sequence[int] = WAVES
 ) -> DataFrame:
-    """Publish the household table as one CSV extract per year, and describe each extract as read back."""
+    """Publish the household table as one CSV extract per year, and describe each extract as read back.
+
+    The counts and totals are control figures to hand over with the files. A rerun replaces all extracts
+    in one step.
+    """
     extracts = YearlyExtracts(spark, f"{output_folder(spark, out)}/extracts", years)
     exported = extracts.replace(household_table(spark, data_dir)).read()
     checks = {

@@ -24,35 +24,56 @@ _LORENZ_TOLERANCE = 1e-9
 
 
 def wave_income_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every household's equivalised income, composition and region, and its decile and quintile in its wave."""
+    """Every household's equivalised income, composition and region, and its decile and quintile in its wave.
+
+    Equal incomes share a decile, and an income on a limit takes the lower one. A household without a
+    usable weight doesn't shape the limits but is still placed.
+    """
     regions = read_regions(spark, data_dir)
     households = stage(inequality.households_with_composition(read_records(spark, data_dir), regions))
     return inequality.income_table(households, inequality.yearly_limits(incomes(households)), regions)
 
 
 def income_decile_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each wave's eleven exact decile limits, reading fractional weights as frequencies."""
+    """Each wave's eleven exact decile limits, reading fractional weights as frequencies.
+
+    Limit 0 and limit 10 are the ends of the distribution. Limits repeat where many people have the same
+    income.
+    """
     limits = inequality.yearly_limits(income_sample(read_households(spark, data_dir)))
     return limits.selectExpr(YEAR, "posexplode(limits) AS (limit_no, income_limit)")
 
 
 def income_and_poverty_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean income and poverty risk of everyone, women and men, against one common line."""
+    """Mean income and poverty risk of everyone, women and men, against one common line.
+
+    Income is shared within a household, so the sexes differ only by the households that they live in.
+    For each sex a household weighs its weight times its members of that sex.
+    """
     return inequality.by_sex(inequality.against_median_line(_sample_by_sex(spark, data_dir)))
 
 
 def sex_share_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of all women, and of all men, who live in each income decile."""
+    """The share of all women, and of all men, who live in each income decile.
+
+    Each column adds up to 1 in a wave, so a share above a tenth shows where that sex is concentrated.
+    """
     return inequality.sex_shares(inequality.in_deciles(_sample_by_sex(spark, data_dir)))
 
 
 def poverty_depth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How deep poverty is in each wave: the mean shortfall, and the inequality among the poor."""
+    """How deep poverty is in each wave: the mean shortfall, and the inequality among the poor.
+
+    The shortfall is averaged over all people, with 0 for those who aren't poor.
+    """
     return inequality.depth(inequality.against_median_line(income_sample(read_households(spark, data_dir))))
 
 
 def gini_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each wave's exact weighted Gini index."""
+    """Each wave's exact weighted Gini index.
+
+    Zero and negative incomes count, so the index can exceed 1. It is null when incomes total 0.
+    """
     return inequality.yearly_gini(income_sample(read_households(spark, data_dir)))
 
 
@@ -82,17 +103,28 @@ def gini_by_income_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lorenz_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every household's weighted rank in its wave and its point on the Lorenz curve; ties go by id."""
+    """Every household's weighted rank in its wave and its point on the Lorenz curve; ties go by id.
+
+    ``pop_share`` is the midpoint of the household's own weight, and ``inc_share`` includes its own
+    income.
+    """
     return inequality.lorenz(income_sample(read_households(spark, data_dir), "hh_id"))
 
 
 def quantile_group_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The population and mean income of each decile and quintile."""
+    """The population and mean income of each decile and quintile.
+
+    Equal incomes are never split, so groups differ in size and one may be missing.
+    """
     return inequality.group_means(inequality.in_deciles(income_sample(read_households(spark, data_dir))))
 
 
 def s80_s20_and_palma(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top against bottom incomes in each wave: the S80/S20 and Palma ratios."""
+    """Top against bottom incomes in each wave: the S80/S20 and Palma ratios.
+
+    S80/S20 divides the mean of the top quintile by that of the bottom one. Palma divides the mean of
+    the top decile by the sum of the four lowest means.
+    """
     return inequality.ratios(inequality.in_deciles(income_sample(read_households(spark, data_dir))))
 
 
@@ -125,26 +157,40 @@ def growth_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gini_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weighted Gini index within each region and wave, numbered in report order."""
+    """The weighted Gini index within each region and wave, numbered in report order.
+
+    Ranks are taken within the region. Households with an unknown region code form a last, null region.
+    """
     households, regions = _regional_households(spark, data_dir)
     return inequality.regional_gini(income_sample(households, "region_no"), regions)
 
 
 def bottom_decile_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each region's people who are in the country's poorest tenth."""
+    """The share of each region's people who are in the country's poorest tenth.
+
+    The limit is the national one, so a share above a tenth marks a region where low incomes gather.
+    """
     households, regions = _regional_households(spark, data_dir)
     return inequality.bottom_decile(inequality.in_deciles(income_sample(households, "region_no")), regions)
 
 
 def regional_inequality_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each wave's Theil index of positive incomes, split into inequality within and between regions."""
+    """Each wave's Theil index of positive incomes, split into inequality within and between regions.
+
+    Over a wave's rows, ``within_part`` and ``between_part`` add up to its index. The second is all that
+    equal regional means would remove.
+    """
     households, regions = _regional_households(spark, data_dir)
     parts = theil_decomposition(incomes(households, "region_no"), "inc_cu", "people", "region_no", [YEAR])
     return regions.labelled(parts)
 
 
 def social_welfare_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's mean positive income, and welfare measures that discount it for inequality."""
+    """Each region's mean positive income, and welfare measures that discount it for inequality.
+
+    Each measure is the income that, given to all alike, would be as good as the actual incomes: Sen's,
+    and Atkinson's for three degrees of aversion to inequality.
+    """
     households, regions = _regional_households(spark, data_dir)
     welfare = social_welfare(income_sample(households, "region_no"), "inc_cu", "people", [YEAR, "region_no"])
     return regions.labelled(welfare.withColumnRenamed("mean", "inc_mean"))

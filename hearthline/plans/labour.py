@@ -18,7 +18,11 @@ from hearthline.sources.tables import read_records
 
 
 def activity_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Twelve rows per adult: each month's stored code and its meaning, null where unknown."""
+    """Twelve rows per adult: each month's stored code and its meaning, null where unknown.
+
+    The long form is for analyses by month. Codes 6 and 7 swapped their meanings in 2009, so compare
+    waves by ``activity`` and not by code.
+    """
     wide = calendars(read_records(spark, data_dir)[ADULT_DETAIL], month_code)
     months = wide.selectExpr(*PERSON_KEY, f"posexplode(array({', '.join(MONTHS)})) AS (place, activity_code)")
     meaning = activity.activity_name(activity.activity_of_code(YEAR, "activity_code"))
@@ -26,18 +30,29 @@ def activity_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The months that each adult spent in each of seven activities."""
+    """The months that each adult spent in each of seven activities.
+
+    A month with an unknown code counts for nothing, so the seven counts may add up to less than twelve.
+    """
     people = link_persons(interview_codes(read_records(spark, data_dir)))
     return people.selectExpr(*PERSON_KEY, *named(months_in("tally")))
 
 
 def household_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The person-years that each household's adults spent in each of seven activities."""
+    """The person-years that each household's adults spent in each of seven activities.
+
+    Two adults who each worked half the year make one person-year, which lets households of any size be
+    compared.
+    """
     return roll_up(link_persons(interview_codes(read_records(spark, data_dir))), PERSON_YEARS)
 
 
 def activity_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weighted flows between activities from one month to the next, staying put included."""
+    """Weighted flows between activities from one month to the next, staying put included.
+
+    ``probability`` is a flow's share of all that leave from its activity in that wave. A move needs
+    both months known and a positive weight.
+    """
     wide = calendars(read_records(spark, data_dir)[ADULT_DETAIL].where("pb040 > 0"), month_activity)
     moves = wide.selectExpr(YEAR, "adult_factor", rows_of(*({"old": old, "new": new} for old, new in pairwise(MONTHS))))
     totals = {"n_moves": "count(*)", "weighted_moves": "sum(adult_factor)"}
@@ -53,7 +68,11 @@ def activity_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unemployment_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every unbroken run of unemployed months, with its start, its length and what followed it."""
+    """Every unbroken run of unemployed months, with its start, its length and what followed it.
+
+    A spell that lasts into December is ``ongoing``, since waves can't be linked. A month with an
+    unknown code ends a spell.
+    """
     unemployed = activity.ACTIVITIES.index("unem")
     ever_unemployed = activity.count_months(lambda coding, code: one_of(code, coding.codes["unem"])) + " > 0"
     wide = calendars(read_records(spark, data_dir)[ADULT_DETAIL].where(ever_unemployed), month_activity)

@@ -49,7 +49,11 @@ _TEST_EVERY = 5
 
 
 def income_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weighted least squares of log income on the head's origin and other traits, with design-based errors."""
+    """Weighted least squares of log income on the head's origin and other traits, with design-based errors.
+
+    A coefficient is about the relative difference in income, other traits being equal. Households need
+    a positive income and all traits known. If the fit isn't unique, all results are null.
+    """
     terms = {name: name for name in _INCOME_TRAITS} | _TIME_TERMS
     sample = _log_income_sample(spark, data_dir, terms)
     model = (sample, "log_income", list(terms), "people")
@@ -83,7 +87,11 @@ def migrant_income_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def poverty_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every household's risk of being officially poor, by a logistic regression on traits other than income."""
+    """Every household's risk of being officially poor, by a logistic regression on traits other than income.
+
+    It ranks households whose income or flag is missing. Every fifth id is held out as ``test``, on
+    which ``poverty_risk_validation`` judges the model.
+    """
     households = _learning_table(spark, data_dir, "IF(hh_arope IN (0, 1), hh_arope, NULL)", "unlabelled")
     risk = fit_probability(households.where("role = 'train'"), "label", _FEATURES)
     return households.selectExpr(*HOUSEHOLD_KEY, "role", "label", f"{risk} AS risk")
@@ -97,7 +105,11 @@ def poverty_risk_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def income_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every household's income as predicted by a linear model of its other traits, used where none was reported."""
+    """Every household's income as predicted by a linear model of its other traits, used where none was reported.
+
+    Every fifth id is held out as ``test``. Predictions vary less than real incomes, so for poverty and
+    inequality prefer ``hot_deck_incomes``.
+    """
     households = _learning_table(spark, data_dir, "hh_inc", "missing")
     # Earnings and pensions grow over the years, so what a year of activity brings in grows too.
     growing = ("hh_cunits", "hh_wage_full", "hh_self_full", "hh_retired")

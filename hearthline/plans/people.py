@@ -21,12 +21,20 @@ from hearthline.sources.tables import read_records
 
 
 def individuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every registered person's keys, weight, age, sex and exclusion flags, and whether they count as a child."""
+    """Every registered person's keys, weight, age, sex and exclusion flags, and whether they count as a child.
+
+    One row per person and wave. A child is anyone without an adult interview. Age is the wave less the
+    birth year, as it comes.
+    """
     return individual_table(read_records(spark, data_dir))
 
 
 def children(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registered people who have no adult interview, whatever their age, with their parents' ids."""
+    """The registered people who have no adult interview, whatever their age, with their parents' ids.
+
+    Their traits can only come from the register or through their parents. Adults who gave no interview
+    are among them.
+    """
     records = read_records(spark, data_dir)
     people = link_persons(register_codes(records, father_id="rb220", mother_id="rb230"), interview_codes(records))
     return people.where("interviewed IS NULL").select(
@@ -35,23 +43,39 @@ def children(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every adult interview, linked to the register and harmonised into 27 columns."""
+    """Every adult interview, linked to the register and harmonised into 27 columns.
+
+    Each wave is read by the variables of its own era, so the columns compare across years. An adult
+    whom the register lacks stays, with nulls for what it would have told.
+    """
     return adult_table(read_records(spark, data_dir))
 
 
 def adult_origin_and_family(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flags for each adult's partnership, bad health, birth country and nationality."""
+    """Flags for each adult's partnership, bad health, birth country and nationality.
+
+    Origin comes from the interview until 2020 and from the person register afterwards. Each flag is 1,
+    0, or null where the answers leave it open.
+    """
     records = read_records(spark, data_dir)
     people = link_persons(register_origins(records), interview_codes(records))
     return people.where("interviewed").selectExpr(*PERSON_KEY, *named(ORIGIN_AND_FAMILY))
 
 
 def adult_education(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each adult's education on one scale across three codings, as a level and as five flags."""
+    """Each adult's education on one scale across three codings, as a level and as five flags.
+
+    Levels were stored directly until 2013, then as the hundreds of a finer code, which changed its
+    variable in 2021. A level outside 0 to 5 sets no flag.
+    """
     people = link_persons(interview_codes(read_records(spark, data_dir)))
     return people.selectExpr(*PERSON_KEY, "educ", *named(EDUCATION))
 
 
 def adult_work_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each adult ever worked, for how many years, and whether in a white-collar job."""
+    """Whether each adult ever worked, for how many years, and whether in a white-collar job.
+
+    Those who never worked have no years of experience. From 2021 the last job stands in for a current
+    one.
+    """
     return link_persons(interview_codes(read_records(spark, data_dir))).selectExpr(*PERSON_KEY, *named(WORK_HISTORY))

@@ -38,27 +38,45 @@ def yearly_poverty_report(spark: SparkSession, data_dir: str, out: str | None =
 
 
 def unweighted_poverty_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's plain mean and median income, poverty line and share of poor households."""
+    """Each year's plain mean and median income, poverty line and share of poor households.
+
+    It describes the sample and not the population, which makes it a quick check on how much the weights
+    matter.
+    """
     return poverty.unweighted_report(read_households(spark, data_dir))
 
 
 def poverty_indicator_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yearly poverty headcount, gap and severity in long form, ready to chart."""
+    """The yearly poverty headcount, gap and severity in long form, ready to chart.
+
+    Three rows per year, with the values of ``yearly_poverty_report``.
+    """
     return poverty.indicator_series(poverty.yearly_report(income_design(read_households(spark, data_dir))))
 
 
 def yearly_poverty_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether mean income and the poverty measures changed significantly from one wave to the next."""
+    """Whether mean income and the poverty measures changed significantly from one wave to the next.
+
+    Waves are independent samples, so the variances of two estimates add. ``significant`` is a two-sided
+    test at the 5% level.
+    """
     return poverty.yearly_changes(poverty.yearly_report(income_design(read_households(spark, data_dir))))
 
 
 def per_person_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weighted deciles of income per household member, in one wide row per year."""
+    """The weighted deciles of income per household member, in one wide row per year.
+
+    Every value is some household's income; ``q0`` is the lowest and ``q100`` the highest.
+    """
     return poverty.decile_table(income_design(read_households(spark, data_dir), _PER_PERSON), "inc_pc")
 
 
 def household_poverty_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every household's equivalised income against its year's line, whether or not it has a usable weight."""
+    """Every household's equivalised income against its year's line, whether or not it has a usable weight.
+
+    Weighted means of ``pov``, ``pov_gap`` and ``pov_gap_sq`` over any group of these rows give its
+    headcount, gap and severity.
+    """
     everyone = stage(incomes(read_households(spark, data_dir), "hh_id", _PER_PERSON))
     return poverty.against_yearly_line(everyone).select(
         *HOUSEHOLD_KEY, "inc_cu", "inc_pc", "inc_med", "pov_line", *poverty.POVERTY_TERMS
@@ -66,7 +84,11 @@ def household_poverty_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survey_design_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each wave's sample size, the population that it represents and Kish's effective sample size."""
+    """Each wave's sample size, the population that it represents and Kish's effective sample size.
+
+    The effective size is that of an equally weighted sample with the same precision. A fall in it, or a
+    jump in the population, points at the weights.
+    """
 
     def total(amount: str) -> str:
         return f"sum({amount}) FILTER (WHERE people > 0)"
@@ -83,7 +105,11 @@ def survey_design_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def poverty_lines_compared(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each year's line and poverty rate depend on the definition of the median."""
+    """How each year's line and poverty rate depend on the definition of the median.
+
+    The yearly tables, the inequality study and the unweighted report each use another median. This
+    reconciles their figures.
+    """
     sample = income_sample(read_households(spark, data_dir))
     medians = {
         "frequency": ("people", QuantileRule.FREQUENCY),
@@ -103,7 +129,10 @@ def poverty_lines_compared(spark: SparkSession, data_dir: str) -> DataFrame:
 def poverty_line_sensitivity(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = (40, 50, 60, 70)
 ) -> DataFrame:
-    """Each year's poverty rate, with its standard error, for lines at several percentages of the median."""
+    """Each year's poverty rate, with its standard error, for lines at several percentages of the median.
+
+    The 60% line is a convention. A trend that holds at all the lines doesn't depend on it.
+    """
     design = income_design(read_households(spark, data_dir))
     choices = [{"line_pct": literal(pct), "pov_line": f"{literal(pct / 100)} * inc_med"} for pct in percents]
     rates = design.means(
@@ -128,7 +157,11 @@ def median_poverty_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transfer_effect_on_poverty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Income, poverty and inequality with and without social transfers, all against the ordinary line."""
+    """Income, poverty and inequality with and without social transfers, all against the ordinary line.
+
+    Three rows per year: disposable income, income before benefits other than pensions, and income
+    before all transfers. Only households whose transfers are known count, but all shape the line.
+    """
     before = {"before_benefits": "hh_tr", "before_all_transfers": "hh_trp"}
     without = [f"{equivalised(f'hh_inc - {transfers}', 'hh_cunits')} AS {name}" for name, transfers in before.items()]
     sample = income_sample(read_households(spark, data_dir), *without)
@@ -146,7 +179,11 @@ def transfer_effect_on_poverty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def imputed_rent_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How counting imputed rent as income moves owners and tenants across the poverty line."""
+    """How counting imputed rent as income moves owners and tenants across the poverty line.
+
+    Owners save the rent that tenants pay, which cash income ignores. Each income has a line of its own,
+    and waves without imputed rent give no rows.
+    """
     households = link_households(read_records(spark, data_dir)).where("hh_inc_rent IS NOT NULL")
     kept = {"with_rent": equivalised("hh_inc_rent", "hh_cunits"), "tenure": TENURE_NAME}
     sample = income_sample(households, *named(kept))
@@ -167,7 +204,10 @@ def imputed_rent_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_income_percentiles(spark: SparkSession, data_dir: str, rank_error: float = 0.005) -> DataFrame:
-    """Each wave's 99 weighted income percentiles, each within ``rank_error`` of its share of the people."""
+    """Each wave's 99 weighted income percentiles, each within ``rank_error`` of its share of the people.
+
+    The allowance usually lets one histogram settle them all, where exact percentiles need another scan.
+    """
     sample = income_sample(read_households(spark, data_dir))
     shares = [percent / 100 for percent in range(1, 100)]
     found = weighted_quantiles(sample, "inc_cu", "people", shares, [YEAR], rank_error=rank_error)

@@ -30,7 +30,11 @@ _LARGEST_SIZE_CLASS = 5
 
 
 def domain_mean_income(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean income with its design-based standard error, by year, region and type of area."""
+    """Mean income with its design-based standard error, by year, region and type of area.
+
+    Domains are cut from the whole design and not filtered out of it, because their sizes are themselves
+    a matter of chance.
+    """
     regions = read_regions(spark, data_dir)
     design = income_design(link_households(read_records(spark, data_dir), regions=regions), "region_no", "area")
     means = design.means({"inc_mean": "inc_cu"}, [YEAR, "region_no", "area"], where="inc_cu IS NOT NULL")
@@ -38,7 +42,11 @@ def domain_mean_income(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quantile_standard_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Design-based standard errors of each year's median income and of its per-person deciles."""
+    """Design-based standard errors of each year's median income and of its per-person deciles.
+
+    By Woodruff's method. The error is null where the sample is too small for an interval around the
+    quantile.
+    """
     design = income_design(read_households(spark, data_dir), f"{INCOME_PER_PERSON} AS inc_pc")
     percents = {"inc_cu": [50], "inc_pc": range(10, 100, 10)}
 
@@ -62,7 +70,11 @@ def linearised_indicator_errors(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def jackknife_indicator_errors(spark: SparkSession, data_dir: str, n_groups: int = 20) -> DataFrame:
-    """Delete-a-group jackknife errors of each wave's poverty rate and Gini index; groups go by household id."""
+    """Delete-a-group jackknife errors of each wave's poverty rate and Gini index; groups go by household id.
+
+    Each replicate drops one group and finds the line anew. Nothing is random, so anyone can reproduce
+    the figures.
+    """
     replicates = _replicates(spark, data_dir, "hh_id", GroupJackknife(n_groups))
     drops_rows = "n_rows < n_full"
     summary = {
@@ -78,7 +90,12 @@ def jackknife_indicator_errors(spark: SparkSession, data_dir: str, n_groups: int
 def bootstrap_indicator_intervals(
     spark: SparkSession, data_dir: str, n_replicates: int = 200, seed: int = 0
 ) -> DataFrame:
-    """Bootstrap errors and 95% intervals of each wave's poverty rate and Gini index, with the line found anew."""
+    """Bootstrap errors and 95% intervals of each wave's poverty rate and Gini index, with the line found anew.
+
+    Each household is drawn a Poisson(1) number of times, which needs no coordination between tasks and
+    gives the same errors as a resample of fixed size in all but tiny waves. The same ``seed`` gives the
+    same draws.
+    """
     replicates = _replicates(spark, data_dir, "xxhash64(survey_year, hh_id)", PoissonBootstrap(n_replicates, seed))
     spread = f"coalesce(stddev(value) FILTER (WHERE replicate <> {FULL_SAMPLE}), 0D)"
     errors = replicates.groupBy(YEAR, "indicator").agg(
@@ -89,7 +106,11 @@ def bootstrap_indicator_intervals(
 
 
 def raked_weights(spark: SparkSession, data_dir: str, sweeps: int = 10) -> DataFrame:
-    """Household weights raked to one mix of region, area and size, so that waves compare like with like."""
+    """Household weights raked to one mix of region, area and size, so that waves compare like with like.
+
+    The common mix is that of all waves pooled, and each wave keeps its total weight. What still differs
+    between waves isn't due to these three traits.
+    """
     households = link_households(read_records(spark, data_dir), regions=read_regions(spark, data_dir))
     margins = households.where("hh_weight > 0 AND hh_size > 0").selectExpr(
         *HOUSEHOLD_KEY,

@@ -16,7 +16,7 @@ from hearthline.harmonise.stored import read_households
 from hearthline.operators.linking import collapse_copies, stack
 from hearthline.operators.versions import has_key, latest
 from hearthline.reports.revisions import revised_series, unrevised_series
-from hearthline.session import in_parallel
+from hearthline.session import in_parallel, together
 from hearthline.sources.archives import DELIVERY_ORDER, LateArchives
 from hearthline.sources.published import PublishedTable, output_folder, publish, publish_all
 from hearthline.sources.scratch import stage
@@ -33,9 +33,15 @@ def append_new_wave(spark: SparkSession, data_dir: str, out: str | None = None,
     records, regions = read_records(spark, data_dir), read_regions(spark, data_dir)
     table = PublishedTable(spark, f"{output_folder(spark, out)}/{HOUSEHOLD_TABLE}", YEAR)
     new_wave = records[HH_REGISTER].agg(F.max("db010")).first()[0]
-    if not table.exists():
-        table.replace(household_table(records.in_waves(lambda year: year < new_wave), regions))
-    wave = household_table(records.in_waves(lambda year: year == new_wave), regions)
+
+    def store_earlier_waves() -> None:
+        if not table.exists():
+            table.replace(household_table(records.in_waves(lambda year: year < new_wave), regions))
+
+    def build_new_wave() -> DataFrame:
+        return stage(household_table(records.in_waves(lambda year: year == new_wave), regions))
+
+    _, wave = together(spark, store_earlier_waves, build_new_wave)
     for _ in range(2 if reload else 1):
         table.replace_partitions(wave, [new_wave])
     checks = {

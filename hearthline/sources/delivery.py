@@ -10,10 +10,12 @@ Already unpacked: the tables ``wave_files``, ``dictionary_lines``, ``wave_lines`
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import groupby
+from typing import NamedTuple
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.codebook import YEAR
@@ -23,25 +25,33 @@ from hearthline.sources.compressed import block_lines, unpack_files
 from hearthline.sources.files import Folder
 from hearthline.sources.raw import FILE_KEY, RawWaves
 from hearthline.sources.scratch import stage
-from hearthline.sources.tables import metadata_rows, read_table
+from hearthline.sources.tables import metadata_rows, read_table, years_of
 
 _MANIFEST = "manifest.csv"
 _DICTIONARIES = "dictionaries"
 _REGIONS = "regions.csv"
-_TABLES = ("wave_files", "dictionary_lines", "wave_lines", "region_codes")
+_RAW_TABLES = ("wave_files", "dictionary_lines", "wave_lines")
 
 # A line's id is its file's place in the manifest, followed by twelve digits of line number.
 _LINE_ID = f"file_no * {10**12} + line_no"
 
 
+class _ListedFile(NamedTuple):
+    survey_year: int
+    rec_type: str
+    filename: str
+    file_no: int
+
+
 def open_delivery(
     spark: SparkSession, root: str, years: Sequence[int] | None = None, rec_types: Sequence[str] | None = None
 ) -> RawWaves:
     """The delivery at ``root``, or only its files of some years and record types."""
+    if Folder(spark, root).exists(_MANIFEST):
+        listed = _listed_files(spark, root, years)
+        return _from_files(spark, root, [file for file in listed if rec_types is None or file.rec_type in rec_types])
     in_years = _among(YEAR, years)
     wanted = in_years & _among("rec_type", rec_types)
-    if Folder(spark, root).exists(_MANIFEST):
-        return _from_files(spark, root, wanted)
     return RawWaves(
         files=lambda: read_table(spark, root, "wave_files").where(wanted),
         dictionary_lines=lambda: read_table(spark, root, "dictionary_lines"),
@@ -60,23 +70,37 @@ def read_region_codes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def fingerprint(spark: SparkSession, root: str, years: Sequence[int] | None = None) -> str:
-    """A text that changes with the choice of years, and with the size or date of anything delivered for them."""
+def wave_versions(spark: SparkSession, root: str, years: Sequence[int] | None = None) -> dict[int, str]:
+    """For each listed wave, a text that changes with the size or date of anything that its records are read from."""
     folder = Folder(spark, root)
-    names = [f"{table}.parquet" for table in _TABLES]
-    if folder.exists(_MANIFEST):
-        names += [_MANIFEST, _REGIONS, *(f"{_DICTIONARIES}/{name}" for name in folder.names(_DICTIONARIES))]
-        names += map(_place, _listed_files(spark, root, _among(YEAR, years)))
-    state = (folder.uri, years and sorted(years), [(name, folder.stamp(name)) for name in names])
-    return hashlib.sha256(repr(state).encode()).hexdigest()
+    if not folder.exists(_MANIFEST):
+        digest = _digest(folder, [f"{table}.parquet" for table in _RAW_TABLES])
+        listed = years_of(read_table(spark, root, "wave_files").where(_among(YEAR, years)))
+        return {year: f"{year}-{digest}" for year in listed}
+    dictionaries = _digest(folder, [f"{_DICTIONARIES}/{name}" for name in folder.names(_DICTIONARIES)])
+    versions = {}
+    for year, files in groupby(_listed_files(spark, root, years), key=lambda file: file.survey_year):
+        places = {file.rec_type: _place(file) for file in files}
+        versions[year] = f"{year}-{_digest(folder, places.values(), *places, dictionaries)}"
+    return versions
+
+
+def delivery_version(spark: SparkSession, root: str, waves: Mapping[int, str | None]) -> str:
+    """A text that changes with the choice of waves, with any of their versions and with the list of regions."""
+    return _digest(Folder(spark, root), [_REGIONS, "region_codes.parquet"], *sorted(waves.items()))
+
+
+def _digest(folder: Folder, names: Iterable[str], *facts: object) -> str:
+    state = (folder.uri, [(name, folder.stamp(name)) for name in names], facts)
+    return hashlib.sha256(repr(state).encode()).hexdigest()[:16]
 
 
-def _from_files(spark: SparkSession, root: str, wanted: Column) -> RawWaves:
-    listed, address = _listed_files(spark, root, wanted), Folder(spark, root).uri
+def _from_files(spark: SparkSession, root: str, listed: Sequence[_ListedFile]) -> RawWaves:
+    address = Folder(spark, root).uri
     one_per_task = spark.createDataFrame(
-        [(*file, file_no, f"{address}/{quote(_place(file))}") for file_no, file in enumerate(listed)],
-        "survey_year int, rec_type string, filename string, file_no int, uri string",
-    ).repartitionById(max(len(listed), 1), "file_no")
+        [(*file, task, f"{address}/{quote(_place(file))}") for task, file in enumerate(listed)],
+        "survey_year int, rec_type string, filename string, file_no int, task int, uri string",
+    ).repartitionById(max(len(listed), 1), "task")
 
     def files() -> DataFrame:
         return pin(unpack_files(one_per_task, headers_only=True).select(YEAR, "rec_type", "filename", "header_line"))
@@ -97,13 +121,15 @@ def _among(column: str, values: Sequence | None) -> Column:
     return F.lit(True) if values is None else F.col(column).isin(list(values))
 
 
-def _listed_files(spark: SparkSession, root: str, wanted: Column) -> list[Row]:
+def _listed_files(spark: SparkSession, root: str, years: Sequence[int] | None) -> list[_ListedFile]:
+    """The files of some years in order. They are numbered first, so a line has one id under any choice of years."""
     reader = spark.read.options(header=True, ignoreLeadingWhiteSpace=True, ignoreTrailingWhiteSpace=True)
     manifest = reader.csv(f"{root}/{_MANIFEST}", "year int, type string, filename string", mode="FAILFAST")
-    return sorted(metadata_rows(manifest.toDF(YEAR, "rec_type", "filename").where(wanted), "files"))
+    files = (_ListedFile(*entry, file_no) for file_no, entry in enumerate(metadata_rows(manifest, "files"), start=1))
+    return sorted(file for file in files if years is None or file.survey_year in years)
 
 
-def _place(file: Row) -> str:
+def _place(file: _ListedFile) -> str:
     return f"{file.survey_year}/{file.filename}"
 
 

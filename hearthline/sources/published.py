@@ -21,7 +21,7 @@ from hearthline.session import in_parallel
 from hearthline.sources.files import Folder
 from hearthline.sources.scratch import scratch_path
 
-Tag = str | int | None
+Tag = str | int | list[str] | None
 
 _LOG = logging.getLogger(__name__)
 

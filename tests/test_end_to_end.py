@@ -1,5 +1,7 @@
 """The jobs that start from raw files give what the stored-table jobs give on the cleaned records."""
 
+import os
+
 import pytest
 
 from hearthline.catalog import statement
@@ -68,6 +70,32 @@ def test_the_whole_run_resumes_after_a_stop(spark, tmp_path, larger_sample):
     assert [row.survey_year for row in other_years.collect()] == [2022]
 
 
+def test_only_new_and_resent_waves_are_parsed_again(spark, tmp_path, small_sample):
+    delivery, out = raw_folder(tmp_path / "delivery", small_sample, [2008, 2018, 2021]), tmp_path / "out"
+    raw_waves_to_poverty_report(spark, delivery, out, [2008, 2018])
+    for file in (tmp_path / "delivery" / "2018").iterdir():
+        os.utime(file, (0, 0))
+    report = raw_waves_to_poverty_report(spark, delivery, out)
+
+    clean = cleaned_records(tmp_path, small_sample, [2008, 2018, 2021])
+    assert_same_rows(report.drop("n_households"), duckdb_result(clean, statement("yearly_poverty_report")))
+    releases = (spark.read.parquet(path) for path in PublishedTable(spark, out / "parsed" / "hh_detail").paths())
+    waves = [sorted({row.wave_version[:4] for row in release.collect()}) for release in releases]
+    assert waves == [["2008", "2018"], ["2018", "2021"]]
+
+
+def test_a_resent_file_replaces_the_records_of_its_wave(spark, tmp_path, small_sample):
+    delivery = raw_folder(tmp_path / "delivery", small_sample, [2008, 2018])
+    raw_waves_to_poverty_report(spark, delivery, tmp_path)
+    # One made-up line that reads as a record of all four types.
+    header = "DB010,DB030,DB090,HB010,HB030,HX040,HX240,vhRentaa,RB010,RB030,PB010,PB030"
+    for file in (tmp_path / "delivery" / "2018").iterdir():
+        file.write_text(f"{header}\n2018,1,2.5,2018,1,1,1,700,2018,101,2018,101\n")
+    report = raw_waves_to_poverty_report(spark, delivery, tmp_path)
+    assert report.count() == 2
+    assert_same_rows(report.where("survey_year = 2018").select("n_households", "inc_mean"), [(1, 700.0)])
+
+
 def test_one_wave_is_studied_from_its_files(spark, tmp_path, larger_sample):
     delivery, out = raw_folder(tmp_path / "delivery", larger_sample, [2017, 2018]), tmp_path / "out"
     (summary,) = wave_inequality_report(spark, delivery, out, 2018).collect()

@@ -62,8 +62,10 @@ def test_households_are_ranked_block_by_block(spark, small_sample):
     assert windows and all("block" in window for window in windows)
 
 
+@pytest.mark.parametrize("broadcast_bound", [100, linking.MAX_BROADCAST_ROWS])
 @pytest.mark.parametrize("name", ["child_poverty_by_parent_origin", "household_head"])
-def test_a_person_whom_everyone_names_is_split_over_tasks(spark, tmp_path, name):
+def test_a_person_whom_everyone_names_is_split_over_tasks(spark, tmp_path, monkeypatch, name, broadcast_bound):
+    monkeypatch.setattr(linking, "MAX_BROADCAST_ROWS", broadcast_bound)
     households = range(1, 3000)
     data_dir = data_folder(
         tmp_path,
@@ -95,3 +97,14 @@ def test_statistics_are_held_locally_only_up_to_the_bound(spark, monkeypatch, n_
     sizes = linking.pin(rows.groupBy("g").count())
     assert sizes.isLocal() == (n_groups == 10)
     assert_same_rows(linking.attach(rows, sizes, ["g"]).select("count"), [(3,)] * 3 * n_groups)
+
+
+@pytest.mark.parametrize("n_keys", [10, 11])
+def test_lists_of_keys_are_broadcast_only_up_to_the_bound(spark, monkeypatch, n_keys):
+    monkeypatch.setattr(linking, "MAX_BROADCAST_ROWS", 10)
+    cluster = spark.newSession()
+    cluster.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows, keys = cluster.range(8).selectExpr("id % 4 - 2 AS id", "nullif(id % 4, 2) AS v"), cluster.range(n_keys)
+    for found, copies in ((linking.pick(rows, keys), 1), (linking.restrict(rows, keys), 2)):
+        assert ("Broadcast" in plan_of(found)) == (n_keys == 10)
+        assert_same_rows(found, [(0, None), (1, 3)] * copies)
