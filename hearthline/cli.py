@@ -9,7 +9,11 @@ import logging
 import time
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 from hearthline.catalog import JOBS
+from hearthline.codebook import YEAR
+from hearthline.functions.columns import identifier
 from hearthline.session import build_session
 from hearthline.sources.published import publish, published_tables
 
@@ -52,7 +56,7 @@ def _run(arguments: argparse.Namespace) -> None:
     result = JOBS[arguments.job](spark, arguments.data_dir, **options)
     if arguments.out:
         result = publish(result, arguments.out, f"results/{arguments.job}")
-    result.show(arguments.show, truncate=False)
+    _in_report_order(result).show(arguments.show, truncate=False)
     _LOG.info("%s took %.1f seconds", arguments.job, time.monotonic() - started)
 
 
@@ -88,6 +92,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _in_report_order(result: DataFrame) -> DataFrame:
+    """By year, then by ``row_no`` if the job numbers its rows, then by the other columns; nulls come last."""
+    names = dict.fromkeys([*(name for name in (YEAR, "row_no") if name in result.columns), *result.columns])
+    return result.orderBy(*(result[identifier(name)].asc_nulls_last() for name in names))
+
+
 def _options_of(job: str) -> dict[str, object]:
     """What a job takes after the session and the data folder, with the defaults."""
     parameters = list(inspect.signature(JOBS[job]).parameters.values())

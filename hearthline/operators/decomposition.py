@@ -6,13 +6,15 @@ The rows are reduced to one per group first, so the rest of the work depends on
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
 from hearthline.functions.aggregates import share_of_total, weighted_mean
 from hearthline.functions.columns import columns
+from hearthline.functions.recodes import translate
 from hearthline.operators.linking import align, pin
-from hearthline.operators.periods import previous_periods
+from hearthline.sources.tables import metadata_rows
 
 
 def shift_share(frame: DataFrame, outcome: str, weight: str, period: str, group: str) -> DataFrame:
@@ -26,13 +28,17 @@ def shift_share(frame: DataFrame, outcome: str, weight: str, period: str, group:
     totals = {"size": f"sum({weight})", "rate": weighted_mean(outcome, weight)}
     groups = frame.groupBy(period, group).agg(*columns(totals))
     groups = pin(groups.selectExpr(period, group, f"{share_of_total('size', [period])} AS share", "rate"))
-    steps = previous_periods(groups, period)
+    periods = sorted(row[period] for row in metadata_rows(groups.select(period).distinct(), "periods"))
+    following, preceding = dict(pairwise(periods)), dict(pairwise(reversed(periods)))
     earlier = groups.toDF("prev_period", group, "prev_share", "prev_rate")
-    sides = [groups.join(steps, period), earlier.join(steps, "prev_period")]
-    both = align(sides, [period, group, "prev_period"]).fillna(0, ["share", "prev_share"])
+    sides = [
+        groups.selectExpr("*", f"{translate(period, preceding)} AS prev_period"),
+        earlier.selectExpr("*", f"{translate('prev_period', following)} AS {period}"),
+    ]
+    both = align(sides, [period, group, "prev_period"]).dropna(subset=[period, "prev_period"])
     mean_share, mean_rate = "(share + prev_share) / 2", "coalesce((rate + prev_rate) / 2, rate, prev_rate)"
     overall = f"sum({mean_share} * {mean_rate}) OVER (PARTITION BY {period})"
-    return both.selectExpr(
+    return both.fillna(0, ["share", "prev_share"]).selectExpr(
         "*",
         f"coalesce({mean_share} * (rate - prev_rate), 0D) AS within_effect",
         f"({mean_rate} - {overall}) * (share - prev_share) AS shift_effect",

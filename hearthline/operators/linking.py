@@ -77,7 +77,7 @@ def attach(rows: DataFrame, statistics: DataFrame, by: Sequence[str], how: str =
 
 
 def join_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "left") -> DataFrame:
-    """A left, inner or semi join on the columns ``by``, in which null keys match each other."""
+    """A left, inner, semi or anti join on the columns ``by``, in which null keys match each other."""
     theirs = {name: f"_group_{place}" for place, name in enumerate(by)}
     same_group = " AND ".join(f"{identifier(name)} <=> {theirs[name]}" for name in by) or "true"
     return left.join(right.withColumnsRenamed(theirs), F.expr(same_group), how).drop(*theirs.values())

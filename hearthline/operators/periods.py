@@ -1,4 +1,4 @@
-"""Comparing each period with the one before it, even across a gap."""
+"""Comparing each period's answers with those of the one before it, even across a gap."""
 
 from __future__ import annotations
 
@@ -11,12 +11,6 @@ from hearthline.operators.linking import attach
 from hearthline.sources.scratch import stage
 
 
-def previous_periods(frame: DataFrame, period: str) -> DataFrame:
-    """Every period of a table but its first, with the latest earlier one as ``prev_period``."""
-    steps = frame.select(period).distinct().selectExpr(period, f"lag({period}) OVER (ORDER BY {period}) AS prev_period")
-    return steps.where("prev_period IS NOT NULL")
-
-
 def distribution_drift(frame: DataFrame, code: str, period: str, by: Sequence[str]) -> DataFrame:
     """How far the mix of codes has moved since ``prev_period``, per group. Null is a code like any other.
 

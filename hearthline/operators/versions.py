@@ -1,16 +1,37 @@
-"""Choosing among several versions of a record. Versions merge before the shuffle, so hot keys are harmless."""
+"""Choosing among several versions of a record. Versions merge before the shuffle, so hot keys are harmless.
+
+In a table of records nearly every key has one version. ``reconcile`` and ``upsert`` therefore count
+the keys first, which shuffles nothing else, and stage those that need a choice. Spark then knows the
+size of that list. While it can be broadcast, all other rows pass through in place and keep their
+order; beyond that they are shuffled, and adaptive execution splits the hot keys.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from hearthline.functions.columns import columns
-from hearthline.operators.linking import align, restrict
+from hearthline.operators.linking import join_groups, stack
 from hearthline.sources.scratch import stage
 
 
+class Reconciled(NamedTuple):
+    """``accepted`` has one row per key, and ``rejected`` every other key's rows with their ``reason``."""
+
+    accepted: DataFrame
+    rejected: DataFrame
+
+
+class Upserted(NamedTuple):
+    """``merged`` has one row per key, and ``changes`` the updated keys with whether each ``is_new``."""
+
+    merged: DataFrame
+    changes: DataFrame
+
+
 def has_key(key: Sequence[str]) -> str:
     return " AND ".join(f"{name} IS NOT NULL" for name in key)
 
@@ -23,7 +44,7 @@ def latest(frame: DataFrame, key: Sequence[str], order: Sequence[str], **extras:
 
 
 def undisputed(frame: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row for each complete key whose rows are all equal; keys with differing rows get none."""
+    """One row for each complete key whose rows are all equal, in one pass; keys with differing rows get none."""
     values = f"struct({', '.join(name for name in frame.columns if name not in key)})"
     extremes = frame.groupBy(*key).agg(*columns({"_least": f"min({values})", "_greatest": f"max({values})"}))
     # As one condition, the test of the key stays above the aggregate. Pushed below it, it would make
@@ -31,9 +52,34 @@ def undisputed(frame: DataFrame, key: Sequence[str]) -> DataFrame:
     return extremes.where(f"IF({has_key(key)}, _least, NULL) = _greatest").select(*key, "_least.*")
 
 
-def rejected(frame: DataFrame, accepted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is not in ``accepted``, with their ``reason``: keyless or conflicting."""
-    keyless = frame.where(f"NOT ({has_key(key)})").selectExpr("*", "'keyless' AS reason")
-    keys = align([frame.where(has_key(key)).select(*key), accepted.selectExpr(*key, "true AS accepted")], key)
-    disputed = stage(keys.where("accepted IS NULL").select(*key))
-    return keyless.unionByName(restrict(frame, disputed).selectExpr("*", "'conflicting' AS reason"))
+def reconcile(stored: DataFrame, key: Sequence[str], provenance: Sequence[str] = ()) -> Reconciled:
+    """Split a stored table into its ``undisputed`` rows and those that are keyless or conflicting.
+
+    The ``provenance`` columns tell where a row came from. They aren't compared, and only rejected rows keep them.
+    """
+    doubtful = stage(stored.groupBy(*key).count().where(f"count > 1 OR NOT ({has_key(key)})").select(*key))
+    suspects = stage(join_groups(stored, doubtful, key, "left_semi"))
+    cleared = stage(undisputed(suspects.drop(*provenance), key))
+    reason = f"IF({has_key(key)}, 'conflicting', 'keyless') AS reason"
+    return Reconciled(
+        accepted=join_groups(stored, doubtful, key, "left_anti").drop(*provenance).unionByName(cleared),
+        rejected=join_groups(suspects, cleared.select(*key), key, "left_anti").selectExpr("*", reason),
+    )
+
+
+def upsert(stored: DataFrame, updates: DataFrame, key: Sequence[str], order: Sequence[str]) -> Upserted:
+    """Merge updates into a table, whose copies collapse. A key's last update in ``order`` replaces its row whole.
+
+    Both tables are read more than once. Updates without a complete key are ignored.
+    """
+    stored, updates = stored.where(has_key(key)), updates.where(has_key(key))
+    marks = stack([stored.selectExpr(*key, "1 AS old"), updates.selectExpr(*key, "1 AS new")])
+    counts = marks.groupBy(*key).agg(*columns({"n_old": "count(old)", "n_new": "count(new)"}))
+    touched = stage(counts.where("n_old > 1 OR n_new > 0"))
+    # Without a shuffle of its own, the step that drops the copies would stop a hot key from being split in the join.
+    repeated = stored.join(touched.where("n_new = 0"), list(key), "left_semi").hint("rebalance").distinct()
+    winners = latest(updates.select(*stored.columns, *order), key, order).drop(*order)
+    return Upserted(
+        merged=stack([stored.join(touched, list(key), "left_anti"), repeated, winners]),
+        changes=touched.where("n_new > 0").selectExpr(*key, "n_old = 0 AS is_new"),
+    )

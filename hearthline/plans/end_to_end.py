@@ -13,10 +13,10 @@ from hearthline.functions.columns import columns, named
 from hearthline.functions.recodes import translate
 from hearthline.harmonise.households import HOUSEHOLD_TABLE, household_table
 from hearthline.harmonise.regions import Regions
-from hearthline.operators.versions import rejected, undisputed
+from hearthline.operators.versions import reconcile, undisputed
 from hearthline.reports.inequality import publish_inequality_study
 from hearthline.reports.poverty import publish_poverty_tables
-from hearthline.session import in_parallel, together
+from hearthline.session import in_parallel, once, together
 from hearthline.sources.delivery import delivery_version, open_delivery, read_region_codes, wave_versions
 from hearthline.sources.extracts import YearlyExtracts
 from hearthline.sources.parsing import as_stored
@@ -65,8 +65,9 @@ def raw_waves_to_poverty_report(
 
     def store_records(kind: RecordType) -> None:
         parsed = _parse_changed_waves(table(f"parsed/{kind.table}"), data_dir, kind, waves)
-        accepted = step(table(kind.table), lambda: undisputed(parsed.drop("line_id", "wave_version"), kind.key))
-        set_aside = step(table(f"quarantine/{kind.table}"), lambda: rejected(parsed, accepted, kind.key))
+        reconciled = once(lambda: reconcile(parsed, kind.key, provenance=["line_id", "wave_version"]))
+        step(table(kind.table), lambda: reconciled().accepted)
+        set_aside = step(table(f"quarantine/{kind.table}"), lambda: reconciled().rejected)
         if max_rejected_share is not None:
             n_rejected, n_records = set_aside.count(), parsed.count()
             if n_rejected > max_rejected_share * n_records:

@@ -105,11 +105,11 @@ def export_yearly_extracts(
 ) -> DataFrame:
     """Publish the household table as one CSV extract per year, and describe each extract as read back.
 
-    The counts and totals are control figures to hand over with the files. A rerun replaces all extracts
-    in one step.
+    The counts and totals are control figures to hand over with the files. A rerun replaces the extracts
+    of its ``years`` in one step, and leaves any others.
     """
     extracts = YearlyExtracts(spark, f"{output_folder(spark, out)}/extracts", years)
-    exported = extracts.replace(household_table(spark, data_dir)).read()
+    exported = extracts.replace_partitions(household_table(spark, data_dir), years).read(years)
     checks = {
         "n_rows": "count(*)",
         "n_null_cells": null_cells(exported.columns),

@@ -13,8 +13,8 @@ from hearthline.harmonise.households import HOUSEHOLD_TABLE, household_table
 from hearthline.harmonise.incomes import income_sample
 from hearthline.harmonise.regions import read_regions
 from hearthline.harmonise.stored import read_households
-from hearthline.operators.linking import collapse_copies, stack
-from hearthline.operators.versions import has_key, latest
+from hearthline.operators.linking import stack
+from hearthline.operators.versions import upsert
 from hearthline.reports.revisions import revised_series, unrevised_series
 from hearthline.session import in_parallel, together
 from hearthline.sources.archives import DELIVERY_ORDER, LateArchives
@@ -63,7 +63,7 @@ def apply_household_corrections(spark: SparkSession, data_dir: str, out: str | N
     table = PublishedTable(spark, f"{output_folder(spark, out)}/household_incomes", YEAR)
     if table.exists():
         years = years_of(feed)
-        table.replace_partitions(apply_corrections(table.read().where(F.col(YEAR).isin(years)), feed), years)
+        table.replace_partitions(apply_corrections(table.read(years), feed), years)
     else:
         table.replace(apply_corrections(open_ledger(read_households(spark, data_dir)), feed))
     return current_households(table.read()).withColumnsRenamed(CORRECTED)
@@ -85,7 +85,7 @@ def revised_poverty_series(spark: SparkSession, data_dir: str, out: str | None =
     else:
         sample = income_sample(households, "hh_id")
         series.replace(unrevised_series(sample))
-    revised = revised_series(series.read().where(touched), sample.where(touched), feed)
+    revised = revised_series(series.read(years), sample.where(touched), feed)
     return series.replace_partitions(revised, years).read()
 
 
@@ -101,29 +101,22 @@ def merge_late_archives(spark: SparkSession, data_dir: str, out: str | None = No
 
     def merge(kind: RecordType) -> tuple[DataFrame, DataFrame]:
         late = stage(archives.records(kind))
-        winners = latest(late.where(has_key(kind.key)).drop("keyless_line"), kind.key, DELIVERY_ORDER)
-        kept = collapse_copies(stored[kind], kind.key).join(winners, kind.key, "left_anti")
-        merged = publish(kept.unionByName(winners.drop(*DELIVERY_ORDER)), out, kind.table)
+        merged, changes = upsert(stored[kind], late, kind.key, DELIVERY_ORDER)
         keyless = late.where("keyless_line IS NOT NULL").select("archive_id", "line_no", "keyless_line")
-        return _merge_counts(kind, stored[kind], winners, merged), keyless
+        return _merge_counts(kind, publish(merged, out, kind.table), changes), keyless
 
     counts, keyless = zip(*in_parallel(spark, merge, RECORD_TYPES))
     publish_all(spark, {"quarantine/archives": archives.unreadable(), "quarantine/archived_lines": stack(keyless)}, out)
     return stack(counts)
 
 
-def _merge_counts(kind: RecordType, stored: DataFrame, winners: DataFrame, merged: DataFrame) -> DataFrame:
+def _merge_counts(kind: RecordType, merged: DataFrame, changes: DataFrame) -> DataFrame:
     year = f"{kind.key[0]} AS survey_year"
-    replaced = stored.select(*kind.key).distinct().join(winners, kind.key, "left_semi")
-    marks = [
-        merged.selectExpr(year, "1 AS merged", kind.control_total),
-        winners.selectExpr(year, "1 AS late"),
-        replaced.selectExpr(year, "1 AS replaced"),
-    ]
+    marks = [merged.selectExpr(year, "1 AS merged", kind.control_total), changes.selectExpr(year, "is_new")]
     counts = {
-        "n_kept": "count(merged) - count(late)",
-        "n_replaced": "count(replaced)",
-        "n_inserted": "count(late) - count(replaced)",
+        "n_kept": "count(merged) - count(is_new)",
+        "n_replaced": "count_if(NOT is_new)",
+        "n_inserted": "count_if(is_new)",
         "total": f"sum({kind.control_total})",
     }
     return stack(marks).groupBy(YEAR).agg(*columns(counts)).selectExpr(f"{literal(kind.letter)} AS rec_type", "*")

@@ -11,6 +11,7 @@ import codecs
 import gzip
 import io
 import lzma
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from itertools import islice
@@ -89,7 +90,8 @@ def _payload_blocks(payload: bytes | None) -> Iterator[dict]:
 
 
 def _file_blocks(uri: str) -> Iterator[dict]:
-    file_system, path = pyarrow.fs.FileSystem.from_uri(uri)
+    # Hadoop and Arrow name the same object store differently.
+    file_system, path = pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
     with file_system.open_input_file(path) as stream:
         codec = _codec(stream.read(max(map(len, _SIGNATURES.values()))))
         stream.seek(0)

@@ -2,7 +2,8 @@
 
 As published: gzip, xz or plain CSV files at ``<year>/<filename>``. ``manifest.csv`` lists their
 year, type and filename, ``dictionaries/<type>.csv`` the variables to load, and ``regions.csv`` the
-region codes and labels in report order. Each list starts with a header.
+region codes and labels in report order. Each list starts with a header. One task unpacks each file,
+so a very large one is best delivered in parts, each with a header and a line in the manifest.
 
 Already unpacked: the tables ``wave_files``, ``dictionary_lines``, ``wave_lines`` and ``region_codes``.
 """
@@ -10,8 +11,8 @@ Already unpacked: the tables ``wave_files``, ``dictionary_lines``, ``wave_lines`
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from itertools import groupby
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -78,11 +79,10 @@ def wave_versions(spark: SparkSession, root: str, years: Sequence[int] | None =
         listed = years_of(read_table(spark, root, "wave_files").where(_among(YEAR, years)))
         return {year: f"{year}-{digest}" for year in listed}
     dictionaries = _digest(folder, [f"{_DICTIONARIES}/{name}" for name in folder.names(_DICTIONARIES)])
-    versions = {}
-    for year, files in groupby(_listed_files(spark, root, years), key=lambda file: file.survey_year):
-        places = {file.rec_type: _place(file) for file in files}
-        versions[year] = f"{year}-{_digest(folder, places.values(), *places, dictionaries)}"
-    return versions
+    parts = defaultdict(list)
+    for file in _listed_files(spark, root, years):
+        parts[file.survey_year].append(_digest(folder, [_place(file)], file.rec_type))
+    return {year: f"{year}-{_digest(folder, [], dictionaries, *files)}" for year, files in parts.items()}
 
 
 def delivery_version(spark: SparkSession, root: str, waves: Mapping[int, str | None]) -> str:

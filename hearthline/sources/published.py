@@ -60,15 +60,17 @@ class PublishedTable:
         releases = [name for name in self.folder.names("") if name.startswith(f"{_RELEASE}=")]
         return [f"{self.folder.path}/{name}" for name in releases if name not in live]
 
-    def read(self) -> DataFrame:
+    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+        """The current rows, or those of some partitions, whose folders alone are then listed."""
         current = self._current()
         if not current:
             raise FileNotFoundError(f"No table has been published at {self.folder.path}")
         schema = StructType.fromJson(current["schema"])
-        if not current["folders"]:
+        wanted = "" if partitions is None else self._endings(partitions)
+        paths = [f"{self.folder.path}/{name}" for name in current["folders"] if name.endswith(wanted)]
+        if not paths:
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read.format(self.file_format).schema(schema).options(**self.options)
-        paths = [f"{self.folder.path}/{name}" for name in current["folders"]]
         return reader.option("basePath", self.folder.path).load(paths).to(schema)
 
     def replace(self, rows: DataFrame, tag: Tag = None) -> PublishedTable:
@@ -81,7 +83,7 @@ class PublishedTable:
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[int], tag: Tag = None) -> PublishedTable:
         """Make ``rows`` the content of the partitions named by ``values``; the others stay as they lie."""
-        replaced = tuple(f"/{self.partition_column}={value}" for value in values)
+        replaced = self._endings(values)
 
         def combine(earlier: list[str], written: list[str]) -> list[str]:
             if not all(name.endswith(replaced) for name in written):
@@ -90,6 +92,9 @@ class PublishedTable:
 
         return self._release(rows, tag, combine)
 
+    def _endings(self, partitions: Iterable[int]) -> tuple[str, ...]:
+        return tuple(f"/{self.partition_column}={value}" for value in partitions)
+
     def _release(self, rows: DataFrame, tag: Tag, combine: Callable[..., list[str]]) -> PublishedTable:
         current = self._current()
         number = current.get("number", 0) + 1

@@ -21,6 +21,17 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def cluster(spark) -> SparkSession:
+    """A session whose thresholds make a few thousand rows count as large, so that plans take their large form."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    return session
+
+
 @pytest.fixture(scope="session")
 def small_sample() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import gzip
+import io
 import lzma
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest import mock
 
@@ -110,6 +111,12 @@ def raw_folder(folder: Path, data_dir: str, years: Iterable[int]) -> str:
     return str(folder)
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def published(spark: SparkSession, out: Path, name: str) -> DataFrame:
     return PublishedTable(spark, f"{out}/{name}").read()
 

@@ -7,6 +7,7 @@ import pytest
 from hearthline.codebook import RECORD_TYPES
 from hearthline.plans import ingestion
 from hearthline.sources import compressed
+from hearthline.sources.delivery import wave_versions
 from tests import brute_force
 from tests.support import assert_same_rows, data_folder, input_table, published, raw_folder
 
@@ -64,6 +65,19 @@ def test_a_delivery_of_files_loads_like_its_lines_and_a_rerun_doubles_nothing(sp
     assert_same_rows(published(spark, out, "parse_problems").drop("line_id"), problems.drop("line_id"))
 
 
+def test_a_file_may_come_in_parts_and_each_shapes_the_version_of_its_wave(spark, tmp_path, small_sample):
+    delivery = raw_folder(tmp_path, small_sample, [])
+    (tmp_path / "2030").mkdir()
+    (tmp_path / "manifest.csv").write_text("year,type,filename\n2030,d,a.csv.gz\n2030,d,b.csv.xz\n")
+    (tmp_path / "2030" / "b.csv.xz").write_bytes(lzma.compress(b"DB030,DB010\n2,2030\n"))
+    (tmp_path / "2030" / "a.csv.gz").write_bytes(gzip.compress(b"DB010,DB030\n"))
+    before = wave_versions(spark, delivery)
+    (tmp_path / "2030" / "a.csv.gz").write_bytes(gzip.compress(b"DB010,DB030\n2030,1\n"))
+    assert wave_versions(spark, delivery)[2030] != before[2030]
+    loaded = ingestion.ingest_household_register(spark, delivery)
+    assert_same_rows(loaded.select("db010", "db030"), [(2030, 1), (2030, 2)])
+
+
 def test_a_cut_yearly_file_fails_the_load(spark, tmp_path, small_sample):
     delivery = raw_folder(tmp_path, small_sample, [2024])
     for path in (tmp_path / "2024").iterdir():

@@ -183,3 +183,11 @@ def test_the_command_line_finds_current_and_superseded_folders(spark, tmp_path,
     assert capsys.readouterr().out.splitlines() == [f"top\t{top.paths()[0]}", f"under/nested\t{new}"]
     main(["tables", str(tmp_path), "--superseded"])
     assert capsys.readouterr().out.splitlines() == [f"under/nested\t{old}"]
+
+
+def test_the_command_line_prints_regions_in_report_order(spark, awkward_sample, capsys, monkeypatch):
+    monkeypatch.setattr("hearthline.cli.build_session", lambda master: spark)
+    main(["run", "gini_by_region", awkward_sample, "--show=1000"])
+    rows = [line.split("|") for line in capsys.readouterr().out.splitlines() if line.startswith("|2")]
+    places = [(int(row[1]), int(row[3])) for row in rows]
+    assert len(places) > 30 and places == sorted(places)

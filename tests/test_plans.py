@@ -1,7 +1,5 @@
 """The shape of the physical plans, on which behaviour at scale depends."""
 
-import contextlib
-import io
 import re
 
 import pytest
@@ -10,13 +8,7 @@ from hearthline.catalog import JOBS, statement
 from hearthline.codebook import HH_REGISTER
 from hearthline.operators import linking
 from hearthline.sources.tables import read_records
-from tests.support import assert_same_rows, data_folder, duckdb_result
-
-
-def plan_of(frame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
+from tests.support import assert_same_rows, data_folder, duckdb_result, plan_of
 
 
 def shuffles(plan: str) -> int:
@@ -64,7 +56,7 @@ def test_households_are_ranked_block_by_block(spark, small_sample):
 
 @pytest.mark.parametrize("broadcast_bound", [100, linking.MAX_BROADCAST_ROWS])
 @pytest.mark.parametrize("name", ["child_poverty_by_parent_origin", "household_head"])
-def test_a_person_whom_everyone_names_is_split_over_tasks(spark, tmp_path, monkeypatch, name, broadcast_bound):
+def test_a_person_whom_everyone_names_is_split_over_tasks(cluster, tmp_path, monkeypatch, name, broadcast_bound):
     monkeypatch.setattr(linking, "MAX_BROADCAST_ROWS", broadcast_bound)
     households = range(1, 3000)
     data_dir = data_folder(
@@ -79,12 +71,6 @@ def test_a_person_whom_everyone_names_is_split_over_tasks(spark, tmp_path, monke
         ],
         adult_detail=[{"pb010": 2010, "pb030": 1, "pb210": 2}],
     )
-    # These thresholds make a few thousand rows count as large.
-    cluster = spark.newSession()
-    cluster.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    cluster.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    cluster.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
-    cluster.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
     result = JOBS[name](cluster, data_dir)
     assert_same_rows(result.collect(), duckdb_result(data_dir, statement(name)))
     assert "SortMergeJoin(skew=true)" in plan_of(result)
@@ -100,10 +86,8 @@ def test_statistics_are_held_locally_only_up_to_the_bound(spark, monkeypatch, n_
 
 
 @pytest.mark.parametrize("n_keys", [10, 11])
-def test_lists_of_keys_are_broadcast_only_up_to_the_bound(spark, monkeypatch, n_keys):
+def test_lists_of_keys_are_broadcast_only_up_to_the_bound(cluster, monkeypatch, n_keys):
     monkeypatch.setattr(linking, "MAX_BROADCAST_ROWS", 10)
-    cluster = spark.newSession()
-    cluster.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     rows, keys = cluster.range(8).selectExpr("id % 4 - 2 AS id", "nullif(id % 4, 2) AS v"), cluster.range(n_keys)
     for found, copies in ((linking.pick(rows, keys), 1), (linking.restrict(rows, keys), 2)):
         assert ("Broadcast" in plan_of(found)) == (n_keys == 10)

@@ -74,3 +74,11 @@ def test_extracts_read_back_digit_for_digit_and_a_rerun_replaces_them(spark, tmp
         header, *rows = csv.reader(file.read_text().splitlines())
         assert (folder.name, header) == (f"year={year}", expected.column_names)
         assert [row[0] for row in rows] == [str(year)] * expected["survey_year"].to_pylist().count(year)
+
+
+def test_exporting_one_year_again_keeps_the_other_extracts(spark, tmp_path, small_sample):
+    export_yearly_extracts(spark, small_sample, tmp_path, [2008, 2009])
+    extracts = YearlyExtracts(spark, tmp_path / "extracts", [2008, 2009])
+    before = extracts.paths()
+    assert_same_rows(export_yearly_extracts(spark, small_sample, tmp_path, [2009]).select("survey_year"), [(2009,)])
+    assert [path in before for path in extracts.paths()] == [True, False]
