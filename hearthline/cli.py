@@ -15,7 +15,7 @@ from hearthline.catalog import JOBS
 from hearthline.codebook import YEAR
 from hearthline.functions.columns import identifier
 from hearthline.session import build_session
-from hearthline.sources.published import publish, published_tables
+from hearthline.sources.published import is_published, publish, published_tables
 
 _LOG = logging.getLogger(__name__)
 
@@ -54,7 +54,7 @@ def _run(arguments: argparse.Namespace) -> None:
     spark.sparkContext.setJobDescription(arguments.job)
     started = time.monotonic()
     result = JOBS[arguments.job](spark, arguments.data_dir, **options)
-    if arguments.out:
+    if arguments.out and not is_published(result):
         result = publish(result, arguments.out, f"results/{arguments.job}")
     _in_report_order(result).show(arguments.show, truncate=False)
     _LOG.info("%s took %.1f seconds", arguments.job, time.monotonic() - started)
@@ -78,7 +78,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[one_job, on_spark], help="run a job")
     run.add_argument("data_dir", metavar="DATA_DIR", help="the folder with the input tables or raw files")
-    run.add_argument("--out", help="the folder for the job's tables, and for its result under results/JOB")
+    run.add_argument("--out", help="the folder for the job's tables; any other result goes to results/JOB in it")
     run.add_argument(
         "--set", type=_option, action="append", default=[], metavar="NAME=VALUE", help="an option of the job"
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from hearthline.codebook import YEAR
 from hearthline.functions.income import equivalised
 from hearthline.operators.design import SurveyDesign
+from hearthline.sources.published import is_published
 from hearthline.sources.scratch import stage
 
 INCOME_PER_UNIT = equivalised("hh_inc", "hh_cunits")
@@ -29,9 +30,14 @@ def incomes(households: DataFrame, *keep: str) -> DataFrame:
 
 def income_sample(households: DataFrame, *keep: str) -> DataFrame:
     """The usable rows of ``incomes``, staged for estimators that read them several times."""
-    return stage(incomes(households, *keep).where(USABLE))
+    return _cheap_to_reread(incomes(households, *keep).where(USABLE), households)
 
 
 def income_design(households: DataFrame, *keep: str) -> SurveyDesign:
     """All rows of ``incomes``, staged as a design for estimates with standard errors."""
-    return SurveyDesign(stage(incomes(households, *keep)), "people")
+    return SurveyDesign(_cheap_to_reread(incomes(households, *keep), households), "people")
+
+
+def _cheap_to_reread(rows: DataFrame, source: DataFrame) -> DataFrame:
+    """A few columns of a published table are as quick to scan as a staged copy, so only other rows are staged."""
+    return rows if is_published(source) else stage(rows)

@@ -81,7 +81,7 @@ def raw_waves_to_poverty_report(
         sizes = households.groupBy(YEAR).agg(*columns({"n_households": "count(*)"}))
         return sizes.join(publish_poverty_tables(households, out), YEAR)
 
-    extracts = YearlyExtracts(spark, f"{out}/extracts", years)
+    extracts = YearlyExtracts(spark, f"{out}/extracts", years, expected_rows=households.count())
     summary, _ = together(
         spark, lambda: step(table("poverty_summary"), report), lambda: step(extracts, lambda: households)
     )

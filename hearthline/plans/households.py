@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.codebook import AGE_BANDS, HOUSEHOLD_KEY, WAVES, YEAR
+from hearthline.codebook import AGE_BANDS, HH_REGISTER, HOUSEHOLD_KEY, WAVES, YEAR
 from hearthline.functions.aggregates import null_cells
 from hearthline.functions.columns import columns, named
 from hearthline.harmonise import households, members
@@ -108,7 +108,8 @@ def export_yearly_extracts(
     The counts and totals are control figures to hand over with the files. A rerun replaces the extracts
     of its ``years`` in one step, and leaves any others.
     """
-    extracts = YearlyExtracts(spark, f"{output_folder(spark, out)}/extracts", years)
+    n_records = read_records(spark, data_dir)[HH_REGISTER].count()
+    extracts = YearlyExtracts(spark, f"{output_folder(spark, out)}/extracts", years, expected_rows=n_records)
     exported = extracts.replace_partitions(household_table(spark, data_dir), years).read(years)
     checks = {
         "n_rows": "count(*)",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthline.codebook import YEAR
 from hearthline.functions.aggregates import share_of_total, strict, weighted_mean, weighted_share
 from hearthline.functions.columns import columns, named
-from hearthline.functions.recodes import classify, dummy, household_of, translate
+from hearthline.functions.recodes import dummy, household_of, translate
 from hearthline.harmonise.activity import WORK
 from hearthline.harmonise.households import HEAD_ORIGIN
 from hearthline.harmonise.incomes import income_sample

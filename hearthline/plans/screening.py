@@ -78,6 +78,7 @@ def disclosure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     # The lowest and highest id are all the members of a rare group, so nothing is joined back.
     summary = {
         "n_sampled": "count(*)",
+        # Whatever its weight, a household stands at least for itself.
         "est_households": "sum(greatest(hh_weight, 1D))",
         "members": "array_distinct(array(min(hh_id), max(hh_id)))",
     }

@@ -8,7 +8,8 @@ WITH origins AS (
     FROM (SELECT DISTINCT survey_year FROM origins)
     QUALIFY prev_year IS NOT NULL
 ), earlier AS (
-    SELECT steps.*, origin, share AS prev_share, pov AS prev_pov FROM origins JOIN steps ON origins.survey_year = prev_year
+    SELECT steps.*, origin, share AS prev_share, pov AS prev_pov
+    FROM origins JOIN steps ON origins.survey_year = prev_year
 ), compared AS (
     SELECT survey_year, origin, prev_year, coalesce(share, 0) AS share, pov, coalesce(prev_share, 0) AS prev_share,
            prev_pov, list_avg([pov, prev_pov]) AS mean_pov

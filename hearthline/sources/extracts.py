@@ -13,12 +13,16 @@ from hearthline.sources.published import PublishedTable
 # A worksheet has 2**20 rows, and the header takes one.
 _ROWS_PER_SHEET = 2**20 - 1
 
+# Files of this many rows are worth writing as they come, without a shuffle to gather each year's rows.
+MIN_ROWS_PER_FILE = 50_000
+
 
 class YearlyExtracts(PublishedTable):
     """One folder of CSV files per year, ``year=<year>``, all written in one pass.
 
     Each file has a header and every column. A year comes as one file while it is small, and as
     several that each fit a worksheet when it is large. A year without rows gets a lone header.
+    ``expected_rows`` is the rough size of the table, and decides only how the files are cut.
     """
 
     file_format = "csv"
@@ -30,14 +34,18 @@ class YearlyExtracts(PublishedTable):
         "maxRecordsPerFile": str(_ROWS_PER_SHEET),
     }
 
-    def __init__(self, spark: SparkSession, path: str, years: Iterable[int]):
+    def __init__(self, spark: SparkSession, path: str, years: Iterable[int], expected_rows: int = 0):
         # Spark leaves a partition column out of the files, so the folders are named by a copy.
         super().__init__(spark, path, partition_column="year")
         self.years = sorted(set(years))
+        self.expected_rows = expected_rows
 
     def _write(self, rows: DataFrame, release: str) -> list[str]:
         wanted = rows.where(F.col(YEAR).isin(self.years)).withColumn(self.partition_column, F.col(YEAR))
-        written = super()._write(wanted.hint("rebalance", self.partition_column), release)
+        files_ungathered = len(self.years) * int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        if self.expected_rows < files_ungathered * MIN_ROWS_PER_FILE:
+            wanted = wanted.hint("rebalance", self.partition_column)
+        written = super()._write(wanted, release)
         folders = [f"{release}/{self.partition_column}={year}" for year in self.years]
         for name in set(folders) - set(written):
             self.folder.create_text(f"{name}/part-00000.csv", ",".join(rows.columns) + "\n")

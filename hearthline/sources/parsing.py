@@ -23,21 +23,22 @@ def with_positions(headers: DataFrame, variables: Sequence[Variable]) -> DataFra
     return with_names.selectExpr("* EXCEPT (names)", "size(names) AS n_fields", f"array({places}) AS positions")
 
 
-def parse_lines(lines: DataFrame, variables: Sequence[Variable]) -> DataFrame:
+def parse_lines(lines: DataFrame, variables: Sequence[Variable], mark_damage: bool = False) -> DataFrame:
     """Add one typed column per variable to lines that have ``line_text``, ``n_fields`` and ``positions``.
 
     A value is null if its file lacks the variable, the line is too short, or the field is missing
-    or unparsable. ``is_damaged`` marks the lines of the wrong length or with an unparsable field.
+    or unparsable. With ``mark_damage``, ``is_damaged`` tells the lines of the wrong length or with
+    an unparsable field.
     """
     # Marking every eighth column unfuses any wide selection of them, whichever columns are pruned later.
     places = [unfused(str(place)) if place % 8 == 7 else place for place in range(len(variables))]
     texts = [field_at("_fields", f"get(positions, {place})") for place in places]
     values = {variable.column: typed(text, variable.data_type) for variable, text in zip(variables, texts)}
-    faults = ["size(_fields) <> n_fields"]
-    faults += [f"{value} IS NULL AND {is_answered(text)}" for value, text in zip(values.values(), texts)]
-    is_damaged = f"array_contains(array({', '.join(faults)}), true) IS TRUE"
+    if mark_damage:
+        faults = [f"{value} IS NULL AND {is_answered(text)}" for value, text in zip(values.values(), texts)]
+        values["is_damaged"] = f"array_contains(array(size(_fields) <> n_fields, {', '.join(faults)}), true) IS TRUE"
     fields = lines.selectExpr("*", f"{split_fields('line_text')} AS _fields")
-    return fields.selectExpr("* EXCEPT (_fields)", *named(values | {"is_damaged": is_damaged}))
+    return fields.selectExpr("* EXCEPT (_fields)", *named(values))
 
 
 def as_stored(variables: Sequence[Variable], record_type: RecordType) -> dict[str, str]:

@@ -13,6 +13,7 @@ import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -28,6 +29,8 @@ _LOG = logging.getLogger(__name__)
 _RELEASE = "release"
 _RECORDS = "_releases"
 
+_READ_BACK: WeakSet[DataFrame] = WeakSet()
+
 
 class PublishedTable:
     """A Parquet table with one writer at a time, optionally partitioned by one non-null column.
@@ -71,7 +74,9 @@ class PublishedTable:
         if not paths:
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read.format(self.file_format).schema(schema).options(**self.options)
-        return reader.option("basePath", self.folder.path).load(paths).to(schema)
+        rows = reader.option("basePath", self.folder.path).load(paths).to(schema)
+        _READ_BACK.add(rows)
+        return rows
 
     def replace(self, rows: DataFrame, tag: Tag = None) -> PublishedTable:
         """Make ``rows`` the whole table."""
@@ -140,6 +145,11 @@ def publish_all(spark: SparkSession, tables: Mapping[str, DataFrame], out: str |
     return dict(zip(tables, in_parallel(spark, lambda name: publish(tables[name], out, name), tables)))
 
 
+def is_published(frame: DataFrame) -> bool:
+    """Whether a frame is just a published table as read back, so that storing it again would only copy it."""
+    return frame in _READ_BACK
+
+
 def published_tables(spark: SparkSession, out: str) -> dict[str, PublishedTable]:
     """The tables that jobs have published in ``out`` or in its subfolders, by name."""
     folder = Folder(spark, out)

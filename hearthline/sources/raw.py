@@ -65,14 +65,14 @@ class RawWaves:
             "nullif(int(array_position(names, nullif(variable, ''))), 0) AS field_no",
         )
 
-    def records(self, rec_type: str, *keep: str) -> DataFrame:
+    def records(self, rec_type: str, *keep: str, mark_damage: bool = False) -> DataFrame:
         """The wanted variables of one record type from all waves, one row per line with content.
 
-        ``keep`` adds expressions over the line's own columns and ``is_damaged``.
+        ``keep`` adds expressions over the line's own columns and, with ``mark_damage``, over ``is_damaged``.
         """
         if not self.variables[rec_type]:
             raise ValueError(f"The dictionaries name no variable of record type {rec_type}")
-        return self._parse(self._files_of(rec_type), self.variables[rec_type], *keep)
+        return self._parse(self._files_of(rec_type), self.variables[rec_type], *keep, mark_damage=mark_damage)
 
     def stored_records(self, record_type: RecordType, *keep: str) -> DataFrame:
         """``records`` with the columns and types of the stored table."""
@@ -135,9 +135,11 @@ class RawWaves:
             raise FileNotFoundError(f"The manifest lists no file of type {rec_type} for {year}")
         return file, header[0]
 
-    def _parse(self, files: DataFrame, variables: Sequence[Variable], *keep: str) -> DataFrame:
+    def _parse(
+        self, files: DataFrame, variables: Sequence[Variable], *keep: str, mark_damage: bool = False
+    ) -> DataFrame:
         layouts = with_positions(files, variables).select(*FILE_KEY, "n_fields", "positions")
-        parsed = parse_lines(_listed_lines(self.lines, layouts), variables)
+        parsed = parse_lines(_listed_lines(self.lines, layouts), variables, mark_damage)
         return parsed.selectExpr(*(identifier(variable.column) for variable in variables), *keep)
 
 

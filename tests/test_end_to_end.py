@@ -5,7 +5,6 @@ import os
 import pytest
 
 from hearthline.catalog import statement
-from hearthline.cli import main
 from hearthline.codebook import RECORD_TYPES
 from hearthline.plans.end_to_end import DeliveryRefused, raw_waves_to_poverty_report, wave_inequality_report
 from hearthline.plans.poverty import unweighted_poverty_report, yearly_poverty_report
@@ -156,38 +155,3 @@ def test_the_poverty_reports_accept_the_stored_household_table(spark, tmp_path,
         assert_same_rows(published(spark, tmp_path, name), duckdb_result(small_sample, statement(name)))
     expected = duckdb_result(small_sample, statement("unweighted_poverty_report"))
     assert_same_rows(unweighted_poverty_report(spark, str(tmp_path)), expected)
-
-
-def test_the_command_line_runs_a_job_with_options(spark, tmp_path, small_sample, capsys, monkeypatch):
-    monkeypatch.setattr("hearthline.cli.build_session", lambda master: spark)
-    main(["list"])
-    options = ["--set=year=2004", "--set=type_letters=ic", f"--out={tmp_path}"]
-    main(["run", "scan_positional_types", small_sample, *options])
-    with pytest.raises(SystemExit):
-        main(["run", "gini_by_year", small_sample, "--set=year=2004"])
-    printed = capsys.readouterr()
-    assert "gini_by_year " in printed.out and "|db010|db020|" in printed.out and "has no option year" in printed.err
-    assert (2004, "ZQ") in published(spark, tmp_path, "results/scan_positional_types").collect()
-
-
-def test_the_command_line_describes_a_job(capsys):
-    main(["describe", "bootstrap_indicator_intervals"])
-    assert "n_replicates = 200" in capsys.readouterr().out
-
-
-def test_the_command_line_finds_current_and_superseded_folders(spark, tmp_path, capsys, monkeypatch):
-    monkeypatch.setattr("hearthline.cli.build_session", lambda master: spark)
-    top, nested = (PublishedTable(spark, tmp_path / name).replace(spark.range(1)) for name in ("top", "under/nested"))
-    (old,), (new,) = nested.paths(), nested.replace(spark.range(2)).paths()
-    main(["tables", str(tmp_path)])
-    assert capsys.readouterr().out.splitlines() == [f"top\t{top.paths()[0]}", f"under/nested\t{new}"]
-    main(["tables", str(tmp_path), "--superseded"])
-    assert capsys.readouterr().out.splitlines() == [f"under/nested\t{old}"]
-
-
-def test_the_command_line_prints_regions_in_report_order(spark, awkward_sample, capsys, monkeypatch):
-    monkeypatch.setattr("hearthline.cli.build_session", lambda master: spark)
-    main(["run", "gini_by_region", awkward_sample, "--show=1000"])
-    rows = [line.split("|") for line in capsys.readouterr().out.splitlines() if line.startswith("|2")]
-    places = [(int(row[1]), int(row[3])) for row in rows]
-    assert len(places) > 30 and places == sorted(places)

@@ -82,3 +82,10 @@ def test_exporting_one_year_again_keeps_the_other_extracts(spark, tmp_path, smal
     before = extracts.paths()
     assert_same_rows(export_yearly_extracts(spark, small_sample, tmp_path, [2009]).select("survey_year"), [(2009,)])
     assert [path in before for path in extracts.paths()] == [True, False]
+
+
+@pytest.mark.parametrize(("expected_rows", "n_files"), [(30, 1), (10**9, 3)])
+def test_a_year_is_gathered_into_one_file_only_while_the_table_is_small(spark, tmp_path, expected_rows, n_files):
+    rows = spark.range(30, numPartitions=3).selectExpr("2020 AS survey_year", "id")
+    assert_same_rows(YearlyExtracts(spark, tmp_path, [2020], expected_rows).replace(rows).read(), rows)
+    assert len(list(tmp_path.glob("*/year=2020/*.csv"))) == n_files
