@@ -6,9 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from hearthline.functions.columns import columns
-from hearthline.operators.linking import attach, pin
-from hearthline.sources.scratch import stage
+from hearthline.functions.columns import columns, partition_by
 
 
 def clustered_shares(
@@ -24,13 +22,18 @@ def clustered_shares(
     cell = list(dict.fromkeys([*by, *strata]))
     totals = {"n_rows": "count(*)", "size": f"sum({weight})", "cases": f"sum({weight} * ({outcome}))"}
     rows = frame.where(f"{weight} > 0 AND ({outcome}) IS NOT NULL")
-    clusters = stage(rows.groupBy(*cell, cluster).agg(*columns(totals)))
+    # A cluster has a row for each domain that it reaches into. Marking one of them counts it once.
+    place = f"row_number() OVER ({partition_by([*strata, cluster])} ORDER BY {', '.join([*by, cluster])})"
+    clusters = rows.groupBy(*cell, cluster).agg(*columns(totals)).selectExpr("*", f"int({place} = 1) AS marked")
 
-    sums = {name: f"sum({name})" for name in totals}
+    sums = {name: f"sum({name})" for name in (*totals, "marked")}
     moments = {"cases_sq": "sum(cases * cases)", "mixed": "sum(cases * size)", "size_sq": "sum(size * size)"}
-    cells = pin(clusters.groupBy(*cell).agg(*columns(sums | moments | {"n_clusters": "count(*)"})))
-    drawn = clusters.groupBy(*strata).agg(*columns({"n_drawn": f"count(DISTINCT {cluster})"}))
-    shares = cells.groupBy(*by).agg(*columns({"share": "sum(cases) / sum(size)"}))
+    cells = clusters.groupBy(*cell).agg(*columns(sums | moments | {"n_clusters": "count(*)"}))
+    cells = cells.selectExpr(
+        "*",
+        f"sum(marked) OVER ({partition_by(strata)}) AS n_drawn",
+        f"sum(cases) OVER ({partition_by(by)}) / sum(size) OVER ({partition_by(by)}) AS share",
+    )
 
     scatter = "cases_sq - 2 * share * mixed + share * share * size_sq - pow(cases - share * size, 2) / n_drawn"
     squares = f"sum(IF(n_drawn > 1, n_drawn / (n_drawn - 1) * ({scatter}), 0D))"
@@ -41,5 +44,5 @@ def clustered_shares(
         # Clusters that all have the same share leave nothing but rounding, which the root would magnify.
         "se": f"IF({squares} > 1e-14 * sum(cases_sq), sqrt({squares}) / sum(size), 0D)",
     }
-    estimates = attach(attach(cells, shares, by), drawn, strata).groupBy(*by).agg(*columns(summary))
+    estimates = cells.groupBy(*by).agg(*columns(summary))
     return estimates.selectExpr("*", "try_divide(se * se * (n_rows - 1), share * (1 - share)) AS design_effect")

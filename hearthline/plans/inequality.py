@@ -128,6 +128,27 @@ def s80_s20_and_palma(spark: SparkSession, data_dir: str) -> DataFrame:
     return inequality.ratios(inequality.in_deciles(income_sample(read_households(spark, data_dir))))
 
 
+def income_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shares of each wave's income that its poorest 20, 40 and 50% and its richest 20, 10 and 1% receive.
+
+    A household on a boundary is split, so the groups have exactly these sizes. Here ``s80_s20`` and
+    ``palma`` are ratios of the shares, as statistical offices publish them, and are null unless the
+    lower share is positive. Waves whose incomes total 0 or less are left out.
+    """
+    bottoms, tops = {f"bottom_{pct}": pct for pct in (20, 40, 50)}, {f"top_{pct}": 100 - pct for pct in (20, 10, 1)}
+    cuts = {name: pct / 100 for name, pct in (bottoms | tops).items()}
+    sample = income_sample(read_households(spark, data_dir))
+    points = lorenz_ordinates(sample, "inc_cu", "people", list(cuts.values()), [YEAR]).where("total_income > 0")
+    below = {name: f"max(IF(pop_share = {literal(cut)}, inc_share, NULL))" for name, cut in cuts.items()}
+    shares = points.groupBy(YEAR).agg(*columns(below | {name: f"1 - {below[name]}" for name in tops}))
+
+    def ratio(top: str, bottom: str) -> str:
+        return f"IF({bottom} > {literal(_LORENZ_TOLERANCE)}, {top} / {bottom}, NULL)"
+
+    ratios = {"s80_s20": ratio("top_20", "bottom_20"), "palma": ratio("top_10", "bottom_40")}
+    return shares.selectExpr("*", *named(ratios))
+
+
 def origin_share_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where in the distribution people live, by their head's origin, and what part of each decile they make up."""
     sample = income_sample(read_households(spark, data_dir, with_origin=True), "origin")

@@ -1,11 +1,11 @@
-"""Jobs that measure sampling error, and one that calibrates the weights."""
+"""Jobs that measure sampling error, and that check and calibrate the weights."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.codebook import HOUSEHOLD_KEY, YEAR
-from hearthline.functions.aggregates import strict
+from hearthline.functions.aggregates import share_of_total, strict
 from hearthline.functions.columns import columns, literal, named
 from hearthline.functions.student import NORMAL_95
 from hearthline.harmonise.households import link_households
@@ -105,6 +105,27 @@ def bootstrap_indicator_intervals(
     return errors.selectExpr("*", f"estimate - {margin} AS ci_low", f"estimate + {margin} AS ci_high")
 
 
+def regional_sample_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which regions each wave oversamples, and how much their uneven weights cost in precision.
+
+    ``oversampling`` is the region's share of the sample over its share of all households; far from
+    1, unweighted figures mislead. ``weighting_effect`` is Kish's factor on the variance of a regional
+    mean, and ``heaviest_share`` the part of the region that one household stands for.
+    """
+    regions = read_regions(spark, data_dir)
+    weighted = read_households(spark, data_dir, regions).where("hh_weight > 0")
+    totals = {
+        "n_households": "count(*)",
+        "population": "sum(hh_weight)",
+        "heaviest_share": "max(hh_weight) / sum(hh_weight)",
+        "weighting_effect": "count(*) * sum(hh_weight * hh_weight) / pow(sum(hh_weight), 2)",
+    }
+    sampled, living = (share_of_total(amount, [YEAR]) for amount in ("n_households", "population"))
+    shares = {"sample_share": sampled, "population_share": living, "oversampling": f"{sampled} / {living}"}
+    by_region = regions.labelled(weighted.groupBy(YEAR, "region_no").agg(*columns(totals)))
+    return by_region.selectExpr(YEAR, "region", "n_households", *named(shares), "heaviest_share", "weighting_effect")
+
+
 def raked_weights(spark: SparkSession, data_dir: str, sweeps: int = 10) -> DataFrame:
     """Household weights raked to one mix of region, area and size, so that waves compare like with like.
 
