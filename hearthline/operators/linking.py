@@ -48,6 +48,11 @@ def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(keys) if _is_short(keys) else keys, keys.columns, "left_semi")
 
 
+def exclude(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that ``restrict`` leaves out."""
+    return rows.join(F.broadcast(keys) if _is_short(keys) else keys, keys.columns, "left_anti")
+
+
 def pick(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Like ``restrict``, with one row per key. Either side may hold copies, which merge before the shuffle."""
     if _is_short(keys):

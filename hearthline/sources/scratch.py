@@ -5,13 +5,14 @@ from __future__ import annotations
 import tempfile
 import uuid
 from functools import lru_cache
-from weakref import WeakSet
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.sources.files import Folder
 
-_STAGED: WeakSet[DataFrame] = WeakSet()
+# The scans that ``stage`` returned, with the folders that it made for them.
+_STAGED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -31,10 +32,17 @@ def stage(frame: DataFrame) -> DataFrame:
     path = scratch_path(spark, "staged")
     frame.write.parquet(path)
     scan = spark.read.schema(frame.schema).parquet(path)
-    _STAGED.add(scan)
+    _STAGED[scan] = path
     return scan
 
 
+def unstage(scan: DataFrame) -> None:
+    """Free the folder that ``stage`` made for ``scan``, once nothing will read it again."""
+    spark = scan.sparkSession
+    made = spark._jvm.org.apache.hadoop.fs.Path(_STAGED.pop(scan))
+    made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+
+
 @lru_cache(maxsize=16)
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
