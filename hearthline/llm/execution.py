@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from itertools import groupby
 
 import numpy as np
@@ -17,14 +18,27 @@ from hearthline.sources.scratch import stage
 # Kernels need some tens of bytes of working memory for each byte of text, so they get it in slices of this size.
 SLICE_BYTES = 1 << 20
 
+_BULK_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+    # A reader holds up to a whole row group, and one row may have megabytes.
+    "parquet.block.size": str(16 << 20),
+    "parquet.page.size.row.check.min": "1",
+}
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, tables are written compactly and Spark frees their shuffle files as soon as they are."""
+    return default_settings(spark, _BULK_SETTINGS)
+
+
 def settle(frame: DataFrame) -> DataFrame:
-    """Like ``stage``, for a result whose shuffles are as large as the corpus: Spark frees them once it is written."""
-    with default_settings(frame.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    """``stage`` for a step that moves as much as the corpus holds."""
+    with in_bulk(frame.sparkSession):
         return stage(frame)
 
 
@@ -40,10 +54,12 @@ def lengths(values: pa.Array) -> np.ndarray:
     return measure(values).fill_null(0).to_numpy().astype(np.int64)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches whose column ``text`` holds about ``limit`` bytes."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES, row_bytes: int = 0
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches with about ``limit`` bytes of ``text``. Each row counts ``row_bytes`` more."""
     for batch in batches:
-        for rows in slices(lengths(batch["text"]), limit):
+        for rows in slices(lengths(batch["text"]) + row_bytes, limit):
             yield batch[rows]
 
 

@@ -13,7 +13,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def text_or_empty() -> Column:
-    return F.coalesce(F.col("text"), F.lit(""))
+    """The column ``text``, with null as the empty text and any broken UTF-8 as U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(F.col("text"), F.lit("")))
 
 
 def words_of(text: Column) -> Column:

@@ -2,11 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.llm import mixing, quality, sharding
+from hearthline.llm import (
+    language_model,
+    mixing,
+    near_duplicates,
+    quality,
+    secret_scan,
+    sharding,
+    subwords,
+    toxicity,
+    training_order,
+)
+from hearthline.llm.byte_bpe import ByteBpe
 from hearthline.llm.expressions import text_or_empty
+from hearthline.llm.piece_lattice import PieceModel
+from hearthline.sources.scratch import scratch_path
 from hearthline.sources.tables import read_table, spread
 
 
@@ -48,3 +61,76 @@ def standard_mixture(documents: DataFrame) -> mixing.Mixture:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the standard mixture takes from each document, beside its source's size and target."""
     return standard_mixture(read_documents(spark, data_dir)).repetitions()
+
+
+def training_shards(
+    spark: SparkSession, data_dir: str, out: str | None = None, key: str = "epoch 0", tokenizer: str | None = None
+) -> DataFrame:
+    """Write the corpus as shuffled token sequences in fixed-stride shards, and return their index."""
+    folder = f"{out}/token_shards" if out else scratch_path(spark, "token-shards")
+    return training_order.materialise(read_table(spark, data_dir, "documents"), folder, key, ByteBpe(tokenizer))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Each document's class of exact and near copies, by the weighted overlap of five-word shingles."""
+    return near_duplicates.duplicate_classes(read_documents(spark, data_dir), threshold)
+
+
+def sampled_pieces(spark: SparkSession, data_dir: str, seed: int = 0, tokenizer: str | None = None) -> DataFrame:
+    """A sampled SentencePiece segmentation of each document, and whether it decodes to the same text."""
+    encoded = subwords.encode(read_documents(spark, data_dir), PieceModel(tokenizer), seed=seed)
+    return encoded.select("doc_id", "piece_ids", "n_pieces", "lossless")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log-probability under a trigram model of six sevenths of the corpus, beside a unigram model's."""
+    model, corpus = language_model.train(read_documents(spark, data_dir), is_training=_fold(7) != 2)
+    return language_model.score(corpus, model).select(
+        "doc_id",
+        (~F.col("is_training")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.n_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
+def labelled_toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """Learn from the documents that ``labels`` marks toxic. The other labels only tell how common those are."""
+    is_toxic = F.col("toxic") == 1
+    prior = labels.agg(F.avg(is_toxic.cast("int"))).first()[0]
+    return toxicity.fit_toxicity(documents, labels.where(is_toxic), prior or 0.0)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learnt without the labels of a fifth of them, which are held out for measuring it."""
+    documents, is_held_out = read_documents(spark, data_dir), _fold(5) == 0
+    model = labelled_toxicity_model(documents, read_table(spark, data_dir, "labels").where(~is_held_out))
+    score = F.col("toxicity")
+    return model.score(documents).select(
+        "doc_id", is_held_out.alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places of each document's secrets, never their values, with counts and a digest of those of fixed shape."""
+    documents = read_documents(spark, data_dir)
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    return secret_scan.scan(documents, secret_scan.corpus_guesser(documents)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.SHAPES),
+        F.sha2(listed(of_kind(*secret_scan.SHAPES)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def _fold(folds: int) -> Column:
+    """A split by id that any other tool can repeat."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
