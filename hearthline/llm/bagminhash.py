@@ -45,7 +45,9 @@ def shingle_bags(texts: pa.Array, width: int) -> Bags:
     """Each text's lower-cased runs of ``width`` words, hashed and counted. A shorter text, even empty, is one run."""
     words = split_words(pc.utf8_lower(texts))
     spaced = np.zeros(len(words.codes) + width * (len(texts) + 1), np.uint64)
-    spaced[np.arange(len(words.codes)) + width * owners(words.counts)] = StringHasher(words.vocabulary).whole()[words.codes]
+    spaced[
+        np.arange(len(words.codes)) + width * owners(words.counts)
+    ] = StringHasher(words.vocabulary).whole()[words.codes]
     windows = spaced[:-width]
     for place in range(1, width):
         windows = windows * GOLDEN + spaced[place : place - width]
@@ -109,7 +111,9 @@ def _first_points(elements: np.ndarray, weights: np.ndarray, horizons: np.ndarra
     return [np.concatenate(column) for column in zip(*levels)]
 
 
-def _scatter_points(earliest: np.ndarray, bag: np.ndarray, seed: np.ndarray, time: np.ndarray, horizons: np.ndarray) -> None:
+def _scatter_points(
+    earliest: np.ndarray, bag: np.ndarray, seed: np.ndarray, time: np.ndarray, horizons: np.ndarray
+) -> None:
     """Run each level's process from its first point to the horizon, in bursts of 1, 2, 4 and more points."""
     size, burst = earliest.shape[1], 1
     while len(bag):

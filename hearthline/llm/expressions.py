@@ -45,7 +45,9 @@ def range_of(key: Column, bounds: Sequence[int] | Sequence[str], key_type: str)
     table = constant_array(bounds, key_type)
     steps = constant_array([1 << power for power in reversed(range(len(bounds).bit_length()))], "int")
     return F.aggregate(
-        steps, F.lit(0), lambda found, step: F.when(F.get(table, found + step - 1) <= key, found + step).otherwise(found)
+        steps, F.lit(0), lambda found, step: F.when(
+            F.get(table, found + step - 1) <= key, found + step
+        ).otherwise(found)
     )
 
 

@@ -113,7 +113,9 @@ class LanguageModel:
         save_arrays(self.file_of(shard), arrays)
 
 
-def train(documents: DataFrame, is_training: Column | None = None, out: str | None = None) -> tuple[LanguageModel, Corpus]:
+def train(
+    documents: DataFrame, is_training: Column | None = None, out: str | None = None
+) -> tuple[LanguageModel, Corpus]:
     """Learn from the rows where ``is_training`` is true, by default all; a repeated row counts each time.
 
     The model is stored in ``out``, which must be new, or else in the scratch folder. All documents are returned as a
@@ -144,7 +146,9 @@ def train(documents: DataFrame, is_training: Column | None = None, out: str | No
         without_trigrams = spark.range(model.n_shards).join(built, "id", "left_anti")
         without_trigrams.foreach(lambda row: model.store_shard(row.id, np.zeros((4, 0), np.int64), frequent))
     numbers = np.array([vocabulary.n_shards, vocabulary.end_id, model.n_shards])
-    save_arrays(f"{folder.uri}/model", {"numbers": numbers, "first_ids": vocabulary.first_ids, "counts": vocabulary.counts})
+    save_arrays(
+        f"{folder.uri}/model", {"numbers": numbers, "first_ids": vocabulary.first_ids, "counts": vocabulary.counts}
+    )
     return model, corpus
 
 
@@ -162,7 +166,9 @@ def score(documents: DataFrame | Corpus, model: LanguageModel) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for chunk in rows_of(batches):
             w, v, u = _trigrams(unpack(chunk["tokens"])[0], end)
-            yield np.stack((model.shard_of(w, v, u), w, v, u, np.full_like(w, chunk["chunk"]), owners(chunk["n_tokens"])))
+            yield np.stack(
+                (model.shard_of(w, v, u), w, v, u, np.full_like(w, chunk["chunk"]), owners(chunk["n_tokens"]))
+            )
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for shard, portions in receive(batches):

@@ -113,7 +113,9 @@ def _sign(texts: DataFrame, shingle_words: int, width: int) -> DataFrame:
 
 def _leaders(members: DataFrame) -> DataFrame:
     """Each bag with its leader as ``other_id``. An original meets its edited copies more often than they meet."""
-    standing = members.groupBy("doc_id").agg(F.sum("count").alias("meetings"), F.collect_list("bucket").alias("buckets"))
+    standing = members.groupBy("doc_id").agg(
+        F.sum("count").alias("meetings"), F.collect_list("bucket").alias("buckets")
+    )
     ranked = standing.select("doc_id", "meetings", F.explode("buckets").alias("bucket"))
     best = ranked.groupBy("bucket").agg(F.max(F.struct("meetings", "doc_id")).alias("best"))
     chosen = members.join(best, "bucket").groupBy("doc_id").agg(F.max("best")["doc_id"].alias("other_id"))
@@ -168,5 +170,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float, shingle_word
                 similarities = np.fromiter(map(bags.similarity, *both.indices.to_numpy().reshape(2, -1)), float)
                 yield batch[rows].select(["doc_id", "other_id"]).filter(similarities >= threshold)
 
-    with_texts = pairs.join(texts, "doc_id").join(texts.selectExpr("doc_id AS other_id", "text AS other_text"), "other_id")
+    with_texts = pairs.join(texts, "doc_id").join(
+        texts.selectExpr("doc_id AS other_id", "text AS other_text"), "other_id"
+    )
     return with_texts.mapInArrow(verify, "doc_id bigint, other_id bigint")

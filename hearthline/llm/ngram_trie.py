@@ -36,7 +36,9 @@ class Level(NamedTuple):
 
     @classmethod
     def from_arrays(cls, name: str, arrays: Mapping[str, np.ndarray]) -> Level:
-        return cls(*(EliasFano(*(arrays[f"{name}.{side}.{part}"] for part in EliasFano._fields)) for side in cls._fields))
+        return cls(
+            *(EliasFano(*(arrays[f"{name}.{side}.{part}"] for part in EliasFano._fields)) for side in cls._fields)
+        )
 
     def to_arrays(self, name: str) -> dict[str, np.ndarray]:
         sides = self._asdict().items()

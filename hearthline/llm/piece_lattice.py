@@ -1,7 +1,8 @@
 """Sampled segmentations over a SentencePiece vocabulary, by forward filtering and backward sampling (Kudo, 2018).
 
 The lattice has a node after every byte and an edge for every piece that fits. Texts are first cut wherever no piece
-could span two bytes, so each distinct segment of a batch is filtered once, and all its occurrences are sampled together.
+could span two bytes, so each distinct segment of a batch is filtered once, and all its occurrences are sampled
+together.
 """
 
 from __future__ import annotations
@@ -99,7 +100,7 @@ class PieceModel:
         return lists(chosen[starts], np.searchsorted(starts, offsets))
 
     def decode(self, ids: pa.Array) -> pa.Array:
-        """The UTF-8 bytes that each list of ids spells. Null and control ids spell nothing; unknown ids are an error."""
+        """The UTF-8 bytes that each list of ids spells. Null and control ids spell nothing; unknown ids fail."""
         data, piece_offsets = bytes_of(self.spellings.take(ids.flatten()).fill_null(b""))
         spelled = binaries(data, piece_offsets[offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())])
         return pc.if_else(pc.starts_with(spelled, " "), pc.binary_replace_slice(spelled, 0, 1, ""), spelled)
@@ -108,7 +109,9 @@ class PieceModel:
         data, offsets = bytes_of(segments)
         depths = places(np.diff(offsets))
         node_after = np.empty(len(data), np.int64)
-        node_after[np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")] = np.arange(len(data))
+        node_after[
+            np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
+        ] = np.arange(len(data))
 
         matches = self._matches(data, np.append(depths > 0, False))
         targets = [node_after[starts + size - 1] for size, starts, _ in matches]
@@ -122,7 +125,7 @@ class PieceModel:
         return _Lattice(node_after[offsets[1:] - 1], offsets_of(np.bincount(depths)), first_edges, pieces, sources)
 
     def _matches(self, data: np.ndarray, continues: np.ndarray) -> list[tuple[int, np.ndarray, np.ndarray]]:
-        """For each size, longest first, where pieces start and which; then the bytes of characters that are no piece."""
+        """For each size, longest first, where pieces start and which; then the bytes of unknown characters."""
         begins_character = np.append(data & 0xC0 != 0x80, True)
         character = np.cumsum(begins_character)
         is_known = np.zeros(character[-1] + 1, bool)

@@ -30,8 +30,9 @@ def risk_slopes(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> t
     """How the risk, under the sigmoid loss, changes with each positive and each unlabelled example's margin.
 
     Unlabelled examples are positive with probability ``prior``. So the loss on the negatives among them is estimated as
-    the loss of calling them all negative, less ``prior`` times that of calling the positives negative. A true loss can't
-    be below zero. When the estimate is, the model has learnt its positives by heart, and the step undoes that instead.
+    the loss of calling them all negative, less ``prior`` times that of calling the positives negative. A true loss
+    can't be below zero. When the estimate is, the model has learnt its positives by heart, and the step undoes that
+    instead.
     """
     p, u = sigmoid(positive), sigmoid(unlabelled)
     positive_slopes, unlabelled_slopes = prior * p * (1 - p) / len(p), u * (1 - u) / len(u)
@@ -41,7 +42,12 @@ def risk_slopes(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> t
 
 
 def fit(
-    positive: SparseRows, unlabelled: SparseRows, prior: float, penalties: np.ndarray, steps: int = 600, rate: float = 30.0
+    positive: SparseRows,
+    unlabelled: SparseRows,
+    prior: float,
+    penalties: np.ndarray,
+    steps: int = 600,
+    rate: float = 30.0,
 ) -> tuple[np.ndarray, float]:
     """Weights and a bias that minimise the risk plus ``penalties * weights**2 / 2``, by gradient descent.
 
@@ -49,8 +55,12 @@ def fit(
     """
     weights, bias = np.zeros(len(penalties)), float(np.log(prior / (1 - prior)))
     for _ in range(steps):
-        on_positive, on_unlabelled = risk_slopes(positive.times(weights) + bias, unlabelled.times(weights) + bias, prior)
-        gradient = positive.transposed_times(on_positive, len(weights)) + unlabelled.transposed_times(on_unlabelled, len(weights))
+        on_positive, on_unlabelled = risk_slopes(
+            positive.times(weights) + bias, unlabelled.times(weights) + bias, prior
+        )
+        gradient = positive.transposed_times(on_positive, len(weights)) + unlabelled.transposed_times(
+            on_unlabelled, len(weights)
+        )
         weights = np.maximum(weights - rate * gradient, 0) / (1 + rate * penalties)
         bias -= 0.1 * rate * (on_positive.sum() + on_unlabelled.sum())
     return weights, bias

@@ -88,7 +88,9 @@ class Cascade:
         sample = documents.select(text_or_empty().alias("text")).sample(fraction=share, seed=0)
         steps = self._steps(self.rules)
         for name in steps:
-            sample = sample.select("*", clock.alias(f"_{name}_0"), self._column(name).alias(name), clock.alias(f"_{name}_1"))
+            sample = sample.select(
+                "*", clock.alias(f"_{name}_0"), self._column(name).alias(name), clock.alias(f"_{name}_1")
+            )
         broken = F.array_compact(F.array(*(F.when(F.col(name), name) for name in self.rules)))
         spent = (F.sum(F.col(f"_{name}_1") - F.col(f"_{name}_0")).alias(name) for name in steps)
         rows = sample.groupBy(broken.alias("_broken")).agg(F.count("*").alias("_texts"), *spent).collect()

@@ -70,7 +70,10 @@ def pack(records: np.ndarray, compressor: zstandard.ZstdCompressor | None = None
     parts = [stream.compress(np.array([*records.shape, *lows, *widths], "<i8").tobytes())]
     for field, width in zip(distances, widths):
         for byte in range(width):
-            parts += [stream.compress(field.view(np.uint8)[byte::8].copy()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+            parts += [
+                stream.compress(field.view(np.uint8)[byte::8].copy()),
+                stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK),
+            ]
     return b"".join([*parts, stream.flush()])
 
 

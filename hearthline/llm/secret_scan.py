@@ -36,7 +36,9 @@ _CONTEXTS = (
     r"://[^\s:/@]+:([^\s/@]+)@",
 )
 # Values that point to a secret without being one: variables, templates, masks, calls and look-ups.
-_REFERENCE = re.compile(r"\$\{|\$\(|\$[A-Z_]+$|%\w+%$|\{.*\}$|\{\{|<.*>$|\[.*\]$|[A-Za-z_][\w.]*[(\[](?:[\w.]*[)\]])?$", re.ASCII)
+_REFERENCE = re.compile(
+    r"\$\{|\$\(|\$[A-Z_]+$|%\w+%$|\{.*\}$|\{\{|<.*>$|\[.*\]$|[A-Za-z_][\w.]*[(\[](?:[\w.]*[)\]])?$", re.ASCII
+)
 # Every span needs one of these, so one linear scan of a batch rules out most texts.
 _SIGNS = rf"(?i:{_NAME}|authorization)|AKIA|[0-9a-f]{{32}}|://[^/@]+@"
 
@@ -101,7 +103,7 @@ def scan(documents: DataFrame, guesser: Guesser, min_bits: float = MIN_BITS) ->
 
 
 def redact(documents: DataFrame, guesser: Guesser, min_bits: float = MIN_BITS) -> DataFrame:
-    """Replace what ``scan`` finds with ``MASK``, once for spans that overlap. Other texts, null too, stay as they are."""
+    """Replace what ``scan`` finds with ``MASK``, once for spans that overlap. Other texts, null too, are unchanged."""
 
     def kernel(texts: pa.Array) -> pa.Array:
         masked = [None] * len(texts)

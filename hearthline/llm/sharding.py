@@ -43,7 +43,9 @@ def document_bytes() -> Column:
     return F.octet_length(text_or_empty()).cast("long") + 1
 
 
-def shard_by_bytes(documents: DataFrame, shards: int, tolerance: float = 0.002, order: Column | None = None) -> DataFrame:
+def shard_by_bytes(
+    documents: DataFrame, shards: int, tolerance: float = 0.002, order: Column | None = None
+) -> DataFrame:
     """Add ``size`` (see ``document_bytes``), ``shard`` and ``slot``, which counts from 0 within each shard.
 
     Shards are consecutive ranges of ``order``, a whole number that is by default a hash of the text; null sorts as
@@ -85,7 +87,9 @@ def _digits(number: Column) -> Column:
     return F.lpad(F.hex(F.coalesce(number.cast("long"), lowest).bitwiseXOR(lowest)), _ORDER_DIGITS, "0")
 
 
-def _find_splitters(keys: DataFrame, shards: int, pieces: int, tolerance: float) -> tuple[list[Splitter], list[Splitter]]:
+def _find_splitters(
+    keys: DataFrame, shards: int, pieces: int, tolerance: float
+) -> tuple[list[Splitter], list[Splitter]]:
     """The boundaries between shards, in order, and rougher ones that cut each shard into ``pieces``."""
     n_rows, total, largest = keys.agg(F.count("*"), F.sum("size"), F.max("size")).first()
     if not n_rows:

@@ -30,7 +30,9 @@ def open_file(uri: str) -> pa.NativeFile:
 
 
 def save_arrays(uri: str, arrays: Mapping[str, np.ndarray]) -> None:
-    row = pa.record_batch({name: pa.LargeListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()})
+    row = pa.record_batch(
+        {name: pa.LargeListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()}
+    )
     with create_file(uri) as stream, pa.ipc.new_file(stream, row.schema) as writer:
         writer.write_batch(row)
 

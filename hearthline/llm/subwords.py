@@ -20,8 +20,8 @@ def encode(
     """Add ``piece_ids``, ``n_pieces`` and ``lossless``, which confirms that decoding the ids gives the text back.
 
     The segmentation is drawn from all possible ones: evenly with an ``alpha`` of 0, and ever nearer the likeliest as it
-    grows. The draw is seeded by ``seed`` and the columns ``key``, so it is the same on any rerun, retry or partitioning.
-    Rows with the same text and key, null included, get the same ids. A null or empty text has no pieces.
+    grows. The draw is seeded by ``seed`` and the columns ``key``, so it is the same on any rerun, retry or
+    partitioning. Rows with the same text and key, null included, get the same ids. A null or empty text has no pieces.
     """
 
     def sample(texts: pa.Array, seeds: pa.Array) -> pa.Array:

@@ -15,7 +15,6 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -86,7 +85,9 @@ def materialise(
     sequences = _numbered(packed)
     n_sequences, checksum = sequences.agg(F.count("*"), F.bit_xor(F.xxhash64("index", "crc32", "doc_ids"))).first()
     content = hashlib.sha256(tokenizer.rank_file + str(checksum).encode()).hexdigest()
-    layout = Layout(n_sequences, sequence_length, sequences_per_shard, tokenizer.dtype.str, tokenizer.end_id, key, content)
+    layout = Layout(
+        n_sequences, sequence_length, sequences_per_shard, tokenizer.dtype.str, tokenizer.end_id, key, content
+    )
 
     folder = Folder(spark, out)
     _record(folder, "_plan.json", asdict(layout) | {"passes": passes})
@@ -144,7 +145,9 @@ def _pack(documents: DataFrame, tokenizer: ByteBpe, length: int) -> DataFrame:
             for _, group in runs(rows, "group"):
                 for columns in _cut_into_sequences(group, tokenizer, length):
                     n = len(columns["tokens"])
-                    yield pa.record_batch({"part": np.full(n, part, np.int32), "place": np.arange(done, done + n), **columns})
+                    yield pa.record_batch(
+                        {"part": np.full(n, part, np.int32), "place": np.arange(done, done + n), **columns}
+                    )
                     done += n
 
     return (
@@ -158,7 +161,9 @@ def _pack(documents: DataFrame, tokenizer: ByteBpe, length: int) -> DataFrame:
     )
 
 
-def _cut_into_sequences(group: Iterable[pa.RecordBatch], tokenizer: ByteBpe, length: int) -> Iterator[dict[str, pa.Array]]:
+def _cut_into_sequences(
+    group: Iterable[pa.RecordBatch], tokenizer: ByteBpe, length: int
+) -> Iterator[dict[str, pa.Array]]:
     tokens, ends, doc_ids = np.zeros(0, tokenizer.dtype), np.zeros(0, np.int64), pa.array([], pa.int64())
 
     def sequences(n_tokens: int) -> dict[str, pa.Array]:
@@ -170,7 +175,9 @@ def _cut_into_sequences(group: Iterable[pa.RecordBatch], tokenizer: ByteBpe, len
         return {
             "n_tokens": pa.array(stops - starts, pa.int32()),
             "crc32": pa.array(map(zlib.crc32, padded.reshape(-1, length)), pa.int64()),
-            "doc_ids": lists(doc_ids.take(np.repeat(first, n_documents) + places(n_documents)), offsets_of(n_documents)),
+            "doc_ids": lists(
+                doc_ids.take(np.repeat(first, n_documents) + places(n_documents)), offsets_of(n_documents)
+            ),
             "tokens": binaries(padded, np.arange(len(starts) + 1) * length * padded.itemsize).cast(pa.binary()),
         }
 

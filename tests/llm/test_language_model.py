@@ -99,12 +99,16 @@ def test_scores_equal_those_of_plain_counts(frame, cluster, monkeypatch, tmp_pat
     model, corpus = language_model.train(documents, F.col("score"), str(tmp_path))
     assert (model.n_shards > 5 and model.vocabulary.n_shards > 5) == in_many_shards
     plain = PlainModel(text for _, text, trains in rows if trains)
-    expected = [(doc_id, bool(trains), *plain.row(text)) for doc_id, text, trains in sorted(rows, key=lambda row: row[0] or 0)]
+    expected = [
+        (doc_id, bool(trains), *plain.row(text)) for doc_id, text, trains in sorted(rows, key=lambda row: row[0] or 0)
+    ]
     assert language_model.score(corpus, model).orderBy("doc_id").collect() == expected
 
     known = prose(5, 60)
     others = [known, " ".join(sorted(words_of(known))), "zz " * 60]
-    scored = language_model.score(frame(SCHEMA, list(enumerate(others))), language_model.LanguageModel.load(str(tmp_path)))
+    scored = language_model.score(
+        frame(SCHEMA, list(enumerate(others))), language_model.LanguageModel.load(str(tmp_path))
+    )
     found = scored.orderBy("doc_id").collect()
     assert found == [(n, False, *plain.row(text)) for n, text in enumerate(others)]
     assert found[0].score > found[1].score > found[2].score

@@ -27,8 +27,12 @@ def test_weights_cycle_by_code_point_with_null_last(frame):
 
 def test_every_source_comes_within_half_a_document_of_its_target(frame, monkeypatch):
     draw = random.Random(0)
-    rows = [(n, draw.choice(["hot"] * 5 + ["rare", "unweighted", None]), "w " * draw.randint(0, 40)) for n in range(3_000)]
-    documents, weights = frame(SCHEMA, rows), frame(WEIGHTS, [("hot", 2.0), ("rare", 9.0), (None, 1.0), ("absent", 4.0)])
+    rows = [
+        (n, draw.choice(["hot"] * 5 + ["rare", "unweighted", None]), "w " * draw.randint(0, 40)) for n in range(3_000)
+    ]
+    documents, weights = frame(SCHEMA, rows), frame(
+        WEIGHTS, [("hot", 2.0), ("rare", 9.0), (None, 1.0), ("absent", 4.0)]
+    )
     planned = mixing.plan_mixture(documents, weights, budget=1.1, max_epochs=2.5).repetitions().collect()
     assert sorted((row.doc_id, row.size) for row in planned) == [(n, len(words_of(text))) for n, _, text in rows]
     for source in ("hot", "rare", "unweighted", None):
@@ -43,9 +47,16 @@ def test_every_source_comes_within_half_a_document_of_its_target(frame, monkeypa
 
 
 def test_the_mix_repeats_odd_rows_unchanged(frame):
-    rows = [*((n, "a", text) for n, text in enumerate(ODD_TEXTS)), (None, None, "no id"), (50, "b", "x y"), (50, "b", "x y")]
+    rows = [
+        *((n, "a", text) for n, text in enumerate(ODD_TEXTS)),
+        (None, None, "no id"),
+        (50, "b", "x y"),
+        (50, "b", "x y"),
+    ]
     documents = frame(SCHEMA, rows).selectExpr("*", "'mine' AS copies", "1 AS row", "2 AS cutoff")
-    mixture = mixing.plan_mixture(documents, frame(WEIGHTS, [("a", 1.0), ("b", 1.0), (None, 1.0)]), budget=5, max_epochs=2)
+    mixture = mixing.plan_mixture(
+        documents, frame(WEIGHTS, [("a", 1.0), ("b", 1.0), (None, 1.0)]), budget=5, max_epochs=2
+    )
     assert Counter(mixture.apply(documents).collect()) == Counter(documents.collect() * 2)
 
 

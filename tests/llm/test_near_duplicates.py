@@ -31,7 +31,14 @@ def plain_components(nodes, links):
 
 @pytest.mark.parametrize(
     "one, other",
-    [([1], [2]), ([5], [7]), ([1000], [900]), ([3, 20, 0], [30, 7, 1]), ([1] * 40 + [0] * 10, [0] * 10 + [1] * 40), ([6, 0], [0, 6])],
+    [
+        ([1], [2]),
+        ([5], [7]),
+        ([1000], [900]),
+        ([3, 20, 0], [30, 7, 1]),
+        ([1] * 40 + [0] * 10, [0] * 10 + [1] * 40),
+        ([6, 0], [0, 6]),
+    ],
 )
 def test_signatures_agree_as_often_as_bags_overlap(one, other):
     trials, weights = 200, np.array([one, other])
@@ -57,7 +64,15 @@ def test_bags_equal_plain_ones_and_signatures_ignore_their_batch():
 
 def test_components_of_a_chain_a_hub_and_a_ring(frame):
     order = np.random.default_rng(0).permutation(60).tolist()
-    links = [*zip(order, order[1:]), *((999, n) for n in range(100, 300)), (-1, -2), (-2, -3), (-3, -1), (-1, -2), (7000, 7000)]
+    links = [
+        *zip(order, order[1:]),
+        *((999, n) for n in range(100, 300)),
+        (-1, -2),
+        (-2, -3),
+        (-3, -1),
+        (-1, -2),
+        (7000, 7000),
+    ]
     expected = plain_components({node for link in links for node in link}, links)
     found = connected_components(frame("doc_id bigint, other_id bigint", links)).collect()
     assert sorted(found) == sorted((node, root) for node, root in expected.items() if node != root)

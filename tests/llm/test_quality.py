@@ -25,7 +25,9 @@ def plain_counts(text):
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
     covered = {place + step for place, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
-    return len(words), len("".join(words)), len(re.findall("[#*$%&|<>]", text or "")), len(lines) - len({*lines}), len(covered)
+    return len(words), len("".join(words)), len(
+        re.findall("[#*$%&|<>]", text or "")
+    ), len(lines) - len({*lines}), len(covered)
 
 
 def test_measures_equal_plain_counts(frame):
@@ -45,8 +47,13 @@ def test_each_rule_rejects_its_junk_and_clean_texts_stay(frame):
 
 
 def test_rules_are_ordered_by_new_rejections_per_cost():
-    cascade = Cascade({"slow": lambda parsed: None, "twin": lambda text: None, "quick": lambda text: None}, {"parsed": lambda text: None})
-    profile = Profile({frozenset({"quick", "twin"}): 10, frozenset({"slow"}): 30}, {"parsed": 100, "slow": 1, "twin": 3, "quick": 2})
+    cascade = Cascade(
+        {"slow": lambda parsed: None, "twin": lambda text: None, "quick": lambda text: None},
+        {"parsed": lambda text: None},
+    )
+    profile = Profile(
+        {frozenset({"quick", "twin"}): 10, frozenset({"slow"}): 30}, {"parsed": 100, "slow": 1, "twin": 3, "quick": 2}
+    )
     assert list(cascade.ordered(profile).rules) == ["quick", "slow", "twin"]
     assert list(cascade.ordered(profile, free=["parsed"]).rules) == ["slow", "quick", "twin"]
 

@@ -36,7 +36,11 @@ def test_habits_are_recognised(parts):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from(["horse", "Key", "2019", "0101", "asdf", "aa", "ab", "_", "7", "Q", "é"]), max_size=6).map("".join))
+@given(
+    st.lists(
+        st.sampled_from(["horse", "Key", "2019", "0101", "asdf", "aa", "ab", "_", "7", "Q", "é"]), max_size=6
+    ).map("".join)
+)
 def test_no_cut_is_cheaper_than_the_one_found(value):
     matches = list(GUESSER.matches(value))
 

@@ -28,7 +28,9 @@ def by_shard(result):
 def test_shards_are_balanced_and_slots_are_gapless(frame, corpus):
     rows = CORPORA[corpus]
     shards = by_shard(shard_by_bytes(frame(SCHEMA, rows), 3, tolerance=0.001))
-    assert sorted(((row.doc_id, row.text) for shard in shards.values() for row in shard), key=repr) == sorted(rows, key=repr)
+    assert sorted(
+        ((row.doc_id, row.text) for shard in shards.values() for row in shard), key=repr
+    ) == sorted(rows, key=repr)
     sizes = [len((text or "").encode()) + 1 for _, text in rows]
     for number in range(3):
         assert [row.slot for row in shards[number]] == list(range(len(shards[number])))

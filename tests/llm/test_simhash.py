@@ -45,7 +45,9 @@ def test_block_tables_find_exactly_the_fingerprints_within_the_radius(frame, mon
     monkeypatch.setattr(simhash, "_TILE", 8)
     draw = random.Random(radius)
     centres = [0, *(draw.getrandbits(64) for _ in range(4))]
-    values = [draw.choice(centres) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(0, 4))) for _ in range(400)]
+    values = [
+        draw.choice(centres) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(0, 4))) for _ in range(400)
+    ]
     prints = frame("doc_id bigint, fingerprint bigint", [*enumerate(map(signed, values)), (-1, None)])
 
     near = [[n for n, other in enumerate(values) if (value ^ other).bit_count() <= radius] for value in values]

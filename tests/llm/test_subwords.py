@@ -44,7 +44,9 @@ def test_segmentations_are_drawn_with_their_exact_probabilities(model, library,
 @given(st.lists(st.text() | st.text(" ▁\n\rab<0x>漢😀"), min_size=1, max_size=4))
 def test_any_text_decodes_to_itself_whatever_its_batch(model, library, texts):
     ids = model.sample(pa.array(texts), np.arange(len(texts)), 0.2)
-    assert [text.decode() for text in model.decode(ids).to_pylist()] == texts == list(map(library.decode, ids.to_pylist()))
+    assert [
+        text.decode() for text in model.decode(ids).to_pylist()
+    ] == texts == list(map(library.decode, ids.to_pylist()))
     assert model.sample(pa.array(texts[-1:]), np.array([len(texts) - 1]), 0.2)[0] == ids[-1]
 
 
@@ -72,8 +74,8 @@ def test_rows_round_trip_and_draws_follow_the_key(frame, model):
     assert by_id(encoded) != by_id(subwords.encode(documents, model, seed=1))
 
 
-def test_odd_ids_decode(frame, model):
-    rows = frame("piece_ids array<int>", [(None,), ([None, 1],), ([int(model.byte_ids[0xFF])],)])
+def test_odd_ids_decode(spark, model):
+    rows = spark.createDataFrame([(None,), ([None, 1],), ([int(model.byte_ids[0xFF])],)], "piece_ids array<int>")
     assert [row.text for row in subwords.decode(rows, model).collect()] == ["", "", "�"]
 
 

@@ -25,7 +25,9 @@ def corpus(ids):
 @pytest.fixture(scope="module")
 def model(frame):
     confirmed = frame("doc_id bigint", [(n,) for n in [*range(0, 1_500, 30), 0, None, -5]])
-    return fit_toxicity(frame(SCHEMA, [*corpus(range(1_500)), (None, "x"), (-1, None)]), confirmed, 0.1, max_unlabelled=1_000)
+    return fit_toxicity(
+        frame(SCHEMA, [*corpus(range(1_500)), (None, "x"), (-1, None)]), confirmed, 0.1, max_unlabelled=1_000
+    )
 
 
 def test_new_documents_are_judged_right_without_any_clean_label(frame, model):
