@@ -2,9 +2,9 @@
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_DIR OUT
 
-``DATA_DIR`` holds the tables ``documents`` (doc_id, text, lang, source, n_chars) and ``labels`` (doc_id, toxic). A stage
-takes all that the one before it kept, and all but the last return the columns that they were given. An empty table
-passes through every stage as an empty table.
+``DATA_DIR`` holds the tables ``documents`` (doc_id, text, lang, source, n_chars) and ``labels`` (doc_id, toxic). A
+stage takes all that the one before it kept, and all but the last return the columns that they were given. An empty
+table passes through every stage as an empty table.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from hearthline.sources.tables import read_table, spread
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that score 0.5 or more. Null and empty texts stay, and so does all if none is labelled toxic.
+    """Remove the documents that score 0.5 or more. Null and empty texts stay; without toxic labels, all do.
 
     The model is learnt from the folder's own documents and labels, so it is the same for any part of the corpus.
     """
@@ -33,9 +33,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the smallest id, of each group of exact and near copies; null and empty texts are one group.
+    """Keep one row, that of the smallest id, of each group of exact and near copies.
 
-    Rows without an id stay.
+    Null and empty texts are one group. Rows without an id stay.
     """
     return near_duplicates.drop_near_duplicates(docs)
 
@@ -45,7 +45,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     before = f"{unused_prefix(docs)}length"
     masked = secret_scan.redact(docs.withColumn(before, F.length("text")), secret_scan.corpus_guesser(docs))
     length = F.length("text")
-    return masked.withColumn("n_chars", F.when(length != F.col(before), length).otherwise(F.col("n_chars"))).drop(before)
+    return masked.withColumn(
+        "n_chars", F.when(length != F.col(before), length).otherwise(F.col("n_chars"))
+    ).drop(before)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,7 +76,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages in order. Each result is written as Parquet to the shared folder, and the next stage reads that."""
+    """Apply the stages in order. Each result is written as Parquet to the shared folder, for the next to read."""
     docs = read_table(spark, sf_dir, "documents")
     for place, (_, step) in enumerate(STAGES):
         previous, docs = docs, settle(step(spark, spread(docs, "doc_id"), sf_dir))
