@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 WAVES = range(2004, 2025)
 STUDY_WAVE = 2018
+# The wave whose poverty line is held fixed in real terms.
+ANCHOR_WAVE = 2008
 
 YEAR = "survey_year"
 HOUSEHOLD_KEY = [YEAR, "hh_id"]

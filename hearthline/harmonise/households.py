@@ -12,6 +12,7 @@ from hearthline.harmonise import members, persons
 from hearthline.harmonise.activity import months_in
 from hearthline.harmonise.regions import Regions
 from hearthline.operators.linking import align, pick
+from hearthline.sources.scratch import stage
 from hearthline.sources.tables import Records
 
 HOUSEHOLD_TABLE = "household_table"
@@ -52,9 +53,14 @@ _HEAD = {"head_id": "head_id"} | _HEAD_TRAITS | _HEAD_YEAR
 _ORIGIN_FLAGS = {origin: f"head_country_{origin}" for origin in persons.origins("country")}
 HEAD_ORIGIN = classify({origin: f"{flag} = 1" for origin, flag in _ORIGIN_FLAGS.items()}, "unknown")
 
+# The flags that may guard ``hh_trp``: the usual one, and that of the amount subtracted.
+TRANSFER_FLAG, OWN_TRANSFER_FLAG = "hy022_f", "hy023_f"
 
-def social_transfers(income_before: str, flag: str = "hy022_f") -> str:
+
+def social_transfers(income_before: str, flag: str = TRANSFER_FLAG) -> str:
     """Disposable income less the income before some transfers; 0 where the flag is the text for "no income"."""
+    if flag not in (TRANSFER_FLAG, OWN_TRANSFER_FLAG):
+        raise ValueError(f"Transfers are guarded by {TRANSFER_FLAG} or {OWN_TRANSFER_FLAG}, not by {flag}")
     return choose(f"{flag} = '0'", "0D", f"hy020 - {income_before}")
 
 
@@ -68,13 +74,14 @@ _DETAIL_COLUMNS = {
     "hh_inc": "vhrentaa",
     "hh_inc_rent": "vhrentaaia",
     "hh_tr": social_transfers("hy022"),
-    "hh_trp": social_transfers("hy023"),
     "hh_arope": "vhpobreza",
     "hh_matdep": "vhmatdep",
 } | TENURE
 
 
-def link_households(records: Records, *parts: DataFrame, regions: Regions | None = None) -> DataFrame:
+def link_households(
+    records: Records, *parts: DataFrame, regions: Regions | None = None, transfer_flag: str = TRANSFER_FLAG
+) -> DataFrame:
     """One row per household of the register, with its interview's values, or nulls if it has none.
 
     ``parts`` are further tables by household, joined in the same shuffle. With ``regions``, rows
@@ -82,7 +89,8 @@ def link_households(records: Records, *parts: DataFrame, regions: Regions | None
     """
     region = {"region_no": regions.number("db040")} if regions else {}
     register = records[HH_REGISTER].selectExpr(*named(_REGISTER_COLUMNS | region))
-    detail = records[HH_DETAIL].selectExpr(*named(_DETAIL_COLUMNS))
+    all_transfers = {"hh_trp": social_transfers("hy023", transfer_flag)}
+    detail = records[HH_DETAIL].selectExpr(*named(_DETAIL_COLUMNS | all_transfers))
     return align([register, detail, *parts], HOUSEHOLD_KEY).where("sampled").drop("sampled")
 
 
@@ -127,7 +135,11 @@ def households_with_adults(records: Records, regions: Regions) -> DataFrame:
 
 
 def household_table(
-    records: Records, regions: Regions, skip_nulls: bool = False, head_activity: bool = True
+    records: Records,
+    regions: Regions,
+    skip_nulls: bool = False,
+    head_activity: bool = True,
+    transfer_flag: str = TRANSFER_FLAG,
 ) -> DataFrame:
     """The 68-column table: profile, tenure, adult counts, ages, head and person-years of activity.
 
@@ -136,12 +148,13 @@ def household_table(
 
     With ``skip_nulls``, the member counts pass over unknown answers instead of becoming null.
     Without ``head_activity``, the seven columns of the head's year are left out, and with them the
-    search for heads who live in another household.
+    search for heads who live in another household. ``transfer_flag`` guards ``hh_trp``.
     """
     counts = members.adult_counts(skip_nulls) | members.age_structure(skip_nulls)
     head = {code: f"max(IF({_IS_HEAD}, {code}, NULL))" for code in _HEAD_CODES}
     rolled_up = members.roll_up(persons.persons(records, _own_heads(records)), counts | members.PERSON_YEARS | head)
-    joined = link_households(records, regions=regions).join(rolled_up, HOUSEHOLD_KEY, "left")
+    linked = link_households(records, regions=regions, transfer_flag=transfer_flag)
+    joined = linked.join(rolled_up, HOUSEHOLD_KEY, "left")
     if head_activity:
         outside = _tallies_of_outside_heads(records).withColumnRenamed("tally", "outside_tally")
         joined = joined.join(outside, HOUSEHOLD_KEY, "left").withColumn("tally", F.coalesce("tally", "outside_tally"))
@@ -160,11 +173,11 @@ def _own_heads(records: Records) -> DataFrame:
 def _tallies_of_outside_heads(records: Records) -> DataFrame:
     """By household, the activity of a head who lives in another one. Such a head gives no other trait.
 
-    Such heads are rare, so their interviews are picked out first. Many households may still name
-    one person. Rebalanced, the heads reach that join by a shuffle of their own, which lets adaptive
-    execution split the key.
+    Such heads are rare, so they are listed once and their interviews are picked out first. Many
+    households may still name one person. Rebalanced, the heads reach that join by a shuffle of their
+    own, which lets adaptive execution split the key.
     """
     naming = records[HH_DETAIL].where(f"NOT {_HEAD_IS_MEMBER}")
-    naming = naming.selectExpr("hb010 AS survey_year", "hb030 AS hh_id", "hb080 AS indiv_id")
+    naming = stage(naming.selectExpr("hb010 AS survey_year", "hb030 AS hh_id", "hb080 AS indiv_id").distinct())
     heads = pick(persons.interview_codes(records).select(*PERSON_KEY, "tally"), naming.select(*PERSON_KEY))
-    return naming.distinct().join(heads.hint("rebalance"), PERSON_KEY).drop("indiv_id")
+    return naming.join(heads.hint("rebalance"), PERSON_KEY).drop("indiv_id")

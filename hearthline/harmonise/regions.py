@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,10 @@ class Regions:
         label_of_code = {row.region_code: row.region_label for row in rows}
         return cls(label_of_code, list(dict.fromkeys(label_of_code.values())))
 
+    @property
+    def version(self) -> str:
+        return hashlib.sha256(repr(self).encode()).hexdigest()[:16]
+
     def number(self, code: str) -> str:
         """The ``region_no`` of a code that is listed exactly as it is spelt, else null."""
         numbers = {known: self.labels.index(label) for known, label in self.label_of_code.items()}

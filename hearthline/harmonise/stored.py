@@ -6,6 +6,7 @@ The scan needs no shuffle, so storing the household table once makes every later
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +22,11 @@ from hearthline.harmonise.households import (
 )
 from hearthline.harmonise.regions import NO_REGIONS, Regions
 from hearthline.sources.published import PublishedTable
-from hearthline.sources.tables import has_table, read_records, read_table
+from hearthline.sources.tables import Records, has_table, read_records, read_table
+from hearthline.sources.yearly import LATE, PARSED, record_table, yearly_table
 
 _LOG = logging.getLogger(__name__)
 
-_SOURCES = [*(record_type.table for record_type in RECORD_TYPES), "region_codes"]
-
 
 def read_households(
     spark: SparkSession, data_dir: str, regions: Regions | None = None, with_origin: bool = False
@@ -58,12 +58,39 @@ def read_households_with_adults(spark: SparkSession, data_dir: str, regions: Reg
 
 
 def current_household_table(spark: SparkSession, data_dir: str) -> DataFrame | None:
-    """The stored household table, if the folder has no records or they come from the same delivery as the table."""
+    """The stored household table, if the folder has no records or the table was built from them as they are."""
     if not has_table(spark, data_dir, HOUSEHOLD_TABLE):
         return None
     if has_table(spark, data_dir, HH_REGISTER.table):
-        deliveries = {PublishedTable(spark, f"{data_dir}/{name}").tag() for name in (HOUSEHOLD_TABLE, *_SOURCES)}
-        if len(deliveries) > 1 or None in deliveries:
+        sources = household_sources(spark, data_dir, PublishedTable(spark, f"{data_dir}/region_codes").tag())
+        is_traceable = all(record_table(spark, data_dir, kind).sources() for kind in RECORD_TYPES)
+        if not is_traceable or stored_households(spark, data_dir).sources() != sources:
             _LOG.info("The household table in %s may be older than the records, which are linked anew", data_dir)
             return None
     return read_table(spark, data_dir, HOUSEHOLD_TABLE)
+
+
+def stored_households(spark: SparkSession, folder: str) -> PublishedTable:
+    return yearly_table(spark, f"{folder}/{HOUSEHOLD_TABLE}")
+
+
+def household_sources(spark: SparkSession, folder: str, regions_version: str) -> dict:
+    """All that a household table of the folder's records is made from, by year."""
+    return {"regions": regions_version} | {
+        f"{source}/{kind.table}": record_table(spark, folder, kind).sources().get(source, {})
+        for kind in RECORD_TYPES
+        for source in (PARSED, LATE)
+    }
+
+
+def store_regions(region_codes: DataFrame, out: str) -> Regions:
+    """Publish the list of regions in ``out``, unless it is there already."""
+    regions, table = Regions.from_table(region_codes), PublishedTable(region_codes.sparkSession, f"{out}/region_codes")
+    if table.tag() != regions.version:
+        table.replace(region_codes, regions.version)
+    return regions
+
+
+def households_of_years(spark: SparkSession, folder: str, regions: Regions, years: Sequence[int]) -> DataFrame:
+    """The household table of some years of the folder's stored records."""
+    return household_table(Records(lambda kind: record_table(spark, folder, kind).read(years)), regions)

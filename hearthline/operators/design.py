@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from hearthline.functions.aggregates import weighted_mean
-from hearthline.functions.columns import columns, doubles, literal, named
+from hearthline.functions.columns import columns, doubles, literal, named, structs
 from hearthline.functions.student import student_95
 from hearthline.operators.linking import attach, pin
 from hearthline.operators.quantiles import values_at_weights, weighted_quantiles
@@ -43,13 +43,15 @@ class SurveyDesign:
         where: str = "true",
         given: DataFrame | None = None,
         centres: Mapping[str, str] | None = None,
+        complete_cases: bool = False,
         **extras: str,
     ) -> DataFrame:
         """Per domain: ``n_rows``, each value's weighted mean ``<name>`` and its linearised error ``se_<name>``.
 
         Units count if they have a positive weight and meet ``where``. Values may use the columns of
         ``given``, group statistics that are joined on the columns they share with the sample and
-        treated as fixed. ``extras`` are further aggregates to return.
+        treated as fixed. ``extras`` are further aggregates to return. A unit that lacks a value is left
+        out of that mean only, or with ``complete_cases`` out of all.
 
         Squares are summed around a centre so that large values don't cancel. By default a first
         pass finds the domain means for that. ``centres`` saves the pass: an expression per value
@@ -58,6 +60,8 @@ class SurveyDesign:
         rows = self.units.where(f"{self.weight} > 0 AND ({where})")
         if given is not None:
             rows = attach(rows, given, [name for name in given.columns if name in rows.columns])
+        if complete_cases:
+            rows = rows.where(_all_known(values))
         if centres is None:
             centres = {name: f"centre_{name}" for name in values}
             first_pass = {centres[name]: weighted_mean(value, self.weight) for name, value in values.items()}
@@ -67,6 +71,38 @@ class SurveyDesign:
             estimates |= self._mean_and_error(name, f"double({value})", centres.get(name, "0D"))
         return rows.groupBy(*by).agg(*columns(estimates))
 
+    def covariances(self, values: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
+        """Per domain and ordered pair of values: ``mean_a``, ``mean_b`` and the ``covariance`` of those estimates.
+
+        ``n_rows`` units count, for having a positive weight and all the values; ``n_dropped`` are the others.
+        """
+        weight = f"IF({self.weight} > 0 AND {_all_known(values)}, double({self.weight}), NULL)"
+        rows = self.units.selectExpr(
+            *by, f"{weight} AS weight", *named(
+                {name: f"IF({weight} > 0, double({it}), NULL)" for name, it in values.items()}
+            )
+        )
+        first_pass = {"n_rows": "count(weight)", "n_dropped": "count(*) - count(weight)"} | {
+            f"mean_{name}": f"IF(min({name}) = max({name}), min({name}), {weighted_mean(name, 'weight')})"
+            for name in values
+        }
+        centred = attach(rows.where("weight > 0"), rows.groupBy(*by).agg(*columns(first_pass)), by)
+
+        def entry(a: str, b: str) -> dict[str, str]:
+            moments = " * ".join(f"weight * ({name} - mean_{name})" for name in sorted((a, b)))
+            return {
+                "variable_a": literal(a),
+                "variable_b": literal(b),
+                "n_rows": "max(n_rows)",
+                "n_dropped": "max(n_dropped)",
+                "mean_a": f"max(mean_{a})",
+                "mean_b": f"max(mean_{b})",
+                "covariance": f"{literal(self.correction)} * sum({moments}) / pow(sum(weight), 2)",
+            }
+
+        matrix = structs(*(entry(a, b) for a in values for b in values))
+        return centred.groupBy(*by).agg(*columns({"matrix": matrix})).selectExpr(*by, "inline(matrix)")
+
     def quantiles(self, value: str, probabilities: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
         """Each domain's array of ``quantiles``, by the step rule."""
         return weighted_quantiles(self.units, value, self.weight, probabilities, by).select(*by, "quantiles")
@@ -116,3 +152,7 @@ class SurveyDesign:
             name: f"IF({constant}, min({value}), max({centre}) + {shift})",
             f"se_{name}": f"sqrt({correction} * IF({constant}, 0D, greatest({squares}, 0D))) / sum({weight})",
         }
+
+
+def _all_known(values: Mapping[str, str]) -> str:
+    return " AND ".join(f"({value}) IS NOT NULL" for value in values.values())

@@ -9,8 +9,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hearthline.functions.columns import columns, partition_by
+from hearthline.functions.columns import columns, named, partition_by
 from hearthline.operators.linking import attach, join_groups
 from hearthline.operators.ranking import running_totals
 
@@ -20,13 +21,25 @@ def draw_donors(
 ) -> DataFrame:
     """For every row without ``value``: the ``donor_id`` and value of a row of its group, drawn at random.
 
-    The donor shares all ``traits`` if any does. Otherwise they are given up from the last one
-    backwards; ``n_shared_traits`` tells how many held, and ``n_donors`` among how many rows the draw
-    was. In a group without donors all of these are null. A draw depends only on the seed and the ids.
+    The donor shares all ``traits`` that are known of the row, if any does. Otherwise they are given up from
+    the last one backwards; ``n_shared_traits`` tells how many held, and ``n_donors`` among how many rows the
+    draw was. In a group without donors all of these are null. A draw depends only on the seed and the ids.
 
     Donors are numbered in the order of their traits, so each pool is a range of numbers. A row
-    draws a number and fetches that one donor; it is never paired with the rest of its pool.
+    draws a number and fetches that one donor; it is never paired with the rest of its pool. Rows
+    that lack the same traits form a group of their own, in which the donors' are blanked too.
     """
+    known = " + ".join(f"IF({trait} IS NULL, 0, {1 << place})" for place, trait in enumerate(traits))
+    recipients = frame.where(f"{value} IS NULL").selectExpr("*", f"{known} AS known_traits")
+    donors = attach(frame.where(f"{value} IS NOT NULL"), recipients.select(*by, "known_traits").distinct(), by, "inner")
+    blanked = {trait: f"IF(getbit(known_traits, {place}) = 1, {trait}, NULL)" for place, trait in enumerate(traits)}
+    rows = recipients.unionByName(donors).selectExpr(*by, "known_traits", row_id, value, *named(blanked))
+    drawn = _draw(rows, value, row_id, traits, [*by, "known_traits"], seed)
+    shared = F.expr("bit_count(known_traits & (shiftleft(1, n_shared_traits) - 1))")
+    return drawn.withColumn("n_shared_traits", shared).drop("known_traits")
+
+
+def _draw(frame: DataFrame, value: str, row_id: str, traits: Sequence[str], by: Sequence[str], seed: int) -> DataFrame:
     rows = attach(frame, _pools(frame, value, traits, by), [*by, *traits])
     draw = f"xxhash64({', '.join([str(seed), *by, row_id])})"
     # Scattering a cell's donors over its range lets even the largest cell be numbered in many blocks.

@@ -27,7 +27,7 @@ _RANGE_TOTALS = {
 }
 
 
-def gini(frame: DataFrame, value: str, weight: str, by: Sequence[str] = ()) -> DataFrame:
+def gini(frame: DataFrame, value: str, weight: str, by: Sequence[str] = (), cuts: Blocks | None = None) -> DataFrame:
     """Each group's ``n_rows`` and exact ``gini``: half the mean absolute difference, relative to the mean.
 
     There is no small-sample correction. Negative values count, so the index can exceed 1; it is
@@ -35,7 +35,7 @@ def gini(frame: DataFrame, value: str, weight: str, by: Sequence[str] = ()) -> D
     """
     rows = weighted_values(frame, value, weight, by).selectExpr("*", "1L AS n_rows")
     order = f"{partition_by([*by, 'block'])} ORDER BY value ROWS UNBOUNDED PRECEDING"
-    ranked = _in_blocks(rows, by).selectExpr("*", f"sum(weight) OVER ({order}) - weight / 2 AS midpoint")
+    ranked = _in_blocks(rows, by, cuts).selectExpr("*", f"sum(weight) OVER ({order}) - weight / 2 AS midpoint")
     totals = _RANGE_TOTALS | {"n_rows": "sum(n_rows)", "ranked_income": "sum(weight * value * midpoint)"}
     return gini_of_blocks(ranked.groupBy(*by, "block").agg(*columns(totals)), by)
 
@@ -80,6 +80,16 @@ def gini_of_blocks(blocks: DataFrame, by: Sequence[str], **extras: str) -> DataF
     return placed.groupBy(*by).agg(*columns({"n_rows": "sum(n_rows)", "gini": index} | extras))
 
 
+def gini_of_ranked(value: str, weight: str, cum_weight: str, among: str = "true") -> str:
+    """The Gini index as an aggregate of rows that know their running weight, or of the poorest ``among`` them."""
+    value = f"IF({among}, {value}, NULL)"
+    income, people = f"sum({weight} * {value})", f"sum(IF({among}, {weight}, NULL))"
+    return f"""
+        CASE WHEN {income} = 0 THEN NULL
+             WHEN min({value}) = max({value}) THEN 0D
+             ELSE 2 * sum({weight} * {value} * ({cum_weight} - {weight} / 2)) / {people} / {income} - 1 END"""
+
+
 def weight_before_block(by: Sequence[str]) -> str:
     """The ``weight`` of a group's earlier blocks, in a table with one row per block."""
     earlier = f"{partition_by(by)} ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -112,7 +122,16 @@ def lorenz_points(frame: DataFrame, value: str, weight: str, tie_break: str, by:
     null when the group's incomes total 0.
     """
     rows = weighted_values(frame, value, weight, [*by, tie_break])
-    ranked = running_totals(rows, {"weight": "weight", "income": "weight * value"}, "value", tie_break, by)
+    return lorenz_of_ranked(rank_values(rows, tie_break, by), tie_break, by)
+
+
+def rank_values(rows: DataFrame, tie_break: str, by: Sequence[str], cuts: Blocks | None = None) -> DataFrame:
+    """Rows of ``weighted_values`` with the ``running_totals`` of their ``weight`` and ``income``."""
+    return running_totals(rows, {"weight": "weight", "income": "weight * value"}, "value", tie_break, by, cuts)
+
+
+def lorenz_of_ranked(ranked: DataFrame, tie_break: str, by: Sequence[str]) -> DataFrame:
+    """``lorenz_points`` from the rows of ``rank_values``."""
     return ranked.selectExpr(
         *by,
         tie_break,
@@ -224,9 +243,9 @@ def social_welfare(frame: DataFrame, value: str, weight: str, by: Sequence[str]
     return both.selectExpr(*by, "mean", "mean * (1 - gini) AS sen_welfare", "ede_half", "ede_one", "ede_two")
 
 
-def _in_blocks(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+def _in_blocks(rows: DataFrame, by: Sequence[str], cuts: Blocks | None = None) -> DataFrame:
     """Add ``block`` to rows whose other columns are totals. Rows of a very common value are added up first."""
-    blocks = Blocks.fit(rows, "value")
+    blocks = Blocks("value", cuts.value_cuts) if cuts else Blocks.fit(rows, "value")
     if blocks.common_values:
         common = F.col("value").isin(blocks.common_values)
         totals = columns({name: f"sum({name})" for name in rows.drop(*by, "value").columns})

@@ -20,7 +20,6 @@ from hearthline.operators.regression import linear_score
 
 # Just enough of a penalty to keep the fit unique when features repeat each other.
 _RIDGE_PENALTY = 1e-3
-_TAIL_SHARE = 0.01
 
 
 def fit_probability(training: DataFrame, label: str, features: Sequence[str]) -> str:
@@ -32,16 +31,19 @@ def fit_probability(training: DataFrame, label: str, features: Sequence[str]) ->
     return f"1 / (1 + exp(-{linear_score([*features, '1'], [*model.coefficients, model.intercept])}))"
 
 
-def fit_amount(training: DataFrame, label: str, features: Sequence[str]) -> str:
+def fit_amount(training: DataFrame, label: str, features: Sequence[str], tail_share: float = 0.0) -> str:
     """The expected value of the column ``label``, by linear regression; 0 if there is nothing to learn from.
 
-    A few huge amounts would steer the fit, so the outer percent on each side is pulled in first.
+    A few huge amounts can steer the fit, so the outer ``tail_share`` on each side is pulled in first.
     """
-    bounds = training.approxQuantile(label, [_TAIL_SHARE, 1 - _TAIL_SHARE], _TAIL_SHARE / 10)
-    if not bounds:
+    if not 0 <= tail_share < 0.5:
+        raise ValueError("The share of each tail must be from 0 to under one half")
+    if training.isEmpty():
         return "0D"
-    pulled_in = f"least(greatest({label}, {literal(bounds[0])}), {literal(bounds[1])})"
-    model = LinearRegression(regParam=_RIDGE_PENALTY, solver="normal").fit(_examples(training, pulled_in, features))
+    if tail_share:
+        low, high = training.approxQuantile(label, [tail_share, 1 - tail_share], tail_share / 10)
+        label = f"least(greatest({label}, {literal(low)}), {literal(high)})"
+    model = LinearRegression(regParam=_RIDGE_PENALTY, solver="normal").fit(_examples(training, label, features))
     return linear_score([*features, "1"], [*model.coefficients, model.intercept])
 
 

@@ -13,6 +13,8 @@ from hearthline.sources.scratch import stage
 
 # The most rows of group statistics or keys that are ever broadcast.
 MAX_BROADCAST_ROWS = 100_000
+# Statistics of inputs up to this size are fetched directly. Others are stored first, and then counted.
+SMALL_INPUT_BYTES = 16 << 20
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -65,10 +67,13 @@ def pin(statistics: DataFrame) -> DataFrame:
     """Compute a table of group statistics once: a local table if it is small, else a staged one."""
     if statistics.isLocal():
         return statistics
-    head = statistics.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS:
-        return stage(statistics)
-    return statistics.sparkSession.createDataFrame(head, statistics.schema)
+    if _input_bytes(statistics) > SMALL_INPUT_BYTES:
+        statistics = stage(statistics)
+        if not _is_short(statistics):
+            return statistics
+    fetched = statistics.toArrow()
+    local = statistics.sparkSession.createDataFrame(fetched, statistics.schema)
+    return local if fetched.num_rows <= MAX_BROADCAST_ROWS else stage(local)
 
 
 def attach(rows: DataFrame, statistics: DataFrame, by: Sequence[str], how: str = "left") -> DataFrame:
@@ -88,5 +93,10 @@ def join_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str =
     return left.join(right.withColumnsRenamed(theirs), F.expr(same_group), how).drop(*theirs.values())
 
 
+def _input_bytes(frame: DataFrame) -> int:
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(place).computeStats().sizeInBytes())) for place in range(leaves.size()))
+
+
 def _is_short(keys: DataFrame) -> bool:
     return keys.count() <= MAX_BROADCAST_ROWS

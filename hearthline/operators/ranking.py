@@ -67,15 +67,20 @@ class Blocks:
 
 
 def running_totals(
-    frame: DataFrame, amounts: Mapping[str, str], value: str, tie_break: str, by: Sequence[str] = ()
+    frame: DataFrame,
+    amounts: Mapping[str, str],
+    value: str,
+    tie_break: str,
+    by: Sequence[str] = (),
+    cuts: Blocks | None = None,
 ) -> DataFrame:
     """For each named amount, add ``cum_<name>``, up to and including the row, and the group's ``total_<name>``.
 
     Rows are taken in order of the columns ``value`` and ``tie_break``, which together are unique in
     a group. Each block is opened by an extra row that carries the totals of the other blocks, so
-    the rows are shuffled once and joined to nothing.
+    the rows are shuffled once and joined to nothing. ``cuts`` that were fitted before spare two passes.
     """
-    rows = Blocks.fit(frame, value, tie_break).assign(frame)
+    rows = (cuts or Blocks.fit(frame, value, tie_break)).assign(frame)
     blocks = f"{partition_by(by)} ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND"
     so_far = f"{partition_by([*by, 'block'])} ORDER BY {value} NULLS FIRST, {tie_break} ROWS UNBOUNDED PRECEDING"
     sums, opening, results = {}, {}, {}

@@ -1,7 +1,7 @@
 """Choosing among several versions of a record. Versions merge before the shuffle, so hot keys are harmless.
 
-In a table of records nearly every key has one version. ``reconcile`` and ``upsert`` therefore count
-the keys first, which shuffles nothing else, and stage those that need a choice. Spark then knows the
+In a table of records nearly every key has one version. ``reconcile`` and ``without_copies`` therefore
+count the keys first, which shuffles nothing else, and stage those that need a choice. Spark then knows the
 size of that list. While it can be broadcast, all other rows pass through in place and keep their
 order; beyond that they are shuffled, and adaptive execution splits the hot keys.
 """
@@ -13,8 +13,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from hearthline.functions.columns import columns
-from hearthline.operators.linking import join_groups, stack
+from hearthline.functions.columns import columns, literal
+from hearthline.operators.linking import join_groups
 from hearthline.sources.scratch import stage
 
 
@@ -25,13 +25,6 @@ class Reconciled(NamedTuple):
     rejected: DataFrame
 
 
-class Upserted(NamedTuple):
-    """``merged`` has one row per key, and ``changes`` the updated keys with whether each ``is_new``."""
-
-    merged: DataFrame
-    changes: DataFrame
-
-
 def has_key(key: Sequence[str]) -> str:
     return " AND ".join(f"{name} IS NOT NULL" for name in key)
 
@@ -67,19 +60,30 @@ def reconcile(stored: DataFrame, key: Sequence[str], provenance: Sequence[str] =
     )
 
 
-def upsert(stored: DataFrame, updates: DataFrame, key: Sequence[str], order: Sequence[str]) -> Upserted:
-    """Merge updates into a table, whose copies collapse. A key's last update in ``order`` replaces its row whole.
+def without_copies(stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row for each complete key of a stored table, in which the rows of a key are equal."""
+    stored = stored.where(has_key(key))
+    repeated = stage(stored.groupBy(*key).count().where("count > 1").select(*key))
+    # Without a shuffle of its own, the step that drops the copies would stop a hot key from being split in the join.
+    singled = stored.join(repeated, list(key), "left_semi").hint("rebalance").distinct()
+    return stored.join(repeated, list(key), "left_anti").unionByName(singled)
+
 
-    Both tables are read more than once. Updates without a complete key are ignored.
+def differences(before: DataFrame, after: DataFrame, key: Sequence[str], tolerance: float) -> DataFrame:
+    """The keys of ``after`` that are new or changed, with both rows as ``before`` and ``after``.
+
+    ``changed`` lists the names of the differing columns in order, and is null for a new key. Two nulls
+    are equal, and so are numbers within ``tolerance``.
     """
-    stored, updates = stored.where(has_key(key)), updates.where(has_key(key))
-    marks = stack([stored.selectExpr(*key, "1 AS old"), updates.selectExpr(*key, "1 AS new")])
-    counts = marks.groupBy(*key).agg(*columns({"n_old": "count(old)", "n_new": "count(new)"}))
-    touched = stage(counts.where("n_old > 1 OR n_new > 0"))
-    # Without a shuffle of its own, the step that drops the copies would stop a hot key from being split in the join.
-    repeated = stored.join(touched.where("n_new = 0"), list(key), "left_semi").hint("rebalance").distinct()
-    winners = latest(updates.select(*stored.columns, *order), key, order).drop(*order)
-    return Upserted(
-        merged=stack([stored.join(touched, list(key), "left_anti"), repeated, winners]),
-        changes=touched.where("n_new > 0").selectExpr(*key, "n_old = 0 AS is_new"),
+    types = dict(sorted(after.drop(*key).dtypes))
+
+    def name_if_changed(name: str) -> str:
+        is_close = "false" if types[name] == "string" else f"abs(double(after.{name}) - before.{name}) <= {tolerance}D"
+        return f"IF(after.{name} <=> before.{name} OR {is_close}, NULL, {literal(name)})"
+
+    sides = {"after": after, "before": before}
+    new, old = (rows.selectExpr(*key, f"struct({', '.join(types)}) AS {side}") for side, rows in sides.items())
+    changed = f"IF(before IS NULL, NULL, array_compact(array({', '.join(map(name_if_changed, types))})))"
+    return new.join(old, list(key), "left").selectExpr("*", f"{changed} AS changed").where(
+        "NOT array_size(changed) <=> 0"
     )

@@ -3,28 +3,34 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.codebook import HH_DETAIL, HH_REGISTER, PERSON_REGISTER, RECORD_TYPES, STUDY_WAVE, YEAR, RecordType
 from hearthline.functions.columns import columns, named
-from hearthline.functions.recodes import translate
-from hearthline.harmonise.households import HOUSEHOLD_TABLE, household_table
 from hearthline.harmonise.regions import Regions
-from hearthline.operators.versions import reconcile, undisputed
+from hearthline.harmonise.stored import household_sources, households_of_years, store_regions, stored_households
+from hearthline.operators.versions import Reconciled, reconcile, undisputed
 from hearthline.reports.inequality import publish_inequality_study
 from hearthline.reports.poverty import publish_poverty_tables
-from hearthline.session import in_parallel, once, together
-from hearthline.sources.delivery import delivery_version, open_delivery, read_region_codes, wave_versions
+from hearthline.session import in_parallel, together
+from hearthline.sources.archives import late_ledger, with_late_records
+from hearthline.sources.delivery import open_delivery, read_region_codes, wave_versions
 from hearthline.sources.extracts import YearlyExtracts
 from hearthline.sources.parsing import as_stored
 from hearthline.sources.published import PublishedTable, output_folder
-from hearthline.sources.tables import Records, read_records
+from hearthline.sources.tables import Records
+from hearthline.sources.yearly import LATE, PARSED, record_table, stored_year
 
 _LOG = logging.getLogger(__name__)
 
+# A partition of parsed records is numbered by its wave, followed by four digits of the year that the records state.
+_YEARS = 10_000
+
 
 class DeliveryRefused(ValueError):
     """So many of a delivery's records were set aside that estimates from the rest can't be trusted."""
@@ -44,48 +50,29 @@ def raw_waves_to_poverty_report(
     household table, extracts and reports stay as they were. Afterwards ``out`` is a data folder for
     the other jobs.
 
-    Every table is tagged with the delivery's version. A run that finds a table so tagged takes it as
-    finished, so a restart resumes where the last run stopped. When a delivery has changed, only the
-    waves that are new or were sent again are unpacked and parsed.
+    Tables are stored by year, and each year remembers what it was made from. So a restart resumes where
+    the last run stopped, and when files are new or were sent again, only their waves are parsed and only
+    the years of their records are rewritten. The report is redone whole, as its errors depend on all
+    years. Late archives that were merged into ``out`` stay in force.
     """
     out = output_folder(spark, out)
     waves = wave_versions(spark, data_dir, years)
-    years = list(waves) if years is None else years
-    tag = delivery_version(spark, data_dir, {year: waves.get(year) for year in years})
-
-    def table(name: str, partition_column: str | None = None) -> PublishedTable:
-        return PublishedTable(spark, f"{out}/{name}", partition_column)
-
-    def step(target: PublishedTable, build: Callable[[], DataFrame]) -> DataFrame:
-        if target.tag() == tag:
-            _LOG.info("%s is already up to date", target.folder.path)
-        else:
-            target.replace(build(), tag)
-        return target.read()
-
-    def store_records(kind: RecordType) -> None:
-        parsed = _parse_changed_waves(table(f"parsed/{kind.table}"), data_dir, kind, waves)
-        reconciled = once(lambda: reconcile(parsed, kind.key, provenance=["line_id", "wave_version"]))
-        step(table(kind.table), lambda: reconciled().accepted)
-        set_aside = step(table(f"quarantine/{kind.table}"), lambda: reconciled().rejected)
-        if max_rejected_share is not None:
-            n_rejected, n_records = set_aside.count(), parsed.count()
-            if n_rejected > max_rejected_share * n_records:
-                raise DeliveryRefused(f"{n_rejected} of {n_records} records went to {out}/quarantine/{kind.table}")
-
-    in_parallel(spark, store_records, RECORD_TYPES)
-    regions = Regions.from_table(step(table("region_codes"), lambda: read_region_codes(spark, data_dir)))
-    households = step(table(HOUSEHOLD_TABLE, YEAR), lambda: household_table(read_records(spark, out), regions))
+    in_parallel(spark, lambda kind: _store_records(spark, data_dir, out, kind, waves, max_rejected_share), RECORD_TYPES)
+    regions = store_regions(read_region_codes(spark, data_dir), out)
+    households = stored_households(spark, out).refresh(
+        household_sources(spark, out, regions.version), partial(households_of_years, spark, out, regions)
+    )
 
     def report() -> DataFrame:
-        sizes = households.groupBy(YEAR).agg(*columns({"n_households": "count(*)"}))
-        return sizes.join(publish_poverty_tables(households, out), YEAR)
+        summary, rows = PublishedTable(spark, f"{out}/poverty_summary"), households.read()
+        version = sorted(f"{year} {written}" for year, written in households.versions().items())
+        if summary.tag() != version:
+            sizes = rows.groupBy(YEAR).agg(*columns({"n_households": "count(*)"}))
+            summary.replace(sizes.join(publish_poverty_tables(rows, out), YEAR), version)
+        return summary.read()
 
-    extracts = YearlyExtracts(spark, f"{out}/extracts", years, expected_rows=households.count())
-    summary, _ = together(
-        spark, lambda: step(table("poverty_summary"), report), lambda: step(extracts, lambda: households)
-    )
-    return summary
+    extracts = YearlyExtracts(spark, f"{out}/extracts")
+    return together(spark, report, lambda: extracts.follow(households, list(waves) if years is None else years))[0]
 
 
 def wave_inequality_report(
@@ -106,21 +93,46 @@ def wave_inequality_report(
     return publish_inequality_study(Records(wave_records), regions, output_folder(spark, out))
 
 
-def _parse_changed_waves(table: PublishedTable, root: str, kind: RecordType, waves: Mapping[int, str]) -> DataFrame:
-    """The parsed records of the given versions of the waves, after adding to ``table`` those that it lacks.
-
-    The table's tag lists the versions that it holds. Outdated ones are skipped by the scan, and
-    leave the table whenever nothing in it is current.
-    """
-    held = table.tag() or []
-    changed = {year: version for year, version in waves.items() if version not in held}
+def _store_records(
+    spark: SparkSession, root: str, out: str, kind: RecordType, waves: Mapping[int, str], max_rejected: float | None
+) -> None:
+    """Bring one record table and its quarantine up to date with the given versions of the waves."""
+    parsed = _parse_changed_waves(spark, root, out, kind, waves)
+    parts = {part: version for part, version in sorted(parsed.versions().items()) if part // _YEARS in waves}
+    by_year = defaultdict(str)
+    for part, version in parts.items():
+        by_year[part % _YEARS] += f"{part} {version} "
+
+    @cache
+    def reconciled(*years: int) -> Reconciled:
+        rows = parsed.read(part for part in parts if part % _YEARS in years)
+        return reconcile(rows, kind.key, provenance=["line_id", YEAR])
+
+    ledger = late_ledger(spark, out, kind)
+    record_table(spark, out, kind).refresh(
+        {PARSED: by_year, LATE: ledger.versions()},
+        lambda years: with_late_records(reconciled(*years).accepted, ledger, kind, years),
+    )
+    quarantine = record_table(spark, f"{out}/quarantine", kind)
+    quarantine.refresh({PARSED: by_year}, lambda years: reconciled(*years).rejected.hint("rebalance", kind.key[0]))
+    if max_rejected is not None:
+        n_rejected, n_records = quarantine.read().count(), parsed.read(parts).count()
+        if n_rejected > max_rejected * n_records:
+            raise DeliveryRefused(f"{n_rejected} of {n_records} records went to {quarantine.folder.path}")
+
+
+def _parse_changed_waves(
+    spark: SparkSession, root: str, out: str, kind: RecordType, waves: Mapping[int, str]
+) -> PublishedTable:
+    """The parsed records, with a partition for each wave and each year that its lines state."""
+    table = PublishedTable(spark, f"{out}/{PARSED}/{kind.table}", f"{YEAR} * {_YEARS}L + {stored_year(kind.key[0])}")
+    held = table.sources()
+    changed = {str(wave): version for wave, version in waves.items() if held.get(str(wave)) != version}
     if changed or not table.exists():
-        _LOG.info("Parsing %s of the waves %s", kind.table, list(changed))
-        raw = open_delivery(table.spark, root, list(changed), [kind.letter])
-        records = raw.stored_records(kind, "line_id", YEAR)
-        records = records.selectExpr(f"* EXCEPT ({YEAR})", f"string({translate(YEAR, changed)}) AS wave_version")
-        if changed == waves:
-            table.replace(records, [*changed.values()])
-        else:
-            table.append(records, [*held, *changed.values()])
-    return table.read().where(F.col("wave_version").isin([*waves.values()]))
+        _LOG.info("Parsing %s of the waves %s", kind.table, ", ".join(changed))
+        records = open_delivery(
+            spark, root, list(map(int, changed)), [kind.letter]
+        ).stored_records(kind, "line_id", YEAR)
+        parts = (int(wave) * _YEARS + year for wave in changed for year in range(_YEARS))
+        table.replace_partitions(records, parts, held | changed)
+    return table

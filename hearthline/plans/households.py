@@ -7,29 +7,70 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.codebook import AGE_BANDS, HH_REGISTER, HOUSEHOLD_KEY, WAVES, YEAR
+from hearthline.codebook import AGE_BANDS, HH_DETAIL, HH_REGISTER, HOUSEHOLD_KEY, WAVES, YEAR
 from hearthline.functions.aggregates import null_cells
 from hearthline.functions.columns import columns, named
 from hearthline.harmonise import households, members
 from hearthline.harmonise.families import families
 from hearthline.harmonise.persons import link_persons, persons, register_codes
 from hearthline.harmonise.regions import read_regions
+from hearthline.harmonise.stored import current_household_table, store_regions, stored_households
+from hearthline.operators.linking import pick
+from hearthline.operators.profiling import describe_columns
 from hearthline.sources.extracts import YearlyExtracts
-from hearthline.sources.published import PublishedTable, output_folder, publish
+from hearthline.sources.published import output_folder
+from hearthline.sources.scratch import stage
 from hearthline.sources.tables import read_records, read_table
 
 
-def household_table(spark: SparkSession, data_dir: str, out: str | None = None, skip_nulls: bool = False) -> DataFrame:
+def household_table(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    skip_nulls: bool = False,
+    transfer_flag: str = households.TRANSFER_FLAG,
+) -> DataFrame:
     """One harmonised 68-column row per household and wave: the table that all analysis starts from.
 
     With ``out`` it is stored there by year, beside the list of regions, which makes ``out`` a data
     folder for the estimates. With ``skip_nulls`` the member counts pass over unknown answers.
+    ``transfer_flag_audit`` shows where the choice of ``transfer_flag`` matters.
     """
-    table = households.household_table(read_records(spark, data_dir), read_regions(spark, data_dir), skip_nulls)
+    records, regions = read_records(spark, data_dir), read_regions(spark, data_dir)
+    table = households.household_table(records, regions, skip_nulls, transfer_flag=transfer_flag)
     if out is None:
         return table
-    publish(read_table(spark, data_dir, "region_codes"), out, "region_codes")
-    return PublishedTable(spark, f"{out}/{households.HOUSEHOLD_TABLE}", YEAR).replace(table).read()
+    store_regions(read_table(spark, data_dir, "region_codes"), out)
+    return stored_households(spark, out).replace(table).read()
+
+
+def household_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The codebook's statistics: each variable's missing and distinct values, range, mean and spread in each wave.
+
+    Means and spreads are weighted by ``hh_weight``, so they describe households and not people.
+    """
+    table = _stored_or_built(spark, data_dir)
+    return describe_columns(table, table.drop(*HOUSEHOLD_KEY, "head_id").columns, "hh_weight", [YEAR])
+
+
+def transfer_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The households whose total transfers depend on which income flag guards them, or on whether any does.
+
+    ``trp_default`` is the household table's ``hh_trp``, and ``trp_own`` what it becomes with
+    ``transfer_flag="hy023_f"``. Only these few interviews are shuffled.
+    """
+    records = read_records(spark, data_dir)
+    versions = {
+        "trp_plain": "hy020 - hy023",
+        "trp_default": households.social_transfers("hy023"),
+        "trp_own": households.social_transfers("hy023", households.OWN_TRANSFER_FLAG),
+    }
+    interviews = records[HH_DETAIL].selectExpr(
+        "hb010 AS survey_year", "hb030 AS hh_id", "hy022_f", "hy023_f", *named(versions)
+    )
+    differing = stage(interviews.where("NOT (trp_plain <=> trp_default AND trp_plain <=> trp_own)").distinct())
+    sampled = records[HH_REGISTER].selectExpr("db010 AS survey_year", "db030 AS hh_id")
+    return differing.join(pick(sampled, differing.select(*HOUSEHOLD_KEY)), HOUSEHOLD_KEY)
 
 
 def household_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,17 +147,21 @@ def export_yearly_extracts(
     """Publish the household table as one CSV extract per year, and describe each extract as read back.
 
     The counts and totals are control figures to hand over with the files. A rerun replaces the extracts
-    of its ``years`` in one step, and leaves any others.
+    of its ``years`` at ``extracts/year=<year>``, and leaves any others.
     """
-    n_records = read_records(spark, data_dir)[HH_REGISTER].count()
-    extracts = YearlyExtracts(spark, f"{output_folder(spark, out)}/extracts", years, expected_rows=n_records)
-    exported = extracts.replace_partitions(household_table(spark, data_dir), years).read(years)
+    extracts = YearlyExtracts(spark, f"{output_folder(spark, out)}/extracts")
+    exported = extracts.replace_partitions(_stored_or_built(spark, data_dir), years).read(years)
     checks = {
         "n_rows": "count(*)",
         "n_null_cells": null_cells(exported.columns),
         "total_weight": "sum(hh_weight)",
         "total_income": "sum(hh_inc)",
     }
-    every_year = spark.range(1, numPartitions=1).select(F.explode(F.lit(extracts.years)).alias(YEAR))
+    every_year = spark.range(1, numPartitions=1).select(F.explode(F.lit(sorted({*years}))).alias(YEAR))
     described = every_year.join(exported.groupBy(YEAR).agg(*columns(checks)), YEAR, "left")
     return described.fillna(0, ["n_rows", "n_null_cells"])
+
+
+def _stored_or_built(spark: SparkSession, data_dir: str) -> DataFrame:
+    stored = current_household_table(spark, data_dir)
+    return household_table(spark, data_dir) if stored is None else stored

@@ -104,17 +104,18 @@ def poverty_risk_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.withColumnsRenamed({"n_rows": "n_households", "mean_probability": "mean_risk"})
 
 
-def income_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+def income_imputation(spark: SparkSession, data_dir: str, tail_share: float = 0.01) -> DataFrame:
     """Every household's income as predicted by a linear model of its other traits, used where none was reported.
 
     Every fifth id is held out as ``test``. Predictions vary less than real incomes, so for poverty and
-    inequality prefer ``hot_deck_incomes``.
+    inequality prefer ``hot_deck_incomes``. For training, the lowest and highest ``tail_share`` of the
+    incomes are clipped; 0 leaves them as they are.
     """
     households = _learning_table(spark, data_dir, "hh_inc", "missing")
     # Earnings and pensions grow over the years, so what a year of activity brings in grows too.
     growing = ("hh_cunits", "hh_wage_full", "hh_self_full", "hh_retired")
     features = [*_FEATURES, *(f"coalesce({name}, 0) * ({_TREND})" for name in growing)]
-    predicted = fit_amount(households.where("role = 'train'"), "label", features)
+    predicted = fit_amount(households.where("role = 'train'"), "label", features, tail_share)
     scored = households.selectExpr(*HOUSEHOLD_KEY, "role", "label AS hh_inc", f"{predicted} AS inc_predicted")
     return scored.selectExpr("*", "coalesce(hh_inc, inc_predicted) AS inc_final")
 
@@ -122,9 +123,11 @@ def income_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_deck_incomes(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """For every household without an income, that of a similar household of its wave, drawn repeatably at random.
 
-    The donor has the same size, tenure and region, or as many of them, in that order, as any has.
+    The donor has the same size, tenure and region, or as many of them, in that order, as any has. A trait
+    that isn't known of the household is passed over.
     """
-    traits = {"size_class": "IF(hh_size > 5, 5, hh_size)", "tenure": TENURE_NAME, "region_no": "region_no"}
+    tenure = f"nullif({TENURE_NAME}, 'unknown')"
+    traits = {"size_class": "IF(hh_size > 5, 5, hh_size)", "tenure": tenure, "region_no": "region_no"}
     households = read_households(spark, data_dir, read_regions(spark, data_dir))
     described = stage(households.selectExpr(*HOUSEHOLD_KEY, "hh_inc", *named(traits)))
     return draw_donors(described, "hh_inc", "hh_id", list(traits), [YEAR], seed)

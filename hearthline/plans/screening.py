@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthline.codebook import ADULT_DETAIL, HH_DETAIL, HH_REGISTER, HOUSEHOLD_KEY, PERSON_REGISTER, YEAR, RecordType
+from hearthline.codebook import HOUSEHOLD_KEY, RECORD_TYPES, YEAR, RecordType
 from hearthline.functions.aggregates import weighted_mean
 from hearthline.functions.columns import columns, literal, named
 from hearthline.harmonise.households import HEAD_ORIGIN
@@ -16,13 +16,8 @@ from hearthline.operators.periods import distribution_drift
 from hearthline.operators.quantiles import weighted_quantiles
 from hearthline.sources.tables import read_records
 
-# The variables whose codes the harmonisation gives a meaning.
-CODED_VARIABLES = {
-    HH_REGISTER: ["db100"],
-    HH_DETAIL: ["hh020", "hh021", "hx060"],
-    PERSON_REGISTER: ["rb090", "rb280", "rb290", "vrlowjob"],
-    ADULT_DETAIL: "pb190 pb200 pb210 pb220a pe040 pe041 ph010 pl015 pl016 pl210a pl211a".split(),
-}
+# Whole numbers that count or date something. Every other one is a code, and so is every text.
+_QUANTITIES = ("hx040", "rb080", "pl200")
 
 # What a neighbour could know about a household, and look for in the extracts.
 _VISIBLE_TRAITS = {
@@ -40,14 +35,16 @@ def code_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The headers can't reveal a variable that keeps its name and changes its codes. A jump in a
     year that the harmonisation doesn't know as the start of an era needs a look at the codebook.
+    All coded variables and flags are covered. Of an income flag, that is its basis and method digits.
     """
     records = read_records(spark, data_dir)
 
     def answers(kind: RecordType) -> DataFrame:
-        distinct = collapse_copies(records[kind].select(*kind.key, *CODED_VARIABLES[kind]), kind.key)
-        return distinct.withColumnRenamed(kind.key[0], YEAR).unpivot(YEAR, CODED_VARIABLES[kind], "variable", "code")
+        codes = _codes(kind)
+        distinct = collapse_copies(records[kind].selectExpr(*kind.key, *named(codes)), kind.key)
+        return distinct.withColumnRenamed(kind.key[0], YEAR).unpivot(YEAR, list(codes), "variable", "code")
 
-    drift = distribution_drift(stack(map(answers, CODED_VARIABLES)), "code", YEAR, ["variable"])
+    drift = distribution_drift(stack(map(answers, RECORD_TYPES)), "code", YEAR, ["variable"])
     return drift.withColumnsRenamed({"prev_period": "prev_year", "n_rows": "n_records"})
 
 
@@ -93,3 +90,12 @@ def disclosure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return rare.selectExpr(
         YEAR, "explode(members) AS hh_id", *_VISIBLE_TRAITS, "n_sampled", "est_households", f"{risk} AS risk"
     )
+
+
+def _codes(kind: RecordType) -> dict[str, str]:
+    """A record type's coded variables as whole numbers. Texts are hashed, as codes are only ever compared."""
+    types = {name: data_type for name, data_type in kind.column_types.items() if name not in (*kind.key, *_QUANTITIES)}
+    texts = {name: f"left({name}, 2)" if name.endswith("_f") else name for name in types if types[name] == "string"}
+    return {name: name for name in types if types[name] == "int"} | {
+        name: f"xxhash64({it})" for name, it in texts.items()
+    }

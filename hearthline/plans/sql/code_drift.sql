@@ -1,18 +1,25 @@
 WITH answers AS (
-    FROM (SELECT DISTINCT db010 AS survey_year, db030, db100 FROM hh_register)
-    UNPIVOT INCLUDE NULLS (code FOR variable IN (db100))
+    FROM (SELECT DISTINCT db010 AS survey_year, db030 AS id, db040, db100::VARCHAR AS db100 FROM hh_register)
+    UNPIVOT INCLUDE NULLS (code FOR variable IN (db040, db100))
     UNION ALL
-    FROM (SELECT DISTINCT hb010, hb030, hh020, hh021, hx060 FROM hh_detail)
-    UNPIVOT INCLUDE NULLS (code FOR variable IN (hh020, hh021, hx060))
+    FROM (
+        SELECT DISTINCT hb010 AS survey_year, hb030 AS id, left(COLUMNS('hy02._f'), 2),
+               COLUMNS('hy030n_f|hs01._f|hh02.|hx060|vhpobreza|vhmatdep')::VARCHAR
+        FROM hh_detail
+    )
+    UNPIVOT INCLUDE NULLS (code FOR variable IN (COLUMNS(* EXCLUDE (survey_year, id))))
     UNION ALL
-    FROM (SELECT DISTINCT rb010, rb030, rb090, rb280, rb290, vrlowjob FROM person_register)
-    UNPIVOT INCLUDE NULLS (code FOR variable IN (rb090, rb280, rb290, vrlowjob))
+    FROM (
+        SELECT DISTINCT rb010 AS survey_year, rb030 AS id, COLUMNS('_f$|^vr|rb090|rb200|rb280|rb290')::VARCHAR
+        FROM person_register
+    )
+    UNPIVOT INCLUDE NULLS (code FOR variable IN (COLUMNS(* EXCLUDE (survey_year, id))))
     UNION ALL
-    SELECT pb010, pb030, variable, code
-    FROM (SELECT DISTINCT * FROM adult_detail)
-    UNPIVOT INCLUDE NULLS (
-        code FOR variable IN (pb190, pb200, pb210, pb220a, pe040, pe041, ph010, pl015, pl016, pl210a, pl211a)
+    FROM (
+        SELECT DISTINCT pb010 AS survey_year, pb030 AS id, COLUMNS(* EXCLUDE (pb010, pb030, pb040, pl200))::VARCHAR
+        FROM adult_detail
     )
+    UNPIVOT INCLUDE NULLS (code FOR variable IN (COLUMNS(* EXCLUDE (survey_year, id))))
 ), waves AS (
     SELECT survey_year, variable, lag(survey_year) OVER series AS prev_year, count(*) AS n_records,
            lag(count(*)) OVER series AS prev_records

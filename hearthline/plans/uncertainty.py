@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.codebook import HOUSEHOLD_KEY, YEAR
 from hearthline.functions.aggregates import share_of_total, strict
 from hearthline.functions.columns import columns, literal, named
+from hearthline.functions.income import equivalised
 from hearthline.functions.student import NORMAL_95
 from hearthline.harmonise.households import link_households
 from hearthline.harmonise.incomes import INCOME_PER_PERSON, income_design, income_sample
@@ -27,6 +30,7 @@ from hearthline.sources.scratch import stage
 from hearthline.sources.tables import read_records
 
 _LARGEST_SIZE_CLASS = 5
+_PER_UNIT = {f"{amount}_cu": equivalised(f"hh_{amount}", "hh_cunits") for amount in ("inc", "tr", "trp")}
 
 
 def domain_mean_income(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +45,20 @@ def domain_mean_income(spark: SparkSession, data_dir: str) -> DataFrame:
     return regions.labelled(means.withColumnRenamed("n_rows", "n_households"))
 
 
+def joint_survey_means(
+    spark: SparkSession, data_dir: str, variables: Sequence[str] = (*_PER_UNIT, "hh_arope", "hh_matdep")
+) -> DataFrame:
+    """Several yearly means over the households that have them all, with the covariance of every two estimates.
+
+    The covariances give the error of a difference or ratio of those means. A variable is a household's
+    column, or ``inc_cu``, ``tr_cu`` or ``trp_cu`` for its income or transfers per consumption unit.
+    """
+    values = {name: _PER_UNIT.get(name, name) for name in variables}
+    design = income_design(read_households(spark, data_dir), *(f"{it} AS value_{name}" for name, it in values.items()))
+    covariances = design.covariances({name: f"value_{name}" for name in values}, [YEAR])
+    return covariances.withColumnRenamed("n_rows", "n_households")
+
+
 def quantile_standard_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Design-based standard errors of each year's median income and of its per-person deciles.
 

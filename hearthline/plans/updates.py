@@ -5,45 +5,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.codebook import HH_REGISTER, RECORD_TYPES, YEAR, RecordType
+from hearthline.codebook import HH_REGISTER, HOUSEHOLD_KEY, RECORD_TYPES, YEAR, RecordType
 from hearthline.functions.aggregates import null_cells
 from hearthline.functions.columns import columns, literal
 from hearthline.harmonise.corrections import CORRECTED, apply_corrections, current_households, open_ledger
-from hearthline.harmonise.households import HOUSEHOLD_TABLE, household_table
+from hearthline.harmonise.households import household_table
 from hearthline.harmonise.incomes import income_sample
 from hearthline.harmonise.regions import read_regions
-from hearthline.harmonise.stored import read_households
-from hearthline.operators.linking import stack
-from hearthline.operators.versions import upsert
+from hearthline.harmonise.stored import (
+    household_sources,
+    households_of_years,
+    read_households,
+    store_regions,
+    stored_households,
+)
+from hearthline.operators.linking import pick, stack
+from hearthline.operators.versions import differences, without_copies
 from hearthline.reports.revisions import revised_series, unrevised_series
 from hearthline.session import in_parallel, together
-from hearthline.sources.archives import DELIVERY_ORDER, LateArchives
-from hearthline.sources.published import PublishedTable, output_folder, publish, publish_all
+from hearthline.sources.archives import enter_archives, late_ledger, with_late_records
+from hearthline.sources.extracts import YearlyExtracts
+from hearthline.sources.published import PublishedTable, output_folder
 from hearthline.sources.scratch import stage
-from hearthline.sources.tables import read_records, read_table, years_of
+from hearthline.sources.tables import has_table, read_records, read_table
+from hearthline.sources.yearly import LATE, OTHER_YEARS, is_stored_in, record_table, yearly_table
+
+# Amounts that differ by no more than this are the same sum, added in another order.
+_ROUNDING = 1e-6
 
 
 def append_new_wave(spark: SparkSession, data_dir: str, out: str | None = None, reload: bool = True) -> DataFrame:
     """Add the latest wave to the stored household table, and describe the table year by year.
 
-    The earlier waves are built only if no table is stored yet, and are otherwise left as they lie.
+    Earlier waves that the table lacks are built too, and those that it has are left as they lie.
     The new wave is built from its own records and replaces any earlier load of it. With
     ``reload`` it is then loaded once more, so that the description also shows that nothing doubles.
     """
     records, regions = read_records(spark, data_dir), read_regions(spark, data_dir)
-    table = PublishedTable(spark, f"{output_folder(spark, out)}/{HOUSEHOLD_TABLE}", YEAR)
-    new_wave = records[HH_REGISTER].agg(F.max("db010")).first()[0]
+    table = stored_households(spark, output_folder(spark, out))
+    registered = records[HH_REGISTER].selectExpr("db010 AS survey_year")
+    last_years = dict(registered.groupBy(F.expr(table.partition_by)).agg(F.max(YEAR)).collect())
+    new_wave = max(last_years.values(), default=None)
+    newest = [part for part, year in last_years.items() if year == new_wave]
+    missed = sorted({*last_years} - {*table.versions(), *newest})
 
-    def store_earlier_waves() -> None:
-        if not table.exists():
-            table.replace(household_table(records.in_waves(lambda year: year < new_wave), regions))
+    def build(years: list[int]) -> DataFrame:
+        return household_table(records.in_waves(lambda year: is_stored_in(year, years)), regions)
 
-    def build_new_wave() -> DataFrame:
-        return stage(household_table(records.in_waves(lambda year: year == new_wave), regions))
+    def store_missed_waves() -> None:
+        if missed:
+            table.replace_partitions(build(missed), missed)
 
-    _, wave = together(spark, store_earlier_waves, build_new_wave)
+    _, wave = together(spark, store_missed_waves, lambda: stage(build(newest)))
     for _ in range(2 if reload else 1):
-        table.replace_partitions(wave, [new_wave])
+        table.replace_partitions(wave, newest)
     checks = {
         "is_new": f"survey_year = {literal(new_wave)}",
         "n_rows": "count(*)",
@@ -59,34 +74,30 @@ def apply_household_corrections(spark: SparkSession, data_dir: str, out: str | N
     The first run starts from the sample. Later runs on the same ``out`` take the feed as a further
     batch and rewrite only the years that it touches.
     """
-    feed = read_table(spark, data_dir, "hh_corrections")
-    table = PublishedTable(spark, f"{output_folder(spark, out)}/household_incomes", YEAR)
-    if table.exists():
-        years = years_of(feed)
-        table.replace_partitions(apply_corrections(table.read(years), feed), years)
-    else:
-        table.replace(apply_corrections(open_ledger(read_households(spark, data_dir)), feed))
-    return current_households(table.read()).withColumnsRenamed(CORRECTED)
+    ledger = _corrected_ledger(spark, data_dir, output_folder(spark, out))
+    return current_households(ledger.read()).withColumnsRenamed(CORRECTED)
 
 
 def revised_poverty_series(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each year's poverty line and rate before and after the corrections, and the households that changed side.
 
-    The series is first published from the uncorrected sample. Only years with corrections are then
-    computed and stored again.
+    The series is first published from the uncorrected sample. The feed goes into the same ledger as in
+    ``apply_household_corrections``, so it may come in batches through either job. Only years with new
+    corrections are then computed and stored again.
     """
-    feed = read_table(spark, data_dir, "hh_corrections")
-    years = years_of(feed)
-    touched = F.col(YEAR).isin(years)
-    households = read_households(spark, data_dir)
-    series = PublishedTable(spark, f"{output_folder(spark, out)}/poverty_series", YEAR)
-    if series.exists():
-        sample = income_sample(households.where(touched), "hh_id")
-    else:
-        sample = income_sample(households, "hh_id")
-        series.replace(unrevised_series(sample))
-    revised = revised_series(series.read(years), sample.where(touched), feed)
-    return series.replace_partitions(revised, years).read()
+    out = output_folder(spark, out)
+    households, series = read_households(spark, data_dir), yearly_table(spark, f"{out}/poverty_series")
+
+    def publish_unrevised() -> None:
+        if not series.exists():
+            series.replace(unrevised_series(income_sample(households)))
+
+    ledger, _ = together(spark, lambda: _corrected_ledger(spark, data_dir, out), publish_unrevised)
+    sources = {"ledger": ledger.versions()}
+    corrected = ledger.read(series.outdated(sources)).where("correction_id IS NOT NULL")
+    years = series.partitions_of(corrected)
+    sample = income_sample(households.where(is_stored_in(F.col(YEAR), years)), "hh_id")
+    return series.replace_partitions(revised_series(series.read(years), sample, corrected), years, sources).read()
 
 
 def merge_late_archives(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -94,29 +105,93 @@ def merge_late_archives(spark: SparkSession, data_dir: str, out: str | None = No
 
     The latest delivery of a record replaces the stored row whole. Unreadable archives and records
     without a key are set aside under ``quarantine/``.
+
+    Tables that ``out`` lacks start as those of ``data_dir``. After that, only new archives are unpacked and
+    only the years of their records are rewritten. Archives may come in batches, in any order. The counts
+    compare all archives so far with the records of ``data_dir``, or of ``out`` if it has none.
     """
     out = output_folder(spark, out)
-    stored = read_records(spark, data_dir)
-    archives = LateArchives(*(read_table(spark, data_dir, name) for name in ("wave_archives", "dictionary_lines")))
-
-    def merge(kind: RecordType) -> tuple[DataFrame, DataFrame]:
-        late = stage(archives.records(kind))
-        merged, changes = upsert(stored[kind], late, kind.key, DELIVERY_ORDER)
-        keyless = late.where("keyless_line IS NOT NULL").select("archive_id", "line_no", "keyless_line")
-        return _merge_counts(kind, publish(merged, out, kind.table), changes), keyless
-
-    counts, keyless = zip(*in_parallel(spark, merge, RECORD_TYPES))
-    publish_all(spark, {"quarantine/archives": archives.unreadable(), "quarantine/archived_lines": stack(keyless)}, out)
-    return stack(counts)
-
-
-def _merge_counts(kind: RecordType, merged: DataFrame, changes: DataFrame) -> DataFrame:
-    year = f"{kind.key[0]} AS survey_year"
-    marks = [merged.selectExpr(year, "1 AS merged", kind.control_total), changes.selectExpr(year, "is_new")]
-    counts = {
-        "n_kept": "count(merged) - count(is_new)",
-        "n_replaced": "count_if(NOT is_new)",
-        "n_inserted": "count_if(is_new)",
-        "total": f"sum({kind.control_total})",
-    }
-    return stack(marks).groupBy(YEAR).agg(*columns(counts)).selectExpr(f"{literal(kind.letter)} AS rec_type", "*")
+    folder = _folder_with_records(spark, data_dir, out)
+    given = {kind: read_table(spark, folder, kind.table) for kind in RECORD_TYPES}
+    _merge_archives(spark, data_dir, out)
+
+    def count(kind: RecordType) -> DataFrame:
+        late = late_ledger(spark, out, kind).read().select(*kind.key)
+        marks = [
+            record_table(spark, out, kind).read().selectExpr(kind.key[0], "1 AS merged", kind.control_total),
+            late.selectExpr(kind.key[0], "1 AS late"),
+            pick(given[kind].select(*kind.key), late).selectExpr(kind.key[0], "1 AS replaced"),
+        ]
+        counts = {
+            "n_kept": "count(merged) - count(late)",
+            "n_replaced": "count(replaced)",
+            "n_inserted": "count(late) - count(replaced)",
+            "total": f"sum({kind.control_total})",
+        }
+        yearly = stack(marks).groupBy(F.lit(kind.letter).alias("rec_type"), F.col(kind.key[0]).alias(YEAR))
+        return yearly.agg(*columns(counts))
+
+    return stack(in_parallel(spark, count, RECORD_TYPES))
+
+
+def refresh_household_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Carry late archives through to the stored household table and its extracts, and log what changed.
+
+    If ``out`` has no household table, it is first built from the records as they were. The archives are
+    then merged as in ``merge_late_archives``, and only the years that they touch are rebuilt. The log,
+    stored as ``household_changes``, names each household that the latest refresh inserted or updated,
+    with its changed columns and its income before and after.
+    """
+    out = output_folder(spark, out)
+    regions = store_regions(read_table(spark, data_dir, "region_codes"), out)
+    table, log = stored_households(spark, out), PublishedTable(spark, f"{out}/household_changes")
+    if not table.exists():
+        folder = _folder_with_records(spark, data_dir, out)
+        before = household_table(read_records(spark, folder), regions)
+        table.replace(before, household_sources(spark, folder, regions.version))
+    _merge_archives(spark, data_dir, out)
+
+    sources = household_sources(spark, out, regions.version)
+    years = table.outdated(sources)
+    if years or not log.exists():
+        after = stage(households_of_years(spark, out, regions, years))
+        changes = differences(table.read(years), after, HOUSEHOLD_KEY, _ROUNDING).selectExpr(
+            *HOUSEHOLD_KEY,
+            "IF(changed IS NULL, 'inserted', 'updated') AS status",
+            "array_size(changed) AS n_changed",
+            "array_join(changed, ',') AS changed_columns",
+            "before.hh_inc AS inc_before",
+            "after.hh_inc AS inc_after",
+        )
+        # The log goes first. Until the table follows, a restart finds the same years and writes the same log.
+        log.replace(changes)
+        table.replace_partitions(after, years, sources)
+    YearlyExtracts(spark, f"{out}/extracts").follow(table, sorted({*table.versions()} - {OTHER_YEARS}))
+    return log.read()
+
+
+def _corrected_ledger(spark: SparkSession, data_dir: str, out: str) -> PublishedTable:
+    feed, ledger = read_table(spark, data_dir, "hh_corrections"), yearly_table(spark, f"{out}/household_incomes")
+    if not ledger.exists():
+        return ledger.replace(apply_corrections(open_ledger(read_households(spark, data_dir)), feed))
+    years = ledger.partitions_of(feed)
+    return ledger.replace_partitions(apply_corrections(ledger.read(years), feed), years)
+
+
+def _folder_with_records(spark: SparkSession, data_dir: str, out: str) -> str:
+    return data_dir if has_table(spark, data_dir, HH_REGISTER.table) else out
+
+
+def _merge_archives(spark: SparkSession, data_dir: str, out: str) -> None:
+    enter_archives(*(read_table(spark, data_dir, name) for name in ("wave_archives", "dictionary_lines")), out)
+
+    def merge(kind: RecordType) -> None:
+        table, ledger = record_table(spark, out, kind), late_ledger(spark, out, kind)
+        late = ledger.versions()
+        if table.exists():
+            table.refresh({LATE: late}, lambda years: with_late_records(table.read(years), ledger, kind, years))
+        else:
+            given = without_copies(read_table(spark, data_dir, kind.table), kind.key)
+            table.replace(with_late_records(given, ledger, kind, list(late)), {LATE: late})
+
+    in_parallel(spark, merge, RECORD_TYPES)

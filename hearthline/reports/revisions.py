@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from hearthline.codebook import HOUSEHOLD_KEY, YEAR
 from hearthline.functions.aggregates import weighted_share
 from hearthline.functions.columns import columns, named
-from hearthline.harmonise.corrections import last_corrections
 from hearthline.harmonise.incomes import USABLE, incomes
 from hearthline.operators.linking import attach
 from hearthline.reports.poverty import yearly_lines
@@ -23,10 +22,13 @@ def unrevised_series(sample: DataFrame) -> DataFrame:
     return _version(sample, "before").selectExpr("*", *named(same), "0L AS n_reclassified").select(_COLUMNS)
 
 
-def revised_series(published: DataFrame, sample: DataFrame, feed: DataFrame) -> DataFrame:
-    """The ``published`` rows with the figures that the sample, which keeps ``hh_id``, gives after the corrections."""
+def revised_series(published: DataFrame, sample: DataFrame, corrected: DataFrame) -> DataFrame:
+    """The ``published`` rows with the figures that the sample, which keeps ``hh_id``, gives after the corrections.
+
+    ``corrected`` holds the rows of a ledger that come from a correction.
+    """
     before = attach(sample, published, [YEAR]).selectExpr(*sample.columns, "inc_cu < line_before AS was_poor")
-    changes = incomes(last_corrections(feed), "hh_id", "withdrawn")
+    changes = incomes(corrected, "hh_id", "withdrawn")
     changes = changes.withColumnsRenamed({"inc_cu": "new_inc_cu", "people": "new_people"})
     in_force = {name: f"IF(withdrawn IS NULL, {name}, new_{name})" for name in ("inc_cu", "people")}
     after = (

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
-from hearthline.codebook import RecordType
+from pyspark.sql import DataFrame, SparkSession
+
+from hearthline.codebook import RECORD_TYPES, RecordType
 from hearthline.functions.columns import literal, named
 from hearthline.functions.fields import has_content
-from hearthline.operators.linking import restrict
-from hearthline.operators.versions import has_key
+from hearthline.operators.linking import exclude, pin, restrict, stack
+from hearthline.operators.versions import has_key, latest
+from hearthline.session import in_parallel
 from hearthline.sources.compressed import block_lines, unpack_payloads
 from hearthline.sources.dictionary import declared_variables, parse_dictionaries
 from hearthline.sources.parsing import as_stored, parse_lines, with_positions
+from hearthline.sources.published import PublishedTable
 from hearthline.sources.scratch import stage
 from hearthline.sources.tables import spread
+from hearthline.sources.yearly import LATE, record_table
 
 # Of several deliveries of one record, the last in this order is in force.
 DELIVERY_ORDER = ["received_at", "archive_id", "line_no"]
@@ -26,11 +31,13 @@ class LateArchives:
         self._archives = archives
         self._variables = declared_variables(parse_dictionaries(dictionary_lines))
         payloads = spread(archives.select("archive_id", "rec_type", "received_at", "payload"), "archive_id")
-        self._blocks = stage(unpack_payloads(payloads).hint("rebalance", "archive_id", "first_line_no"))
+        blocks = stage(unpack_payloads(payloads).hint("rebalance", "archive_id", "first_line_no"))
+        self._damaged = pin(blocks.where("header_line IS NULL").select("archive_id"))
+        self._blocks = exclude(blocks, self._damaged)
 
     def unreadable(self) -> DataFrame:
         """The archives that can't be unpacked, whole."""
-        return restrict(self._archives, self._blocks.where("header_line IS NULL").select("archive_id"))
+        return restrict(self._archives, self._damaged)
 
     def records(self, record_type: RecordType) -> DataFrame:
         """The records of one type in the stored table's columns, with their place in ``DELIVERY_ORDER``.
@@ -45,3 +52,50 @@ class LateArchives:
             .selectExpr(*named(as_stored(variables, record_type)), *DELIVERY_ORDER, "line_text")
             .selectExpr("* EXCEPT (line_text)", f"IF({has_key(record_type.key)}, NULL, line_text) AS keyless_line")
         )
+
+
+def late_ledger(spark: SparkSession, out: str, kind: RecordType) -> PublishedTable:
+    """The delivery in force of every record that ever came late, with its place in ``DELIVERY_ORDER``.
+
+    Because it is kept, an older archive can't undo a newer one, in whichever run either arrives.
+    """
+    return record_table(spark, f"{out}/{LATE}", kind)
+
+
+def enter_archives(archives: DataFrame, dictionary_lines: DataFrame, out: str) -> None:
+    """Unpack the archives that ``out`` hasn't seen into its ledgers and its quarantine.
+
+    They are marked as seen last. Every earlier step changes nothing when it is repeated after a stop.
+    """
+    spark = archives.sparkSession
+    seen = PublishedTable(spark, f"{out}/{LATE}/archive_ids")
+    new = _not_in(seen, archives)
+    if seen.exists() and new.isEmpty():
+        return
+    late = LateArchives(new, dictionary_lines)
+
+    def enter(kind: RecordType) -> DataFrame:
+        records, ledger = stage(late.records(kind)), late_ledger(spark, out, kind)
+        keyed = records.where("keyless_line IS NULL").drop("keyless_line")
+        years = ledger.partitions_of(keyed)
+        contenders = stack([ledger.read(years), keyed]) if ledger.exists() else keyed
+        ledger.replace_partitions(latest(contenders, kind.key, DELIVERY_ORDER), years)
+        return records.where("keyless_line IS NOT NULL").select("archive_id", "line_no", "keyless_line")
+
+    set_aside = {"archived_lines": stack(in_parallel(spark, enter, RECORD_TYPES)), "archives": late.unreadable()}
+    for name, rows in set_aside.items():
+        quarantine = PublishedTable(spark, f"{out}/quarantine/{name}")
+        quarantine.append(_not_in(quarantine, rows))
+    seen.append(new.select("archive_id"))
+
+
+def with_late_records(records: DataFrame, ledger: PublishedTable, kind: RecordType, years: Sequence[int]) -> DataFrame:
+    """Some years' records, one for each key, after the ledger's have replaced or joined them."""
+    if not ledger.exists():
+        return records
+    late = ledger.read(years, without=DELIVERY_ORDER)
+    return exclude(records, late.select(*kind.key)).unionByName(late)
+
+
+def _not_in(table: PublishedTable, rows: DataFrame) -> DataFrame:
+    return exclude(rows, table.read().select("archive_id")) if table.exists() else rows

@@ -34,12 +34,16 @@ _BATCH_CHARACTERS = 8 << 20
 _BLOCK_SCHEMA = "codec string, header_line string, first_line_no bigint, text string"
 
 
+class DamagedFile(OSError):
+    """A file is cut, corrupt or not UTF-8."""
+
+
 def unpack_payloads(archives: DataFrame) -> DataFrame:
     """Replace the binary column ``payload`` by blocks of its text; the other columns stay.
 
     A block has the file's ``codec`` and ``header_line``, and the ``text`` of some later lines that
-    start at ``first_line_no``. A payload that is null, cut, corrupt or not UTF-8 gives one row with
-    a null ``header_line``, and none of its lines.
+    start at ``first_line_no``. Each payload is read once. If it is null, cut, corrupt or not UTF-8,
+    its last row has a null ``header_line``, and any blocks before that must not be used.
     """
     return _map_rows(archives, "payload", _payload_blocks)
 
@@ -52,19 +56,37 @@ def unpack_files(files: DataFrame, headers_only: bool = False) -> DataFrame:
     return _map_rows(files, "uri", lambda uri: islice(_file_blocks(uri), 1 if headers_only else None))
 
 
+def count_lines(files: DataFrame) -> DataFrame:
+    """Replace the column ``uri`` by ``n_lines``, the lines after that file's header; null if it can't be read."""
+
+    def count(uri: str) -> Iterator[dict]:
+        try:
+            yield {
+                "n_lines": sum(
+                    block["text"].count("\n") + 1 for block in _file_blocks(uri) if block["text"] is not None
+                )
+            }
+        except DamagedFile:
+            yield {}
+
+    return _map_rows(files, "uri", count, "n_lines bigint")
+
+
 def block_lines(blocks: DataFrame, *keep: str) -> DataFrame:
     """The ``line_no`` and ``line_text`` of every line after a header, and the columns to keep."""
     lines = blocks.selectExpr(*keep, "first_line_no", r"posexplode(split(text, '\n')) AS (place, line_text)")
     return lines.selectExpr(*keep, "first_line_no + place AS line_no", "line_text")
 
 
-def _map_rows(frame: DataFrame, source: str, blocks_of: Callable[..., Iterator[dict]]) -> DataFrame:
-    schema = StructType([*frame.drop(source).schema, *StructType.fromDDL(_BLOCK_SCHEMA)])
+def _map_rows(
+    frame: DataFrame, source: str, blocks_of: Callable[..., Iterator[dict]], added: str = _BLOCK_SCHEMA
+) -> DataFrame:
+    schema = StructType([*frame.drop(source).schema, *StructType.fromDDL(added)])
     arrow_schema = to_arrow_schema(schema)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, characters = [], 0
-        for row in (row for batch in batches for row in batch.to_pylist()):
+        for row in (batch.slice(place, 1).to_pylist()[0] for batch in batches for place in range(len(batch))):
             for block in blocks_of(row.pop(source)):
                 pending.append(row | block)
                 characters += len(block.get("text") or "") + len(block.get("header_line") or "")
@@ -78,15 +100,10 @@ def _map_rows(frame: DataFrame, source: str, blocks_of: Callable[..., Iterator[d
 
 def _payload_blocks(payload: bytes | None) -> Iterator[dict]:
     codec = _codec(payload or b"")
-    if not codec:
-        return iter([{}])
-    # Damage may lie anywhere, so read to the end first. A long file is read again rather than held.
     try:
-        blocks = _blocks(io.BytesIO(payload), codec)
-        first, more = next(blocks), sum(1 for _ in blocks)
+        yield from _blocks(io.BytesIO(payload), codec) if codec else [{}]
     except _DAMAGE:
-        return iter([{"codec": codec}])
-    return _blocks(io.BytesIO(payload), codec) if more else iter([first])
+        yield {"codec": codec}
 
 
 def _file_blocks(uri: str) -> Iterator[dict]:
@@ -98,7 +115,7 @@ def _file_blocks(uri: str) -> Iterator[dict]:
         try:
             yield from _blocks(stream, codec)
         except _DAMAGE as damage:
-            raise OSError(f"{uri} is damaged: {damage}") from damage
+            raise DamagedFile(f"{uri} is damaged: {damage}") from damage
 
 
 def _codec(start: bytes) -> str | None:

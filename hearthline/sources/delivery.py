@@ -3,7 +3,7 @@
 As published: gzip, xz or plain CSV files at ``<year>/<filename>``. ``manifest.csv`` lists their
 year, type and filename, ``dictionaries/<type>.csv`` the variables to load, and ``regions.csv`` the
 region codes and labels in report order. Each list starts with a header. One task unpacks each file,
-so a very large one is best delivered in parts, each with a header and a line in the manifest.
+so a very large one is best delivered in any number of parts, each with a header and a line in the manifest.
 
 Already unpacked: the tables ``wave_files``, ``dictionary_lines``, ``wave_lines`` and ``region_codes``.
 """
@@ -11,21 +11,18 @@ Already unpacked: the tables ``wave_files``, ``dictionary_lines``, ``wave_lines`
 from __future__ import annotations
 
 import hashlib
-from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
-from typing import NamedTuple
-from urllib.parse import quote
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.codebook import YEAR
+from hearthline.functions.columns import columns, literal
 from hearthline.functions.fields import field_at, has_content, split_fields
 from hearthline.operators.linking import pin
-from hearthline.sources.compressed import block_lines, unpack_files
+from hearthline.sources.compressed import block_lines, count_lines, unpack_files
 from hearthline.sources.files import Folder
-from hearthline.sources.raw import FILE_KEY, RawWaves
-from hearthline.sources.scratch import stage
+from hearthline.sources.raw import FILE_KEY, WAVE_KEY, RawWaves, lines_named_in
 from hearthline.sources.tables import metadata_rows, read_table, years_of
 
 _MANIFEST = "manifest.csv"
@@ -33,33 +30,44 @@ _DICTIONARIES = "dictionaries"
 _REGIONS = "regions.csv"
 _RAW_TABLES = ("wave_files", "dictionary_lines", "wave_lines")
 
-# A line's id is its file's place in the manifest, followed by twelve digits of line number.
-_LINE_ID = f"file_no * {10**12} + line_no"
-
-
-class _ListedFile(NamedTuple):
-    survey_year: int
-    rec_type: str
-    filename: str
-    file_no: int
+# A line's id is its file's place in the manifest, followed by eleven digits of line number.
+_LINE_ID = f"file_no * {10**11} + line_no"
+_TASKS_PER_CORE = 4
 
 
 def open_delivery(
     spark: SparkSession, root: str, years: Sequence[int] | None = None, rec_types: Sequence[str] | None = None
 ) -> RawWaves:
     """The delivery at ``root``, or only its files of some years and record types."""
-    if Folder(spark, root).exists(_MANIFEST):
-        listed = _listed_files(spark, root, years)
-        return _from_files(spark, root, [file for file in listed if rec_types is None or file.rec_type in rec_types])
     in_years = _among(YEAR, years)
     wanted = in_years & _among("rec_type", rec_types)
+    if Folder(spark, root).exists(_MANIFEST):
+        return _from_files(spark, root, _manifest(spark, root).where(wanted))
     return RawWaves(
         files=lambda: read_table(spark, root, "wave_files").where(wanted),
         dictionary_lines=lambda: read_table(spark, root, "dictionary_lines"),
-        lines=lambda: read_table(spark, root, "wave_lines").where(in_years),
+        lines_of=lambda files: lines_named_in(read_table(spark, root, "wave_lines").where(in_years), files),
     )
 
 
+def listed_waves(spark: SparkSession, root: str) -> DataFrame:
+    """Each ``survey_year`` and ``rec_type`` that has a file, from the list alone."""
+    return _listed(spark, root).select(*WAVE_KEY).distinct()
+
+
+def inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Every file that is listed or lies in a year's folder: ``survey_year``, ``filename``, ``rec_type``, ``n_lines``.
+
+    The type is null for an unlisted file. An absent file has 0 lines, and one that can't be read has null.
+    """
+    if Folder(spark, root).exists(_MANIFEST):
+        found = count_lines(_dealt_out(pin(_listing(spark, root).select(*FILE_KEY)), root))
+    else:
+        found = read_table(spark, root, "wave_lines").groupBy(*FILE_KEY).agg(*columns({"n_lines": "count(*)"}))
+    both = _listed(spark, root).join(found.withColumn("is_found", F.lit(True)), FILE_KEY, "full")
+    return both.selectExpr(*FILE_KEY, "rec_type", "IF(is_found, n_lines, 0) AS n_lines")
+
+
 def read_region_codes(spark: SparkSession, root: str) -> DataFrame:
     """The delivery's list of regions, with the columns of ``region_codes``."""
     if not Folder(spark, root).exists(_REGIONS):
@@ -75,19 +83,12 @@ def wave_versions(spark: SparkSession, root: str, years: Sequence[int] | None =
     """For each listed wave, a text that changes with the size or date of anything that its records are read from."""
     folder = Folder(spark, root)
     if not folder.exists(_MANIFEST):
-        digest = _digest(folder, [f"{table}.parquet" for table in _RAW_TABLES])
         listed = years_of(read_table(spark, root, "wave_files").where(_among(YEAR, years)))
-        return {year: f"{year}-{digest}" for year in listed}
+        return dict.fromkeys(listed, _digest(folder, [f"{table}.parquet" for table in _RAW_TABLES]))
     dictionaries = _digest(folder, [f"{_DICTIONARIES}/{name}" for name in folder.names(_DICTIONARIES)])
-    parts = defaultdict(list)
-    for file in _listed_files(spark, root, years):
-        parts[file.survey_year].append(_digest(folder, [_place(file)], file.rec_type))
-    return {year: f"{year}-{_digest(folder, [], dictionaries, *files)}" for year, files in parts.items()}
-
-
-def delivery_version(spark: SparkSession, root: str, waves: Mapping[int, str | None]) -> str:
-    """A text that changes with the choice of waves, with any of their versions and with the list of regions."""
-    return _digest(Folder(spark, root), [_REGIONS, "region_codes.parquet"], *sorted(waves.items()))
+    files = _manifest(spark, root).where(_among(YEAR, years)).join(_listing(spark, root, years), FILE_KEY, "left")
+    states = files.groupBy(YEAR).agg(F.expr("sum(CAST(xxhash64(rec_type, filename, stamp) AS decimal(38)))"))
+    return {year: _digest(folder, [], dictionaries, state) for year, state in sorted(metadata_rows(states, "waves"))}
 
 
 def _digest(folder: Folder, names: Iterable[str], *facts: object) -> str:
@@ -95,42 +96,59 @@ def _digest(folder: Folder, names: Iterable[str], *facts: object) -> str:
     return hashlib.sha256(repr(state).encode()).hexdigest()[:16]
 
 
-def _from_files(spark: SparkSession, root: str, listed: Sequence[_ListedFile]) -> RawWaves:
-    address = Folder(spark, root).uri
-    one_per_task = spark.createDataFrame(
-        [(*file, task, f"{address}/{quote(_place(file))}") for task, file in enumerate(listed)],
-        "survey_year int, rec_type string, filename string, file_no int, task int, uri string",
-    ).repartitionById(max(len(listed), 1), "task")
-
+def _from_files(spark: SparkSession, root: str, listed: DataFrame) -> RawWaves:
     def files() -> DataFrame:
-        return pin(unpack_files(one_per_task, headers_only=True).select(YEAR, "rec_type", "filename", "header_line"))
+        return pin(
+            unpack_files(_dealt_out(pin(listed), root), headers_only=True).select(*listed.columns, "header_line")
+        )
 
     def dictionary_lines() -> DataFrame:
         entries = _numbered_lines(spark, f"{root}/{_DICTIONARIES}")
         return entries.selectExpr("substring_index(file_name, '.', 1) AS rec_type", "line_no", "line_text")
 
-    def lines() -> DataFrame:
-        # Parquet splits where gzip and xz don't, so staging spreads even one huge file without a shuffle.
-        numbered = block_lines(unpack_files(one_per_task), *FILE_KEY, "file_no")
-        return stage(numbered.selectExpr(f"{_LINE_ID} AS line_id", *FILE_KEY, "line_text"))
+    def lines_of(chosen: DataFrame) -> DataFrame:
+        # Neither gzip nor xz can be split, so the blocks of even one huge file are dealt out before they are parsed.
+        blocks = unpack_files(_dealt_out(chosen.select(*FILE_KEY, "file_no"), root))
+        numbered = block_lines(blocks.hint("rebalance", "file_no", "first_line_no"), *FILE_KEY, "file_no")
+        return numbered.selectExpr(f"{_LINE_ID} AS line_id", *FILE_KEY, "line_text")
 
-    return RawWaves(files, dictionary_lines, lines)
+    return RawWaves(files, dictionary_lines, lines_of)
 
 
 def _among(column: str, values: Sequence | None) -> Column:
     return F.lit(True) if values is None else F.col(column).isin(list(values))
 
 
-def _listed_files(spark: SparkSession, root: str, years: Sequence[int] | None) -> list[_ListedFile]:
-    """The files of some years in order. They are numbered first, so a line has one id under any choice of years."""
-    reader = spark.read.options(header=True, ignoreLeadingWhiteSpace=True, ignoreTrailingWhiteSpace=True)
-    manifest = reader.csv(f"{root}/{_MANIFEST}", "year int, type string, filename string", mode="FAILFAST")
-    files = (_ListedFile(*entry, file_no) for file_no, entry in enumerate(metadata_rows(manifest, "files"), start=1))
-    return sorted(file for file in files if years is None or file.survey_year in years)
+def _listed(spark: SparkSession, root: str) -> DataFrame:
+    return _manifest(spark, root) if Folder(spark, root).exists(_MANIFEST) else read_table(spark, root, "wave_files")
+
+
+def _manifest(spark: SparkSession, root: str) -> DataFrame:
+    """All listed files, read as one split and numbered in order, so a line has one id under any choice of years."""
+    reader = spark.read.options(
+        header=True, multiLine=True, ignoreLeadingWhiteSpace=True, ignoreTrailingWhiteSpace=True
+    )
+    entries = reader.csv(f"{root}/{_MANIFEST}", "year int, type string, filename string", mode="FAILFAST")
+    return entries.toDF(YEAR, "rec_type", "filename").withColumn("file_no", F.monotonically_increasing_id() + 1)
+
+
+def _listing(spark: SparkSession, root: str, years: Sequence[int] | None = None) -> DataFrame:
+    """The files in the years' folders that aren't empty or hidden, with the ``stamp`` of their size and date."""
+    folder = Folder(spark, root)
+    names = [name for name in folder.names("") if name.isdecimal() and (years is None or int(name) in years)]
+    found = spark.read.load([f"{root}/{name}" for name in names], "binaryFile", recursiveFileLookup=True)
+    place = f"split(substring(path, {len(folder.qualified) + 2}), '/', 2)"
+    return found.selectExpr(
+        f"int({place}[0]) AS survey_year", f"{place}[1] AS filename", "struct(length, modificationTime) AS stamp"
+    )
 
 
-def _place(file: _ListedFile) -> str:
-    return f"{file.survey_year}/{file.filename}"
+def _dealt_out(files: DataFrame, root: str) -> DataFrame:
+    """A list of files with their ``uri``, spread over enough tasks to occupy the cluster."""
+    spark = files.sparkSession
+    tasks = min(max(files.count(), 1), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    uri = f"concat_ws('/', {literal(Folder(spark, root).uri)}, survey_year, replace(url_encode(filename), '+', '%20'))"
+    return files.selectExpr("*", f"{uri} AS uri").repartition(tasks)
 
 
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:

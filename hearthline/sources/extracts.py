@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,42 +11,40 @@ from hearthline.codebook import YEAR
 from hearthline.sources.published import PublishedTable
 
 # A worksheet has 2**20 rows, and the header takes one.
-_ROWS_PER_SHEET = 2**20 - 1
-
-# Files of this many rows are worth writing as they come, without a shuffle to gather each year's rows.
-MIN_ROWS_PER_FILE = 50_000
+ROWS_PER_SHEET = 2**20 - 1
 
 
 class YearlyExtracts(PublishedTable):
-    """One folder of CSV files per year, ``year=<year>``, all written in one pass.
+    """CSV files at a fixed place for each year, ``year=<year>``, which any program can read as they lie.
 
-    Each file has a header and every column. A year comes as one file while it is small, and as
-    several that each fit a worksheet when it is large. A year without rows gets a lone header.
-    ``expected_rows`` is the rough size of the table, and decides only how the files are cut.
+    Each file has a header and every column, and fits a worksheet. A year without rows gets a lone
+    header. Writing a year again replaces its folder, by Spark's dynamic partition overwrite.
     """
 
     file_format = "csv"
-    options = {
-        "header": "true",
-        "escape": '"',
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "maxRecordsPerFile": str(_ROWS_PER_SHEET),
-    }
-
-    def __init__(self, spark: SparkSession, path: str, years: Iterable[int], expected_rows: int = 0):
-        # Spark leaves a partition column out of the files, so the folders are named by a copy.
-        super().__init__(spark, path, partition_column="year")
-        self.years = sorted(set(years))
-        self.expected_rows = expected_rows
-
-    def _write(self, rows: DataFrame, release: str) -> list[str]:
-        wanted = rows.where(F.col(YEAR).isin(self.years)).withColumn(self.partition_column, F.col(YEAR))
-        files_ungathered = len(self.years) * int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        if self.expected_rows < files_ungathered * MIN_ROWS_PER_FILE:
-            wanted = wanted.hint("rebalance", self.partition_column)
-        written = super()._write(wanted, release)
-        folders = [f"{release}/{self.partition_column}={year}" for year in self.years]
-        for name in set(folders) - set(written):
-            self.folder.create_text(f"{name}/part-00000.csv", ",".join(rows.columns) + "\n")
-        return folders
+    options = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    partition_label = "year"
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, partition_by=YEAR)
+
+    def follow(self, households: PublishedTable, years: Sequence[int]) -> None:
+        """Export those of ``years`` in which a yearly table has changed since they were last exported."""
+        versions = households.versions()
+        self.refresh({"households": {year: versions.get(year, "none") for year in years}}, households.read)
+
+    def _write(self, rows: DataFrame, release: str, partitions: Sequence[int] | None) -> list[str]:
+        if partitions is None:
+            raise ValueError("Extracts are written for named years")
+        folders = {year: f"{self.partition_label}={year}" for year in partitions}
+        before = {year: self.folder.names(name) for year, name in folders.items()}
+        self._overwrite(rows.where(F.col(YEAR).isin(*folders)).withColumn(self.partition_label, F.col(YEAR)), True)
+        if without_rows := [year for year, name in folders.items() if self.folder.names(name) == before[year]]:
+            names = (F.lit(name).alias(name) for name in rows.columns)
+            self._overwrite(self.spark.range(1).select(*names, F.explode(F.lit(without_rows)).alias("year")), False)
+        return list(folders.values())
+
+    def _overwrite(self, rows: DataFrame, header: bool) -> None:
+        writer = rows.hint("rebalance", self.partition_label).write.partitionBy(self.partition_label)
+        writer = writer.options(**self.options, partitionOverwriteMode="dynamic", maxRecordsPerFile=ROWS_PER_SHEET)
+        writer.csv(self.folder.path, mode="overwrite", header=header)

@@ -20,6 +20,11 @@ class Folder:
         """The full address, which means the same place on every machine."""
         return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
 
+    @property
+    def qualified(self) -> str:
+        """The full path, spelt as in Spark's listings."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 

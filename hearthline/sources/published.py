@@ -3,7 +3,8 @@
 Spark writes each release into a new folder. A small record, written last, then names the folders
 that make up the table. A reader follows the newest record, so it sees the table before or after a
 write and never part of one, and a job may read the table that it replaces. Nothing is deleted:
-``superseded`` lists the folders that a retention policy can remove.
+``superseded`` lists the folders that a retention policy can remove. Releases aren't named like
+partitions, so a plain read of the whole folder fails where it would otherwise mix old rows with new.
 """
 
 from __future__ import annotations
@@ -12,17 +13,20 @@ import json
 import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthline.session import in_parallel
 from hearthline.sources.files import Folder
 from hearthline.sources.scratch import scratch_path
 
-Tag = str | int | list[str] | None
+Tag = str | int | list | dict | None
+# What a table is made from, by name: one version for all partitions, or one for each.
+Sources = Mapping[str, str | Mapping[int, str] | Mapping[str, str]]
 
 _LOG = logging.getLogger(__name__)
 
@@ -33,19 +37,21 @@ _READ_BACK: WeakSet[DataFrame] = WeakSet()
 
 
 class PublishedTable:
-    """A Parquet table with one writer at a time, optionally partitioned by one non-null column.
+    """A Parquet table with one writer at a time, optionally partitioned by a whole-number expression.
 
     Every write takes a ``tag`` that says what it was made from. A restarted job compares it with
-    ``tag()`` to learn whether the write went through.
+    ``tag()`` to learn whether the write went through. Until it is replaced whole, a table keeps the
+    partitioning that it was written with.
     """
 
     file_format = "parquet"
     options: Mapping[str, str] = {}
+    partition_label = "part"
 
-    def __init__(self, spark: SparkSession, path: str, partition_column: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.partition_column = partition_column
+        self.partition_by = partition_by
 
     def exists(self) -> bool:
         return bool(self._current())
@@ -53,71 +59,111 @@ class PublishedTable:
     def tag(self) -> Tag:
         return self._current().get("tag")
 
+    def sources(self) -> dict:
+        """What ``refresh`` last made the table from; nothing if it was written in another way."""
+        tag = self.tag()
+        return tag if isinstance(tag, dict) else {}
+
     def paths(self) -> list[str]:
         """The folders that hold the table's current rows."""
         return [f"{self.folder.path}/{name}" for name in self._current().get("folders", [])]
 
+    def versions(self) -> dict[int, str]:
+        """For each partition, a text that changes whenever it is written."""
+        versions: dict[int, str] = {}
+        for name in self._current().get("folders", []):
+            versions[_partition(name)] = versions.get(_partition(name), "") + name.partition("/")[0]
+        return versions
+
     def superseded(self) -> list[str]:
-        """Release folders that hold no current rows, including those of writes that never finished."""
+        """Folders that hold no current rows, including those of writes that never finished."""
         live = {name.partition("/")[0] for name in self._current().get("folders", [])}
-        releases = [name for name in self.folder.names("") if name.startswith(f"{_RELEASE}=")]
-        return [f"{self.folder.path}/{name}" for name in releases if name not in live]
+        own = [name for name in self.folder.names("") if name.startswith((f"{_RELEASE}-", f"{self.partition_label}="))]
+        return [f"{self.folder.path}/{name}" for name in own if name not in live]
+
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The partitions that some rows belong in."""
+        values = rows.selectExpr(self._current().get("partition_by", self.partition_by)).distinct()
+        return sorted(value for (value,) in values.collect())
 
-    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
-        """The current rows, or those of some partitions, whose folders alone are then listed."""
+    def read(self, partitions: Iterable[int] | None = None, without: Sequence[str] = ()) -> DataFrame:
+        """The current rows ``without`` some columns, or those of some partitions, whose folders alone are listed."""
         current = self._current()
         if not current:
             raise FileNotFoundError(f"No table has been published at {self.folder.path}")
         schema = StructType.fromJson(current["schema"])
-        wanted = "" if partitions is None else self._endings(partitions)
-        paths = [f"{self.folder.path}/{name}" for name in current["folders"] if name.endswith(wanted)]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
+        wanted = None if partitions is None else set(partitions)
+        names = [name for name in current["folders"] if wanted is None or _partition(name) in wanted]
         reader = self.spark.read.format(self.file_format).schema(schema).options(**self.options)
-        rows = reader.option("basePath", self.folder.path).load(paths).to(schema)
+        rows = reader.load([f"{self.folder.path}/{name}" for name in names]).drop(*without)
         _READ_BACK.add(rows)
         return rows
 
     def replace(self, rows: DataFrame, tag: Tag = None) -> PublishedTable:
         """Make ``rows`` the whole table."""
-        return self._release(rows, tag, lambda earlier, written: written)
+        return self._release(rows, tag, keeps=None)
 
     def append(self, rows: DataFrame, tag: Tag = None) -> PublishedTable:
         """Add ``rows`` to the table."""
-        return self._release(rows, tag, lambda earlier, written: earlier + written)
+        return self._release(rows, tag, keeps=lambda name: True)
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[int], tag: Tag = None) -> PublishedTable:
         """Make ``rows`` the content of the partitions named by ``values``; the others stay as they lie."""
-        replaced = self._endings(values)
-
-        def combine(earlier: list[str], written: list[str]) -> list[str]:
-            if not all(name.endswith(replaced) for name in written):
-                raise ValueError(f"Some rows for {self.folder.path} lie outside the partitions to replace")
-            return [name for name in earlier if not name.endswith(replaced)] + written
-
-        return self._release(rows, tag, combine)
-
-    def _endings(self, partitions: Iterable[int]) -> tuple[str, ...]:
-        return tuple(f"/{self.partition_column}={value}" for value in partitions)
+        replaced = set(values)
+        return self._release(rows, tag, lambda name: _partition(name) not in replaced, sorted(replaced))
+
+    def outdated(self, sources: Sources) -> list[int]:
+        """The partitions for which a source has another version than the table was made from."""
+        held, wanted = self.sources(), json.loads(json.dumps(sources))
+        by_partition = [versions for versions in wanted.values() if isinstance(versions, dict)]
+        everything = {*map(str, self.versions()), *(key for versions in by_partition for key in versions)}
+        stale = set()
+        for name, new in wanted.items():
+            old = held.get(name)
+            if isinstance(new, dict) and isinstance(old, dict):
+                stale |= {key for key in new | old if new.get(key) != old.get(key)}
+            elif new != old:
+                stale |= everything
+        return sorted(map(int, stale))
+
+    def refresh(self, sources: Sources, build: Callable[[list[int]], DataFrame]) -> PublishedTable:
+        """Replace the ``outdated`` partitions by what ``build`` gives for them."""
+        stale = self.outdated(sources)
+        if stale or not self.exists():
+            return self.replace_partitions(build(stale), stale, self.sources() | dict(sources))
+        _LOG.info("%s is already up to date", self.folder.path)
+        return self
 
-    def _release(self, rows: DataFrame, tag: Tag, combine: Callable[..., list[str]]) -> PublishedTable:
+    def _release(
+        self, rows: DataFrame, tag: Tag, keeps: Callable[[str], bool] | None, partitions: Sequence[int] | None = None
+    ) -> PublishedTable:
         current = self._current()
+        if keeps:
+            self.partition_by = current.get("partition_by", self.partition_by)
         number = current.get("number", 0) + 1
-        written = self._write(rows, f"{_RELEASE}={number:06d}-{uuid.uuid4().hex[:8]}")
-        folders = combine(current.get("folders", []), written)
-        record = {"number": number, "tag": tag, "folders": folders, "schema": rows.schema.toNullable().jsonValue()}
+        written = self._write(rows, f"{_RELEASE}-{number:06d}-{uuid.uuid4().hex[:8]}", partitions)
+        if partitions is not None and any(map(keeps, written)):
+            raise ValueError(f"Some rows for {self.folder.path} lie outside the partitions to replace")
+        record = {
+            "number": number,
+            "tag": tag,
+            "partition_by": self.partition_by,
+            "folders": [name for name in current.get("folders", []) if keeps and keeps(name)] + written,
+            "schema": rows.schema.toNullable().jsonValue(),
+        }
         self.folder.create_text(_record_name(number), json.dumps(record))
         _LOG.info("Published release %d of %s", number, self.folder.path)
         return self
 
-    def _write(self, rows: DataFrame, release: str) -> list[str]:
+    def _write(self, rows: DataFrame, release: str, partitions: Sequence[int] | None) -> list[str]:
         """Write a release and return its data folders."""
-        writer = rows.write.format(self.file_format).options(**self.options)
-        writer.save(f"{self.folder.path}/{release}", partitionBy=self.partition_column)
-        if not self.partition_column:
+        path = f"{self.folder.path}/{release}"
+        if not self.partition_by:
+            rows.write.parquet(path)
             return [release]
-        prefix = f"{self.partition_column}="
-        return [f"{release}/{name}" for name in self.folder.names(release) if name.startswith(prefix)]
+        label = self.partition_label
+        rows.withColumn(label, F.expr(self.partition_by)).write.parquet(path, partitionBy=label)
+        return [f"{release}/{name}" for name in self.folder.names(release) if name.startswith(f"{label}=")]
 
     def _current(self) -> dict:
         """The newest record. They are numbered without gaps, so a stream's many records need no listing."""
@@ -158,5 +204,9 @@ def published_tables(spark: SparkSession, out: str) -> dict[str, PublishedTable]
     return {name: PublishedTable(spark, f"{folder.path}/{name}") for name in names}
 
 
+def _partition(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
 def _record_name(number: int) -> str:
     return f"{_RECORDS}/{number:06d}.json"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from copy import copy
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,18 +15,24 @@ from hearthline.operators.linking import attach, pin
 from hearthline.session import once
 from hearthline.sources.dictionary import TYPE_LETTERS, Variable, declared_variables, parse_dictionaries
 from hearthline.sources.parsing import as_stored, parse_lines, with_positions
-from hearthline.sources.tables import metadata_rows, spread
+from hearthline.sources.tables import spread, years_of
 
 FILE_KEY = [YEAR, "filename"]
+WAVE_KEY = [YEAR, "rec_type"]
 
 Opener = Callable[[], DataFrame]
 
 
 class RawWaves:
-    """The raw files of some waves. Each part is opened once, when it is first used, so a job pays for no other."""
+    """The raw files of some waves. The lists are opened when first used, and lines only for the files asked for.
 
-    def __init__(self, files: Opener, dictionary_lines: Opener, lines: Opener):
-        self._files, self._lines = once(files), once(lines)
+    ``lines_of`` takes some rows of ``files``, and gives at least their ``line_id``, ``survey_year``,
+    ``filename`` and ``line_text``. A wave's file of one type may come in several parts.
+    """
+
+    def __init__(self, files: Opener, dictionary_lines: Opener, lines_of: Callable[[DataFrame], DataFrame]):
+        self._files, self._lines_of = once(files), lines_of
+        self._years = once(lambda: years_of(self.files))
         self._dictionary = once(lambda: pin(parse_dictionaries(dictionary_lines())))
         self._variables = once(lambda: declared_variables(self.dictionary))
 
@@ -34,36 +41,35 @@ class RawWaves:
         """The manifest: ``survey_year``, ``rec_type``, ``filename`` and ``header_line``."""
         return self._files()
 
+    @property
+    def years(self) -> list[int]:
+        """The listed waves."""
+        return self._years()
+
     @property
     def dictionary(self) -> DataFrame:
         """One row per record type and wanted variable."""
         return self._dictionary()
 
-    @property
-    def lines(self) -> DataFrame:
-        """The data lines: ``line_id``, ``survey_year``, ``filename`` and ``line_text``."""
-        return self._lines()
-
     @property
     def variables(self) -> dict[str, list[Variable]]:
         """The wanted variables of each record type."""
         return self._variables()
 
+    def with_lines(self, lines: DataFrame) -> RawWaves:
+        """The same lists, over other lines."""
+        other = copy(self)
+        other._lines_of = lambda files: lines_named_in(lines, files)
+        return other
+
     def catalog(self) -> DataFrame:
-        """Every field of every header: its ``field_no``, from 1, and its ``variable``, null if empty."""
-        fields = self.files.selectExpr(YEAR, "rec_type", f"posexplode({header_names('header_line')}) AS (place, name)")
-        return fields.selectExpr(YEAR, "rec_type", "place + 1 AS field_no", "nullif(name, '') AS variable")
+        """Every field of every wave's header: its ``field_no``, from 1, and its ``variable``, null if empty."""
+        fields = _wave_headers(self.files).selectExpr(*WAVE_KEY, "posexplode(names) AS (place, name)")
+        return fields.selectExpr(*WAVE_KEY, "place + 1 AS field_no", "nullif(name, '') AS variable")
 
     def coverage(self) -> DataFrame:
-        """Every listed file with every variable wanted from it; ``field_no`` is null if the header lacks it."""
-        headers = self.files.selectExpr(*FILE_KEY, "rec_type", f"{header_names('header_line')} AS names")
-        return headers.join(self.dictionary, "rec_type").selectExpr(
-            *FILE_KEY,
-            "rec_type",
-            "variable",
-            "data_type",
-            "nullif(int(array_position(names, nullif(variable, ''))), 0) AS field_no",
-        )
+        """Every listed wave and type with each wanted variable; ``field_no`` is null if the header lacks it."""
+        return self._places_in(_wave_headers(self.files), YEAR)
 
     def records(self, rec_type: str, *keep: str, mark_damage: bool = False) -> DataFrame:
         """The wanted variables of one record type from all waves, one row per line with content.
@@ -95,23 +101,24 @@ class RawWaves:
         letters = {name: overrides.get(name, default) for name in names if name}
         return self._parse(file, [Variable(name, TYPE_LETTERS[letter]) for name, letter in letters.items()])
 
-    def problems(self, lines: DataFrame | None = None) -> DataFrame:
-        """What loading turns into nulls without a word, in the given lines or in all of them.
+    def problems(self) -> DataFrame:
+        """What loading turns into nulls without a word.
 
         One row per line that is ``short`` or ``long``, and per wanted number that is ``unparsable``.
         """
-        numbers = self.coverage().where("field_no IS NOT NULL AND data_type <> 'string'")
+        parts = self.files.selectExpr("*", f"{header_names('header_line')} AS names")
+        numbers = self._places_in(parts, *FILE_KEY).where("field_no IS NOT NULL AND data_type <> 'string'")
         checks = numbers.groupBy(*FILE_KEY, "rec_type").agg(
             F.expr("collect_list(struct(variable, field_no - 1 AS place, data_type = 'double' AS is_double)) AS checks")
         )
-        headers = self.files.selectExpr(*FILE_KEY, "rec_type", f"size({split_fields('header_line')}) AS n_fields")
+        headers = parts.selectExpr("* EXCEPT (names, header_line)", "size(names) AS n_fields")
         # A check without a variable stands for the line as a whole.
         whole_line = structs({"variable": "NULL", "place": "-1", "is_double": "false"})
         layouts = headers.join(checks, [*FILE_KEY, "rec_type"], "left").withColumn(
             "checks", F.expr(f"concat({whole_line}, coalesce(checks, array()))")
         )
         fields = (
-            _listed_lines(self.lines if lines is None else lines, layouts)
+            self._listed_lines(layouts)
             .selectExpr("*", f"{split_fields('line_text')} AS fields")
             .selectExpr("*", "inline(checks)")
             .selectExpr("*", f"{field_at('fields', 'place')} AS raw_value")
@@ -125,12 +132,21 @@ class RawWaves:
         found = fields.selectExpr("line_id", YEAR, "rec_type", f"{problem} AS problem", "variable", "raw_value")
         return found.where("problem IS NOT NULL")
 
+    def _places_in(self, headers: DataFrame, *key: str) -> DataFrame:
+        return headers.join(self.dictionary, "rec_type").selectExpr(
+            *key,
+            "rec_type",
+            "variable",
+            "data_type",
+            "nullif(int(array_position(names, nullif(variable, ''))), 0) AS field_no",
+        )
+
     def _files_of(self, rec_type: str) -> DataFrame:
         return self.files.where(f"rec_type = {literal(rec_type)}")
 
     def _one_file(self, year: int, rec_type: str) -> tuple[DataFrame, list[str]]:
         file = pin(self._files_of(rec_type).where(F.col(YEAR) == year))
-        header = file.selectExpr(header_names("header_line")).first()
+        header = _wave_headers(file).select("names").first()
         if header is None:
             raise FileNotFoundError(f"The manifest lists no file of type {rec_type} for {year}")
         return file, header[0]
@@ -138,15 +154,28 @@ class RawWaves:
     def _parse(
         self, files: DataFrame, variables: Sequence[Variable], *keep: str, mark_damage: bool = False
     ) -> DataFrame:
-        layouts = with_positions(files, variables).select(*FILE_KEY, "n_fields", "positions")
-        parsed = parse_lines(_listed_lines(self.lines, layouts), variables, mark_damage)
+        layouts = with_positions(files, variables).drop("rec_type", "header_line")
+        parsed = parse_lines(self._listed_lines(layouts), variables, mark_damage)
         return parsed.selectExpr(*(identifier(variable.column) for variable in variables), *keep)
 
+    def _listed_lines(self, layouts: DataFrame) -> DataFrame:
+        """The lines with content of the files in ``layouts``, each with its file's row."""
+        layouts = pin(layouts)
+        return attach(self._lines_of(layouts).where(has_content("line_text")), layouts, FILE_KEY, "inner")
+
+
+def lines_named_in(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """A table of lines, ready to parse. If a list of files is short, their names let the scan skip all others."""
+    if files.isLocal():
+        lines = lines.where(F.col("filename").isin(sorted({name for (name,) in files.select("filename").collect()})))
+    return spread(lines, "line_id")
+
 
-def _listed_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The lines with content of the files in ``layouts``, each with its file's row."""
-    layouts = pin(layouts)
-    # Naming the files lets the scan skip the row groups of all others.
-    filenames = {row.filename for row in metadata_rows(layouts.select("filename"), "files")}
-    wanted = lines.where(F.col("filename").isin(sorted(filenames))).where(has_content("line_text"))
-    return attach(spread(wanted, "line_id"), layouts, FILE_KEY, "inner")
+def _wave_headers(files: DataFrame) -> DataFrame:
+    """The ``names`` of each wave and type: the header of its first part by filename, then what later parts add."""
+    different = files.groupBy(*WAVE_KEY, "header_line").agg(F.min("filename").alias("filename"))
+    headers = f"sort_array(collect_list(struct(filename, {header_names('header_line')} AS names))).names"
+    merged = "(known, names) -> IF(known IS NULL, names, concat(known, array_except(names, known)))"
+    return different.groupBy(*WAVE_KEY).agg(
+        F.expr(f"aggregate({headers}, CAST(NULL AS array<string>), {merged}) AS names")
+    )

@@ -14,6 +14,7 @@ from hearthline.sources.published import PublishedTable
 
 SCHEMAS = {record_type.table: record_type.schema for record_type in RECORD_TYPES} | {
     "region_codes": "region_code string, region_label string, sort_order int",
+    "price_index": "price_year bigint, cpi double",
     "wave_files": "survey_year int, rec_type string, filename string, header_line string",
     "dictionary_lines": "rec_type string, line_no int, line_text string",
     "wave_lines": "line_id bigint, survey_year int, filename string, line_text string",

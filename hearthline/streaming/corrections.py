@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthline.codebook import HOUSEHOLD_KEY, YEAR
 from hearthline.functions.columns import columns, named
 from hearthline.harmonise.corrections import CORRECTED, PRECEDENCE, last_corrections
-from hearthline.harmonise.incomes import USABLE, incomes
+from hearthline.harmonise.incomes import USABLE, income_sample, incomes
 from hearthline.harmonise.stored import read_households
-from hearthline.operators.linking import attach, restrict, stack
+from hearthline.operators.linking import attach, pin, restrict, stack
 from hearthline.operators.versions import latest
 from hearthline.reports.poverty import yearly_lines
 from hearthline.sources.published import PublishedTable, output_folder
+from hearthline.sources.scratch import stage
 from hearthline.sources.tables import stream_table
-from hearthline.streaming.incremental import compact, first_complete, fold_batch, has_batch, log_batch, run_batches
+from hearthline.sources.yearly import stored_year
+from hearthline.streaming.incremental import first_complete, fold_batch, has_batch, run_batches, upsert_batch
 
 _SECOND = 1_000_000
 _DAY = 24 * 3600 * _SECOND
@@ -58,28 +61,25 @@ def stream_latest_corrections(
     out: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    buckets: int = 4,
 ) -> DataFrame:
     """Keep every corrected household's correction in force, and the number of corrections it has had.
 
-    A batch upserts by appending its households' rows to ``latest_corrections``. They are merged with
-    the earlier ones by ``read_latest_corrections``, and for good whenever the table is compacted.
+    ``latest_corrections`` has one row per household after every batch. It is stored by year and in
+    ``buckets`` of ids, a number that the first run fixes, and a batch rewrites only those that it touches.
     """
     out = output_folder(spark, out)
-    table = PublishedTable(spark, f"{out}/latest_corrections")
+    table = PublishedTable(spark, f"{out}/latest_corrections", _bucket(buckets))
+    kept = [*HOUSEHOLD_KEY, "correction_id", "issued_at", "withdrawn", *CORRECTED.values()]
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return latest(rows, HOUSEHOLD_KEY, PRECEDENCE, n_corrections="sum(n_corrections)").select(*rows.columns)
 
     def upsert(corrections: DataFrame, batch_id: int) -> None:
-        log_batch(table, last_corrections(corrections, n_corrections="count(*)"), batch_id)
-        compact(table, _merge_households)
+        upsert_batch(table, corrections.selectExpr(*kept, "1L AS n_corrections"), batch_id, merge)
 
     run_batches(_new_corrections(spark, data_dir, files_per_batch), upsert, "latest_corrections", out, every)
-    return read_latest_corrections(spark, out)
-
-
-def read_latest_corrections(spark: SparkSession, out: str) -> DataFrame:
-    """The table that ``stream_latest_corrections`` keeps in ``out``, with one row per household."""
-    merged = _merge_households(PublishedTable(spark, f"{out}/latest_corrections").read())
-    in_order = merged.select(*HOUSEHOLD_KEY, "correction_id", "issued_at", "withdrawn", *CORRECTED, "n_corrections")
-    return in_order.withColumnsRenamed(CORRECTED)
+    return table.read()
 
 
 def stream_poverty_rates(
@@ -88,31 +88,44 @@ def stream_poverty_rates(
     out: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    households_per_bucket: int = 1_000_000,
 ) -> DataFrame:
     """Keep each year's poverty rate current against its published line, which corrections never move.
 
-    The sample and its lines are frozen on the first run. A batch then takes back what each of its
-    households had added to the yearly totals, and adds what they count for now.
+    The sample and its lines are frozen on the first run, by year and in buckets of ids. A batch then
+    takes back what each of its households had added to the yearly totals, and adds what they count for
+    now. It reads only those households' buckets, of the sample and of the earlier corrections.
     """
     out = output_folder(spark, out)
-    base, log, rates = (PublishedTable(spark, f"{out}/poverty_{name}") for name in ("base", "corrections", "rates"))
+    base, rates = (PublishedTable(spark, f"{out}/poverty_{name}") for name in ("base", "rates"))
     if not rates.exists():
-        sample = base.replace(incomes(read_households(spark, data_dir), "hh_id").where(USABLE)).read()
-        rates.replace(_add_up_rates(_rate_parts(sample.selectExpr("*", "1 AS sign"), yearly_lines(sample))))
+        sample = income_sample(read_households(spark, data_dir), "hh_id")
+        totals = pin(_add_up_rates(_rate_parts(sample.selectExpr("*", "1 AS sign"), yearly_lines(sample))))
+        buckets = (totals.selectExpr("max(n_households)").first()[0] or 0) // households_per_bucket + 1
+        bucketed = sample.withColumn("bucket", F.expr(_bucket(buckets))).hint("rebalance", "bucket").drop("bucket")
+        PublishedTable(spark, base.folder.path, _bucket(buckets)).replace(bucketed, tag=buckets)
+        rates.replace(totals)
+    in_force = PublishedTable(spark, f"{out}/poverty_corrections", _bucket(base.tag()))
 
     def revise(feed: DataFrame, batch_id: int) -> None:
-        versions = incomes(last_corrections(feed), "hh_id", *PRECEDENCE, "withdrawn", f"{batch_id}L AS batch_id")
-        log_batch(log, versions, batch_id)
+        batch = stage(incomes(last_corrections(feed), "hh_id", *PRECEDENCE, "withdrawn"))
+        # The rates go first, while the stored corrections are still those from before the batch.
         if not has_batch(rates, batch_id):
-            current = rates.read()
-            parts = _rate_parts(_signed_versions(base.read(), log.read(), batch_id), current)
+            touched, current = base.partitions_of(batch), rates.read()
+            earlier = stack(table.read(touched) for table in (base, in_force) if table.exists())
+            parts = _rate_parts(_signed_versions(earlier, batch), current)
             rates.replace(_add_up_rates(stack([current, parts])), batch_id)
-        compact(log, lambda rows: latest(rows, HOUSEHOLD_KEY, PRECEDENCE))
+        upsert_batch(in_force, batch, batch_id, lambda rows: latest(rows, HOUSEHOLD_KEY, PRECEDENCE))
 
     run_batches(stream_table(spark, data_dir, "hh_corrections", files_per_batch), revise, "poverty_rates", out, every)
     return rates.read().select(YEAR, "pov_line", "n_households", "people", "pov")
 
 
+def _bucket(buckets: int) -> str:
+    """A household's partition, when each year has so many."""
+    return f"{stored_year(YEAR)} * {buckets}L + pmod(xxhash64(hh_id), {buckets})"
+
+
 def _new_corrections(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
     feed = stream_table(spark, data_dir, "hh_corrections", files_per_batch)
     return first_complete([feed.drop("remark")], ["correction_id"])
@@ -123,18 +136,13 @@ def _whole(microseconds: str, unit: int) -> str:
     return f"(({microseconds} - pmod({microseconds}, {unit})) DIV {unit})"
 
 
-def _merge_households(rows: DataFrame) -> DataFrame:
-    return latest(rows, HOUSEHOLD_KEY, PRECEDENCE, n_corrections="sum(n_corrections)")
-
-
-def _signed_versions(base: DataFrame, log: DataFrame, batch_id: int) -> DataFrame:
-    """For the households of a logged batch, the version in force before it (``sign`` -1) and after it (1)."""
-    touched = log.where(f"batch_id = {batch_id}").select(*HOUSEHOLD_KEY)
-    history = restrict(stack([base, log]), touched)
+def _signed_versions(earlier: DataFrame, batch: DataFrame) -> DataFrame:
+    """For the households of a batch, the version in force before it (``sign`` -1) and after it (1)."""
+    history = stack([restrict(earlier, batch.select(*HOUSEHOLD_KEY)), batch.selectExpr("*", "true AS is_new")])
     # The sample's own row has no time of issue, which ranks it below every correction.
     version = f"struct({', '.join(PRECEDENCE)}, withdrawn, inc_cu, people)"
     in_force = history.groupBy(*HOUSEHOLD_KEY).agg(
-        *columns({"old": f"max(IF(batch_id <=> {batch_id}, NULL, {version}))", "new": f"max({version})"})
+        *columns({"old": f"max(IF(is_new, NULL, {version}))", "new": f"max({version})"})
     )
     signed = in_force.where("NOT (old <=> new)").selectExpr(YEAR, "stack(2, -1, old, 1, new) AS (sign, version)")
     return signed.select(YEAR, "sign", "version.*").where(f"withdrawn IS NOT TRUE AND {USABLE}")

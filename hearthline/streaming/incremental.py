@@ -4,16 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame
 
 from hearthline.functions.columns import columns
 from hearthline.operators.linking import stack
 from hearthline.session import default_settings
 from hearthline.sources.published import PublishedTable
-
-# A log is merged into one release once it has this many.
-MAX_LOG_RELEASES = 32
+from hearthline.sources.scratch import stage, unstage
 
 _POLL_SECONDS = 1
 
@@ -61,42 +58,39 @@ def fold_batch(table: PublishedTable, part: DataFrame, batch_id: int, merge: Cal
 
 
 def log_batch(log: PublishedTable, changes: DataFrame, batch_id: int) -> None:
-    """Append a batch's changes to a log, at a cost that doesn't depend on the size of the log."""
-    if has_batch(log, batch_id):
-        _drain(changes)
-    else:
+    """Append a batch of a stream without state to a table, at a cost that doesn't depend on the table's rows."""
+    if not has_batch(log, batch_id):
         log.append(changes, batch_id)
 
 
-def compact(log: PublishedTable, merge: Callable[[DataFrame], DataFrame]) -> None:
-    """Replace a log of many releases by its merged rows."""
-    if len(log.paths()) >= MAX_LOG_RELEASES:
-        log.replace(merge(log.read()), log.tag())
+def upsert_batch(
+    table: PublishedTable, changes: DataFrame, batch_id: int, merge: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Merge a batch's rows into a partitioned table, of which only their partitions are read and rewritten."""
+    changes = stage(changes)
+    if not has_batch(table, batch_id):
+        touched = table.partitions_of(changes)
+        merged = merge(table.read(touched).unionByName(changes) if table.exists() else changes)
+        table.replace_partitions(merged, touched, batch_id)
+    unstage(changes)
 
 
 def run_batches(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], name: str, out: str, every: str | None
 ) -> None:
-    """``run`` one stream in update mode, handing each batch and its id to ``handle``."""
-    run(stream.sparkSession, {name: stream.writeStream.outputMode("update").foreachBatch(handle)}, out, every)
-
-
-def run(spark: SparkSession, writers: dict[str, DataStreamWriter], out: str, every: str | None) -> None:
-    """Run named streams from their checkpoints under ``out``, until they have caught up or one of them fails.
+    """Hand each batch of a stream and its id to ``handle``, from its checkpoint under ``out`` until it has caught up.
 
-    With ``every``, such as ``"1 minute"``, they keep running and look for new files that often.
+    With ``every``, such as ``"1 minute"``, it keeps running and looks for new files that often.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    queries = []
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
+    with default_settings(stream.sparkSession, _STATE_SETTINGS):
+        query = writer.start(checkpointLocation=f"{out}/checkpoints/{name}")
     try:
-        with default_settings(spark, _STATE_SETTINGS):
-            for name, writer in writers.items():
-                queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{out}/checkpoints/{name}"))
-        while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
+        while not query.awaitTermination(_POLL_SECONDS):
             pass
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
 
 
 def _drain(batch: DataFrame) -> None:

@@ -16,10 +16,10 @@ from hearthline.harmonise.incomes import USABLE, incomes
 from hearthline.operators.linking import stack
 from hearthline.operators.versions import has_key
 from hearthline.session import in_parallel
+from hearthline.sources.delivery import open_delivery
 from hearthline.sources.published import PublishedTable, output_folder
-from hearthline.sources.raw import RawWaves
-from hearthline.sources.tables import read_table, stream_table
-from hearthline.streaming.incremental import first_complete, fold_batch, run, run_batches
+from hearthline.sources.tables import stream_table
+from hearthline.streaming.incremental import first_complete, fold_batch, log_batch, run_batches
 
 
 def stream_wave_ingest(
@@ -31,18 +31,17 @@ def stream_wave_ingest(
 ) -> DataFrame:
     """Parse raw lines as they arrive, append each to its record type's table exactly once, and describe the tables."""
     out = output_folder(spark, out)
-    raw = RawWaves(
-        lambda: read_table(spark, data_dir, "wave_files"),
-        lambda: read_table(spark, data_dir, "dictionary_lines"),
-        lambda: stream_table(spark, data_dir, "wave_lines", files_per_batch),
-    )
-    parsed = dict(zip(RECORD_TYPES, in_parallel(spark, lambda kind: raw.records(kind.letter, YEAR), RECORD_TYPES)))
-    paths = {kind: f"{out}/streamed/{kind.table}" for kind in RECORD_TYPES}
-    writers = {kind.table: parsed[kind].writeStream.format("parquet").option("path", paths[kind]) for kind in parsed}
-    run(spark, writers, out, every)
+    raw = open_delivery(spark, data_dir)
+    tables = {kind: PublishedTable(spark, f"{out}/streamed/{kind.table}") for kind in RECORD_TYPES}
+
+    def parse_batch(lines: DataFrame, batch_id: int) -> None:
+        batch = raw.with_lines(lines)
+        in_parallel(spark, lambda kind: log_batch(tables[kind], batch.records(kind.letter, YEAR), batch_id), tables)
+
+    run_batches(stream_table(spark, data_dir, "wave_lines", files_per_batch), parse_batch, "wave_ingest", out, every)
 
     def describe(kind: RecordType) -> DataFrame:
-        table = spark.read.schema(parsed[kind].schema).parquet(paths[kind])
+        table = tables[kind].read()
         checks = {
             "rec_type": literal(kind.letter),
             "n_rows": "count(*)",

@@ -33,19 +33,26 @@ def cluster(spark) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def small_sample() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def samples() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the samples sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def larger_sample() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_sample(samples) -> str:
+    return f"{samples}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def larger_sample(samples) -> str:
+    return f"{samples}/sf0.01"
 
 
 @pytest.fixture(scope="session")
 def awkward_sample(tmp_path_factory, small_sample) -> str:
     """Made-up tables that are dense with nulls, copies, ties and degenerate waves."""
-    layout = {name: input_table(small_sample, name) for name in ("wave_files", "dictionary_lines")}
+    layout = {name: input_table(small_sample, name) for name in ("wave_files", "dictionary_lines", "price_index")}
     return data_folder(tmp_path_factory.mktemp("awkward"), **layout, **awkward_tables(layout["wave_files"]))
 
 

@@ -121,6 +121,12 @@ def published(spark: SparkSession, out: Path, name: str) -> DataFrame:
     return PublishedTable(spark, f"{out}/{name}").read()
 
 
+def rewritten(before: Mapping[int, str], table: PublishedTable) -> list[int]:
+    """The partitions that have been written or dropped since a table had the ``versions`` given."""
+    after = table.versions()
+    return sorted(part for part in {*before, *after} if before.get(part) != after.get(part))
+
+
 @contextmanager
 def stop_while_publishing(table: str, after_commit: bool = False) -> Iterator[None]:
     """Expect the job to die once it has written a table's data, just before or just after making it current."""

@@ -5,11 +5,22 @@ from datetime import UTC, datetime
 import pytest
 
 from hearthline.codebook import RECORD_TYPES
+from hearthline.operators import linking
 from hearthline.plans import ingestion
 from hearthline.sources import compressed
-from hearthline.sources.delivery import wave_versions
+from hearthline.sources.delivery import open_delivery, wave_versions
+from hearthline.sources.published import PublishedTable
 from tests import brute_force
-from tests.support import assert_same_rows, data_folder, input_table, published, raw_folder
+from tests.support import (
+    assert_same_rows,
+    data_folder,
+    input_table,
+    plan_of,
+    published,
+    raw_folder,
+    rewritten,
+    stop_while_publishing,
+)
 
 
 def expected_scan(data_dir):
@@ -84,3 +95,84 @@ def test_a_cut_yearly_file_fails_the_load(spark, tmp_path, small_sample):
         path.write_bytes(path.read_bytes()[:-8])
     with pytest.raises(Exception, match="is damaged"):
         ingestion.ingest_household_register(spark, delivery)
+
+
+def files_folder(folder, data_dir, manifest, files):
+    """A delivery with a sample's dictionaries, and a made-up manifest and files."""
+    delivery = raw_folder(folder, data_dir, [])
+    (folder / "manifest.csv").write_text("\n".join(["year,type,filename", *manifest]))
+    for name, content in files.items():
+        (folder / name).parent.mkdir(exist_ok=True)
+        (folder / name).write_bytes(content)
+    return delivery
+
+
+def test_the_check_shows_stray_absent_and_damaged_files(spark, tmp_path, small_sample):
+    good = gzip.compress(b"DB010\n1\n\n1\n")
+    manifest = ["2030,d,a b+é%.gz", "2030,h,absent.gz", "2031,r,cut.gz"]
+    files = {"2030/a b+é%.gz": good, "2030/stray.gz": good, "2031/cut.gz": good[:-5], "1999/notes": b"\xff"}
+    delivery = files_folder(tmp_path / "raw files", small_sample, manifest, files)
+    expected = [
+        (2030, "2030/a b+é%.gz", "d", 3, "ok"),
+        (2030, "2030/absent.gz", "h", 0, "empty"),
+        (2030, "2030/stray.gz", None, 3, "unlisted"),
+        (2031, "2031/cut.gz", "r", None, "unreadable"),
+        (1999, "1999/notes", None, None, "unlisted"),
+    ]
+    assert_same_rows(ingestion.manifest_check(spark, delivery), expected)
+    with pytest.raises(Exception, match="absent.gz"):
+        ingestion.ingest_household_detail(spark, delivery)
+
+
+def test_parts_give_one_row_per_key_and_lose_no_variable(spark, tmp_path, small_sample):
+    files = {"2030/a": b"DB010,DB090\n2030,1", "2030/b": b"DB030,DB010\n7,2030", "2031/a": b"DB030,DB090,DB010\n"}
+    delivery = files_folder(tmp_path, small_sample, ["2030,d,a", "2030,d,b", "2031,d,a"], files)
+    catalog = ingestion.header_catalog(spark, delivery).where("survey_year = 2030")
+    assert_same_rows(catalog.select("field_no", "variable"), [(1, "DB010"), (2, "DB090"), (3, "DB030")])
+    assert [row.drift for row in ingestion.schema_coverage(spark, delivery).collect()] == [None] * 10
+    loaded = ingestion.ingest_survey_waves(spark, delivery, years=[2030]).where("in_file")
+    assert_same_rows(
+        loaded.select("variable", "n_rows", "n_filled"), [("DB010", 2, 2), ("DB030", 2, 1), ("DB090", 2, 1)]
+    )
+    assert_same_rows(ingestion.scan_default_types(spark, delivery, 2030, "d"), [(2030, 1, None), (2030, None, 7)])
+
+
+def test_a_wave_may_come_in_over_ten_thousand_parts(spark, tmp_path, small_sample, monkeypatch):
+    monkeypatch.setattr(linking, "MAX_BROADCAST_ROWS", 1_000)
+    parts = range(10_001)
+    files = {f"2030/{part}": f"DB010,DB030\n2030,{part}".encode() for part in parts}
+    delivery = files_folder(tmp_path, small_sample, [f"2030,d,{part}" for part in parts], files)
+    records = open_delivery(spark, delivery).records("d")
+    assert "MapInArrow" in plan_of(records) and "line_text:string" not in plan_of(records)
+    assert_same_rows(records.select("db030"), [(part,) for part in parts])
+
+
+def test_waves_loaded_in_groups_equal_one_load_and_only_chosen_files_are_read(spark, tmp_path, small_sample):
+    delivery, out = raw_folder(tmp_path / "raw", small_sample, [2010, 2018, 2024]), tmp_path / "out"
+    whole = ingestion.ingest_household_register(spark, delivery)
+    ingestion.ingest_household_register(spark, delivery, out, years=[2010, 2018])
+    table = PublishedTable(spark, out / "loaded" / "hh_register")
+    before = table.versions()
+    for file in (tmp_path / "raw" / "2010").iterdir():
+        file.write_bytes(b"\x1f\x8b deliberately corrupted")
+    with stop_while_publishing("hh_register"):
+        ingestion.load_chosen_waves(spark, delivery, out, rec_types=["d"])
+    described = ingestion.load_chosen_waves(spark, delivery, out, rec_types=["d"])
+    assert rewritten(before, table) == [2018, 2024]
+    assert_same_rows(table.read().select(whole.columns), whole)
+    actions = {2010: "kept", 2018: "replaced", 2024: "added"}
+    sizes = table.read().groupBy("survey_year").count().collect()
+    assert_same_rows(
+        described.select("survey_year", "action", "n_rows"), [(year, actions[year], n) for year, n in sizes]
+    )
+
+
+def test_a_record_belongs_to_the_wave_of_its_file(spark, tmp_path, small_sample):
+    files = {"2018/d": b"DB010,DB030,DB090\n2018,1,2\n2018,1,2\n2017,2,NA\n,3,0.5", "2024/d": b"DB010\n"}
+    delivery = files_folder(tmp_path, small_sample, ["2004,d,d", "2018,d,d", "2024,d,d"], files)
+    expected = [
+        (2004, "d", "absent", 0, 0, 0, None),
+        (2018, "d", "added", 4, 2, 10, 4.5),
+        (2024, "d", "added", 0, 0, 0, None),
+    ]
+    assert_same_rows(ingestion.load_chosen_waves(spark, delivery, rec_types=["d"]), expected)

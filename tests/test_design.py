@@ -76,3 +76,10 @@ def test_an_income_may_be_any_expression(frame):
     rows = frame("gross double, tax double", [(50.0, 20.0), (150.0, 50.0), (400.0, 100.0)])
     terms = with_poverty_terms(rows, "gross - tax", poverty_lines(rows, "gross - tax", "1 + 1"))
     assert_same_rows(terms.select("pov_line", "pov_gap"), [(60.0, 0.5), (60.0, 0.0), (60.0, 0.0)])
+
+
+def test_a_missing_value_can_drop_its_row_from_all_means(frame):
+    design = SurveyDesign(frame("a double, b double, w double", [(1.0, 1.0, 1.0), (3.0, None, 1.0)]), "w")
+    for complete_cases, expected in ((False, (2, 2.0, 1.0)), (True, (1, 1.0, 1.0))):
+        means = design.means({"a": "a", "b": "b"}, complete_cases=complete_cases)
+        assert_same_rows(means.select("n_rows", "a", "b"), [expected])

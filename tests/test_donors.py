@@ -9,7 +9,7 @@ SCHEMA = "id bigint, kind int, place string, x double"
 
 
 def traits_of(household):
-    tenure = [household[f"hh_house_{name}"] == 1 for name in ("own", "rent", "free")]
+    tenure = next((name for name in ("own", "rent", "free") if household[f"hh_house_{name}"] == 1), None)
     size = household["hh_size"]
     return household["survey_year"], size and min(size, 5), tenure, household["hh_region"]
 
@@ -22,7 +22,11 @@ def test_every_missing_income_comes_from_the_closest_pool(spark, each_sample):
     assert missing and sorted((row.survey_year, row.hh_id) for row in drawn) == sorted(missing)
     for row in drawn:
         wanted = traits_of(missing[row.survey_year, row.hh_id])
-        pools = [[donor for donor in donors if traits_of(donor)[:depth] == wanted[:depth]] for depth in range(1, 5)]
+        known = [(place, trait) for place, trait in enumerate(wanted) if trait is not None]
+        pools = [
+            [donor for donor in donors if {*known[: depth + 1]} <= {*enumerate(traits_of(donor))}]
+            for depth in range(len(known))
+        ]
         pools = [pool for pool in pools if pool]
         assert (row.n_shared_traits, row.n_donors) == (len(pools) - 1, len(pools[-1]))
         assert (row.donor_id, row.hh_inc) in [(donor["hh_id"], donor["hh_inc"]) for donor in pools[-1]]
@@ -41,3 +45,9 @@ def test_a_group_without_donors_borrows_from_no_other(frame):
     rows = frame(SCHEMA, [(1, 1, "a", 5.0), (2, 1, "b", None), (3, 2, "a", None), (4, None, "a", 7.0), (5, None, "a")])
     expected = [(1, 2, 0, 1, 1, 5.0), (2, 3, None, None, None, None), (None, 5, 1, 1, 4, 7.0)]
     assert_same_rows(draw_donors(rows, "x", "id", ["place"], ["kind"]), expected)
+
+
+def test_an_unknown_trait_is_passed_over_and_not_matched(frame):
+    rows = frame(SCHEMA, [(1, 1, "a", 5.0), (2, 2, "a", 5.0), (3, None, "b", 7.0), (4, None, "a"), (5, None, None)])
+    drawn = draw_donors(rows, "x", "id", ["kind", "place"], [])
+    assert_same_rows(drawn.select("id", "n_shared_traits", "n_donors"), [(4, 1, 2), (5, 0, 3)])

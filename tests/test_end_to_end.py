@@ -1,13 +1,19 @@
 """The jobs that start from raw files give what the stored-table jobs give on the cleaned records."""
 
+import gzip
 import os
+from datetime import UTC, datetime
+from unittest import mock
 
 import pytest
 
 from hearthline.catalog import statement
 from hearthline.codebook import RECORD_TYPES
+from hearthline.harmonise.stored import current_household_table
+from hearthline.operators.ranking import Blocks
 from hearthline.plans.end_to_end import DeliveryRefused, raw_waves_to_poverty_report, wave_inequality_report
 from hearthline.plans.poverty import unweighted_poverty_report, yearly_poverty_report
+from hearthline.plans.updates import merge_late_archives
 from hearthline.sources.extracts import YearlyExtracts
 from hearthline.sources.published import PublishedTable
 from tests import brute_force
@@ -19,6 +25,7 @@ from tests.support import (
     input_table,
     published,
     raw_folder,
+    rewritten,
     stop_while_publishing,
 )
 
@@ -57,7 +64,7 @@ def test_the_whole_run_resumes_after_a_stop(spark, tmp_path, larger_sample):
     assert_same_rows(report.drop("n_households"), duckdb_result(clean, statement("yearly_poverty_report")))
     assert sum(row.n_households for row in report.collect()) == households.num_rows
     assert_same_rows(published(spark, out, "household_table"), households)
-    assert_same_rows(YearlyExtracts(spark, out / "extracts", years).read(), households)
+    assert_same_rows(YearlyExtracts(spark, out / "extracts").read(), households)
     for kind in RECORD_TYPES:
         stored, set_aside = published(spark, out, kind.table), published(spark, out, f"quarantine/{kind.table}")
         assert_same_rows(stored, input_table(clean, kind.table))
@@ -72,15 +79,45 @@ def test_the_whole_run_resumes_after_a_stop(spark, tmp_path, larger_sample):
 def test_only_new_and_resent_waves_are_parsed_again(spark, tmp_path, small_sample):
     delivery, out = raw_folder(tmp_path / "delivery", small_sample, [2008, 2018, 2021]), tmp_path / "out"
     raw_waves_to_poverty_report(spark, delivery, out, [2008, 2018])
+    names = ["parsed/hh_detail", "household_table", *(kind.table for kind in RECORD_TYPES)]
+    before = {name: PublishedTable(spark, out / name).versions() for name in names}
+    (extract,) = out.glob("extracts/year=2008/*.csv")
     for file in (tmp_path / "delivery" / "2018").iterdir():
         os.utime(file, (0, 0))
     report = raw_waves_to_poverty_report(spark, delivery, out)
 
     clean = cleaned_records(tmp_path, small_sample, [2008, 2018, 2021])
     assert_same_rows(report.drop("n_households"), duckdb_result(clean, statement("yearly_poverty_report")))
-    releases = (spark.read.parquet(path) for path in PublishedTable(spark, out / "parsed" / "hh_detail").paths())
-    waves = [sorted({row.wave_version[:4] for row in release.collect()}) for release in releases]
-    assert waves == [["2008", "2018"], ["2018", "2021"]]
+    parsed, *derived = (rewritten(before[name], PublishedTable(spark, out / name)) for name in names)
+    assert {part // 10_000 for part in parsed} == {2018, 2021}
+    assert derived == [[2018, 2021]] * 5 and extract.exists()
+    assert current_household_table(spark, str(out)) is not None
+
+
+def test_a_record_s_own_year_decides_what_is_rewritten_and_late_archives_stay(spark, tmp_path, small_sample):
+    delivery, out = raw_folder(tmp_path / "delivery", small_sample, []), tmp_path / "out"
+    (tmp_path / "delivery" / "manifest.csv").write_text("year,type,filename\n2017,d,d.csv\n2018,d,d.csv\n")
+
+    def send(year, lines):
+        (tmp_path / "delivery" / str(year)).mkdir(exist_ok=True)
+        (tmp_path / "delivery" / str(year) / "d.csv").write_text(f"DB010,DB030,DB090\n{lines}")
+
+    send(2017, "2016,1,1\n2017,1,1")
+    send(2018, "2018,1,1\n2017,1,2")
+    raw_waves_to_poverty_report(spark, delivery, out)
+    late = (1, 2018, "d", "late.gz", datetime(2025, 1, 1, tzinfo=UTC), gzip.compress(b"DB010,DB030,DB090\n2018,1,9"))
+    deliver(tmp_path / "late", "wave_archives", [late])
+    deliver(tmp_path / "late", "dictionary_lines", input_table(small_sample, "dictionary_lines"))
+    merge_late_archives(spark, str(tmp_path / "late"), out)
+    assert current_household_table(spark, str(out)) is None
+
+    households = PublishedTable(spark, out / "household_table")
+    before = households.versions()
+    send(2018, "2018,1,3\n2018,2,3\n18,3,3")
+    raw_waves_to_poverty_report(spark, delivery, out)
+    assert rewritten(before, households) == [0, 2017, 2018]
+    weights = households.read().select("survey_year", "hh_id", "hh_weight")
+    assert_same_rows(weights, [(2016, 1, 1.0), (2017, 1, 1.0), (2018, 1, 9.0), (2018, 2, 3.0), (18, 3, 3.0)])
 
 
 def test_a_resent_file_replaces_the_records_of_its_wave(spark, tmp_path, small_sample):
@@ -95,9 +132,11 @@ def test_a_resent_file_replaces_the_records_of_its_wave(spark, tmp_path, small_s
     assert_same_rows(report.where("survey_year = 2018").select("n_households", "inc_mean"), [(1, 700.0)])
 
 
-def test_one_wave_is_studied_from_its_files(spark, tmp_path, larger_sample):
+def test_one_wave_is_studied_from_its_files_with_one_fit_of_blocks(spark, tmp_path, larger_sample):
     delivery, out = raw_folder(tmp_path / "delivery", larger_sample, [2017, 2018]), tmp_path / "out"
-    (summary,) = wave_inequality_report(spark, delivery, out, 2018).collect()
+    with mock.patch.object(Blocks, "fit", wraps=Blocks.fit) as fit:
+        (summary,) = wave_inequality_report(spark, delivery, out, 2018).collect()
+    assert fit.call_count == 1
     clean = cleaned_records(tmp_path, larger_sample, [2018], stated_year=2018)
     expected = {}
     for name in ("gini_by_year", "income_and_poverty_by_sex", "poverty_depth", "s80_s20_and_palma"):

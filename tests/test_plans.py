@@ -92,3 +92,23 @@ def test_lists_of_keys_are_broadcast_only_up_to_the_bound(cluster, monkeypatch,
     for found, copies in ((linking.pick(rows, keys), 1), (linking.restrict(rows, keys), 2)):
         assert ("Broadcast" in plan_of(found)) == (n_keys == 10)
         assert_same_rows(found, [(0, None), (1, 3)] * copies)
+
+
+@pytest.mark.parametrize("small_input_bytes", [0, linking.SMALL_INPUT_BYTES])
+@pytest.mark.parametrize("n_rows", [10, 11])
+def test_pinning_runs_a_plan_once(spark, monkeypatch, small_input_bytes, n_rows):
+    monkeypatch.setattr(linking, "MAX_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(linking, "SMALL_INPUT_BYTES", small_input_bytes)
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    pinned = linking.pin(spark.range(n_rows, numPartitions=2).mapInArrow(count, "id bigint"))
+    assert (len(pinned.collect()), pinned.isLocal(), seen.value) == (n_rows, n_rows == 10, n_rows)
+
+
+def test_the_household_table_scans_the_interviews_twice_after_listing_outside_heads(spark, small_sample):
+    assert len(re.findall("ReadSchema: struct<hb010", plan_of(JOBS["household_table"](spark, small_sample)))) == 2

@@ -66,26 +66,50 @@ def test_extracts_read_back_digit_for_digit_and_a_rerun_replaces_them(spark, tmp
     years = [2008, 2021, 2022]
     export_yearly_extracts(spark, small_sample, tmp_path, years)
     export_yearly_extracts(spark, awkward_sample, tmp_path, years)
-    extracts = YearlyExtracts(spark, tmp_path / "extracts", years)
+    extracts = YearlyExtracts(spark, tmp_path / "extracts")
     expected = household_table(spark, awkward_sample).where(f"survey_year IN {tuple(years)}").toArrow()
     assert_same_rows(extracts.read(), expected, tolerance=0)
+    assert spark.read.csv(str(tmp_path / "extracts"), header=True).count() == expected.num_rows
     for year, folder in zip(years, map(Path, extracts.paths()), strict=True):
         (file,) = folder.glob("*.csv")
         header, *rows = csv.reader(file.read_text().splitlines())
-        assert (folder.name, header) == (f"year={year}", expected.column_names)
+        assert (folder, header) == (tmp_path / "extracts" / f"year={year}", expected.column_names)
         assert [row[0] for row in rows] == [str(year)] * expected["survey_year"].to_pylist().count(year)
 
 
 def test_exporting_one_year_again_keeps_the_other_extracts(spark, tmp_path, small_sample):
     export_yearly_extracts(spark, small_sample, tmp_path, [2008, 2009])
-    extracts = YearlyExtracts(spark, tmp_path / "extracts", [2008, 2009])
-    before = extracts.paths()
+    before = sorted(tmp_path.glob("extracts/*/*.csv"))
     assert_same_rows(export_yearly_extracts(spark, small_sample, tmp_path, [2009]).select("survey_year"), [(2009,)])
-    assert [path in before for path in extracts.paths()] == [True, False]
+    assert [path in before for path in sorted(tmp_path.glob("extracts/*/*.csv"))] == [True, False]
 
 
-@pytest.mark.parametrize(("expected_rows", "n_files"), [(30, 1), (10**9, 3)])
-def test_a_year_is_gathered_into_one_file_only_while_the_table_is_small(spark, tmp_path, expected_rows, n_files):
-    rows = spark.range(30, numPartitions=3).selectExpr("2020 AS survey_year", "id")
-    assert_same_rows(YearlyExtracts(spark, tmp_path, [2020], expected_rows).replace(rows).read(), rows)
-    assert len(list(tmp_path.glob("*/year=2020/*.csv"))) == n_files
+def test_every_file_fits_a_sheet_and_an_emptied_year_keeps_only_its_header(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("hearthline.sources.extracts.ROWS_PER_SHEET", 20)
+    rows, extracts = spark.range(30, numPartitions=3).selectExpr(
+        "2020 AS survey_year", "id"
+    ), YearlyExtracts(spark, tmp_path)
+    assert_same_rows(extracts.replace_partitions(rows, [2020]).read(), rows)
+    assert sorted(len(file.read_text().splitlines()) for file in tmp_path.glob("year=2020/*.csv")) == [11, 21]
+    assert extracts.replace_partitions(rows.where("id < 0"), [2020]).read().isEmpty()
+    assert [file.read_text() for file in tmp_path.glob("year=2020/*.csv")] == ["survey_year,id\n"]
+
+
+@pytest.mark.parametrize("partition_by", [None, "year"])
+def test_a_plain_read_never_mixes_releases(spark, frame, tmp_path, partition_by):
+    PublishedTable(spark, tmp_path, partition_by).replace(frame(SCHEMA, [(1, "a")])).replace(frame(SCHEMA, [(1, "a")]))
+    with pytest.raises(Exception, match="UNABLE_TO_INFER_SCHEMA|CONFLICTING_DIRECTORY_STRUCTURES"):
+        spark.read.parquet(str(tmp_path))
+
+
+def test_a_refresh_builds_only_the_partitions_whose_sources_changed(spark, frame, tmp_path):
+    table, built = PublishedTable(spark, tmp_path, "year"), []
+
+    def build(years):
+        built.append(years)
+        return frame(SCHEMA, [(year, "a") for year in years])
+
+    first = {"rules": "x", "input": {1: "a", 2: "a"}}
+    for sources in (first, first, {"input": {1: "a", 2: "b", 3: "a"}}, {"rules": "y"}):
+        table.refresh(sources, build)
+    assert built == [[1, 2], [2, 3], [1, 2, 3]]

@@ -2,6 +2,7 @@ import gzip
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
 from operator import itemgetter
+from unittest import mock
 
 import pyarrow.compute as pc
 import pytest
@@ -9,6 +10,8 @@ import pytest
 from hearthline.catalog import statement
 from hearthline.codebook import RECORD_TYPES
 from hearthline.plans import updates
+from hearthline.sources import archives as late_archives
+from hearthline.sources.extracts import YearlyExtracts
 from hearthline.sources.published import PublishedTable
 from tests import brute_force
 from tests.support import (
@@ -19,6 +22,7 @@ from tests.support import (
     duckdb_result,
     input_table,
     published,
+    rewritten,
     rows_of,
     stop_while_publishing,
 )
@@ -44,6 +48,24 @@ def test_a_wave_is_added_without_touching_the_others_even_after_a_stop(spark, tm
     assert_same_rows(table.read(), duckdb_result(small_sample, statement("household_table")))
 
 
+def test_a_missed_wave_is_filled_in(spark, tmp_path):
+    register = [(year, 1, "N", 1.0) for year in (2021, 2022, 2023, 2024)]
+    updates.append_new_wave(spark, data_folder(tmp_path / "then", hh_register=register[:2]), tmp_path)
+    table = PublishedTable(spark, tmp_path / "household_table")
+    before = table.versions()
+    described = updates.append_new_wave(spark, data_folder(tmp_path / "now", hh_register=register), tmp_path)
+    assert_same_rows(described.select("survey_year", "n_rows"), [(2021, 1), (2022, 1), (2023, 1), (2024, 1)])
+    assert rewritten(before, table) == [2023, 2024]
+
+
+def test_the_series_takes_its_corrections_in_batches_through_either_job(spark, tmp_path, awkward_sample):
+    feed = input_table(awkward_sample, "hh_corrections").sort_by([("issued_at", "descending")])
+    jobs = [updates.revised_poverty_series, updates.apply_household_corrections, updates.revised_poverty_series]
+    for number, (job, batch) in enumerate(zip(jobs, [feed[:90], feed[90:200], feed[200:]])):
+        revised = job(spark, with_feed(tmp_path / str(number), awkward_sample, batch), tmp_path)
+    assert_same_rows(revised, duckdb_result(awkward_sample, statement("revised_poverty_series")))
+
+
 def test_corrections_give_the_same_table_in_any_order_of_batches(spark, tmp_path, awkward_sample):
     newest_first = input_table(awkward_sample, "hh_corrections").sort_by([("issued_at", "descending")])
     batches = [newest_first[:90], newest_first[90:200], newest_first[200:], newest_first[50:250]]
@@ -130,3 +152,60 @@ def test_merging_the_same_archives_in_place_changes_nothing(spark, tmp_path, con
         deliver(tmp_path, name, input_table(contested_sample, name))
     assert {row.n_inserted for row in updates.merge_late_archives(spark, str(tmp_path), tmp_path).collect()} == {0}
     assert_same_rows(published(spark, tmp_path, "hh_register"), once)
+
+
+def with_archives(folder, data_dir, archives):
+    names = ["dictionary_lines", "region_codes", *(kind.table for kind in RECORD_TYPES)]
+    return data_folder(folder, wave_archives=archives, **{name: input_table(data_dir, name) for name in names})
+
+
+def test_archives_in_batches_newest_first_equal_one_merge(spark, tmp_path, contested_sample):
+    whole = updates.merge_late_archives(spark, contested_sample, tmp_path / "whole")
+    archives = input_table(contested_sample, "wave_archives")
+    updates.merge_late_archives(spark, with_archives(tmp_path / "first", contested_sample, archives[2:]), tmp_path)
+    with stop_while_publishing("archive_ids"):
+        updates.merge_late_archives(spark, contested_sample, tmp_path)
+    with mock.patch.object(late_archives, "LateArchives", wraps=late_archives.LateArchives) as unpack:
+        assert_same_rows(updates.merge_late_archives(spark, contested_sample, tmp_path), whole)
+    assert_same_rows(unpack.call_args.args[0].select("archive_id"), [(9,), (3,)])
+    for name in ("hh_register", "hh_detail", "quarantine/archives", "quarantine/archived_lines"):
+        assert_same_rows(published(spark, tmp_path, name), published(spark, tmp_path / "whole", name))
+
+
+def test_a_refresh_logs_every_change_and_survives_stops(spark, tmp_path, small_sample):
+    for table, after_commit in (("household_changes", True), ("extracts", False)):
+        with stop_while_publishing(table, after_commit):
+            updates.refresh_household_table(spark, small_sample, tmp_path)
+    log = updates.refresh_household_table(spark, small_sample, tmp_path)
+
+    merged = {
+        kind.table: {
+            row[:2]: row
+            for row in [*rows_of(input_table(small_sample, kind.table)), *late_records(small_sample, kind)]
+            if None not in row[:2]
+        }.values()
+        for kind in RECORD_TYPES
+    }
+    after_dir = data_folder(tmp_path / "after", region_codes=input_table(small_sample, "region_codes"), **merged)
+    before, after = (duckdb_result(folder, statement("household_table")) for folder in (small_sample, after_dir))
+    assert_same_rows(published(spark, tmp_path, "household_table"), after)
+    assert_same_rows(YearlyExtracts(spark, tmp_path / "extracts").read(), after)
+    earlier, expected = {(row["survey_year"], row["hh_id"]): row for row in before.to_pylist()}, []
+    for row in after.to_pylist():
+        key = row["survey_year"], row["hh_id"]
+        if key not in earlier:
+            expected.append((*key, "inserted", None, None, None, row["hh_inc"]))
+        elif changed := sorted(name for name in row if row[name] != pytest.approx(earlier[key][name], abs=1e-6)):
+            expected.append((*key, "updated", len(changed), ",".join(changed), earlier[key]["hh_inc"], row["hh_inc"]))
+    assert {row[2] for row in expected} == {"inserted", "updated"}
+    assert_same_rows(log, expected)
+
+    names = ["household_table", *(kind.table for kind in RECORD_TYPES)]
+    versions = {name: PublishedTable(spark, tmp_path / name).versions() for name in names}
+    extracts = set(tmp_path.glob("extracts/*/*.csv"))
+    one_more = (-1, 2004, "d", "late.gz", datetime(2025, 1, 1, tzinfo=UTC), gzip.compress(b"DB010,DB030\n2018,999999"))
+    log = updates.refresh_household_table(spark, with_archives(tmp_path / "more", small_sample, [one_more]), tmp_path)
+    assert_same_rows(log, [(2018, 999999, "inserted", None, None, None, None)])
+    touched = [rewritten(versions[name], PublishedTable(spark, tmp_path / name)) for name in names]
+    assert touched == [[2018], [2018], [], [], []]
+    assert [file.parent.name for file in extracts if not file.exists()] == ["year=2018"]
