@@ -5,9 +5,10 @@ WITH households AS (
            hh_tr / nullif(hh_cunits, 0) AS tr_cu, hh_trp / nullif(hh_cunits, 0) AS trp_cu, hh_arope, hh_matdep
     FROM household_profile
 ), cells AS (
-    SELECT *, wavg(v, w) OVER (PARTITION BY survey_year, variable) AS mean
+    SELECT *, sum(w * v) OVER cell / sum(w) OVER cell AS mean
     FROM (FROM households WHERE w > 0 AND inc_cu + tr_cu + trp_cu + hh_arope + hh_matdep IS NOT NULL)
     UNPIVOT (v FOR variable IN (inc_cu, tr_cu, trp_cu, hh_arope, hh_matdep))
+    WINDOW cell AS (PARTITION BY survey_year, variable)
 )
 SELECT survey_year, a.variable AS variable_a, b.variable AS variable_b, count(*) AS n_households,
        max(a.n_in_year) - count(*) AS n_dropped, max(a.mean) AS mean_a, max(b.mean) AS mean_b,

@@ -22,4 +22,4 @@ SELECT survey_year, max(budget) AS budget, guarantee, count(*) FILTER (x < guara
        sum(w * x * balance) / nullif(sum(w) * sum(w * x), 0) AS gini_before,
        sum(w * y * balance) / nullif(sum(w) * sum(w * y), 0) AS gini_after
 FROM (SELECT *, greatest(x, guarantee) AS y FROM counted JOIN floors USING (survey_year))
-GROUP BY ALL
+GROUP BY survey_year, guarantee, pov_line
