@@ -67,7 +67,7 @@ def pin(statistics: DataFrame) -> DataFrame:
     """Compute a table of group statistics once: a local table if it is small, else a staged one."""
     if statistics.isLocal():
         return statistics
-    if _input_bytes(statistics) > SMALL_INPUT_BYTES:
+    if input_bytes(statistics) > SMALL_INPUT_BYTES:
         statistics = stage(statistics)
         if not _is_short(statistics):
             return statistics
@@ -93,7 +93,8 @@ def join_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str =
     return left.join(right.withColumnsRenamed(theirs), F.expr(same_group), how).drop(*theirs.values())
 
 
-def _input_bytes(frame: DataFrame) -> int:
+def input_bytes(frame: DataFrame) -> int:
+    """The size of all that a frame reads, without running it. Where Spark doesn't know a size, it is huge."""
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(leaves.apply(place).computeStats().sizeInBytes())) for place in range(leaves.size()))
 

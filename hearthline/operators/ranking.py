@@ -22,10 +22,10 @@ from hearthline.functions.columns import columns, named, partition_by
 from hearthline.operators.linking import pin, stack
 
 ROWS_PER_BLOCK = 1_000_000
-MAX_BLOCKS = 20_000
 
 _BLOCKS_PER_CORE = 2
-_DRAWS_PER_BLOCK = 100
+# Beyond two million draws in all, each block gets fewer. With eight, the largest has about five times the mean.
+_DRAWS_PER_BLOCK, _FEWEST_DRAWS_PER_BLOCK, _AMPLE_DRAWS = 100, 8, 2_000_000
 
 
 @dataclass(frozen=True)
@@ -42,9 +42,10 @@ class Blocks:
         """Choose the cuts for a frame. Both columns are numeric and never null."""
         n_rows = frame.count()
         cores = frame.sparkSession.sparkContext.defaultParallelism
-        n_blocks = min(max(_BLOCKS_PER_CORE * cores, math.ceil(n_rows / ROWS_PER_BLOCK)), MAX_BLOCKS)
+        n_blocks = max(_BLOCKS_PER_CORE * cores, math.ceil(n_rows / ROWS_PER_BLOCK))
+        n_draws = max(min(_DRAWS_PER_BLOCK * n_blocks, _AMPLE_DRAWS), _FEWEST_DRAWS_PER_BLOCK * n_blocks)
         keys = frame.select(value, tie_break) if tie_break else frame.select(value)
-        drawn = keys.sample(min(1.0, _DRAWS_PER_BLOCK * n_blocks / max(n_rows, 1)), seed=0).toArrow()
+        drawn = keys.sample(min(1.0, n_draws / max(n_rows, 1)), seed=0).toArrow()
         places = [block * len(drawn) // n_blocks for block in range(1, n_blocks)] if len(drawn) else []
         value_cuts, *tie_cuts = (np.sort(column)[places].astype(float).tolist() for column in drawn.columns)
         return cls(value, value_cuts, tie_break, *tie_cuts)

@@ -35,7 +35,7 @@ def cluster(spark) -> SparkSession:
 @pytest.fixture(scope="session")
 def samples() -> str:
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("Set TEST_DATA_DIR to the folder that holds the samples sf0.001 and sf0.01", pytrace=False)
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the samples sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 

@@ -6,6 +6,7 @@ import gzip
 import io
 import lzma
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
@@ -91,13 +92,14 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
 
 def raw_folder(folder: Path, data_dir: str, years: Iterable[int]) -> str:
     """Some waves of a data folder as they are delivered: compressed files, a manifest and dictionaries."""
-    lines = input_table(data_dir, "wave_lines").sort_by("line_id").to_pylist()
+    lines = defaultdict(list)
+    for line in input_table(data_dir, "wave_lines").sort_by("line_id").to_pylist():
+        lines[line["survey_year"], line["filename"]].append(line["line_text"])
     files = [file for file in input_table(data_dir, "wave_files").to_pylist() if file["survey_year"] in years]
     contents = {"manifest.csv": ["year,type,filename"], "regions.csv": ["code,label"]}
     for file in files:
         year, name = file["survey_year"], file["filename"]
-        own = [line["line_text"] for line in lines if (line["survey_year"], line["filename"]) == (year, name)]
-        contents[f"{year}/{name}"] = [file["header_line"], *own]
+        contents[f"{year}/{name}"] = [file["header_line"], *lines[year, name]]
         contents["manifest.csv"].append(f"{year},{file['rec_type']},{name}")
     for entry in input_table(data_dir, "dictionary_lines").sort_by("line_no").to_pylist():
         contents.setdefault(f"dictionaries/{entry['rec_type']}.csv", []).append(entry["line_text"])
