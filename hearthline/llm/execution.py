@@ -12,12 +12,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthline.operators.linking import input_bytes
 from hearthline.session import default_settings
 from hearthline.sources.scratch import stage
 
 # Kernels need some tens of bytes of working memory for each byte of text, so they get it in slices of this size.
 SLICE_BYTES = 1 << 20
 
+_SMALLEST_SPLIT_BYTES = 4 << 20
 _BULK_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -31,6 +33,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def occupy_cores(documents: DataFrame) -> DataFrame:
+    """Deal out a table that is too small to give every core a split, as the work costs far more than the reading."""
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    return documents.repartition(cores) if input_bytes(documents) < cores * _SMALLEST_SPLIT_BYTES else documents
+
+
 def in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
     """Within this block, tables are written compactly and Spark frees their shuffle files as soon as they are."""
     return default_settings(spark, _BULK_SETTINGS)

@@ -12,20 +12,26 @@ from hearthline.llm import (
     quality,
     secret_scan,
     sharding,
+    simhash,
     subwords,
     toxicity,
     training_order,
 )
 from hearthline.llm.byte_bpe import ByteBpe
+from hearthline.llm.execution import occupy_cores
 from hearthline.llm.expressions import text_or_empty
 from hearthline.llm.piece_lattice import PieceModel
-from hearthline.sources.scratch import scratch_path
-from hearthline.sources.tables import read_table, spread
+from hearthline.sources.scratch import scratch_path, stage
+from hearthline.sources.tables import read_table
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table ``documents``. One that has too few splits to occupy the cores is dealt out among them."""
-    return spread(read_table(spark, data_dir, "documents"), "doc_id")
+    return occupy_cores(read_table(spark, data_dir, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str, radius: int = 3) -> DataFrame:
+    """Each document's SimHash, how many others lie within ``radius`` bits of it, and the first of them all."""
+    return simhash.with_neighbours(stage(simhash.fingerprints(read_documents(spark, data_dir))), radius)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,3 +144,20 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fold(folds: int) -> Column:
     """A split by id that any other tool can repeat."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        document_fingerprints,
+        training_shards,
+        quality_verdicts,
+        near_duplicate_classes,
+        sampled_pieces,
+        balanced_shards,
+        source_mix,
+        language_model_scores,
+        toxicity_scores,
+        secret_findings,
+    )
+}
