@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.llm import jobs, near_duplicates, secret_scan, subwords
-from hearthline.llm.execution import settle
+from hearthline.llm.execution import occupy_cores, settle
 from hearthline.llm.expressions import unused_prefix
 from hearthline.llm.piece_lattice import PieceModel
 from hearthline.session import build_session
 from hearthline.sources.scratch import unstage
-from hearthline.sources.tables import read_table, spread
+from hearthline.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages in order. Each result is written as Parquet to the shared folder, for the next to read."""
     docs = read_table(spark, sf_dir, "documents")
     for place, (_, step) in enumerate(STAGES):
-        previous, docs = docs, settle(step(spark, spread(docs, "doc_id"), sf_dir))
+        previous, docs = docs, settle(step(spark, occupy_cores(docs), sf_dir))
         if place:
             unstage(previous)
     return docs
