@@ -14,7 +14,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from hearthline.llm.arrays import GOLDEN, StringHasher, mix, offsets_of, owners, places, running_sums, split_words
+from hearthline.llm.arrays import (
+    GOLDEN,
+    StringHasher,
+    lists,
+    mix,
+    offsets_of,
+    owners,
+    places,
+    running_sums,
+    split_words,
+)
 
 
 class Bags(NamedTuple):
@@ -32,6 +42,19 @@ class Bags(NamedTuple):
         hashes = mix(self.elements + mix((self.weights << 8 | salt).view(np.uint64)))
         return np.diff(running_sums(hashes)[self.offsets]).view(np.int64)
 
+    def parities(self, bits_per_weight: int) -> pa.Array:
+        """For each bag, 64-bit words whose bits tell if the weight that hashes to them is odd (Sandes et al., 2020).
+
+        Two bags differ in at least as much weight as these bitmaps differ in bits. A bitmap grows with its bag, by
+        powers of two, so a longer one can be folded onto a shorter one.
+        """
+        n_words = 1 << np.frexp((bits_per_weight * self.totals() - 1) // 64)[1].astype(np.int64)
+        starts, bag = offsets_of(n_words), owners(np.diff(self.offsets))
+        bits = 64 * starts[bag] + (self.elements.view(np.int64) & 64 * n_words[bag] - 1)
+        words = np.zeros(starts[-1], np.int64)
+        np.bitwise_xor.at(words, bits >> 6, (self.weights & 1) << (bits & 63))
+        return lists(words, starts)
+
     def similarity(self, one: int, other: int) -> float:
         """The sum of the smaller weights over the sum of the larger ones."""
         ours, theirs = (slice(*self.offsets[bag : bag + 2]) for bag in (one, other))

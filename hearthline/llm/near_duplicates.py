@@ -9,8 +9,9 @@ No step compares all members of a large group with each other:
 1. Equal bags merge before anything is joined.
 2. Each bag is verified against one *leader*, the best-connected bag that it shares a bucket with. That settles
    a group of near copies with one comparison for each member.
-3. Only the members of a bucket who don't follow its most common leader are then compared with the others, first by
-   a short sketch of their signatures. So no candidate is lost, and crowded buckets are split over tasks.
+3. Only the members of a bucket who don't follow its most common leader then meet the others, and crowded buckets
+   are split over tasks. A sketch of the signatures rules out most such pairs, and an exact bound from parity bitmaps
+   nearly all other near misses, before any text is fetched. So no candidate is lost.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from hearthline.llm.arrays import matrix_rows, mix
 from hearthline.llm.bagminhash import shingle_bags, signatures
 from hearthline.llm.components import connected_components
 from hearthline.llm.execution import SLICE_BYTES, lengths, settle, slices, text_slices
-from hearthline.llm.expressions import text_or_empty
+from hearthline.llm.expressions import let, text_or_empty
 from hearthline.operators.linking import exclude, restrict
 from hearthline.sources.scratch import unstage
 
@@ -38,6 +39,8 @@ _MISS_RATE = 5e-5
 # A sketch keeps this many bits of each place of a signature.
 _SKETCH_BITS = 4
 _SKETCH_WORDS = SIGNATURE_SIZE // 64
+# With at least so many bits for each shingle, a bitmap hides under a tenth of the difference between near copies.
+_PARITY_BITS = 3
 # The members of a crowded bucket are dealt out in slices of about this many.
 _BUCKET_SLICE = 512
 
@@ -54,7 +57,7 @@ def duplicate_classes(documents: DataFrame, threshold: float = 0.8, shingle_word
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     signed = settle(_sign(texts, shingle_words, band_width(threshold)))
     named = signed.where("doc_id IS NOT NULL")
-    bags = settle(named.groupBy("digest", "size", "buckets", "sketch").agg(F.min("doc_id").alias("doc_id")))
+    bags = settle(named.groupBy(named.drop("doc_id").columns).agg(F.min("doc_id").alias("doc_id")))
 
     entries = bags.select("doc_id", F.explode("buckets").alias("bucket"))
     members = settle(entries.join(entries.groupBy("bucket").count().where("count > 1"), "bucket"))
@@ -104,11 +107,12 @@ def _sign(texts: DataFrame, shingle_words: int, width: int) -> DataFrame:
                     "size": bags.totals(),
                     "buckets": matrix_rows(bands.view(np.int64)),
                     "sketch": matrix_rows(np.hstack(planes).view(np.int64)),
+                    "parities": bags.parities(_PARITY_BITS),
                 }
             )
 
-    schema = "digest struct<high bigint, low bigint>, size bigint, buckets array<bigint>, sketch array<bigint>"
-    return texts.mapInArrow(sign, f"doc_id bigint, {schema}")
+    arrays = "buckets array<bigint>, sketch array<bigint>, parities array<bigint>"
+    return texts.mapInArrow(sign, f"doc_id bigint, digest struct<high bigint, low bigint>, size bigint, {arrays}")
 
 
 def _leaders(members: DataFrame) -> DataFrame:
@@ -123,7 +127,7 @@ def _leaders(members: DataFrame) -> DataFrame:
 
 
 def _unsettled_pairs(members: DataFrame, followers: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
-    """The bags that share a bucket but no verified leader, and whose sizes and sketches allow a link."""
+    """The bags that share a bucket but no verified leader, and that may be linked. Each pair comes once."""
     teams = members.join(followers, "doc_id", "left").selectExpr(
         "bucket", "count", "doc_id", "coalesce(other_id, doc_id) AS team"
     )
@@ -135,22 +139,40 @@ def _unsettled_pairs(members: DataFrame, followers: DataFrame, bags: DataFrame,
         .where("teams > 1")
     )
     open_members = settle(
-        teams.join(bags.select("doc_id", "size", "sketch"), "doc_id")
+        teams.join(bags.drop("digest"), "doc_id")
         .join(divided, "bucket")
         .withColumn("slices", F.ceil(F.col("count") / _BUCKET_SLICE))
     )
     strays = open_members.where("team != main_team").withColumn("slice", F.expr("explode(sequence(0L, slices - 1))"))
     everyone = open_members.withColumn("slice", F.expr("pmod(xxhash64(doc_id), slices)"))
+    bands = range(SIGNATURE_SIZE // band_width(threshold))
+    shared = ", ".join(f"IF(a.buckets[{band}] = b.buckets[{band}], a.buckets[{band}], NULL)" for band in bands)
+    is_first_meeting = F.expr(f"coalesce({shared}, NULL) = bucket")
     return (
         strays.alias("a")
         .join(everyone.alias("b"), ["bucket", "slice"])
         .where("a.team < b.team OR b.team = b.main_team")
-        .where((F.least("a.size", "b.size") / F.greatest("a.size", "b.size") >= threshold) & _sketches_agree(threshold))
-        .select(F.least("a.doc_id", "b.doc_id").alias("doc_id"), F.greatest("a.doc_id", "b.doc_id").alias("other_id"))
-        .distinct()
+        .where(F.when(_sketches_agree(threshold) & is_first_meeting, _greatest_similarity() >= threshold))
+        .selectExpr("a.doc_id", "b.doc_id AS other_id")
     )
 
 
+def _greatest_similarity() -> Column:
+    """The most that the bags ``a`` and ``b`` can overlap, given their sizes and parities."""
+    both, n = F.concat("a.parities", "b.parities"), F.least(F.size("a.parities"), F.size("b.parities"))
+
+    def differing_bits(words: Column) -> Column:
+        def folded(place: Column) -> Column:
+            layers = F.sequence(place + n, F.size(words) - 1, n)
+            return F.aggregate(layers, words[place], lambda bits, layer: bits.bitwiseXOR(words[layer]))
+
+        return F.aggregate(F.sequence(F.lit(0), n - 1), F.lit(0), lambda total, at: total + F.bit_count(folded(at)))
+
+    total = F.col("a.size") + F.col("b.size")
+    difference = F.greatest(let(both, differing_bits), F.abs(F.col("a.size") - F.col("b.size")))
+    return (total - difference) / (total + difference)
+
+
 def _sketches_agree(threshold: float) -> Column:
     """Whether ``a.sketch`` and ``b.sketch`` differ in few enough places, by the binomial law at the threshold."""
     n, chance = SIGNATURE_SIZE, (1 - threshold) * (1 - 0.5**_SKETCH_BITS)

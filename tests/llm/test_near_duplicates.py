@@ -62,6 +62,18 @@ def test_bags_equal_plain_ones_and_signatures_ignore_their_batch():
     assert np.array_equal(signatures(bags, 128), alone)
 
 
+def test_parities_bound_the_similarity_closely_from_above(spark):
+    texts = [*(edited(prose(1, n), n, n % 5) for n in range(160, 180)), prose(1, 700), "", "again " * 9, "again " * 11]
+    bags = shingle_bags(pa.array(texts), 5)
+    rows = spark.createDataFrame(
+        pa.table({"n": range(len(texts)), "size": bags.totals(), "parities": bags.parities(3)})
+    )
+    pairs = rows.alias("a").join(rows.alias("b")).select("a.n", "b.n", near_duplicates._greatest_similarity())
+    for one, other, bound in pairs.collect():
+        similarity = bags.similarity(one, other)
+        assert similarity <= bound and (similarity < 0.7 or bound < similarity + 0.07)
+
+
 def test_components_of_a_chain_a_hub_and_a_ring(frame):
     order = np.random.default_rng(0).permutation(60).tolist()
     links = [
