@@ -28,7 +28,7 @@ from hearthline.llm.arrays import GOLDEN, mix, owners
 from hearthline.llm.elias_fano import pack_bits, read_bits
 from hearthline.llm.execution import settle
 from hearthline.llm.ngram_trie import Level, distinct_children
-from hearthline.llm.record_blocks import balanced, grouped, merge, receive, send, unpack
+from hearthline.llm.record_blocks import balanced, fold, grouped, merge, receive, send, unpack
 from hearthline.llm.shared_files import map_arrays, save_arrays
 from hearthline.llm.vocabulary import Corpus, Vocabulary, count_words, encode, rows_of, with_replies
 from hearthline.sources.files import Folder
@@ -132,12 +132,13 @@ def train(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for chunk in rows_of(batches):
-            w, v, u, counts = _count_trigrams(*_training_trigrams(chunk, vocabulary.end_id))
+            w, v, u = _training_trigrams(chunk, vocabulary.end_id)
+            w, v, u, counts = _sum_by_trigram(np.stack((w, v, u, np.ones_like(w))))
             yield np.stack((model.shard_of(w, v, u), w, v, u, counts))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, portions in receive(batches):
-            model.store_shard(shard, np.hstack([records[1:] for records in portions]), frequent)
+            model.store_shard(shard, fold((records[1:] for records in portions), _sum_by_trigram), frequent)
             yield pa.record_batch({"id": [shard]})
 
     counted = grouped(send(texts, count, model.n_shards), model.n_shards)
@@ -198,11 +199,12 @@ def _training_trigrams(chunk: dict, end: int) -> tuple[np.ndarray, np.ndarray, n
     return _trigrams(unpack(chunk["tokens"])[0][np.repeat(chunk["is_training"], chunk["n_tokens"])], end)
 
 
-def _count_trigrams(w: np.ndarray, v: np.ndarray, u: np.ndarray) -> tuple[np.ndarray, ...]:
+def _sum_by_trigram(records: np.ndarray) -> np.ndarray:
+    w, v, u, counts = records
     _, words, node_of = distinct_children(np.zeros_like(w), w)
     word, contexts, node_of = distinct_children(node_of, v)
     pair, far_contexts, node_of = distinct_children(node_of, u)
-    return words[word[pair]], contexts[pair], far_contexts, np.bincount(node_of)
+    return np.stack((words[word[pair]], contexts[pair], far_contexts, np.bincount(node_of, counts).astype(np.int64)))
 
 
 def _frequent_pairs(texts: DataFrame, end: int) -> np.ndarray:

@@ -61,6 +61,17 @@ def merge(blocks: Iterable[bytes]) -> Iterator[np.ndarray]:
         yield np.hstack(held)
 
 
+def fold(portions: Iterable[np.ndarray], combine: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Join portions of counts. Whenever they have doubled, ``combine`` adds up the repeats, which bounds the memory."""
+    held, limit = [], 4 * _MERGED_RECORDS
+    for portion in portions:
+        held.append(portion)
+        if sum(records.shape[1] for records in held) > limit:
+            held = [combine(np.hstack(held))]
+            limit = max(limit, 2 * held[0].shape[1])
+    return np.hstack(held)
+
+
 def pack(records: np.ndarray, compressor: zstandard.ZstdCompressor | None = None) -> bytes:
     """Each field's distances from its minimum, split into planes of first, second and later bytes, and compressed."""
     lows = records.min(axis=1)

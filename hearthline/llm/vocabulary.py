@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from hearthline.llm.arrays import StringHasher, lists, offsets_of, places, split_words
 from hearthline.llm.execution import settle, text_slices
 from hearthline.llm.expressions import text_or_empty
-from hearthline.llm.record_blocks import grouped, merge, pack, receive, send, unpack
+from hearthline.llm.record_blocks import fold, grouped, merge, pack, receive, send, unpack
 from hearthline.llm.shared_files import map_arrays, save_arrays
 from hearthline.sources.scratch import unstage
 
@@ -80,9 +80,7 @@ def count_words(documents: DataFrame, is_training: Column, uri: str) -> tuple[Vo
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, portions in receive(batches):
-            _, reported, partial = np.hstack(list(portions))
-            hashes, word_of = np.unique(reported, return_inverse=True)
-            counts = np.bincount(word_of, partial).astype(np.int64)
+            hashes, counts = _sum_by_word(fold((records[1:] for records in portions), _sum_by_word))
             save_arrays(f"{uri}/words-{shard}", {"hashes": hashes, "counts": counts})
             values, n_words = np.unique(counts, return_counts=True)
             yield pa.record_batch({"shard": np.full(len(values), shard), "count": values, "n_words": n_words})
@@ -155,6 +153,11 @@ def _cut_into_chunks(documents: DataFrame, is_training: Column) -> DataFrame:
     return settle(texts.mapInArrow(cut, schema).withColumn("chunk", F.monotonically_increasing_id()))
 
 
+def _sum_by_word(records: np.ndarray) -> np.ndarray:
+    hashes, word_of = np.unique(records[0], return_inverse=True)
+    return np.stack((hashes, np.bincount(word_of, records[1]).astype(np.int64)))
+
+
 def _number_words(histogram: DataFrame, n_shards: int, uri: str) -> tuple[np.ndarray, np.ndarray]:
     """Store each shard's ids, given how many of its words have each count. Return the counts by id."""
     totals = histogram.groupBy("count").agg(

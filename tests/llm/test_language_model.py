@@ -95,7 +95,7 @@ def test_scores_equal_those_of_plain_counts(frame, cluster, monkeypatch, tmp_pat
         monkeypatch.setattr(vocabulary, "_SHARD_RECORDS", 1_000)
         monkeypatch.setattr(vocabulary, "_CHUNK_BYTES", 2_000)
         monkeypatch.setattr(record_blocks, "FAN_OUT", 5)
-        monkeypatch.setattr(record_blocks, "_MERGED_RECORDS", 500)
+        monkeypatch.setattr(record_blocks, "_MERGED_RECORDS", 100)
     model, corpus = language_model.train(documents, F.col("score"), str(tmp_path))
     assert (model.n_shards > 5 and model.vocabulary.n_shards > 5) == in_many_shards
     plain = PlainModel(text for _, text, trains in rows if trains)
