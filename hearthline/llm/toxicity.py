@@ -112,7 +112,7 @@ def fit_toxicity(
 
 
 def _draw(rows: DataFrame, size: int, is_positive: bool) -> DataFrame:
-    ids = rows.select("doc_id").dropna().distinct().withColumn("is_positive", F.lit(is_positive))
+    ids = rows.select("doc_id").dropna().withColumn("is_positive", F.lit(is_positive))
     return ids.orderBy(F.xxhash64("doc_id", "is_positive"), "doc_id").limit(size)
 
 
