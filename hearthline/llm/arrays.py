@@ -39,6 +39,13 @@ def places(counts: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], counts)
 
 
+def distinct_pairs(majors: np.ndarray, minors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of numbers that fit 63 bits together, in ascending order, and which of them each pair is."""
+    width = int(minors.max(initial=0)).bit_length()
+    pairs, pair_of = np.unique(majors << width | minors, return_inverse=True)
+    return pairs >> width, pairs & (1 << width) - 1, pair_of
+
+
 def running_sums(values: np.ndarray) -> np.ndarray:
     """The sums of the first 0, 1, 2, ... unsigned 64-bit values, wrapping around."""
     sums = np.zeros(len(values) + 1, np.uint64)

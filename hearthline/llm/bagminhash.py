@@ -68,9 +68,8 @@ def shingle_bags(texts: pa.Array, width: int) -> Bags:
     """Each text's lower-cased runs of ``width`` words, hashed and counted. A shorter text, even empty, is one run."""
     words = split_words(pc.utf8_lower(texts))
     spaced = np.zeros(len(words.codes) + width * (len(texts) + 1), np.uint64)
-    spaced[
-        np.arange(len(words.codes)) + width * owners(words.counts)
-    ] = StringHasher(words.vocabulary).whole()[words.codes]
+    hashes = StringHasher(words.vocabulary).whole()[words.codes]
+    spaced[np.arange(len(hashes)) + width * owners(words.counts)] = hashes
     windows = spaced[:-width]
     for place in range(1, width):
         windows = windows * GOLDEN + spaced[place : place - width]

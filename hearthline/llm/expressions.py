@@ -44,11 +44,11 @@ def range_of(key: Column, bounds: Sequence[int] | Sequence[str], key_type: str)
     """How many of the ascending ``bounds`` are at most ``key``, by binary search."""
     table = constant_array(bounds, key_type)
     steps = constant_array([1 << power for power in reversed(range(len(bounds).bit_length()))], "int")
-    return F.aggregate(
-        steps, F.lit(0), lambda found, step: F.when(
-            F.get(table, found + step - 1) <= key, found + step
-        ).otherwise(found)
-    )
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.get(table, found + step - 1) <= key, found + step).otherwise(found)
+
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def unused_prefix(frame: DataFrame) -> str:

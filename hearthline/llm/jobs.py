@@ -37,10 +37,8 @@ def document_fingerprints(spark: SparkSession, data_dir: str, radius: int = 3) -
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts, whether it is too short or repetitive, and whether it passes all quality rules."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    n_words = F.col("n_words")
-    base_failed = quality.RULES["too_short"](n_words) | quality.RULES["repeated_phrases"](
-        F.col("n_repeat_words"), n_words
-    )
+    n_words, n_repeat_words = F.col("n_words"), F.col("n_repeat_words")
+    base_failed = quality.RULES["too_short"](n_words) | quality.RULES["repeated_phrases"](n_repeat_words, n_words)
     screened = quality.screen(read_documents(spark, data_dir), report=counts)
     return screened.select("doc_id", *counts, base_failed.alias("base_failed"), "kept")
 
@@ -129,9 +127,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(
-            F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
-        )
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
 
     return secret_scan.scan(documents, secret_scan.corpus_guesser(documents)).select(
         "doc_id",

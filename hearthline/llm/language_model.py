@@ -24,10 +24,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.llm.arrays import GOLDEN, mix, owners
+from hearthline.llm.arrays import GOLDEN, distinct_pairs, mix, owners
 from hearthline.llm.elias_fano import pack_bits, read_bits
 from hearthline.llm.execution import settle
-from hearthline.llm.ngram_trie import Level, distinct_children
+from hearthline.llm.ngram_trie import Level
 from hearthline.llm.record_blocks import balanced, fold, grouped, merge, receive, send, unpack
 from hearthline.llm.shared_files import map_arrays, save_arrays
 from hearthline.llm.vocabulary import Corpus, Vocabulary, count_words, encode, rows_of, with_replies
@@ -73,10 +73,10 @@ class LanguageModel:
 
     def look_up(self, trie: dict[str, np.ndarray], w: np.ndarray, v: np.ndarray, u: np.ndarray) -> np.ndarray:
         """Each token's steps. The questions are merged into a trie too, so each node is searched for once."""
-        root, words, word_of = distinct_children(np.zeros_like(w), w)
+        root, words, word_of = distinct_pairs(np.zeros_like(w), w)
         word_nodes = Level.from_arrays("words", trie).find(root, words)
 
-        parent, contexts, pair_of = distinct_children(word_of, v)
+        parent, contexts, pair_of = distinct_pairs(word_of, v)
         pair_nodes = Level.from_arrays("bigrams", trie).find(word_nodes[parent], contexts)
         seen, unseen = np.flatnonzero(pair_nodes >= 0), np.flatnonzero(pair_nodes < 0)
         pair_steps, charges = np.zeros((2, len(parent)), np.int64)
@@ -86,7 +86,7 @@ class LanguageModel:
         charges[seen] = _read(trie["charges"], pair_nodes[seen])
 
         deeper = np.flatnonzero(pair_nodes[pair_of] >= 0)
-        parent, contexts, triple_of = distinct_children(pair_of[deeper], u[deeper])
+        parent, contexts, triple_of = distinct_pairs(pair_of[deeper], u[deeper])
         nodes = Level.from_arrays("trigrams", trie).find(pair_nodes[parent], contexts)[triple_of]
         steps = pair_steps[pair_of]
         steps[deeper[nodes >= 0]] = _read(trie["trigram_values"], nodes[nodes >= 0])
@@ -95,13 +95,13 @@ class LanguageModel:
     def store_shard(self, shard: int, trigrams: np.ndarray, frequent: np.ndarray) -> None:
         w, v, u, counts = trigrams
         frequent_w, frequent_v, frequent_counts = frequent
-        root, words, word_of = distinct_children(np.zeros(len(w) + len(frequent_w), np.int64), np.append(w, frequent_w))
-        word, contexts, pair_of = distinct_children(word_of, np.append(v, frequent_v))
+        root, words, word_of = distinct_pairs(np.zeros(len(w) + len(frequent_w), np.int64), np.append(w, frequent_w))
+        word, contexts, pair_of = distinct_pairs(word_of, np.append(v, frequent_v))
         pair_counts = np.bincount(pair_of[: len(w)], counts, len(word))
         pair_counts[pair_of[len(w) :]] = frequent_counts
         bigram = self._bigram_probability(self.vocabulary.probability(words)[word], contexts, pair_counts)
         continued = pair_counts * (words[word] != self.vocabulary.end_id)
-        pair, far_contexts, triple_of = distinct_children(pair_of[: len(w)], u)
+        pair, far_contexts, triple_of = distinct_pairs(pair_of[: len(w)], u)
         arrays = {
             **Level.encode(root, words, 1).to_arrays("words"),
             **Level.encode(word, contexts, len(words)).to_arrays("bigrams"),
@@ -167,9 +167,8 @@ def score(documents: DataFrame | Corpus, model: LanguageModel) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for chunk in rows_of(batches):
             w, v, u = _trigrams(unpack(chunk["tokens"])[0], end)
-            yield np.stack(
-                (model.shard_of(w, v, u), w, v, u, np.full_like(w, chunk["chunk"]), owners(chunk["n_tokens"]))
-            )
+            text = owners(chunk["n_tokens"])
+            yield np.stack((model.shard_of(w, v, u), w, v, u, np.full_like(w, chunk["chunk"]), text))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for shard, portions in receive(batches):
@@ -201,9 +200,9 @@ def _training_trigrams(chunk: dict, end: int) -> tuple[np.ndarray, np.ndarray, n
 
 def _sum_by_trigram(records: np.ndarray) -> np.ndarray:
     w, v, u, counts = records
-    _, words, node_of = distinct_children(np.zeros_like(w), w)
-    word, contexts, node_of = distinct_children(node_of, v)
-    pair, far_contexts, node_of = distinct_children(node_of, u)
+    _, words, node_of = distinct_pairs(np.zeros_like(w), w)
+    word, contexts, node_of = distinct_pairs(node_of, v)
+    pair, far_contexts, node_of = distinct_pairs(node_of, u)
     return np.stack((words[word[pair]], contexts[pair], far_contexts, np.bincount(node_of, counts).astype(np.int64)))
 
 

@@ -11,13 +11,6 @@ from hearthline.llm.arrays import offsets_of
 from hearthline.llm.elias_fano import EliasFano
 
 
-def distinct_children(parents: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs in ascending order, as parents and words, and which of them each given pair is."""
-    width = int(words.max(initial=0)).bit_length()
-    pairs, pair_of = np.unique(parents << width | words, return_inverse=True)
-    return pairs >> width, pairs & (1 << width) - 1, pair_of
-
-
 class Level(NamedTuple):
     """The nodes of one depth, ordered by parent and word.
 
@@ -36,9 +29,8 @@ class Level(NamedTuple):
 
     @classmethod
     def from_arrays(cls, name: str, arrays: Mapping[str, np.ndarray]) -> Level:
-        return cls(
-            *(EliasFano(*(arrays[f"{name}.{side}.{part}"] for part in EliasFano._fields)) for side in cls._fields)
-        )
+        sides = ([arrays[f"{name}.{side}.{part}"] for part in EliasFano._fields] for side in cls._fields)
+        return cls(*map(EliasFano._make, sides))
 
     def to_arrays(self, name: str) -> dict[str, np.ndarray]:
         sides = self._asdict().items()

@@ -108,10 +108,9 @@ class PieceModel:
     def _lattice(self, segments: pa.Array) -> _Lattice:
         data, offsets = bytes_of(segments)
         depths = places(np.diff(offsets))
-        node_after = np.empty(len(data), np.int64)
-        node_after[
-            np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
-        ] = np.arange(len(data))
+        by_depth = np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
+        node_after = np.empty_like(by_depth)
+        node_after[by_depth] = np.arange(len(data))
 
         matches = self._matches(data, np.append(depths > 0, False))
         targets = [node_after[starts + size - 1] for size, starts, _ in matches]

@@ -55,12 +55,10 @@ def fit(
     """
     weights, bias = np.zeros(len(penalties)), float(np.log(prior / (1 - prior)))
     for _ in range(steps):
-        on_positive, on_unlabelled = risk_slopes(
-            positive.times(weights) + bias, unlabelled.times(weights) + bias, prior
-        )
-        gradient = positive.transposed_times(on_positive, len(weights)) + unlabelled.transposed_times(
-            on_unlabelled, len(weights)
-        )
+        margins = positive.times(weights) + bias, unlabelled.times(weights) + bias
+        on_positive, on_unlabelled = risk_slopes(*margins, prior)
+        gradient = positive.transposed_times(on_positive, len(weights))
+        gradient = gradient + unlabelled.transposed_times(on_unlabelled, len(weights))
         weights = np.maximum(weights - rate * gradient, 0) / (1 + rate * penalties)
         bias -= 0.1 * rate * (on_positive.sum() + on_unlabelled.sum())
     return weights, bias

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -14,7 +16,7 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 @contextmanager
 def create_file(uri: str) -> Iterator[pa.NativeFile]:
     """A stream to a file that appears whole or not at all, so a task that is run twice does no harm."""
-    system, path = FileSystem.from_uri(uri)
+    system, path = _locate(uri)
     folder = path.rpartition("/")[0]
     system.create_dir(folder)
     draft = f"{folder}/_draft-{uuid.uuid4().hex}"
@@ -25,7 +27,7 @@ def create_file(uri: str) -> Iterator[pa.NativeFile]:
 
 def open_file(uri: str) -> pa.NativeFile:
     """A file for random access: memory-mapped if its folder is mounted, and otherwise read on demand."""
-    system, path = FileSystem.from_uri(uri)
+    system, path = _locate(uri)
     return pa.memory_map(path) if isinstance(system, LocalFileSystem) else system.open_input_file(path)
 
 
@@ -41,3 +43,8 @@ def map_arrays(uri: str) -> dict[str, np.ndarray]:
     """What ``save_arrays`` stored, as read-only views of the file."""
     row = pa.ipc.open_file(open_file(uri)).get_batch(0)
     return {name: row[name].values.to_numpy() for name in row.column_names}
+
+
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    """Hadoop and Arrow name the same object store differently, and Arrow takes no relative path."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri) if re.match(r"\w+:/", uri) else os.path.abspath(uri))

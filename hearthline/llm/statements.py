@@ -3,7 +3,7 @@
 QUALITY_VERDICTS_SQL = r"""
 WITH split AS (
     SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-           list_filter(string_split(body, chr(10)), line -> regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+           list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ), windows AS (
     SELECT doc_id, generate_subscripts(words, 1) AS place,

@@ -17,12 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.llm import positive_unlabelled
 from hearthline.llm.arrays import (
     StringHasher,
     Words,
     binaries,
     bytes_of,
+    distinct_pairs,
     lists,
     mix,
     offsets_of,
@@ -32,13 +32,10 @@ from hearthline.llm.arrays import (
 )
 from hearthline.llm.execution import per_row, settle, text_slices
 from hearthline.llm.expressions import text_or_empty
-from hearthline.llm.ngram_trie import distinct_children
-from hearthline.llm.positive_unlabelled import SparseRows, sigmoid
+from hearthline.llm.positive_unlabelled import SparseRows, fit, sigmoid
 
 _STEM_BYTES = range(4, 9)
-_WITHOUT_PUNCTUATION = np.where(
-    np.isin(np.arange(256), list(string.punctuation.encode())), 0x20, np.arange(256)
-).astype(np.uint8)
+_WITHOUT_PUNCTUATION = np.array([0x20 if chr(byte) in string.punctuation else byte for byte in range(256)], np.uint8)
 _OTHER_PUNCTUATION = "¡¿«»‹›„“”‚‘’…–—"
 # Rates are taken as if every text had this many more words, so that one word doesn't weigh too much in a short one.
 _EXTRA_WORDS = 50
@@ -98,16 +95,13 @@ def fit_toxicity(
 
     counts = _document_counts(positives, None).orderBy(F.desc("n"), "feature").limit(_MAX_CANDIDATES).toPandas()
     candidates, found = counts["feature"].to_numpy(), counts["n"].to_numpy()
-    usual = _document_counts(unlabelled, candidates).toPandas().set_index("feature")["n"].reindex(
-        candidates, fill_value=0
-    )
-    evidence = _evidence(found, n_positives, (usual.to_numpy() + 1) / (n_unlabelled + 2), prior)
+    usual = _document_counts(unlabelled, candidates).toPandas().set_index("feature")["n"]
+    usual_shares = (usual.reindex(candidates, fill_value=0).to_numpy() + 1) / (n_unlabelled + 2)
+    evidence = _evidence(found, n_positives, usual_shares, prior)
     chosen = np.argsort(-evidence, kind="stable")[: min(max_features, np.count_nonzero(evidence >= _MIN_EVIDENCE))]
 
     features, penalties = candidates[chosen], _PENALTY * (_MIN_EVIDENCE / evidence[chosen]) ** 2
-    weights, bias = positive_unlabelled.fit(
-        _gather(positives, features), _gather(unlabelled, features), prior, penalties
-    )
+    weights, bias = fit(_gather(positives, features), _gather(unlabelled, features), prior, penalties)
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
 
 
@@ -132,9 +126,8 @@ def _occurrences(words: Words, word_of: np.ndarray, columns: np.ndarray) -> Spar
     tokens = np.flatnonzero(per_word[words.codes])
     codes = words.codes[tokens]
     entries = np.repeat(offsets_of(per_word)[codes], per_word[codes]) + places(per_word[codes])
-    rows, columns, cell_of = distinct_children(
-        np.repeat(owners(words.counts)[tokens], per_word[codes]), columns[entries]
-    )
+    texts = np.repeat(owners(words.counts)[tokens], per_word[codes])
+    rows, columns, cell_of = distinct_pairs(texts, columns[entries])
     return SparseRows(rows, columns, np.bincount(cell_of), len(words.counts))
 
 
@@ -162,9 +155,8 @@ def _document_counts(texts: DataFrame, features: np.ndarray | None) -> DataFrame
 def _evidence(found: np.ndarray, n_positives: int, usual_share: np.ndarray, prior: float) -> np.ndarray:
     """The binomial log-likelihood ratio of each feature's surplus; 0 unless it is a fair sign of toxicity alone."""
     share = found / n_positives
-    ratio = found * np.log(share / usual_share) + (n_positives - found) * np.log(
-        (1 - share).clip(1e-12) / (1 - usual_share)
-    )
+    ratio = found * np.log(share / usual_share)
+    ratio += (n_positives - found) * np.log((1 - share).clip(1e-12) / (1 - usual_share))
     return np.where(prior * share / usual_share >= prior + 0.25 * (1 - prior), ratio, 0)
 
 

@@ -86,9 +86,8 @@ def count_words(documents: DataFrame, is_training: Column, uri: str) -> tuple[Vo
             yield pa.record_batch({"shard": np.full(len(values), shard), "count": values, "n_words": n_words})
 
     reports = grouped(send(chunks.select("hashes", "counts"), report, n_shards), n_shards)
-    first_ids, counts = _number_words(
-        settle(reports.mapInArrow(add_up, "shard bigint, count bigint, n_words bigint")), n_shards, uri
-    )
+    histogram = settle(reports.mapInArrow(add_up, "shard bigint, count bigint, n_words bigint"))
+    first_ids, counts = _number_words(histogram, n_shards, uri)
     (end_id,) = _look_up(uri, _END_HASH % n_shards, np.array([_END_HASH]), int(first_ids[-1])).tolist()
     vocabulary = Vocabulary(uri, n_shards, first_ids, counts, end_id)
     return vocabulary, _translate(chunks, vocabulary)
@@ -101,9 +100,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> Corpus:
 
 def with_replies(chunks: DataFrame, blocks: DataFrame) -> DataFrame:
     """Add the ``replies`` that were sent to each chunk. They hold no more records than the chunk has tokens."""
-    return chunks.join(
-        blocks.groupBy(F.col("route").alias("chunk")).agg(F.collect_list("block").alias("replies")), "chunk"
-    )
+    replies = blocks.groupBy(F.col("route").alias("chunk")).agg(F.collect_list("block").alias("replies"))
+    return chunks.join(replies, "chunk")
 
 
 def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -145,9 +143,9 @@ def _cut_into_chunks(documents: DataFrame, is_training: Column) -> DataFrame:
             )
 
     texts = documents.select(
-        F.col("doc_id").cast("long"), text_or_empty().alias("text"), F.coalesce(
-            is_training, F.lit(False)
-        ).alias("is_training")
+        F.col("doc_id").cast("long"),
+        text_or_empty().alias("text"),
+        F.coalesce(is_training, F.lit(False)).alias("is_training"),
     )
     schema = f"{_TEXT_LISTS}, n_distinct bigint, hashes array<bigint>, counts array<bigint>, codes binary"
     return settle(texts.mapInArrow(cut, schema).withColumn("chunk", F.monotonically_increasing_id()))
@@ -160,9 +158,8 @@ def _sum_by_word(records: np.ndarray) -> np.ndarray:
 
 def _number_words(histogram: DataFrame, n_shards: int, uri: str) -> tuple[np.ndarray, np.ndarray]:
     """Store each shard's ids, given how many of its words have each count. Return the counts by id."""
-    totals = histogram.groupBy("count").agg(
-        F.sum("n_words").alias("n_words")
-    ).toArrow().sort_by([("count", "descending")])
+    totals = histogram.groupBy("count").agg(F.sum("n_words").alias("n_words")).toArrow()
+    totals = totals.sort_by([("count", "descending")])
     first_ids, counts = offsets_of(totals["n_words"].to_numpy()), np.append(totals["count"].to_numpy(), 0)
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,9 +170,8 @@ def _number_words(histogram: DataFrame, n_shards: int, uri: str) -> tuple[np.nda
                     values, n_words, before = (field.to_numpy() for field in classes.values.flatten())
                     order = np.argsort(map_arrays(f"{uri}/words-{shard}")["counts"], kind="stable")
                     ids = np.empty_like(order)
-                    ids[order] = np.repeat(
-                        first_ids[np.searchsorted(-counts, -values)] + before, n_words
-                    ) + places(n_words)
+                    firsts = first_ids[np.searchsorted(-counts, -values)] + before
+                    ids[order] = np.repeat(firsts, n_words) + places(n_words)
                 save_arrays(f"{uri}/ids-{shard}", {"ids": ids})
             yield batch.select(["shard"])
 
