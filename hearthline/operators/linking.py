@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.columns import columns, identifier
-from hearthline.sources.scratch import stage
+from hearthline.sources.scratch import is_staged, stage, unstage
 
 # The most rows of group statistics or keys that are ever broadcast.
 MAX_BROADCAST_ROWS = 100_000
@@ -67,11 +67,12 @@ def pin(statistics: DataFrame) -> DataFrame:
     """Compute a table of group statistics once: a local table if it is small, else a staged one."""
     if statistics.isLocal():
         return statistics
-    if input_bytes(statistics) > SMALL_INPUT_BYTES:
-        statistics = stage(statistics)
-        if not _is_short(statistics):
-            return statistics
-    fetched = statistics.toArrow()
+    source = stage(statistics) if input_bytes(statistics) > SMALL_INPUT_BYTES else statistics
+    if is_staged(source) and not _is_short(source):
+        return source
+    fetched = source.toArrow()
+    if source is not statistics:
+        unstage(source)
     local = statistics.sparkSession.createDataFrame(fetched, statistics.schema)
     return local if fetched.num_rows <= MAX_BROADCAST_ROWS else stage(local)
 

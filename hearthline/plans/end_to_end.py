@@ -130,9 +130,8 @@ def _parse_changed_waves(
     changed = {str(wave): version for wave, version in waves.items() if held.get(str(wave)) != version}
     if changed or not table.exists():
         _LOG.info("Parsing %s of the waves %s", kind.table, ", ".join(changed))
-        records = open_delivery(
-            spark, root, list(map(int, changed)), [kind.letter]
-        ).stored_records(kind, "line_id", YEAR)
+        raw = open_delivery(spark, root, list(map(int, changed)), [kind.letter])
+        records = raw.stored_records(kind, "line_id", YEAR)
         parts = (int(wave) * _YEARS + year for wave in changed for year in range(_YEARS))
         table.replace_partitions(records, parts, held | changed)
     return table

@@ -51,9 +51,8 @@ def poverty_growth_redistribution(spark: SparkSession, data_dir: str, base_wave:
     real = attach(sample, lines.where("anchored_line IS NOT NULL"), [YEAR], "inner").withColumn(
         "real_income", F.expr("inc_cu / price_factor")
     )
-    means = real.groupBy(YEAR).agg(
-        *columns({"real_mean": weighted_mean("real_income", "people")})
-    ).where("real_mean > 0")
+    means = real.groupBy(YEAR).agg(*columns({"real_mean": weighted_mean("real_income", "people")}))
+    means = means.where("real_mean > 0")
     neighbours = {"prev_year": "lag(survey_year)", "prev_mean": "lag(real_mean)", "next_mean": "lead(real_mean)"}
     in_order = "OVER (ORDER BY survey_year)"
     means = means.selectExpr("*", *named({name: f"{value} {in_order}" for name, value in neighbours.items()}))
@@ -112,9 +111,9 @@ def minimum_income_simulation(
     }
     versions = {"before": "inc_cu", "after": "greatest(inc_cu, guarantee)"}
     figures = {"n_recipients": "count_if(inc_cu < guarantee)", "pov_line": "max(pov_line)"} | {
-        f"{name}_{version}": measure(
-            income
-        ) for name, measure in measures.items() for version, income in versions.items()
+        f"{name}_{version}": measure(income)
+        for name, measure in measures.items()
+        for version, income in versions.items()
     }
     return placed.groupBy(YEAR, *floor).agg(*columns(figures))
 

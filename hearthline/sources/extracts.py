@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,15 @@ from hearthline.sources.published import PublishedTable
 # A worksheet has 2**20 rows, and the header takes one.
 ROWS_PER_SHEET = 2**20 - 1
 
+_SPARK_FILE = re.compile(r"\.?part-\d+-[-0-9a-f]{36}\.c\d+\.csv(\.crc)?")
+
 
 class YearlyExtracts(PublishedTable):
     """CSV files at a fixed place for each year, ``year=<year>``, which any program can read as they lie.
 
     Each file has a header and every column, and fits a worksheet. A year without rows gets a lone
-    header. Writing a year again replaces its folder, by Spark's dynamic partition overwrite.
+    header. Writing a year again replaces its folder, by Spark's dynamic partition overwrite. A folder
+    in which someone has saved a file of their own is refused.
     """
 
     file_format = "csv"
@@ -38,6 +42,8 @@ class YearlyExtracts(PublishedTable):
             raise ValueError("Extracts are written for named years")
         folders = {year: f"{self.partition_label}={year}" for year in partitions}
         before = {year: self.folder.names(name) for year, name in folders.items()}
+        if foreign := [name for names in before.values() for name in names if not _SPARK_FILE.fullmatch(name)]:
+            raise FileExistsError(f"Move {', '.join(foreign)} out of {self.folder.path} before exporting again")
         self._overwrite(rows.where(F.col(YEAR).isin(*folders)).withColumn(self.partition_label, F.col(YEAR)), True)
         if without_rows := [year for year, name in folders.items() if self.folder.names(name) == before[year]]:
             names = (F.lit(name).alias(name) for name in rows.columns)

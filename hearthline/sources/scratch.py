@@ -26,7 +26,7 @@ def stage(frame: DataFrame) -> DataFrame:
     Estimators read their input several times. Staging spares them the shuffles that built it, takes
     no executor memory and leaves no cache to release.
     """
-    if frame in _STAGED:
+    if is_staged(frame):
         return frame
     spark = frame.sparkSession
     path = scratch_path(spark, "staged")
@@ -36,6 +36,10 @@ def stage(frame: DataFrame) -> DataFrame:
     return scan
 
 
+def is_staged(frame: DataFrame) -> bool:
+    return frame in _STAGED
+
+
 def unstage(scan: DataFrame) -> None:
     """Free the folder that ``stage`` made for ``scan``, once nothing will read it again."""
     spark = scan.sparkSession

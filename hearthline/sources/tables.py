@@ -54,7 +54,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 def spread(scan: DataFrame, unique_id: str) -> DataFrame:
     """Give every core a part of a scan that has too few splits, ahead of work that costs far more than reading."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores:
+    if 2 * scan.rdd.getNumPartitions() > cores:
         return scan
     return scan.repartition(cores, unique_id)
 

@@ -35,8 +35,11 @@ def stream_wave_ingest(
     tables = {kind: PublishedTable(spark, f"{out}/streamed/{kind.table}") for kind in RECORD_TYPES}
 
     def parse_batch(lines: DataFrame, batch_id: int) -> None:
-        batch = raw.with_lines(lines)
-        in_parallel(spark, lambda kind: log_batch(tables[kind], batch.records(kind.letter, YEAR), batch_id), tables)
+        batch = raw.with_lines(lines.persist())
+        try:
+            in_parallel(spark, lambda kind: log_batch(tables[kind], batch.records(kind.letter, YEAR), batch_id), tables)
+        finally:
+            lines.unpersist()
 
     run_batches(stream_table(spark, data_dir, "wave_lines", files_per_batch), parse_batch, "wave_ingest", out, every)
 

@@ -3,7 +3,7 @@ from collections import Counter
 from hearthline.catalog import statement
 from hearthline.operators.donors import draw_donors
 from hearthline.plans.models import hot_deck_incomes
-from tests.support import assert_same_rows, duckdb_result
+from tests.support import assert_same_rows, duckdb_result, plan_of
 
 SCHEMA = "id bigint, kind int, place string, x double"
 
@@ -51,3 +51,10 @@ def test_an_unknown_trait_is_passed_over_and_not_matched(frame):
     rows = frame(SCHEMA, [(1, 1, "a", 5.0), (2, 2, "a", 5.0), (3, None, "b", 7.0), (4, None, "a"), (5, None, None)])
     drawn = draw_donors(rows, "x", "id", ["kind", "place"], [])
     assert_same_rows(drawn.select("id", "n_shared_traits", "n_donors"), [(4, 1, 2), (5, 0, 3)])
+
+
+def test_the_recipients_of_a_lone_donor_are_split_over_tasks(cluster):
+    rows = cluster.range(30_000, numPartitions=8).selectExpr("id", "1 AS kind", "IF(id = 0, 5D, NULL) AS x")
+    drawn = draw_donors(rows, "x", "id", ["kind"], [])
+    assert {row.donor_id for row in drawn.collect()} == {0}
+    assert "SortMergeJoin(skew=true)" in plan_of(drawn)

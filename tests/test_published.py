@@ -95,6 +95,14 @@ def test_every_file_fits_a_sheet_and_an_emptied_year_keeps_only_its_header(spark
     assert [file.read_text() for file in tmp_path.glob("year=2020/*.csv")] == ["survey_year,id\n"]
 
 
+def test_an_export_never_replaces_someone_s_own_file(spark, tmp_path):
+    (tmp_path / "year=2020").mkdir()
+    (tmp_path / "year=2020" / "mine.xlsx").write_text("notes")
+    with pytest.raises(FileExistsError, match="mine.xlsx"):
+        YearlyExtracts(spark, tmp_path).replace_partitions(spark.sql("SELECT 2020 AS survey_year"), [2020])
+    assert (tmp_path / "year=2020" / "mine.xlsx").exists()
+
+
 @pytest.mark.parametrize("partition_by", [None, "year"])
 def test_a_plain_read_never_mixes_releases(spark, frame, tmp_path, partition_by):
     PublishedTable(spark, tmp_path, partition_by).replace(frame(SCHEMA, [(1, "a")])).replace(frame(SCHEMA, [(1, "a")]))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from hearthline.operators.versions import reconcile, upsert
+from hearthline.operators.versions import latest, reconcile, without_copies
 from tests.support import arrow_table, assert_same_rows, plan_of
 
 
@@ -20,12 +20,11 @@ def test_copies_are_accepted_once_and_differing_or_keyless_rows_not_at_all(table
     assert_same_rows(rejected.select("line", "reason"), enumerate(["conflicting"] * 2 + ["keyless"] * 3, start=3))
 
 
-def test_the_last_update_replaces_a_row_whole_and_stored_copies_collapse(table):
-    stored = table("id bigint, v string", [(1, "kept"), *[(2, "twice"), (3, "old")] * 2])
-    updates = table("id bigint, v string, turn int", [(3, None, 2), (3, "older", 1), (4, "new", 1), (None, "lost", 9)])
-    merged, changes = upsert(stored, updates, ["id"], ["turn"])
-    assert_same_rows(merged, [(1, "kept"), (2, "twice"), (3, None), (4, "new")])
-    assert_same_rows(changes, [(3, False), (4, True)])
+def test_the_last_version_wins_whole_and_stored_copies_collapse(table):
+    stored = table("id bigint, v string", [(1, "kept"), *[(2, "twice"), (3, None)] * 2, (None, "lost")])
+    assert_same_rows(without_copies(stored, ["id"]), [(1, "kept"), (2, "twice"), (3, None)])
+    updates = table("id bigint, v string, turn int", [(3, None, 2), (3, "older", 1), (4, "new", 1)])
+    assert_same_rows(latest(updates, ["id"], ["turn"]), [(3, 2, None), (4, 1, "new")])
 
 
 def test_rows_with_one_version_are_not_shuffled(spark):
@@ -35,6 +34,13 @@ def test_rows_with_one_version_are_not_shuffled(spark):
 
 def test_a_record_with_very_many_copies_is_split_over_tasks(cluster):
     stored = cluster.range(200_000, numPartitions=8).selectExpr("least(id, 20) AS id", "7 AS v")
-    merged, _ = upsert(stored, cluster.range(1).selectExpr("id", "8 AS v", "1 AS turn"), ["id"], ["turn"])
-    assert_same_rows(merged.collect(), [(0, 8), *((key, 7) for key in range(1, 21))])
+    merged = without_copies(stored, ["id"])
+    assert_same_rows(merged.collect(), [(key, 7) for key in range(21)])
     assert all(f"SortMergeJoin(skew=true) {kind}" in plan_of(merged) for kind in ("LeftAnti", "LeftSemi"))
+
+
+def test_a_wave_of_keyless_records_is_split_over_tasks(cluster):
+    stored = cluster.range(200_000, numPartitions=8).selectExpr("2020 AS year", "IF(id < 20, id, NULL) AS id", "7 AS v")
+    accepted, rejected = reconcile(stored, ["year", "id"])
+    assert (len(accepted.collect()), rejected.count()) == (20, 199_980)
+    assert "SortMergeJoin(skew=true) LeftAnti" in plan_of(accepted)
