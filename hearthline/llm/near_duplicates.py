@@ -4,14 +4,15 @@ Two texts are linked if the weighted Jaccard similarity of their bags of word sh
 a class is a connected set of links. Every link is verified exactly. One just at the threshold is missed about once
 in 10,000 times at most, and closer ones far more rarely.
 
-No step compares all members of a large group with each other:
+The members of a large group of copies are never all compared with each other:
 
 1. Equal bags merge before anything is joined.
 2. Each bag is verified against one *leader*, the best-connected bag that it shares a bucket with. That settles
    a group of near copies with one comparison for each member.
 3. Only the members of a bucket who don't follow its most common leader then meet the others, and crowded buckets
    are split over tasks. A sketch of the signatures rules out most such pairs, and an exact bound from parity bitmaps
-   nearly all other near misses, before any text is fetched. So no candidate is lost.
+   nearly all other near misses, before any text is fetched. So no candidate is lost. These tests make no rows, but
+   their number is the product of a bucket's members and its near misses.
 """
 
 from __future__ import annotations
@@ -163,8 +164,9 @@ def _greatest_similarity() -> Column:
 
     def differing_bits(words: Column) -> Column:
         def folded(place: Column) -> Column:
-            layers = F.sequence(place + n, F.size(words) - 1, n)
-            return F.aggregate(layers, words[place], lambda bits, layer: bits.bitwiseXOR(words[layer]))
+            # A sequence with a step could fail, which would keep Spark from testing this bound inside a join.
+            layers = F.sequence(F.lit(1), (F.size(words) / n).cast("int") - 1)
+            return F.aggregate(layers, words[place], lambda bits, layer: bits.bitwiseXOR(words[layer * n + place]))
 
         return F.aggregate(F.sequence(F.lit(0), n - 1), F.lit(0), lambda total, at: total + F.bit_count(folded(at)))
 
