@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.llm.execution import join_totals
 from hearthline.sources.scratch import stage, unstage
 
 
@@ -29,12 +30,12 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours on to its smallest one."""
     onward = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(onward, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
+    return join_totals(edges, onward, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node ties itself and its smaller neighbours to the smallest of them."""
-    tied = edges.join(_lowest_neighbours(edges), "high")
+    tied = join_totals(edges, _lowest_neighbours(edges), "high")
     return tied.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 

@@ -50,6 +50,14 @@ def settle(frame: DataFrame) -> DataFrame:
         return stage(frame)
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate by their key, when one key may have very many rows.
+
+    Adaptive execution splits such a key only if both sides reach the join by a shuffle of their own.
+    """
+    return rows.join(totals.hint("rebalance"), key, how)
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut rows into runs of about ``limit`` in size. A row is never cut, so a run may exceed it by one row."""
     starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit, prepend=-1)).tolist()

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from hearthline.llm.arrays import matrix_rows, mix
 from hearthline.llm.bagminhash import shingle_bags, signatures
 from hearthline.llm.components import connected_components
-from hearthline.llm.execution import SLICE_BYTES, lengths, settle, slices, text_slices
+from hearthline.llm.execution import SLICE_BYTES, join_totals, lengths, settle, slices, text_slices
 from hearthline.llm.expressions import let, text_or_empty
 from hearthline.operators.linking import exclude, restrict
 from hearthline.sources.scratch import unstage
@@ -61,7 +61,7 @@ def duplicate_classes(documents: DataFrame, threshold: float = 0.8, shingle_word
     bags = settle(named.groupBy(named.drop("doc_id").columns).agg(F.min("doc_id").alias("doc_id")))
 
     entries = bags.select("doc_id", F.explode("buckets").alias("bucket"))
-    members = settle(entries.join(entries.groupBy("bucket").count().where("count > 1"), "bucket"))
+    members = settle(join_totals(entries, entries.groupBy("bucket").count().where("count > 1"), "bucket"))
     suspects = settle(restrict(texts, settle(members.select("doc_id").distinct())).distinct())
     followers = settle(_verified(_leaders(members), suspects, threshold, shingle_words))
     candidates = _unsettled_pairs(members, followers, bags, threshold)
@@ -123,7 +123,7 @@ def _leaders(members: DataFrame) -> DataFrame:
     )
     ranked = standing.select("doc_id", "meetings", F.explode("buckets").alias("bucket"))
     best = ranked.groupBy("bucket").agg(F.max(F.struct("meetings", "doc_id")).alias("best"))
-    chosen = members.join(best, "bucket").groupBy("doc_id").agg(F.max("best")["doc_id"].alias("other_id"))
+    chosen = join_totals(members, best, "bucket").groupBy("doc_id").agg(F.max("best")["doc_id"].alias("other_id"))
     return chosen.where("doc_id != other_id")
 
 
@@ -139,11 +139,8 @@ def _unsettled_pairs(members: DataFrame, followers: DataFrame, bags: DataFrame,
         .agg(F.max(F.struct("n", "team"))["team"].alias("main_team"), F.count("*").alias("teams"))
         .where("teams > 1")
     )
-    open_members = settle(
-        teams.join(bags.drop("digest"), "doc_id")
-        .join(divided, "bucket")
-        .withColumn("slices", F.ceil(F.col("count") / _BUCKET_SLICE))
-    )
+    described = join_totals(teams.join(bags.drop("digest"), "doc_id"), divided, "bucket")
+    open_members = settle(described.withColumn("slices", F.ceil(F.col("count") / _BUCKET_SLICE)))
     strays = open_members.where("team != main_team").withColumn("slice", F.expr("explode(sequence(0L, slices - 1))"))
     everyone = open_members.withColumn("slice", F.expr("pmod(xxhash64(doc_id), slices)"))
     bands = range(SIGNATURE_SIZE // band_width(threshold))
