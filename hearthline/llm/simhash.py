@@ -10,6 +10,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.llm.execution import join_totals
 from hearthline.llm.expressions import constant_array, text_or_empty, windows, words_of
 from hearthline.sources.scratch import stage
 
@@ -85,7 +86,7 @@ def with_neighbours(prints: DataFrame, radius: int = 3) -> DataFrame:
         .groupBy("fingerprint")
         .agg((F.sum("n_rows") - 1).alias("n_near"), F.min("doc_id").alias("first_near_id"))
     )
-    return prints.drop("n_near", "first_near_id").join(totals, "fingerprint", "left")
+    return join_totals(prints.drop("n_near", "first_near_id"), totals, "fingerprint", "left")
 
 
 def table_masks(radius: int, n_fingerprints: int) -> list[int]:
@@ -119,12 +120,12 @@ def _neighbours(distinct: DataFrame, radius: int) -> DataFrame:
     )
     shared = entries.groupBy("table", "key").count().where("count > 1")
     tiles = stage(
-        entries.join(shared.select("table", "key", F.ceil(F.col("count") / _TILE).alias("tiles")), ["table", "key"])
-        .groupBy("table", "key", "tiles", F.expr("pmod(xxhash64(entry.fingerprint), tiles) AS tile"))
+        join_totals(entries, shared, ["table", "key"])
+        .selectExpr("entry", "struct(table, key) AS bucket", f"ceil(count / {_TILE}) AS tiles")
+        .groupBy("bucket", "tiles", F.expr("pmod(xxhash64(entry.fingerprint), tiles) AS tile"))
         .agg(F.collect_list("entry").alias("entries"))
-    ).withColumn("partner", F.explode(F.expr("sequence(0L, tiles - 1)")))
-    ours = tiles.select("table", "key", "tile", "partner", "entries")
-    theirs = tiles.selectExpr("table", "key", "partner AS tile", "tile AS partner", "entries AS others")
+    ).select("bucket.*", "tile", "entries", F.explode(F.expr("sequence(0L, tiles - 1)")).alias("partner"))
+    partners = tiles.selectExpr("table", "key", "partner AS tile", "tile AS partner", "entries AS others")
 
     def is_new_neighbour(other: Column) -> Column:
         difference = F.col("one.fingerprint").bitwiseXOR(other["fingerprint"])
@@ -132,7 +133,7 @@ def _neighbours(distinct: DataFrame, radius: int) -> DataFrame:
         return F.bit_count(difference).between(1, radius) & ~met_before
 
     return (
-        ours.join(theirs, ["table", "key", "tile", "partner"])
+        tiles.join(partners, ["table", "key", "tile", "partner"])
         .select("table", "others", F.explode("entries").alias("one"))
         .select("one", F.filter("others", is_new_neighbour).alias("near"))
     )

@@ -5,7 +5,7 @@ import pytest
 import xxhash
 
 from hearthline.llm import simhash
-from tests.llm.corpus import ODD_TEXTS, SCHEMA, edited, prose, runs_python, words_of
+from tests.llm.corpus import ODD_TEXTS, SCHEMA, edited, plan_of, prose, runs_python, words_of
 
 MASK = 2**64 - 1
 
@@ -68,3 +68,10 @@ def test_any_three_flipped_bits_leave_one_table_untouched(n_fingerprints):
 
 def test_an_empty_table(frame):
     assert simhash.with_neighbours(simhash.fingerprints(frame(SCHEMA, []))).collect() == []
+
+
+def test_a_fingerprint_that_most_rows_have_is_split_over_tasks(cluster):
+    prints = cluster.range(30_000, numPartitions=8).selectExpr("id AS doc_id", "xxhash64(least(id, 50)) AS fingerprint")
+    result = simhash.with_neighbours(prints)
+    assert {(row.n_near, row.first_near_id) for row in result.collect() if row.doc_id >= 50} == {(29_949, 50)}
+    assert "skew=true" in plan_of(result)
