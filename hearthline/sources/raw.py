@@ -168,7 +168,8 @@ def lines_named_in(lines: DataFrame, files: DataFrame) -> DataFrame:
     """A table of lines, ready to parse. If a list of files is short, their names let the scan skip all others."""
     if files.isLocal():
         lines = lines.where(F.col("filename").isin(sorted({name for (name,) in files.select("filename").collect()})))
-    return spread(lines, "line_id")
+    # Neighbouring lines stay together, so that a task writes to few waves' partitions.
+    return spread(lines, "line_id DIV 1024")
 
 
 def _wave_headers(files: DataFrame) -> DataFrame:

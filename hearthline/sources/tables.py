@@ -51,12 +51,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def spread(scan: DataFrame, unique_id: str) -> DataFrame:
+def spread(scan: DataFrame, by: str) -> DataFrame:
     """Give every core a part of a scan that has too few splits, ahead of work that costs far more than reading."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if 2 * scan.rdd.getNumPartitions() > cores:
         return scan
-    return scan.repartition(cores, unique_id)
+    return scan.repartition(cores, F.expr(by))
 
 
 def metadata_rows(frame: DataFrame, what: str) -> list[Row]:
