@@ -51,14 +51,18 @@ def fit(
 ) -> tuple[np.ndarray, float]:
     """Weights and a bias that minimise the risk plus ``penalties * weights**2 / 2``, by gradient descent.
 
-    Weights stay at or above zero: a feature can speak for the positive class, but can't excuse it.
+    Weights stay at or above zero: a feature can speak for the positive class, but can't excuse it. A feature that few
+    positives have takes longer steps. Otherwise the falling bias would leave its examples on the flat end of the loss
+    before its weight had grown.
     """
+    support = np.bincount(positive.columns, minlength=len(penalties)).clip(1)
+    rates = rate * np.sqrt(support.max(initial=1) / support)
     weights, bias = np.zeros(len(penalties)), float(np.log(prior / (1 - prior)))
     for _ in range(steps):
         margins = positive.times(weights) + bias, unlabelled.times(weights) + bias
         on_positive, on_unlabelled = risk_slopes(*margins, prior)
         gradient = positive.transposed_times(on_positive, len(weights))
         gradient = gradient + unlabelled.transposed_times(on_unlabelled, len(weights))
-        weights = np.maximum(weights - rate * gradient, 0) / (1 + rate * penalties)
+        weights = np.maximum(weights - rates * gradient, 0) / (1 + rates * penalties)
         bias -= 0.1 * rate * (on_positive.sum() + on_unlabelled.sum())
     return weights, bias

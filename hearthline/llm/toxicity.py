@@ -39,6 +39,9 @@ _WITHOUT_PUNCTUATION = np.array([0x20 if chr(byte) in string.punctuation else by
 _OTHER_PUNCTUATION = "¡¿«»‹›„“”‚‘’…–—"
 # Rates are taken as if every text had this many more words, so that one word doesn't weigh too much in a short one.
 _EXTRA_WORDS = 50
+# From this value on, about one word in 200, a feature is dense in a text. Long texts have many features by chance but
+# few dense ones, so a handful of examples is enough to single out an insult.
+_DENSE = 0.4
 # Of the features of the toxic sample, so many of the most common are counted in the unlabelled one.
 _MAX_CANDIDATES = 300_000
 # The log-likelihood ratio that a feature's surplus in toxic texts must reach, and the penalty on its weight there.
@@ -94,10 +97,10 @@ def fit_toxicity(
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -20.0)
 
     counts = _document_counts(positives, None).orderBy(F.desc("n"), "feature").limit(_MAX_CANDIDATES).toPandas()
-    candidates, found = counts["feature"].to_numpy(), counts["n"].to_numpy()
-    usual = _document_counts(unlabelled, candidates).toPandas().set_index("feature")["n"]
+    candidates, found = counts["feature"].to_numpy(), counts[["n", "n_dense"]].to_numpy()
+    usual = _document_counts(unlabelled, candidates).toPandas().set_index("feature")[["n", "n_dense"]]
     usual_shares = (usual.reindex(candidates, fill_value=0).to_numpy() + 1) / (n_unlabelled + 2)
-    evidence = _evidence(found, n_positives, usual_shares, prior)
+    evidence = _evidence(found, n_positives, usual_shares, prior).sum(axis=1)
     chosen = np.argsort(-evidence, kind="stable")[: min(max_features, np.count_nonzero(evidence >= _MIN_EVIDENCE))]
 
     features, penalties = candidates[chosen], _PENALTY * (_MIN_EVIDENCE / evidence[chosen]) ** 2
@@ -139,23 +142,26 @@ def _matrix(texts: pa.Array, features: np.ndarray | pd.Index) -> SparseRows:
 
 
 def _document_counts(texts: DataFrame, features: np.ndarray | None) -> DataFrame:
-    """How many texts have each of ``features``; without those, each feature that two or more texts have."""
+    """How many texts have each of ``features``, and have it densely; without those, each that two or more have."""
     index = None if features is None else pd.Index(features)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             wanted = pd.Index(np.unique(_features_of(batch["text"])[2])) if index is None else index
-            columns, n = np.unique(_matrix(batch["text"], wanted).columns, return_counts=True)
-            yield pa.record_batch({"feature": wanted.to_numpy()[columns], "n": n})
+            matrix = _matrix(batch["text"], wanted)
+            columns, n = np.unique(matrix.columns, return_counts=True)
+            n_dense = np.bincount(matrix.columns[matrix.values >= _DENSE], minlength=len(wanted))[columns]
+            yield pa.record_batch({"feature": wanted.to_numpy()[columns], "n": n, "n_dense": n_dense})
 
-    counts = texts.mapInArrow(count, "feature bigint, n bigint").groupBy("feature").agg(F.sum("n").alias("n"))
+    partial = texts.mapInArrow(count, "feature bigint, n bigint, n_dense bigint")
+    counts = partial.groupBy("feature").agg(F.sum("n").alias("n"), F.sum("n_dense").alias("n_dense"))
     return counts.where("n > 1") if features is None else counts
 
 
 def _evidence(found: np.ndarray, n_positives: int, usual_share: np.ndarray, prior: float) -> np.ndarray:
     """The binomial log-likelihood ratio of each feature's surplus; 0 unless it is a fair sign of toxicity alone."""
     share = found / n_positives
-    ratio = found * np.log(share / usual_share)
+    ratio = found * np.log(share.clip(1e-12) / usual_share)
     ratio += (n_positives - found) * np.log((1 - share).clip(1e-12) / (1 - usual_share))
     return np.where(prior * share / usual_share >= prior + 0.25 * (1 - prior), ratio, 0)
 

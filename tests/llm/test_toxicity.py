@@ -40,6 +40,16 @@ def test_a_stem_carries_over_and_the_end_of_a_text_counts(frame, model):
     assert all(row.toxicity > 0.5 for row in model.score(frame(SCHEMA, list(enumerate(texts)))).collect())
 
 
+def test_two_confirmed_examples_teach_a_rare_insult(frame):
+    # This insult is made up for the test.
+    rare = [(n, f"{prose(n, 80)} zwurk {prose(-n, 40)} zwurk") for n in range(5_000, 5_003)]
+    confirmed = frame("doc_id bigint", [(n,) for n in [*range(0, 1_000, 30), 5_000, 5_001]])
+    model = fit_toxicity(frame(SCHEMA, [*corpus(range(1_000)), *rare]), confirmed, 0.1)
+    unseen = frame(SCHEMA, [*corpus(range(2_000, 2_300)), (9_000, f"Zwurk! {prose(7, 90)} zwurk")])
+    toxic = [row.doc_id for row in model.score(unseen).collect() if row.toxicity >= 0.5]
+    assert 9_000 in toxic and all(n % 10 == 0 for n in toxic)
+
+
 def test_odd_rows_are_kept_unchanged(frame, model):
     clean = [*enumerate(ODD_TEXTS), (None, "no id"), (4, "one")]
     documents = frame(SCHEMA, [*clean, (None, insulting(1, 80))]).selectExpr("*", "'mine' AS toxicity", "1 AS row")
