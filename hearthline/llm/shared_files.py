@@ -20,8 +20,13 @@ def create_file(uri: str) -> Iterator[pa.NativeFile]:
     folder = path.rpartition("/")[0]
     system.create_dir(folder)
     draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-    with system.open_output_stream(draft) as stream:
-        yield stream
+    stream = system.open_output_stream(draft)
+    try:
+        with stream:
+            yield stream
+    except BaseException:
+        system.delete_file(draft)
+        raise
     system.move(draft, path)
 
 
