@@ -120,14 +120,22 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The places of each document's secrets, never their values, with counts and a digest of those of fixed shape."""
+    """The places of each document's secrets, never their values, with counts and a digest of those of fixed shape.
+
+    The place of a fixed shape is its whole match, so that of an assignment includes its name.
+    """
     documents = read_documents(spark, data_dir)
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
+    def whole_match(span: Column) -> Column:
+        start, rank = span["start"] - span["lead"], F.array_position(F.lit(list(secret_scan.KINDS)), span["kind"])
+        return F.struct(start.alias("start"), rank.alias("rank"), span["end"].alias("end"), span["kind"].alias("kind"))
+
     def listed(spans: Column) -> Column:
-        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        matches = F.sort_array(F.transform(spans, whole_match))
+        entries = F.transform(matches, lambda match: F.concat_ws(":", match["kind"], match["start"], match["end"]))
         return F.array_join(entries, ",")
 
     return secret_scan.scan(documents, secret_scan.corpus_guesser(documents)).select(

@@ -46,16 +46,22 @@ _SIGNS = rf"(?i:{_NAME}|authorization)|AKIA|[0-9a-f]{{32}}|://[^/@]+@"
 MIN_BITS = 28.0
 MASK = "[SECRET]"
 
-_SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "guess_bits": pa.float64()})
+_SPAN_TYPE = pa.struct(
+    {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "guess_bits": pa.float64(), "lead": pa.int32()}
+)
 
 
 class Span(NamedTuple):
-    """A secret's place in code points, from 0 and without ``end``. Only a credential has ``guess_bits``."""
+    """A secret's place in code points, from 0 and without ``end``. Only a credential has ``guess_bits``.
+
+    The match of a shape begins ``lead`` code points before its secret: an assignment begins at its name.
+    """
 
     kind: str
     start: int
     end: int
     guess_bits: float | None = None
+    lead: int = 0
 
 
 def corpus_guesser(documents: DataFrame, n_words: int = 50_000) -> Guesser:
@@ -76,8 +82,8 @@ def corpus_guesser(documents: DataFrame, n_words: int = 50_000) -> Guesser:
 
 def find_secrets(text: str, guesser: Guesser, min_bits: float = MIN_BITS) -> list[Span]:
     """All spans by their start, and then in the order of ``KINDS``. Spans of different kinds may overlap."""
-    spans = [Span(kind, *place) for kind, (shape, least) in SHAPES.items() for place in _values(shape, text, least)]
-    for start, end in sorted({place for context in _CONTEXTS for place in _values(f"(?i){context}", text, 1)}):
+    spans = list(_shapes(text))
+    for start, end in sorted({place for context in _CONTEXTS for place in _values(f"(?i){context}", text)}):
         value = text[start:end]
         if not _REFERENCE.match(value) and (bits := guesser.bits(value)) >= min_bits:
             spans.append(Span("credential", start, end, bits))
@@ -98,7 +104,7 @@ def scan(documents: DataFrame, guesser: Guesser, min_bits: float = MIN_BITS) ->
             counts[row] = len(found)
         return lists(pa.array(spans, _SPAN_TYPE), offsets_of(counts))
 
-    result_type = "array<struct<kind string, start int, end int, guess_bits double>>"
+    result_type = "array<struct<kind string, start int, end int, guess_bits double, lead int>>"
     return documents.withColumn("secrets", per_row(kernel, result_type, text_or_empty()))
 
 
@@ -119,9 +125,16 @@ def _suspects(texts: pa.Array) -> Iterator[tuple[int, str]]:
     return zip(rows.to_pylist(), texts.take(rows).to_pylist())
 
 
-def _values(pattern: str, text: str, least: int) -> Iterator[tuple[int, int]]:
-    places = (match.span(match.lastindex) for match in re.finditer(pattern, text, re.ASCII))
-    return ((start, end) for start, end in places if end - start >= least)
+def _shapes(text: str) -> Iterator[Span]:
+    for kind, (shape, least) in SHAPES.items():
+        for match in re.finditer(shape, text, re.ASCII):
+            start, end = match.span(match.lastindex)
+            if end - start >= least:
+                yield Span(kind, start, end, lead=start - match.start())
+
+
+def _values(pattern: str, text: str) -> Iterator[tuple[int, int]]:
+    return (match.span(match.lastindex) for match in re.finditer(pattern, text, re.ASCII))
 
 
 def _mask(text: str, spans: list[Span]) -> str:

@@ -70,10 +70,11 @@ def test_toxicity_on_held_out_labels(spark, samples):
 def test_findings_list_the_sample_s_tokens_and_nothing_else(spark, larger_sample, texts):
     rows = jobs.secret_findings(spark, larger_sample).collect()
     for row in rows:
-        places = ["%d:%d" % match.span(1) for match in re.finditer('token = "([0-9a-f]{40})"', texts[row.doc_id])]
+        matches = re.finditer('(token = "([0-9a-f]{40}))"', texts[row.doc_id])
+        places = [("%d:%d" % match.span(1), "%d:%d" % match.span(2)) for match in matches]
         if len(places) == row.n_hex:
-            assert row.spans == ",".join(f"assign:{at},hex:{at},credential:{at}" for at in places)
-            base = ",".join(f"assign:{at},hex:{at}" for at in places)
+            assert row.spans == ",".join(f"assign:{whole},hex:{at},credential:{at}" for whole, at in places)
+            base = ",".join(f"assign:{whole},hex:{at}" for whole, at in places)
             assert (row.n_assign, row.base_sha256) == (len(places), hashlib.sha256(base.encode()).hexdigest())
     assert len(rows) == len(texts) and any(row.n_assign for row in rows)
 

@@ -2,12 +2,14 @@
 
 import random
 from functools import cache
+from hashlib import sha256
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hearthline.llm.guess_cost import PART_BITS, Guesser, brute_force_bits
+from hearthline.llm.jobs import secret_findings
 from hearthline.llm.secret_scan import corpus_guesser, find_secrets, redact, scan
 from tests.llm.corpus import ODD_TEXTS, SCHEMA, prose
 
@@ -74,6 +76,21 @@ def test_what_counts_as_a_secret(frame, text, expected):
     assert scan(frame(SCHEMA, [(1, text)]), GUESSER).first().secrets == find_secrets(text, GUESSER)
 
 
+def test_findings_place_an_assignment_from_its_name_on(spark, frame, tmp_path):
+    cases = [
+        (f'😀 API_Key" = "{HEX}"', (1, 0, 1), "assign:2:46,hex:14:46", "assign:2:46,hex:14:46,credential:14:46"),
+        (f"token=AKIA{'A' * 12}", (1, 1, 0), "assign:0:22,access:6:22", "assign:0:22,access:6:22"),
+        ("pwd=token=Zk8q0Vw3", (1, 0, 0), "assign:4:18", "assign:4:18,credential:4:18"),
+        ("secret=abcdefg", (0, 0, 0), "", ""),
+        (None, (0, 0, 0), "", ""),
+    ]
+    frame(SCHEMA, list(enumerate(text for text, *_ in cases))).write.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted(secret_findings(spark, str(tmp_path)).collect()) == [
+        (doc_id, *counts, sha256(base.encode()).hexdigest(), spans)
+        for doc_id, (_, counts, base, spans) in enumerate(cases)
+    ]
+
+
 def test_a_very_long_value_is_costed_whole():
     tail = "".join(random.Random(0).choices("ghjkmnpqXZ249", k=30))
     assert [kind for kind, _ in found(f"pwd={'x' * 20_000}")] == []
