@@ -60,10 +60,14 @@ def reconcile(stored: DataFrame, key: Sequence[str], provenance: Sequence[str] =
     )
 
 
+def repeated_keys(stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    return stored.groupBy(*key).count().where("count > 1").select(*key)
+
+
 def without_copies(stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row for each complete key of a stored table, in which the rows of a key are equal."""
     stored = stored.where(has_key(key))
-    repeated = stage(stored.groupBy(*key).count().where("count > 1").select(*key))
+    repeated = stage(repeated_keys(stored, key))
     # Without a shuffle of its own, the step that drops the copies would stop a hot key from being split in the join.
     singled = stored.join(repeated, list(key), "left_semi").hint("rebalance").distinct()
     return stored.join(repeated, list(key), "left_anti").unionByName(singled)

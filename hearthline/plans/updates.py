@@ -16,19 +16,20 @@ from hearthline.harmonise.stored import (
     household_sources,
     households_of_years,
     read_households,
+    stale_households,
     store_regions,
     stored_households,
 )
 from hearthline.operators.linking import pick, stack
-from hearthline.operators.versions import differences, without_copies
+from hearthline.operators.versions import differences
 from hearthline.reports.revisions import revised_series, unrevised_series
 from hearthline.session import in_parallel, together
-from hearthline.sources.archives import enter_archives, late_ledger, with_late_records
+from hearthline.sources.archives import enter_archives, late_ledger, merged_records
 from hearthline.sources.extracts import YearlyExtracts
 from hearthline.sources.published import PublishedTable, output_folder
 from hearthline.sources.scratch import stage
 from hearthline.sources.tables import has_table, read_records, read_table
-from hearthline.sources.yearly import LATE, OTHER_YEARS, is_stored_in, record_table, yearly_table
+from hearthline.sources.yearly import LATE, OTHER_YEARS, by_year, is_stored_in, record_table, yearly_table
 
 # Amounts that differ by no more than this are the same sum, added in another order.
 _ROUNDING = 1e-6
@@ -113,6 +114,7 @@ def merge_late_archives(spark: SparkSession, data_dir: str, out: str | None = No
     out = output_folder(spark, out)
     folder = _folder_with_records(spark, data_dir, out)
     given = {kind: read_table(spark, folder, kind.table) for kind in RECORD_TYPES}
+    _enter_archives(spark, data_dir, out)
     _merge_archives(spark, data_dir, out)
 
     def count(kind: RecordType) -> DataFrame:
@@ -138,24 +140,35 @@ def refresh_household_table(spark: SparkSession, data_dir: str, out: str | None
     """Carry late archives through to the stored household table and its extracts, and log what changed.
 
     If ``out`` has no household table, it is first built from the records as they were. The archives are
-    then merged as in ``merge_late_archives``, and only the years that they touch are rebuilt. The log,
+    then merged as in ``merge_late_archives``, and only the years that they touch are rewritten. Unless
+    something else has changed too, only the households that late records can affect are rebuilt. The log,
     stored as ``household_changes``, names each household that the latest refresh inserted or updated,
     with its changed columns and its income before and after.
     """
     out = output_folder(spark, out)
     regions = store_regions(read_table(spark, data_dir, "region_codes"), out)
     table, log = stored_households(spark, out), PublishedTable(spark, f"{out}/household_changes")
-    if not table.exists():
+
+    def store_first_table() -> None:
+        if table.exists():
+            return
         folder = _folder_with_records(spark, data_dir, out)
-        before = household_table(read_records(spark, folder), regions)
-        table.replace(before, household_sources(spark, folder, regions.version))
+        made_from = household_sources(spark, folder, regions.version)
+        # Records that were in ``out`` already need not have started as those of the other folder.
+        if folder != out and any(record_table(spark, out, kind).exists() for kind in RECORD_TYPES):
+            made_from["other_records"] = str(folder)
+        table.replace(by_year(household_table(read_records(spark, folder), regions)), made_from)
+
+    together(spark, store_first_table, lambda: _enter_archives(spark, data_dir, out))
     _merge_archives(spark, data_dir, out)
 
     sources = household_sources(spark, out, regions.version)
     years = table.outdated(sources)
     if years or not log.exists():
-        after = stage(households_of_years(spark, out, regions, years))
-        changes = differences(table.read(years), after, HOUSEHOLD_KEY, _ROUNDING).selectExpr(
+        stale = stale_households(spark, out, sources, years)
+        after = stage(households_of_years(spark, out, regions, years, only=stale))
+        before, kept = stale.split(table.read(years)) if stale else (table.read(years), after.limit(0))
+        changes = differences(before, after, HOUSEHOLD_KEY, _ROUNDING).selectExpr(
             *HOUSEHOLD_KEY,
             "IF(changed IS NULL, 'inserted', 'updated') AS status",
             "array_size(changed) AS n_changed",
@@ -165,7 +178,7 @@ def refresh_household_table(spark: SparkSession, data_dir: str, out: str | None
         )
         # The log goes first. Until the table follows, a restart finds the same years and writes the same log.
         log.replace(changes)
-        table.replace_partitions(after, years, sources)
+        table.replace_partitions(kept.unionByName(by_year(after)), years, sources)
     YearlyExtracts(spark, f"{out}/extracts").follow(table, sorted({*table.versions()} - {OTHER_YEARS}))
     return log.read()
 
@@ -182,16 +195,18 @@ def _folder_with_records(spark: SparkSession, data_dir: str, out: str) -> str:
     return data_dir if has_table(spark, data_dir, HH_REGISTER.table) else out
 
 
-def _merge_archives(spark: SparkSession, data_dir: str, out: str) -> None:
+def _enter_archives(spark: SparkSession, data_dir: str, out: str) -> None:
     enter_archives(*(read_table(spark, data_dir, name) for name in ("wave_archives", "dictionary_lines")), out)
 
+
+def _merge_archives(spark: SparkSession, data_dir: str, out: str) -> None:
     def merge(kind: RecordType) -> None:
         table, ledger = record_table(spark, out, kind), late_ledger(spark, out, kind)
         late = ledger.versions()
         if table.exists():
-            table.refresh({LATE: late}, lambda years: with_late_records(table.read(years), ledger, kind, years))
+            table.refresh({LATE: late}, lambda years: merged_records(table.read(years), ledger, kind, years))
         else:
-            given = without_copies(read_table(spark, data_dir, kind.table), kind.key)
-            table.replace(with_late_records(given, ledger, kind, list(late)), {LATE: late})
+            given = read_table(spark, data_dir, kind.table)
+            table.replace(merged_records(given, ledger, kind, list(late), has_copies=True), {LATE: late})
 
     in_parallel(spark, merge, RECORD_TYPES)

@@ -10,7 +10,8 @@ from hearthline.codebook import RECORD_TYPES, RecordType
 from hearthline.functions.columns import literal, named
 from hearthline.functions.fields import has_content
 from hearthline.operators.linking import exclude, pin, restrict, stack
-from hearthline.operators.versions import has_key, latest
+from hearthline.operators.sieve import Sieve
+from hearthline.operators.versions import has_key, latest, repeated_keys, without_copies
 from hearthline.session import in_parallel
 from hearthline.sources.compressed import block_lines, unpack_payloads
 from hearthline.sources.dictionary import declared_variables, parse_dictionaries
@@ -18,7 +19,7 @@ from hearthline.sources.parsing import as_stored, parse_lines, with_positions
 from hearthline.sources.published import PublishedTable
 from hearthline.sources.scratch import stage
 from hearthline.sources.tables import spread
-from hearthline.sources.yearly import LATE, record_table
+from hearthline.sources.yearly import LATE, by_year, record_table
 
 # Of several deliveries of one record, the last in this order is in force.
 DELIVERY_ORDER = ["received_at", "archive_id", "line_no"]
@@ -97,5 +98,16 @@ def with_late_records(records: DataFrame, ledger: PublishedTable, kind: RecordTy
     return exclude(records, late.select(*kind.key)).unionByName(late)
 
 
+def merged_records(
+    records: DataFrame, ledger: PublishedTable, kind: RecordType, years: Sequence[int], has_copies: bool = False
+) -> DataFrame:
+    """A scan of records ``with_late_records``, ready to store. Only rows that may be replaced or repeated are moved."""
+    late = ledger.read(years).select(*kind.key)
+    doubtful, settled = Sieve(late.union(repeated_keys(records, kind.key)) if has_copies else late).split(records)
+    if has_copies:
+        doubtful = without_copies(stage(doubtful), kind.key)
+    return settled.unionByName(by_year(with_late_records(doubtful, ledger, kind, years), kind.key[0]))
+
+
 def _not_in(table: PublishedTable, rows: DataFrame) -> DataFrame:
     return exclude(rows, table.read().select("archive_id")) if table.exists() else rows

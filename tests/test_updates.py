@@ -209,3 +209,30 @@ def test_a_refresh_logs_every_change_and_survives_stops(spark, tmp_path, small_s
     touched = [rewritten(versions[name], PublishedTable(spark, tmp_path / name)) for name in names]
     assert touched == [[2018], [2018], [], [], []]
     assert [file.parent.name for file in extracts if not file.exists()] == ["year=2018"]
+
+
+def test_a_refresh_rebuilds_only_the_households_that_can_have_changed(spark, tmp_path, small_sample):
+    # Made-up households of one employee each. Households 2 and 3 name a head who lives in another one.
+    ids, heads, received_at = range(1, 51), {2: 101, 3: 401}, datetime(2025, 1, 1, tzinfo=UTC)
+    late = {"p": b"PB010,PB030,PL211A\n2020,101,5", "d": b"DB010,DB030,DB040,DB090\n2020,3,N,2\n2020,51,N,1"}
+    tables = {
+        "dictionary_lines": input_table(small_sample, "dictionary_lines"),
+        "hh_register": [(2020, hh_id, "N", 1.0) for hh_id in ids],
+        "hh_detail": [(2020, hh_id, heads.get(hh_id, hh_id * 100 + 1)) for hh_id in ids],
+        "adult_detail": [{"pb010": 2020, "pb030": hh_id * 100 + 1, "pl211a": 1} for hh_id in ids],
+        "wave_archives": [
+            (number, 2020, letter, "late.gz", received_at, gzip.compress(text))
+            for number, (letter, text) in enumerate(late.items())
+        ],
+    }
+
+    def refresh(region_label):
+        data_dir = data_folder(tmp_path / region_label, region_codes=[("N", region_label, 1)], **tables)
+        return updates.refresh_household_table(spark, data_dir, tmp_path).select("hh_id", "changed_columns")
+
+    with mock.patch.object(updates, "differences", wraps=updates.differences) as compare:
+        log = refresh("NOR")
+    head = "head_unem,head_wage_full"
+    assert_same_rows(log, [(1, f"{head},hh_unem,hh_wage_full"), (2, head), (3, "hh_weight"), (51, None)])
+    assert_same_rows(compare.call_args.args[1].select("hh_id"), [(1,), (2,), (3,), (51,)])
+    assert_same_rows(refresh("NEW"), [(hh_id, "hh_region") for hh_id in range(1, 52)])
